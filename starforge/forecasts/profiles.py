@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.matches import counted_games, sides
@@ -30,15 +30,15 @@ def club_clusters(
         )
         .where(F.col("played") >= min_games)
         .drop("played"),
-        clubs=F.count("*"),
         means=F.array(*map(F.avg, FEATURES)),
-        spreads=F.array(*map(F.stddev_pop, FEATURES)),
+        spreads=F.array(*map(_spread, FEATURES)),
     )
-    if seen["clubs"]:
-        scaled = (
-            (F.col(name) - mean) / (spread or 1.0)
-            for name, mean, spread in zip(FEATURES, seen["means"], seen["spreads"])
-        )
+    scaled = [
+        (F.col(name) - mean) / spread
+        for name, mean, spread in zip(FEATURES, seen["means"], seen["spreads"])
+        if spread
+    ]
+    if scaled:
         points = clubs.withColumn("features", array_to_vector(F.array(*scaled)))
         model = KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(points)
         assigned = model.transform(points).drop("features")
@@ -49,3 +49,8 @@ def club_clusters(
     )
     warehouse.replace({"club_cluster_centres": centres})
     return assigned
+
+
+def _spread(feature: str) -> Column:
+    """The standard deviation; null for a constant feature, where it would be rounding noise."""
+    return F.when(F.min(feature) < F.max(feature), F.stddev_pop(feature))

@@ -79,14 +79,15 @@ def safe_name(file_path: Column, suffix: str) -> Column:
     """A name for any path that stays inside its folder and that Spark won't take as hidden.
 
     Special characters are escaped as in a URL, but with `~` for `%`. A very long name is broken
-    into nested folders. `original_path` reverses this.
+    into nested folders, and an `@` goes before a leading dot or underscore. `original_path`
+    reverses all this.
     """
     escaped = F.replace(F.translate(F.url_encode(file_path), "%", "~"), F.lit("*"), F.lit("~2A"))
     name = F.concat(F.regexp_replace(escaped, f"(.{{{_NAME_LENGTH}}})", "$1/"), F.lit(suffix))
-    return F.regexp_replace(F.regexp_replace(name, r"(^|/)\.", "$1~2E"), "(^|/)_", "$1~5F")
+    return F.regexp_replace(name, "(^|/)(?=[._])", "$1@")
 
 
 def original_path(name: Column, suffix: str) -> Column:
     """The path that `safe_name` was given."""
-    path = F.url_decode(F.translate(name, "~/", "%"))
+    path = F.url_decode(F.translate(name, "~/@", "%"))
     return F.left(path, F.length(path) - len(suffix))
