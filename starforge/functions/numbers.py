@@ -2,9 +2,11 @@
 
 A number is ASCII digits with an optional sign, fraction, exponent and outer spaces. Spark's own
 casts are both looser (`1D` is a double) and stricter (`2.0` is no integer), and a cast through
-double or decimal rounds, so wholeness and order are decided on the digits themselves.
+double or decimal loses digits, so wholeness and order are decided on the digits themselves.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,22 +36,26 @@ def whole_number(text: Column, integer_type: str = "bigint") -> Column:
 
     Null if the text is no number, has a fraction or doesn't fit `integer_type`.
     """
-    in_range = F.abs(text.try_cast("double")) < _BEYOND_64_BITS
-    return (
-        F.when(text.rlike(_INTEGER), text.try_cast(integer_type))
-        .when(~is_number(text), None)
-        .when(~text.rlike(_NONZERO), 0)
-        .when(in_range & ~_has_fraction(text), text.try_cast("decimal(20,0)").try_cast(integer_type))
-    )
+
+    def converted(number: Column) -> Column:
+        exact = F.when(
+            (F.abs(number.try_cast("double")) < _BEYOND_64_BITS) & ~_has_fraction(number),
+            number.try_cast("decimal(20,0)").try_cast(integer_type),
+        )
+        return F.when(is_number(number), F.when(number.rlike(_NONZERO), exact).otherwise(0))
+
+    plain = text.try_cast(integer_type)
+    return F.when(text.rlike(_INTEGER), plain).otherwise(_rarely(converted, text))
 
 
 def why_not_whole(text: Column) -> Column:
     """For text that `whole_number` refuses: `not_a_number`, `fraction` or `overflow`."""
-    return (
-        F.when(~is_number(text), "not_a_number")
-        .when(_has_fraction(text), "fraction")
-        .otherwise("overflow")
-    )
+
+    def reason(refused: Column) -> Column:
+        beyond = F.when(_has_fraction(refused), "fraction").otherwise("overflow")
+        return F.when(is_number(refused), beyond).otherwise("not_a_number")
+
+    return _rarely(reason, text)
 
 
 def numeric_order(text: Column) -> Column:
@@ -70,6 +76,15 @@ def numeric_order(text: Column) -> Column:
     )
 
 
+def _rarely(function: Callable[[Column], Column], value: Column) -> Column:
+    """`function(value)`, for a large expression that few rows reach.
+
+    Spark interprets the body of a lambda. Were it generated inline for several columns, the method
+    would outgrow what the JVM compiles, and every row would be several times slower.
+    """
+    return F.get(F.transform(F.array(value), function), 0)
+
+
 def _has_fraction(nonzero_number: Column) -> Column:
     zeros = F.regexp_extract(_without_point(nonzero_number), "[1-9](0*+)(?![0-9])", 1)
     return _fraction_length(nonzero_number) - F.length(zeros) > _exponent(nonzero_number)

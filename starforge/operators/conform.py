@@ -1,9 +1,5 @@
 """Convert rows to declared types without rounding, wrapping or cutting a value."""
 
-from dataclasses import dataclass
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,19 +10,15 @@ from starforge.operators.frames import fan_out, named
 from starforge.schemas import Field, TableSpec
 
 
-@dataclass(frozen=True)
-class _Conversion:
-    """A converted value, null if it doesn't fit, and the reason to give then, if it can happen."""
-
-    value: Column
-    reason: Column | None = None
-
-
 class Conformance:
     """How the rows of a frame fit a declared table. Columns bind by name, and null always fits.
 
     With `missing_tokens`, text such as `N/A` counts as null. `date_format` is a Spark datetime
     pattern for dates that don't start with yyyy-MM-dd.
+
+    `rows` is the frame to select two things from. `columns` are the declared columns, converted,
+    with null for an unfit value. `reason` says what is wrong with a row, such as `date: bad_date`,
+    and is null if the row fits.
     """
 
     def __init__(
@@ -40,69 +32,61 @@ class Conformance:
         absent = [name for name in spec.columns if name not in types]
         if absent:
             raise ValueError(f"{spec.name} lacks the columns {', '.join(absent)}")
-        self._rows = rows
-        self._table = spec.name
-        self._values: dict[str, Column] = {}
-        self._reasons: dict[str, Column] = {}
-        unfit_values = []
+        values, parsed, self._reasons = {}, {}, {}
         for field in spec.fields:
-            raw = F.col(field.name)
-            if missing_tokens and types[field.name] == "string":
-                raw = null_if_missing(raw)
-            conversion = _convert(raw, types[field.name], field, date_format)
-            self._values[field.name] = conversion.value
-            if conversion.reason is not None:
-                unfit_values.append(raw.isNotNull() & conversion.value.isNull())
-                self._reasons[field.name] = F.when(unfit_values[-1], conversion.reason)
-        self.unfit: Column = reduce(or_, unfit_values, F.lit(False))
-
-    @property
-    def columns(self) -> list[Column]:
-        """The declared columns, converted. An unfit value is null."""
-        return named(self._values)
-
-    @property
-    def reason(self) -> Column:
-        """What is wrong with a row, such as `date: bad_date`; null if the row fits."""
-        parts = (F.concat(F.lit(f"{name}: "), reason) for name, reason in self._reasons.items())
-        return F.nullif(F.concat_ws("; ", *parts), F.lit(""))
+            name, raw = field.name, F.col(field.name)
+            given = null_if_missing(raw) if missing_tokens and types[name] == "string" else raw
+            if field.max_length is not None:
+                values[name] = F.when(F.length(raw) <= field.max_length, given.cast("string"))
+                self._reasons[name] = F.when(given.isNotNull() & values[name].isNull(), "too_long")
+            elif _always_fits(types[name], field.type):
+                values[name] = given.cast(field.type)
+            else:
+                parsed[f"_parsed_{name}"], reason = _parse(raw.cast("string"), field, date_format)
+                values[name] = F.col(f"_parsed_{name}")
+                self._reasons[name] = F.when(values[name].isNull() & given.isNotNull(), reason)
+        self._spec, self._source_columns = spec, rows.columns
+        # Filters aren't pushed through a generator, so each text is parsed once and not per use.
+        self.rows = rows.select("*", fan_out(parsed)) if parsed else rows
+        self.columns = named(values)
+        self._unfit = F.isnotnull(F.coalesce(*self._reasons.values(), F.lit(None)))
+        faults = (F.concat(F.lit(f"{name}: "), reason) for name, reason in self._reasons.items())
+        self.reason = F.when(self._unfit, F.concat_ws("; ", *faults))
 
     def accepted(self, *keep: str, strict: bool = False) -> DataFrame:
         """The rows that fit, converted, after the `keep` columns. If strict, any other fails."""
-        fits = ~self.unfit
+        fits = ~self._unfit
         if strict:
-            record = F.to_json(F.struct(*keep, *self._values))
-            message = F.concat(F.lit(f"Unfit {self._table} row, "), self.reason, F.lit(" "), record)
+            record = F.to_json(F.struct(*keep, *self._spec.columns))
+            message = F.concat_ws(" ", F.lit(f"Unfit {self._spec.name} row,"), self.reason, record)
             # As a filter, the check also runs when the caller selects none of the unfit columns.
-            fits = F.when(self.unfit, F.raise_error(message).cast("boolean")).otherwise(True)
-        return self._rows.where(fits).select(*keep, *self.columns)
+            fits = F.when(self._unfit, F.raise_error(message).cast("boolean")).otherwise(True)
+        return self.rows.where(fits).select(*keep, *self.columns)
 
     def refused(self) -> DataFrame:
         """The rows that don't fit, unchanged, with their `reason`."""
-        return self._rows.where(self.unfit).withColumn("reason", self.reason)
+        unfit = self.rows.where(self._unfit)
+        return unfit.select(*self._source_columns, self.reason.alias("reason"))
 
     def failures(self, *keep: str) -> DataFrame:
         """One row per unfit value: the `keep` columns, `column_name`, `raw_value` and `reason`."""
+        reasons = self._reasons or {self._spec.key: self.reason}
         values = (
-            {
-                "column_name": F.lit(name),
-                "raw_value": F.col(name).cast("string"),
-                "reason": self._reasons.get(name, F.lit(None).cast("string")),
-            }
-            for name in self._values
+            {"column_name": F.lit(name), "raw_value": F.col(name).cast("string"), "reason": reason}
+            for name, reason in reasons.items()
         )
-        listed = self._rows.where(self.unfit).select(*keep, fan_out(*values))
-        return listed.where(F.isnotnull("reason"))
+        return self.rows.where(self._unfit).select(*keep, fan_out(*values)).dropna(subset="reason")
+
+
+def _always_fits(source_type: str, declared_type: str) -> bool:
+    widens = (source_type, declared_type) == ("int", "bigint")
+    return widens or declared_type in (source_type, "string")
 
 
-def _convert(raw: Column, source_type: str, field: Field, date_format: str | None) -> _Conversion:
-    text = raw.cast("string")
-    if field.max_length is not None:
-        return _Conversion(F.when(F.length(text) <= field.max_length, text), F.lit("too_long"))
-    if field.type in (source_type, "string") or (source_type, field.type) == ("int", "bigint"):
-        return _Conversion(raw.cast(field.type))
+def _parse(text: Column, field: Field, date_format: str | None) -> tuple[Column, Column]:
+    """The value in a text, and the reason to give if that is null."""
     if field.type == "date":
-        return _Conversion(to_day(text, date_format), F.lit("bad_date"))
+        return to_day(text, date_format), F.lit("bad_date")
     if field.type in ("int", "bigint"):
-        return _Conversion(whole_number(text, field.type), why_not_whole(text))
+        return whole_number(text, field.type), why_not_whole(text)
     raise ValueError(f"{field.name} is declared with the unsupported type {field.type}")

@@ -5,6 +5,7 @@ figures that steer the next pass are gathered while that table is written.
 """
 
 import itertools
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from starforge.scratch import materialize, materialize_with
 
 LINKS_PER_PART = 100_000
 STEPS_PER_PASS = 8
+# Once damping has shrunk the error by this factor, only floating-point noise is left of it.
+_NEGLIGIBLE = 1e-30
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,24 +54,21 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     If one more step moves every y by between `low` and `high`, each score is off by at most
     `(high - low) / (1 - high)` of itself, and the iteration runs until that is within `tolerance`.
     """
-    transitions, seen = materialize_with(_transitions(links, damping), nodes=F.count("parts"))
+    transitions = materialize(_transitions(links, damping))
     scores = transitions.where(F.isnotnull("parts")).select(
         F.col("target").alias("node"), "parts", F.lit(1 / (1 - damping)).alias("y")
     )
     moved = F.col("y") - F.col("previous")
-    total = 1.0
-    while seen["nodes"]:
+    moves = {"low": F.min(moved), "high": F.max(moved), "mean": F.avg(moved)}
+    for _ in range(0, math.ceil(math.log(_NEGLIGIBLE, damping)), STEPS_PER_PASS):
         for _ in range(STEPS_PER_PASS):
             scores = _spread(scores, transitions)
-        scores, step = materialize_with(
-            scores, low=F.min(moved), high=F.max(moved), mean=F.avg(moved), total=F.sum("y")
-        )
-        total = step["total"]
-        if step["high"] - step["low"] <= tolerance * (1 - step["high"]):
+        scores, step = materialize_with(scores, total=F.sum("previous"), **moves)
+        if not step["total"] or step["high"] - step["low"] <= tolerance * (1 - step["high"]):
             break
         # The slowest error to fade is that of the total, and the mean move tells what it is.
         scores = scores.withColumn("y", 1 + (F.col("y") - 1) / (1 - step["mean"]))
-    return scores.select("node", (F.col("y") / total).alias("score"))
+    return scores.select("node", (F.col("previous") / F.lit(step["total"])).alias("score"))
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.scratch import materialize_with
+from starforge.scratch import materialize_counted
+from starforge.session import shuffle_partitions
 
 ROWS_PER_SALT = 500
 
@@ -44,11 +45,10 @@ def join_many_to_many(
     skew. The left rows of such keys are dealt into salts, and the right rows go to each of them.
     """
     counts = left.groupBy(*keys).count().where(F.col("count") > rows_per_salt)
-    hot_keys, found = materialize_with(
-        counts.select(*keys, F.ceil(F.col("count") / rows_per_salt).alias("_salts")),
-        n_keys=F.count("*"),
+    hot_keys, n_hot = materialize_counted(
+        counts.select(*keys, F.ceil(F.col("count") / rows_per_salt).alias("_salts"))
     )
-    if not found["n_keys"]:
+    if not n_hot:
         return join_null_safe(left, right, keys, how)
 
     ordinary = join_null_safe(
@@ -59,7 +59,7 @@ def join_many_to_many(
     )
     salted_keys = [*keys, "_salt"]
     # An explicit task count keeps adaptive execution from merging the small salted partitions.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(left.sparkSession)
     dealt = _deal(join_null_safe(left, hot_keys, keys, "inner"), rows_per_salt)
     repeated = (
         join_null_safe(right, hot_keys, keys, "inner")

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.numbers import is_number, numeric_order
@@ -10,9 +10,6 @@ from starforge.operators.joins import join_null_safe
 from starforge.operators.windows import with_rank
 from starforge.scratch import materialize_with
 
-# Up to this many counted members, such as fifty years of days, are numbered in a single task.
-SINGLE_TASK_MEMBERS = 20_000
-
 
 def members(rows: DataFrame, column: str) -> DataFrame:
     """The distinct values of a column. Null is one member."""
@@ -36,11 +33,8 @@ def natural_keys(rows: DataFrame, column: str, key: str) -> DataFrame:
 def surrogate_keys(rows: DataFrame, column: str, key: str, after: int = 0) -> DataFrame:
     """The members, numbered without gaps from `after` + 1 in the order of `sorted_members`."""
     found = _ordered(members(rows, column))
-    if found.size <= SINGLE_TASK_MEMBERS:
-        numbered = found.rows.withColumn(key, F.row_number().over(Window.orderBy(*found.order)))
-    else:
-        numbered = with_rank(found.rows, [], found.order, key)
-    return numbered.select((F.col(key).cast("bigint") + after).alias(key), column)
+    numbered = with_rank(found.rows, [], found.order, key, stored_rows=found.size)
+    return numbered.select((F.col(key) + after).alias(key), column)
 
 
 def new_members(rows: DataFrame, dimension: DataFrame, column: str) -> DataFrame:

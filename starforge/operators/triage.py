@@ -39,9 +39,9 @@ def triage(rows: DataFrame, spec: TableSpec, required: Sequence[str] = ()) -> Tr
         fit.reason,
         *(F.when(F.isnull(column), f"{column}: missing") for column in required),
     )
+    verdict = (F.col(spec.key).alias("_key"), reason.alias("reason"), "copies")
     verdicts, seen = materialize_with(
-        summary.select(F.col(spec.key).alias("_key"), reason.alias("reason"), "copies", *fit.columns),
-        source_rows=F.sum("copies"),
+        fit.rows.select(*verdict, *fit.columns), source_rows=F.sum("copies")
     )
     refused_keys = materialize(
         verdicts.where(F.isnotnull("reason")).select(F.col("_key").alias(spec.key), "reason")

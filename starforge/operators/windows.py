@@ -1,10 +1,11 @@
 """Window functions for groups that may be too large for one task.
 
-A plain window sends a whole group to one task. Here the rows are range-partitioned by group and
-order into slices of about equal size, so a large group spans many slices. The window then runs
-within each slice, and a one-row summary carries over what came before. Only one group can cross
-each slice boundary, so there are fewer such summaries than shuffle partitions, whatever the data:
-that is the bound under which they are broadcast.
+A plain window sends a whole group to one task. Here the groups are counted first, and those above
+half a task's fair share of the rows are range-partitioned, along their order, into slices. The
+window runs within each slice, and a one-row summary carries over what came before.
+
+Two things are broadcast, both bounded by the number of shuffle partitions whatever the data: the
+keys of the large groups, and the summaries, as only one group can cross each slice boundary.
 """
 
 from collections.abc import Sequence
@@ -14,35 +15,46 @@ from pyspark.sql import functions as F
 
 from starforge.operators.frames import named
 from starforge.operators.joins import join_null_safe
-from starforge.scratch import materialize
+from starforge.scratch import materialize, materialize_counted
+from starforge.session import shuffle_partitions
+
+# A group of up to this many rows is never worth slicing.
+SINGLE_TASK_ROWS = 50_000
 
 Order = Sequence[Column | str]
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+def with_rank(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, stored_rows: int | None = None
+) -> DataFrame:
     """Add 1 plus the number of the group's rows that sort strictly earlier, as a bigint.
 
     If the order has no ties, that numbers the rows 1..N. Without keys, the table is one group.
+    If `rows` is a stored table of known size, giving that as `stored_rows` saves a copy.
     """
-    slices = _Slices(rows, keys, order)
-    sizes = slices.summary(_rows=F.count("*"))
-    carried = slices.carry(sizes, _before=F.sum("_rows").over(slices.earlier()))
-    rank = F.zeroifnull("_before") + F.rank().over(slices.within)
-    return carried.select(*rows.columns, rank.alias(name))
+    slices = _Slices(rows, keys, order, stored_rows)
+    rank = F.rank().over(slices.within).cast("bigint")
+    if slices.large is None:
+        return slices.rows.withColumn(name, rank)
+    sizes = slices.large.groupBy(*slices.keys).count()
+    carried = slices.carry(sizes, _before=F.sum("count").over(slices.earlier()))
+    return carried.select(*rows.columns, (F.zeroifnull("_before") + rank).alias(name))
 
 
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], order: Order, **amounts: Column
 ) -> DataFrame:
-    """Add, for each non-null amount, its sum over the group's rows up to and including this one."""
+    """Add each non-null amount's sum over the group's rows up to and including this one."""
     slices = _Slices(rows, keys, order)
-    before = {f"_before_{name}": F.sum(name).over(slices.earlier()) for name in amounts}
-    sums = slices.summary(**{name: F.sum(amount) for name, amount in amounts.items()})
     so_far = slices.within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {
-        name: F.zeroifnull(f"_before_{name}") + F.sum(amount).over(so_far)
-        for name, amount in amounts.items()
-    }
+    totals = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    if slices.large is None:
+        return slices.rows.withColumns(totals)
+    sums = slices.large.groupBy(*slices.keys).agg(
+        *(F.sum(amount).alias(name) for name, amount in amounts.items())
+    )
+    before = {f"_before_{name}": F.sum(name).over(slices.earlier()) for name in amounts}
+    totals = {name: F.zeroifnull(f"_before_{name}") + total for name, total in totals.items()}
     return slices.carry(sums, **before).select(*rows.columns, *named(totals))
 
 
@@ -54,36 +66,51 @@ def with_preceding(
     `order` names columns that sort ascending and have no ties within a group.
     """
     slices = _Slices(rows, keys, order)
-    newest_first = Window.partitionBy(*slices.keys).orderBy(*(F.desc(column) for column in order))
-    tails = (
-        slices.rows.withColumn("_place", F.row_number().over(newest_first))
-        .where(F.col("_place") <= n)
-        .groupBy(*slices.keys)
-        .agg(F.sort_array(F.collect_list(F.struct("_place", value)), asc=False)[value].alias("_tail"))
-    )
-    inherited = F.flatten(F.collect_list("_tail").over(slices.earlier(n)))
-    local = F.collect_list(value).over(slices.within.rowsBetween(-n, -1))
-    carried = slices.carry(tails, _inherited=inherited).withColumn(
-        name, F.concat(F.coalesce("_inherited", F.array()), local)
-    )
-    last_n = F.slice(name, F.greatest(F.size(name) - n + 1, F.lit(1)), n)
-    return carried.select(*rows.columns, last_n.alias(name))
+    lags = F.array(*(F.lag(value, back).over(slices.within) for back in range(n, 0, -1)))
+    available = F.row_number().over(slices.within) - 1
+    preceding = _last(F.col("_lags"), F.col("_available"))
+    source = slices.rows
+    if slices.large is not None:
+        newest_first = Window.partitionBy(*slices.keys).orderBy(*map(F.desc, order))
+        oldest_first = F.sort_array(F.collect_list(F.struct("_place", value)), asc=False)
+        tails = (
+            slices.large.withColumn("_place", F.row_number().over(newest_first))
+            .where(F.col("_place") <= n)
+            .groupBy(*slices.keys)
+            .agg(oldest_first[value].alias("_tail"))
+        )
+        inherited = F.flatten(F.collect_list("_tail").over(slices.earlier(n)))
+        source = slices.carry(tails, _inherited=inherited)
+        preceding = _last(F.concat(F.coalesce("_inherited", F.array()), preceding), F.lit(n))
+    lagged = source.withColumns({"_lags": lags, "_available": available})
+    return lagged.select(*rows.columns, preceding.alias(name))
+
+
+def _last(array: Column, n: Column) -> Column:
+    return F.reverse(F.slice(F.reverse(array), 1, n))
 
 
 class _Slices:
-    """Rows with a `_slice` number that never falls along a group's order. Ties share a slice."""
+    """All `rows`, and as `large` those of the large groups, or None if there are no such groups.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order):
-        self._group = list(keys)
-        self.keys = [*keys, "_slice"]
-        self.within = Window.partitionBy(*self.keys).orderBy(*order)
-        # The boundaries are sampled, so the slices are written down before anything relies on them.
-        ranged = rows.repartitionByRange(*keys, *order)
-        self.rows = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    `keys` identifies a slice: by the group's keys and, if any group is large, a `_slice` number
+    that never falls along the group's order. Ties share a slice.
+    """
 
-    def summary(self, **aggregates: Column) -> DataFrame:
-        """One row per group and slice."""
-        return self.rows.groupBy(*self.keys).agg(*named(aggregates))
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Order, stored_rows: int | None = None
+    ):
+        if stored_rows is None:
+            rows, stored_rows = materialize_counted(rows)
+        small, self.large = _split_by_group_size(rows, keys, stored_rows)
+        self._group, self.keys, self.rows = keys, keys, rows
+        if self.large is not None:
+            # The boundaries are sampled, so the slices are stored before anything relies on them.
+            ranged = self.large.repartitionByRange(*keys, *order)
+            self.large = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+            self.rows = self.large.unionByName(small.withColumn("_slice", F.lit(0)))
+            self.keys = [*keys, "_slice"]
+        self.within = Window.partitionBy(*self.keys).orderBy(*order)
 
     def earlier(self, limit: int | None = None) -> WindowSpec:
         """A window over summaries: the group's earlier slices, or the last `limit` of them."""
@@ -96,3 +123,21 @@ class _Slices:
         handed = summaries.select(*self.keys, continues.alias("_continues"), *named(carried))
         bounded = handed.where("_continues").drop("_continues")
         return join_null_safe(self.rows, F.broadcast(bounded), self.keys)
+
+
+def _split_by_group_size(
+    rows: DataFrame, keys: Sequence[str], n_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    limit = max(SINGLE_TASK_ROWS, n_rows // (2 * shuffle_partitions(rows.sparkSession)))
+    if n_rows <= limit:
+        return rows, None
+    if not keys:
+        return rows.limit(0), rows
+    sizes = rows.groupBy(*keys).count()
+    large_keys, n_large = materialize_counted(sizes.where(F.col("count") > limit).select(*keys))
+    if not n_large:
+        return rows, None
+    return (
+        join_null_safe(rows, F.broadcast(large_keys), keys, "left_anti"),
+        join_null_safe(rows, F.broadcast(large_keys), keys, "left_semi"),
+    )

@@ -11,7 +11,7 @@ from starforge.operators.dedupe import unambiguous
 from starforge.operators.keys import new_members, surrogate_keys
 from starforge.plans.star import match_days, with_calendar
 from starforge.schemas import CLUB_ATTRIBUTES, PLACEHOLDER_NAME, Star, TableSpec
-from starforge.scratch import materialize_with, scratch_scope
+from starforge.scratch import materialize_counted, scratch_scope
 from starforge.sinks.folder import FolderWarehouse
 from starforge.sinks.incremental import IncrementalTable
 from starforge.sinks.warehouse import Warehouse
@@ -93,7 +93,7 @@ class CurrentClubs:
 
 
 def _append_any(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
-    new, seen = materialize_with(rows, count=F.count("*"))
-    if seen["count"]:
+    new, count = materialize_counted(rows)
+    if count:
         warehouse.append(name, new)
-    return seen["count"]
+    return count

@@ -5,6 +5,7 @@ scratch space. What they return is read back from there.
 """
 
 import logging
+import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 from starforge.functions.results import total_goals
 from starforge.operators.conform import Conformance
 from starforge.operators.frames import empty_frame
+from starforge.operators.triage import triage
 from starforge.plans import dimensions, dirty_loads, exports, natural, star
 from starforge.plans.history import ClubNameHistory, CompetitionHistory
 from starforge.plans.match_store import MatchStore, season_folder
+from starforge.plans.refresh import refresh_matches
 from starforge.schemas import GAME_COLUMNS, Natural, NaturalSource, Star, StarSource, TableSpec
 from starforge.scratch import materialize
-from starforge.sinks.jdbc import Database, JdbcWarehouse
+from starforge.sinks.jdbc import POSTGRES_VARIABLES, Database, JdbcWarehouse
 from starforge.sinks.load import LoadRejected, row_counts_frame
 from starforge.sinks.targets import open_folder, open_warehouse
 from starforge.sinks.warehouse import Warehouse
@@ -124,17 +127,26 @@ def archive_star_load(spark: SparkSession, data_dir: str, target: str | None = N
     return star.described_matches(tables).select(*Star.FACT_MATCH.columns, "match_date", "season")
 
 
-def star_database_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def star_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV export into a database; give the row counts there, or none if rejected.
 
-    The target `postgres` is the database named by the environment. The default is an embedded one.
+    That is the PostgreSQL database in the environment or, if it names none, an embedded one.
     """
-    if target:
-        warehouse = open_warehouse(spark, target)
+    if os.environ.keys() & POSTGRES_VARIABLES.keys():
+        database = Database.from_environment()
     else:
-        warehouse = JdbcWarehouse(spark, Database.embedded(spark, "starforge_trial"))
+        database = Database.embedded(spark, "starforge_trial")
     folder = _export_folder(spark, data_dir, StarSource.TABLES)
-    return row_counts_frame(spark, _attempt(exports.load_star, folder, warehouse))
+    counts = _attempt(exports.load_star, folder, JdbcWarehouse(spark, database))
+    return row_counts_frame(spark, counts)
+
+
+def full_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuild the fact and its numbered dimensions from games and updates; give the stored fact."""
+    warehouse = open_warehouse(spark, target)
+    games = triage(read_table(spark, data_dir, "games"), StarSource.GAMES)
+    refresh_matches(games, warehouse, read_table(spark, data_dir, "game_updates"))
+    return warehouse.read("fact_match")
 
 
 def star_refresh_gate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -253,10 +265,9 @@ def competition_history(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def _reported(spark: SparkSession, data_dir: str, spec: TableSpec, target: str | None) -> DataFrame:
-    """A whole source table, after its rows that don't fit `spec` have been reported."""
+    """A whole source table, after its values that don't fit `spec` have been reported by id."""
     rows = read_table(spark, data_dir, spec.name)
-    identified = rows.select(*dict.fromkeys([rows.columns[0], *spec.columns]))
-    refused = Conformance(identified, spec).refused()
+    refused = Conformance(rows, spec).failures(rows.columns[0])
     open_warehouse(spark, target).report(f"refused_{spec.name}", refused)
     return rows
 

@@ -66,6 +66,11 @@ WHERE {NO_BAD_DATE} AND coalesce(length(season), 0) <= 20
     AND coalesce(length(competition_id), 0) <= 50
 """
 
+FULL_REFRESH = f"""
+WITH refreshed AS {updated_games(LOADABLE_GAMES, FIT_UPDATES)}
+SELECT * EXCLUDE (match_date, season) FROM {keyed_matches("refreshed")}
+"""
+
 STAR_REFRESH_GATE = f"""
 WITH keyed AS (
     SELECT 'fact_match' AS table_name, game_id::VARCHAR AS id, NOT {NO_BAD_DATE} AS bad FROM games

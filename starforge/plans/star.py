@@ -77,11 +77,6 @@ def match_days(games: DataFrame, strict: bool = False) -> DataFrame:
     return Conformance(games, GAME_DATES).accepted(strict=strict).toDF("match_date")
 
 
-def games_with_bad_dates(games: DataFrame) -> DataFrame:
-    """The rows that `match_days` and `fact_match` leave out, with their `reason`."""
-    return Conformance(games, GAME_DATES).refused()
-
-
 def with_calendar(days: DataFrame) -> DataFrame:
     """Add the year, month, day and weekday of `match_date`."""
     day = F.col("match_date")

@@ -29,4 +29,5 @@ def refused_updates(updates: DataFrame) -> DataFrame:
     """The deliveries without a game id or with a bad date, as quarantine rows."""
     fit = Conformance(updates, StarSource.GAMES)
     reason = F.when(F.isnull("game_id"), "game_id: null_key").otherwise(fit.reason)
-    return as_quarantine(updates.withColumn("reason", reason).dropna(subset="reason"), "game_updates")
+    refused = fit.rows.select(*updates.columns, reason.alias("reason")).dropna(subset="reason")
+    return as_quarantine(refused, "game_updates")

@@ -4,84 +4,62 @@ This is Colley's method on a scale around 1500. Each club and season has one equ
 
     (2 + played) * rating - sum of the opponents' ratings = 3000 + 500 * (wins - defeats)
 
-All seasons are solved together by conjugate gradients, in the form of Chronopoulos and Gear (1989)
-that needs a single join and aggregation per step. Simply substituting ratings over and over would
-take about as many steps as the busiest clubs have games.
+All seasons are solved together, for the ratings' distances from 1500, which removes the 3000.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.matches import counted_games, sides
+from starforge.matches import counted_games, pairings
+from starforge.operators.equations import solve
+from starforge.operators.frames import fan_out
 from starforge.operators.joins import join_null_safe
-from starforge.scratch import materialize, materialize_with
+from starforge.scratch import materialize
 
 MEAN_RATING = 1500.0
 WIN_BONUS = 500.0
-MAX_STEPS = 10_000
-
-_CLUB = ["season", "club_id"]
-_VECTORS = ("played", "rating", "residual", "direction", "direction_product")
+# Ratings nearer to 0 than this get the same absolute precision as one of this size.
+SMALLEST_RATING = 1e-3
 
 
 def club_schedule_ratings(games: DataFrame, tolerance: float = 1e-3) -> DataFrame:
-    """Each club's rating in each season, within `tolerance` of the exact solution, relatively."""
+    """Each club's rating in each season, off the exact solution by at most `tolerance` of it."""
+    a_net_wins = F.sum(F.signum(F.col("a_goals") - F.col("b_goals"))).alias("a_net_wins")
     meetings = materialize(
-        sides(counted_games(games))
-        .groupBy(*_CLUB, "opponent_id")
-        .agg(F.count("*").alias("games"), F.sum(F.signum("margin")).alias("net_wins"))
-    )
-    start = meetings.groupBy(_CLUB).agg(
-        F.sum("games").alias("played"),
-        F.lit(MEAN_RATING).alias("rating"),
-        (WIN_BONUS * F.sum("net_wins")).alias("residual"),
-        F.lit(0.0).alias("direction"),
-        F.lit(0.0).alias("direction_product"),
+        pairings(counted_games(games))
+        .groupBy("club_a", "club_b", "season")
+        .agg(F.count("*").alias("games"), a_net_wins)
     )
-    solved = _solve(materialize(start), meetings, tolerance)
-    drift = solved.groupBy("season").agg((F.avg("rating") - MEAN_RATING).alias("drift"))
-    centred = join_null_safe(solved, materialize(drift), ["season"])
-    return centred.select(*_CLUB, "played", (F.col("rating") - F.col("drift")).alias("rating"))
+    clubs = materialize(_equations(meetings))
 
+    def close_enough(residual: float, least: float) -> bool:
+        """No rating is off by more than half the largest residual, or all of it once centred."""
+        return residual <= tolerance * max(MEAN_RATING + least - 2 * residual, SMALLEST_RATING)
 
-def _solve(state: DataFrame, meetings: DataFrame, tolerance: float) -> DataFrame:
-    """No rating is off by more than half the largest residual, or all of it after centring."""
-    correction = F.col("residual") / (2 + F.col("played"))
-    last_gamma = alpha = None
-    for _ in range(MAX_STEPS):
-        state, sums = materialize_with(
-            _with_product(state.withColumn("correction", correction), meetings),
-            gamma=F.sum(correction * F.col("residual")),
-            delta=F.sum(correction * F.col("product")),
-            worst=F.max(F.abs("residual")),
-            lowest=F.min(F.abs("rating")),
-        )
-        if not sums["worst"] or sums["worst"] <= tolerance * max(sums["lowest"] - sums["worst"], 1e-3):
-            return state
-        gamma = sums["gamma"]
-        beta = gamma / last_gamma if last_gamma else 0.0
-        alpha = gamma / (sums["delta"] - (beta * gamma / alpha if alpha else 0.0))
-        last_gamma = gamma
-        direction = correction + beta * F.col("direction")
-        direction_product = F.col("product") + beta * F.col("direction_product")
-        state = state.withColumns(
-            {
-                "direction": direction,
-                "direction_product": direction_product,
-                "rating": F.col("rating") + alpha * direction,
-                "residual": F.col("residual") - alpha * direction_product,
-            }
-        )
-    raise RuntimeError(f"The ratings did not settle within {MAX_STEPS} steps.")
+    distances = solve(clubs, materialize(_couplings(meetings, clubs)), close_enough)
+    rated = clubs.join(distances, "unknown")
+    drifts = materialize(rated.groupBy("season").agg(F.avg("x").alias("drift")))
+    rating = (MEAN_RATING + F.col("x") - F.col("drift")).alias("rating")
+    return join_null_safe(rated, drifts, ["season"]).select("season", "club_id", "played", rating)
 
 
-def _with_product(state: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Add `product`: the left side of each club's equation, with `correction` for the ratings."""
-    own = state.select(*_CLUB, *_VECTORS, F.col("residual").alias("product"))
-    from_opponents = join_null_safe(meetings, state.select(*_CLUB, "correction"), _CLUB).select(
-        "season",
-        F.col("opponent_id").alias("club_id"),
-        (-F.col("games") * F.col("correction")).alias("product"),
+def _equations(meetings: DataFrame) -> DataFrame:
+    both_clubs = fan_out(
+        {"club_id": F.col("club_a"), "net_wins": F.col("a_net_wins")},
+        {"club_id": F.col("club_b"), "net_wins": -F.col("a_net_wins")},
+    )
+    return (
+        meetings.select("season", "games", both_clubs)
+        .groupBy("club_id", "season")
+        .agg(F.sum("games").alias("played"), (WIN_BONUS * F.sum("net_wins")).alias("constant"))
+        .withColumns({"diagonal": F.col("played") + 2, "unknown": F.monotonically_increasing_id()})
     )
-    terms = own.unionByName(from_opponents, allowMissingColumns=True)
-    return terms.groupBy(_CLUB).agg(*(F.sum(name).alias(name) for name in (*_VECTORS, "product")))
+
+
+def _couplings(meetings: DataFrame, clubs: DataFrame) -> DataFrame:
+    for side in "ab":
+        unknowns = clubs.select("club_id", "season", "unknown").toDF(f"club_{side}", "season", side)
+        meetings = join_null_safe(meetings, unknowns, [f"club_{side}", "season"])
+    a, b = F.col("a"), F.col("b")
+    both_ways = fan_out({"unknown": a, "other": b}, {"unknown": b, "other": a})
+    return meetings.select(both_ways, (-F.col("games")).alias("coefficient"))

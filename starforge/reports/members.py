@@ -8,7 +8,7 @@ from starforge.operators.dedupe import unambiguous
 from starforge.operators.periods import join_as_of
 from starforge.operators.windows import with_rank
 from starforge.plans.history import club_name_versions, exported_club_names
-from starforge.scratch import materialize, materialize_with
+from starforge.scratch import materialize, materialize_counted
 
 
 def match_club_names_as_of(games: DataFrame, club_snapshots: DataFrame) -> DataFrame:
@@ -30,9 +30,9 @@ def market_value_vs_results(games: DataFrame, clubs: DataFrame, bands: int = 10)
         .groupBy("club_id")
         .agg(F.count("*").alias("played"), F.sum("points").alias("points"))
     )
-    valued, seen = materialize_with(records.join(values, "club_id"), clubs=F.count("*"))
-    ranked = with_rank(valued, [], ["value", "club_id"], "rank")
-    band = F.call_function("div", (F.col("rank") - 1) * bands, F.lit(seen["clubs"])) + 1
+    valued, n_clubs = materialize_counted(records.join(values, "club_id"))
+    ranked = with_rank(valued, [], ["value", "club_id"], "rank", stored_rows=n_clubs)
+    band = F.call_function("div", (F.col("rank") - 1) * bands, F.lit(n_clubs)) + 1
     return ranked.groupBy(band.cast("int").alias("band")).agg(
         F.count("*").alias("n_clubs"),
         F.min("value").alias("min_value"),

@@ -44,7 +44,7 @@ def standings_by_day(games: DataFrame) -> DataFrame:
     with p points are therefore the passings of level p so far, a running count over days. That
     takes work in proportion to the games, where comparing clubs would take their square.
     """
-    so_far = Window.partitionBy(*LEAGUE, "club_id").orderBy("match_date")
+    so_far = Window.partitionBy("club_id", *LEAGUE).orderBy("match_date")
     club_days = materialize(
         sides(counted_games(games, dated=True))
         .groupBy(*LEAGUE, "club_id", "match_date")
@@ -65,13 +65,13 @@ def standings_by_day(games: DataFrame) -> DataFrame:
         F.count_if(F.col("level") < F.col("points")).alias("passed"),
         F.bool_or(F.col("level") == F.col("points")).alias("asked"),
     )
-    ahead = F.sum("passed").over(Window.partitionBy(*LEAGUE, "level").orderBy("match_date"))
+    ahead = F.sum("passed").over(Window.partitionBy("level", *LEAGUE).orderBy("match_date"))
     positions = (
         passings.withColumn("position", ahead + 1)
         .where("asked")
         .select(*LEAGUE, F.col("level").alias("points"), "match_date", "position")
     )
-    return join_null_safe(club_days.drop("won"), positions, [*LEAGUE, "points", "match_date"])
+    return join_null_safe(club_days.drop("won"), positions, ["match_date", "points", *LEAGUE])
 
 
 def _with_levels(rows: DataFrame, lowest: Column, highest: Column) -> DataFrame:

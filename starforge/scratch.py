@@ -12,6 +12,7 @@ from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.session import runs_in_one_process
 from starforge.storage import OwnFolder, unique_path
@@ -67,6 +68,12 @@ def materialize_with(
     return materialize(observed, partition_by), observation.get
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, and also give the number of rows."""
+    table, seen = materialize_with(rows, count=F.count("*"))
+    return table, seen["count"]
+
+
 def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     if parent not in _application_folders:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.conform import Conformance
-from starforge.operators.constraints import key_violations
 from starforge.operators.frames import literal_frame, union_all
 from starforge.schemas import TableSpec
 from starforge.sinks.warehouse import Warehouse
@@ -17,7 +16,7 @@ ROW_COUNTS_DDL = "table_name string, row_count bigint"
 
 @dataclass(frozen=True, order=True)
 class Fault:
-    """One kind of defect in one table."""
+    """One kind of defect in one table: how many rows have it, and one of them or its key."""
 
     table: str
     kind: str
@@ -45,11 +44,16 @@ def load(
     An unfit value or a null or repeated primary key in any of them raises `LoadRejected`, and the
     earlier tables stay intact. The frames are read twice, so costly ones should be stored first.
     """
-    fits = {spec: Conformance(tables[spec.name], spec) for spec in specs}
-    conformed = {spec.name: tables[spec.name].select(*fit.columns) for spec, fit in fits.items()}
-    defects = union_all(_defects(spec, fit) for spec, fit in fits.items())
-    summary = defects.groupBy("table", "kind").agg(F.sum("n_rows"), F.min("example"))
-    faults = [Fault(*row) for row in summary.collect()]
+    conformed, checks = {}, []
+    for place, spec in enumerate(specs):
+        fit = Conformance(tables[spec.name], spec)
+        conformed[spec.name] = fit.rows.select(*fit.columns)
+        checked = fit.rows.select(F.lit(place), fit.columns[0].cast("string"), fit.reason)
+        checks.append(checked.toDF("place", "key", "unfit"))
+    faults = [
+        Fault(specs[place].name, unfit or f"{specs[place].key}: {key_fault}", count, example)
+        for place, unfit, key_fault, count, example in _defects(union_all(checks)).collect()
+    ]
     if faults:
         raise LoadRejected(faults)
     return warehouse.refresh(conformed, specs)
@@ -60,16 +64,14 @@ def row_counts_frame(spark: SparkSession, counts: Mapping[str, int]) -> DataFram
     return literal_frame(spark, list(counts.items()), ROW_COUNTS_DDL)
 
 
-def _defects(spec: TableSpec, fit: Conformance) -> DataFrame:
-    values = fit.failures().select(
-        F.concat_ws(": ", "column_name", "reason").alias("kind"),
-        F.lit(1).alias("n_rows"),
-        F.col("raw_value").alias("example"),
+def _defects(checks: DataFrame) -> DataFrame:
+    """One row per table and kind of fault, from one scan of each table and one shuffle of keys."""
+    key_fault = F.when(F.isnull("key"), "null_key").when(F.col("count") > 1, "repeated_key")
+    return (
+        checks.groupBy("key", "place", "unfit")
+        .count()
+        .withColumn("key_fault", F.when(F.isnull("unfit"), key_fault))
+        .dropna("all", subset=["unfit", "key_fault"])
+        .groupBy("place", "unfit", "key_fault")
+        .agg(F.sum("count"), F.min("key"))
     )
-    key_fault = F.when(F.isnull("key_value"), "null_key").otherwise("repeated_key")
-    keys = key_violations(fit.accepted(), spec.key).select(
-        F.concat(F.lit(f"{spec.key}: "), key_fault).alias("kind"),
-        "n_rows",
-        F.col("key_value").alias("example"),
-    )
-    return values.unionByName(keys).withColumn("table", F.lit(spec.name))

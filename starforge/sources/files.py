@@ -25,8 +25,11 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     names that start with a dot or an underscore.
     """
     root = Location(spark, folder).uri
-    reader = spark.read.format("binaryFile")
-    files = describe(reader.load(root, pathGlobFilter=pattern, recursiveFileLookup=True), root)
+    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    # Taken from the file metadata, so that filters on them prune files before tasks are made.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    listed = reader.load(root, "binaryFile").select(path, "_metadata.file_size")
+    files = describe(listed.toDF("path", "length"), root)
     return files.unionByName(list_empty_files(spark, root, pattern))
 
 

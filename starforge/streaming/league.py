@@ -9,7 +9,7 @@ from starforge.functions.dates import season_year
 from starforge.matches import has_two_clubs, is_scored, sides, unique_games
 from starforge.operators.frames import empty_frame, fan_out
 from starforge.plans.updates import version
-from starforge.scratch import materialize, materialize_with, scratch_scope
+from starforge.scratch import materialize_with, scratch_scope
 from starforge.sinks.folder import FolderWarehouse
 from starforge.sinks.incremental import IncrementalTable
 from starforge.storage import Location
@@ -70,7 +70,7 @@ class LiveLeagueTable:
         spark = self._warehouse.spark
         with scratch_scope(spark):
             changes, seen = materialize_with(
-                self._changes(materialize(updates.dropna(subset="game_id")), batch_id),
+                self._changes(updates.dropna(subset="game_id"), batch_id),
                 years=F.collect_set(_partition()),
             )
             writes = [

@@ -220,7 +220,7 @@ class _Maker(random.Random):
         for part, path in enumerate(PATHS):
             tables = self.export_part(part, ["9", "10", "2020/21", None], ODD_DATES)
             members = self.sample([(f"{name}.csv", text) for name, text in tables.items()], 3)
-            stale = [("old/games.csv", tables["games"]), ("games.CSV", "x"), ("grounds.csv", "")]
+            stale = [("old/games.csv", tables["games"]), ("games.CSV", "x"), ("é" * 200 + ".csv", "")]
             archives.append({"file_path": path, "content": zipped(members + stale)})
         return archives
 

@@ -130,4 +130,4 @@ def test_star_database_load(spark, data_dir):
         "dim_season": len({game["season"] for game in games}),
         "dim_time": len({plain.day(game["date"]) for game in games}),
     }
-    assert_rows(loads.star_database_load(spark, data_dir), expected.items())
+    assert_rows(loads.star_database_load(spark, data_dir), expected.items() if games else [])

@@ -164,5 +164,6 @@ def test_late_and_repeated_exports_merge_like_a_rebuild(
 def test_bad_dates_are_reported_and_fail_a_strict_build(spark, warehouse, made_up_dir, query):
     with pytest.raises(PySparkException, match="bad_date"):
         query(spark, made_up_dir, warehouse.root, strict=True).count()
-    reported = warehouse.read("refused_games").select("game_id", "date")
-    assert_matches_sql(reported, made_up_dir, f"SELECT game_id, date FROM games WHERE NOT {sql.NO_BAD_DATE}")
+    reported = warehouse.read("refused_games").select("game_id", "raw_value")
+    expected = f"SELECT game_id, date AS raw_value FROM games WHERE NOT {sql.NO_BAD_DATE}"
+    assert_matches_sql(reported, made_up_dir, expected)

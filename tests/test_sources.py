@@ -67,6 +67,14 @@ def test_refused_files_are_named_with_their_fault(files_of):
     assert reasons == {"empty.csv": "missing columns: a,b", "case.csv": "missing columns: a"}
 
 
+def test_an_open_quote_never_swallows_records_unnoticed(files_of):
+    files = files_of(open_csv='a,b\n1,"oops\n2,x\n3,y\n')
+    scan = scan_csv(files, ["a"]).stored()
+    assert scan.records.isEmpty() and "never closed" in scan.refused.first().reason
+    with pytest.raises(PySparkException, match="only partly readable"):
+        scan_csv(files, ["a"], split_bytes=8).records.count()
+
+
 @pytest.mark.parametrize("text", ["a\n1", "a,b\n1", "a,b\n1,2,", ""])
 def test_a_strict_scan_fails_on_any_malformed_file(files_of, text):
     with pytest.raises(MalformedFiles, match="bad.csv"):
