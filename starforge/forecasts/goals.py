@@ -28,7 +28,7 @@ HIGHEST_SCORE = 30
 
 @dataclass(frozen=True)
 class Averages:
-    """The mean goals and result shares of the training games; the defaults serve if there are none."""
+    """Mean goals and result shares of the training games. The defaults stand in for none."""
 
     home_goals: float = 1.0
     away_goals: float = 1.0
@@ -39,7 +39,7 @@ class Averages:
 
 @dataclass(frozen=True)
 class GoalsModel:
-    """The averages, and each club's `attack` and `defence` as factors on goals scored and conceded."""
+    """The averages, and each club's factors on goals scored (`attack`) and let in (`defence`)."""
 
     averages: Averages
     strengths: DataFrame
@@ -79,13 +79,15 @@ class GoalsModel:
         """Store the model as two tables."""
         ddl = ", ".join(f"{field.name} double" for field in fields(Averages))
         averages = literal_frame(warehouse.spark, [astuple(self.averages)], ddl)
-        warehouse.replace({"goals_model_averages": averages, "goals_model_strengths": self.strengths})
+        warehouse.replace(
+            {"goals_model_averages": averages, "goals_model_strengths": self.strengths}
+        )
 
     def expected_goals(self, fixtures: DataFrame) -> DataFrame:
         """Add `expected_home_goals` and `expected_away_goals`. An unseen club is an average one."""
         clubs = {
-            f"{side}_club_id": self.strengths.toDF(f"{side}_club_id", f"{side}_attack", f"{side}_defence")
-            for side in ("home", "away")
+            "home_club_id": self.strengths.toDF("home_club_id", "home_attack", "home_defence"),
+            "away_club_id": self.strengths.toDF("away_club_id", "away_attack", "away_defence"),
         }
 
         def expected(mean: float, side: str, opponent: str) -> Column:
@@ -151,4 +153,5 @@ def _result_odds(home_mean: Column, away_mean: Column) -> Column:
 
     sums = dict.fromkeys(("home_fewer", "away_fewer", "p_home", "p_draw", "p_away"), F.lit(0.0))
     no_goals = state(home=F.exp(-home_mean), away=F.exp(-away_mean), **sums)
-    return F.aggregate(F.sequence(F.lit(1), F.lit(HIGHEST_SCORE + 1)), no_goals, next_score, normalized)
+    scores = F.sequence(F.lit(1), F.lit(HIGHEST_SCORE + 1))
+    return F.aggregate(scores, no_goals, next_score, normalized)

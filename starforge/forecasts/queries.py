@@ -1,4 +1,4 @@
-"""The models, run on the tables of a data folder. Models and their errors are stored in `target`."""
+"""The models, run on the tables of a data folder. Models and their errors go to `target`."""
 
 import datetime
 

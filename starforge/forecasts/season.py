@@ -10,7 +10,7 @@ from starforge.matches import has_two_clubs, is_scored, unique_games
 from starforge.scratch import materialize
 from starforge.sinks.warehouse import Warehouse
 
-_USED = ("game_id", "match_date", "home_club_id", "away_club_id", "home_club_goals", "away_club_goals")
+_SIDES = ("home_club_id", "away_club_id", "home_club_goals", "away_club_goals")
 
 
 def goals_forecast(games: DataFrame, cutoff: datetime.date, warehouse: Warehouse) -> DataFrame:
@@ -63,7 +63,7 @@ def _stored_model(
 ) -> tuple[GoalsModel, DataFrame]:
     """Fit and store the model; return it as stored, with the games to forecast."""
     usable = unique_games(games).where(has_two_clubs() & F.isnotnull("match_date"))
-    kept = materialize(usable.select(*_USED))
+    kept = materialize(usable.select("game_id", "match_date", *_SIDES))
     is_past = F.col("match_date") < cutoff
     GoalsModel.fit(kept.where(is_past & is_scored()), cutoff).save(warehouse)
     return GoalsModel.load(warehouse), kept.where(~is_past)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
+_USUAL_WHOLE = r"\A-?[0-9]++(?:\.0)?\z"
 _NONZERO = r"\A[^1-9eE]*+[1-9]"
 _BEYOND_64_BITS = 1e19
 
@@ -44,8 +45,8 @@ def whole_number(text: Column, integer_type: str = "bigint") -> Column:
         )
         return F.when(is_number(number), F.when(number.rlike(_NONZERO), exact).otherwise(0))
 
-    plain = text.try_cast(integer_type)
-    return F.when(text.rlike(_INTEGER), plain).otherwise(_rarely(converted, text))
+    usual = F.substring_index(text, ".", 1).try_cast(integer_type)
+    return F.when(text.rlike(_USUAL_WHOLE), usual).otherwise(_rarely(converted, text))
 
 
 def why_not_whole(text: Column) -> Column:

@@ -23,7 +23,8 @@ FROM staged_games
 PARSE_DATE = f"SELECT game_id, date, {DAY} AS match_date FROM games"
 
 DATE_PARTS = f"""
-SELECT *, year(match_date)::INT AS year, month(match_date)::INT AS month, day(match_date)::INT AS day
+SELECT *, year(match_date)::INT AS year, month(match_date)::INT AS month,
+    day(match_date)::INT AS day
 FROM ({PARSE_DATE})
 """
 

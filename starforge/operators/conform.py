@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starforge.functions.dates import to_day
 from starforge.functions.numbers import whole_number, why_not_whole
 from starforge.functions.text import null_if_missing
-from starforge.operators.frames import fan_out, named
+from starforge.operators.frames import fan_out, named, quoted
 from starforge.schemas import Field, TableSpec
 
 
@@ -45,9 +45,13 @@ class Conformance:
                 parsed[f"_parsed_{name}"], reason = _parse(raw.cast("string"), field, date_format)
                 values[name] = F.col(f"_parsed_{name}")
                 self._reasons[name] = F.when(values[name].isNull() & given.isNotNull(), reason)
-        self._spec, self._source_columns = spec, rows.columns
-        # Filters aren't pushed through a generator, so each text is parsed once and not per use.
-        self.rows = rows.select("*", fan_out(parsed)) if parsed else rows
+        self._spec, self._source_columns = spec, [quoted(name) for name in rows.columns]
+        self.rows = self._filterable = rows
+        if parsed:
+            self.rows = rows.withColumns(parsed)
+            # Spark would copy the parsing into a filter, unless a generator stands between them.
+            passed_on = fan_out({name: F.col(name) for name in parsed})
+            self._filterable = self.rows.select(*self._source_columns, passed_on)
         self.columns = named(values)
         self._unfit = F.isnotnull(F.coalesce(*self._reasons.values(), F.lit(None)))
         faults = (F.concat(F.lit(f"{name}: "), reason) for name, reason in self._reasons.items())
@@ -61,11 +65,11 @@ class Conformance:
             message = F.concat_ws(" ", F.lit(f"Unfit {self._spec.name} row,"), self.reason, record)
             # As a filter, the check also runs when the caller selects none of the unfit columns.
             fits = F.when(self._unfit, F.raise_error(message).cast("boolean")).otherwise(True)
-        return self.rows.where(fits).select(*keep, *self.columns)
+        return self._filterable.where(fits).select(*keep, *self.columns)
 
     def refused(self) -> DataFrame:
         """The rows that don't fit, unchanged, with their `reason`."""
-        unfit = self.rows.where(self._unfit)
+        unfit = self._filterable.where(self._unfit)
         return unfit.select(*self._source_columns, self.reason.alias("reason"))
 
     def failures(self, *keep: str) -> DataFrame:
@@ -75,7 +79,8 @@ class Conformance:
             {"column_name": F.lit(name), "raw_value": F.col(name).cast("string"), "reason": reason}
             for name, reason in reasons.items()
         )
-        return self.rows.where(self._unfit).select(*keep, fan_out(*values)).dropna(subset="reason")
+        unfit = self._filterable.where(self._unfit)
+        return unfit.select(*keep, fan_out(*values)).dropna(subset="reason")
 
 
 def _always_fits(source_type: str, declared_type: str) -> bool:

@@ -13,6 +13,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """All rows of all frames, with the name of each row's frame in a first column, `label`."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
 def empty_frame(spark: SparkSession, ddl: str) -> DataFrame:
     """A frame without rows, which the optimizer knows to be empty."""
     columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(ddl)]
@@ -24,8 +29,11 @@ def literal_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> Da
     if not rows:
         return empty_frame(spark, ddl)
     fields = StructType.fromDDL(ddl).fields
-    typed = ({f.name: F.lit(value).cast(f.dataType) for f, value in zip(fields, row)} for row in rows)
-    return spark.range(1, numPartitions=1).select(fan_out(*typed))
+
+    def typed(row: Sequence) -> dict[str, Column]:
+        return {field.name: F.lit(value).cast(field.dataType) for field, value in zip(fields, row)}
+
+    return spark.range(1, numPartitions=1).select(fan_out(*map(typed, rows)))
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:

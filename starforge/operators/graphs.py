@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.frames import fan_out
+from starforge.operators.joins import with_attributes
 from starforge.scratch import materialize, materialize_with
 
 LINKS_PER_PART = 100_000
@@ -72,7 +73,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    relabelled = edges.join(labels.toDF("a", "x"), "a", "left").join(labels.toDF("b", "y"), "b", "left")
+    relabelled = with_attributes(edges, {"a": labels.toDF("a", "x"), "b": labels.toDF("b", "y")})
     between = relabelled.where(F.col("x") != F.col("y"))
     return between.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
@@ -90,17 +91,19 @@ def _transitions(links: DataFrame, damping: float) -> DataFrame:
     )
     parts = F.floor(F.count_if(F.col("weight") > 0) / LINKS_PER_PART) + 1
     nodes = materialize(
-        weighted.select(ends).groupBy("source").agg(F.sum("weight").alias("out"), parts.alias("parts"))
+        weighted.select(ends)
+        .groupBy("source")
+        .agg(F.sum("weight").alias("out"), parts.alias("parts"))
     )
-    onward = weighted.where(F.col("weight") > 0).join(nodes, "source", "left").select(
+    outgoing = weighted.where(F.col("weight") > 0).join(nodes, "source", "left")
+    onward = outgoing.select(
         "source",
         F.pmod(F.xxhash64("target"), F.col("parts")).alias("part"),
         "target",
         (damping * F.col("weight") / F.col("out")).alias("share"),
     )
-    own = nodes.select(
-        "source", F.lit(0).alias("part"), F.col("source").alias("target"), F.lit(0.0).alias("share"), "parts"
-    )
+    to_itself = {"part": F.lit(0), "target": F.col("source"), "share": F.lit(0.0)}
+    own = nodes.select("source", "parts").withColumns(to_itself)
     return onward.unionByName(own, allowMissingColumns=True)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 
 def export_dates(rows: DataFrame, column: str) -> list[datetime.date]:
-    """The distinct dates in a column, in order. There is at most one export a day, so they're few."""
+    """The distinct dates in a column, in order. They are few: at most one export a day."""
     return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
 
 
@@ -57,7 +57,7 @@ def join_adjacent(periods: DataFrame, key: str, tracked: Sequence[str]) -> DataF
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
-    """Add the columns of the key's version that was valid on each row's `day`; nulls if none was."""
+    """Add the columns of the key's version valid on each row's `day`; nulls if there is none."""
     begun = F.col(day) >= F.col("valid_from")
     not_ended = F.isnull("valid_to") | (F.col(day) < F.col("valid_to"))
     valid = (F.col(key) == F.col("_member")) & begun & not_ended

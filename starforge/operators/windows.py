@@ -35,7 +35,7 @@ def with_rank(
     slices = _Slices(rows, keys, order, stored_rows)
     rank = F.rank().over(slices.within).cast("bigint")
     if slices.large is None:
-        return slices.rows.withColumn(name, rank)
+        return slices.rows.select(*rows.columns, rank.alias(name))
     sizes = slices.large.groupBy(*slices.keys).count()
     carried = slices.carry(sizes, _before=F.sum("count").over(slices.earlier()))
     return carried.select(*rows.columns, (F.zeroifnull("_before") + rank).alias(name))
@@ -49,7 +49,7 @@ def with_running_totals(
     so_far = slices.within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
     if slices.large is None:
-        return slices.rows.withColumns(totals)
+        return slices.rows.select(*rows.columns, *named(totals))
     sums = slices.large.groupBy(*slices.keys).agg(
         *(F.sum(amount).alias(name) for name, amount in amounts.items())
     )
@@ -110,6 +110,10 @@ class _Slices:
             self.large = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
             self.rows = self.large.unionByName(small.withColumn("_slice", F.lit(0)))
             self.keys = [*keys, "_slice"]
+        elif not keys:
+            # The table was counted and is small: it is one slice, which needs no shuffle.
+            self.rows = rows.coalesce(1).withColumn("_slice", F.spark_partition_id())
+            self.keys = ["_slice"]
         self.within = Window.partitionBy(*self.keys).orderBy(*order)
 
     def earlier(self, limit: int | None = None) -> WindowSpec:

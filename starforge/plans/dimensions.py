@@ -25,7 +25,7 @@ _CURRENT_CLUBS_DDL = (
 
 
 def extend_dimensions(games: DataFrame, warehouse: Warehouse) -> dict[str, int]:
-    """Add these games' new days and seasons to `dim_time` and `dim_season`, creating them if need be.
+    """Add these games' new days and seasons to `dim_time` and `dim_season`, or start them.
 
     New members are numbered on from the highest key, so the keys in stored facts stay valid.
     Returns that key for each dimension: the members above it are the new ones.
@@ -53,7 +53,7 @@ def store_club_members(clubs: DataFrame, warehouse: Warehouse) -> None:
 
 
 def infer_club_members(games: DataFrame, warehouse: Warehouse) -> int:
-    """Add a placeholder to `dim_club_members` for each club that only the games know; count them."""
+    """Add a placeholder to `dim_club_members` per club that only the games know; count them."""
     playing = games.select(F.explode(F.array("home_club_id", "away_club_id")).alias("club_id"))
     unknown = playing.dropna().distinct().join(warehouse.read(CLUB_MEMBERS), "club_id", "left_anti")
     placeholders = {"club_name": F.lit(PLACEHOLDER_NAME), "is_inferred": F.lit(True)}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starforge.concurrency import in_parallel
 from starforge.functions.dates import is_bad_date
-from starforge.operators.frames import literal_frame, union_all
+from starforge.operators.frames import literal_frame, stack, union_all
 from starforge.operators.keys import members
 from starforge.operators.triage import Triage, triage
 from starforge.plans.natural import build_natural
@@ -38,10 +38,7 @@ def gated_star_refresh(
         "dim_season": _faultless(members(games, "season")),
         "dim_time": _faultless(members(match_days(games), "match_date")),
     }
-    report, seen = materialize_with(
-        union_all(audit.select(F.lit(name).alias("table_name"), "*") for name, audit in audits.items()),
-        worst=F.max(F.greatest(*_FAULTS)),
-    )
+    report, seen = materialize_with(stack(audits, "table_name"), worst=F.max(F.greatest(*_FAULTS)))
     accepted = seen["worst"] == 0
     if accepted:
         with scratch_scope(warehouse.spark):

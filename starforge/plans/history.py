@@ -74,19 +74,21 @@ class ClubNameHistory(_History):
         return exported_club_names(snapshots)
 
     def _replay(self, settled: DataFrame, exports: DataFrame, since: datetime.date) -> DataFrame:
-        openings = settled.select("club_id", "club_name", F.col("valid_from").alias("snapshot_date"))
+        openings = settled.withColumnRenamed("valid_from", "snapshot_date").select(*exports.columns)
         return club_name_versions(openings.unionByName(exports))
 
 
 class CompetitionHistory(_History):
-    """A version per run of consecutive exports that hold a competition with one name and country."""
+    """A version per run of consecutive exports in which a competition keeps name and country."""
 
     name = "competition_history"
     versions_ddl = (
         "competition_id string, valid_from date, valid_to date, "
         "competition_name string, country string, is_current boolean"
     )
-    exports_ddl = "competition_id string, competition_name string, country string, snapshot_date date"
+    exports_ddl = (
+        "competition_id string, competition_name string, country string, snapshot_date date"
+    )
 
     def _observe(self, snapshots: DataFrame) -> DataFrame:
         # Rows without an id stay, as they may be the only trace of an export.
@@ -96,7 +98,8 @@ class CompetitionHistory(_History):
     def _replay(self, settled: DataFrame, exports: DataFrame, since: datetime.date) -> DataFrame:
         tracked = ["competition_name", "country"]
         exported = F.col("snapshot_date")
-        earlier = settled.withColumn("valid_to", F.least("valid_to", F.lit(since))).drop("is_current")
+        cut_off = F.least("valid_to", F.lit(since))
+        earlier = settled.withColumn("valid_to", cut_off).drop("is_current")
         replayed = exports.dropna(subset="competition_id").select(
             "competition_id",
             *tracked,

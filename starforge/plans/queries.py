@@ -150,7 +150,7 @@ def full_refresh(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def star_refresh_gate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replace the stored star only if the raw sources are sound, and say which table is at fault."""
+    """Replace the stored star only if the sources are sound; say which table is at fault."""
     sources = read_tables(spark, data_dir, "games", "clubs", "competitions")
     return dirty_loads.gated_star_refresh(**sources, warehouse=open_warehouse(spark, target))
 
@@ -194,7 +194,7 @@ def fact_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -
 def season_partition_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store the exported games by season, merge the updates, and show what became of each season."""
+    """Store the games by season, merge the updates, and show what became of each season."""
     store = MatchStore(open_folder(spark, target))
     store.load(read_table(spark, data_dir, "games"))
     before = materialize(store.read().groupBy("season").agg(F.count("*").alias("rows_before")))

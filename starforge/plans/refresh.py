@@ -27,7 +27,8 @@ def refresh_matches(
         current, dropped = games.accepted, games.quarantined
         if updates is not None:
             changed = materialize(newest_fit_updates(updates).select(*GAME_COLUMNS))
-            current = materialize(current.join(changed, "game_id", "left_anti").unionByName(changed))
+            unchanged = current.join(changed, "game_id", "left_anti")
+            current = materialize(unchanged.unionByName(changed))
             dropped = dropped.unionByName(refused_updates(updates))
         counts = load(warehouse, match_tables(current), MATCH_TABLES)
         return {**counts, QUARANTINE: warehouse.report(QUARANTINE, dropped)}

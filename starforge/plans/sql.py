@@ -137,8 +137,11 @@ UNION ALL SELECT 'dim_competitions', count(DISTINCT competition_id), 0, 0 FROM l
 """
 
 FACT_UPSERT = f"""
-WITH earlier AS (SELECT * REPLACE ({DAY} AS date) FROM (SELECT {GAME_COLUMNS} FROM {LOADABLE_GAMES})),
-later AS (SELECT * REPLACE ({DAY} AS date) FROM {updated_games(LOADABLE_GAMES, FIT_UPDATES)})
+WITH earlier AS (
+    SELECT * REPLACE ({DAY} AS date) FROM (SELECT {GAME_COLUMNS} FROM {LOADABLE_GAMES})
+), later AS (
+    SELECT * REPLACE ({DAY} AS date) FROM {updated_games(LOADABLE_GAMES, FIT_UPDATES)}
+)
 SELECT *, {RESULT} AS result, CASE
     WHEN game_id NOT IN (SELECT game_id FROM earlier) THEN 'inserted'
     WHEN game_id IN (SELECT game_id FROM (FROM later EXCEPT FROM earlier)) THEN 'updated'
@@ -148,7 +151,8 @@ FROM later
 
 SEASON_PARTITION_REFRESH = f"""
 WITH stored AS {LOADABLE_GAMES}, applied AS {FIT_UPDATES}
-SELECT season, count(*) FILTER (NOT is_after) AS rows_before, count(*) FILTER (is_after) AS rows_after,
+SELECT season, count(*) FILTER (NOT is_after) AS rows_before,
+    count(*) FILTER (is_after) AS rows_after,
     sum(if(is_after, {GOALS}, 0))::BIGINT AS goals_after,
     bool_or(game_id IN (SELECT game_id FROM applied)) AS rewritten
 FROM (SELECT {GAME_COLUMNS}, false AS is_after FROM stored

@@ -84,7 +84,7 @@ def with_calendar(days: DataFrame) -> DataFrame:
 
 
 def described_matches(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The fact with the attributes of all its dimensions; null for unknown clubs or competitions."""
+    """The fact with the attributes of its dimensions; null for unknown clubs or competitions."""
     fact, clubs = tables["fact_match"], tables["dim_club"]
     dimensions = {
         "date_id": tables["dim_time"],

@@ -3,18 +3,15 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starforge.operators.constraints import key_violations, orphans
-from starforge.operators.frames import union_all
+from starforge.operators.frames import stack
 
 
 def primary_key_check(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The null and repeated values in the first column of each table, with their row counts."""
-    return union_all(
-        key_violations(rows, rows.columns[0]).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in tables.items()
-    )
+    violations = {name: key_violations(rows, rows.columns[0]) for name, rows in tables.items()}
+    return stack(violations, "table_name")
 
 
 def orphan_references(games: DataFrame, clubs: DataFrame, competitions: DataFrame) -> DataFrame:

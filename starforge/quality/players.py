@@ -35,7 +35,8 @@ def similar_player_names(players: DataFrame) -> DataFrame:
 
     firsts = materialize(side("1").join(materialize(_close_spellings(people)), "spelling_1"))
     pairs = join_many_to_many(firsts, side("2"), ["spelling_2"], "inner")
-    once = (F.col("spelling_1") != F.col("spelling_2")) | (F.col("player_id_1") < F.col("player_id_2"))
+    spelled_differently = F.col("spelling_1") != F.col("spelling_2")
+    once = spelled_differently | (F.col("player_id_1") < F.col("player_id_2"))
     # Hashes only propose pairs; the texts decide.
     return (
         pairs.where(once & (F.col("country_1") == F.col("country_2")))

@@ -46,4 +46,8 @@ def _profile(name: str, rows: DataFrame) -> DataFrame:
 def _cell(position: int, field: StructField) -> dict[str, Column]:
     value, absent = quoted(field.name), F.lit(None)
     number, text = (value, absent) if isinstance(field.dataType, IntegralType) else (absent, value)
-    return {"position": F.lit(position), "number": number.cast("bigint"), "text": text.cast("string")}
+    return {
+        "position": F.lit(position),
+        "number": number.cast("bigint"),
+        "text": text.cast("string"),
+    }

@@ -21,13 +21,13 @@ def model_reconciliation(games: DataFrame) -> DataFrame:
 
 def reconcile(fact_match: DataFrame, dim_season: DataFrame, fact_matches: DataFrame) -> DataFrame:
     """Games and goals per season in the surrogate-key and natural-key facts, and if they agree."""
+    star_goals = total_goals(F.col("home_goals"), F.col("away_goals"))
+    natural_goals = total_goals(F.col("home_club_goals"), F.col("away_club_goals"))
     in_star = fact_match.groupBy("season_id").agg(
-        F.count("*").alias("star_matches"),
-        F.sum(total_goals(F.col("home_goals"), F.col("away_goals"))).alias("star_goals"),
+        F.count("*").alias("star_matches"), F.sum(star_goals).alias("star_goals")
     )
     in_natural = fact_matches.groupBy("season").agg(
-        F.count("*").alias("natural_matches"),
-        F.sum(total_goals(F.col("home_club_goals"), F.col("away_club_goals"))).alias("natural_goals"),
+        F.count("*").alias("natural_matches"), F.sum(natural_goals).alias("natural_goals")
     )
     figures = ("star_matches", "natural_matches", "star_goals", "natural_goals")
     same_matches = F.col("star_matches") == F.col("natural_matches")

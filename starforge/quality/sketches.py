@@ -1,13 +1,14 @@
 """Estimates from summaries of fixed size: one scan, and no shuffle of the rows themselves."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.numbers import to_double
 from starforge.operators.dedupe import unambiguous
-from starforge.operators.frames import fan_out
+from starforge.operators.frames import fan_out, named
 
 # 2^14 HyperLogLog registers: a standard error of 0.8% in about 8 KB.
 LOG2_REGISTERS = 14
@@ -25,19 +26,21 @@ def season_sketches(games: DataFrame) -> DataFrame:
     """Per season, mergeable sketches of the distinct games, clubs and home-and-away pairings."""
     home, away = F.col("home_club_id"), F.col("away_club_id")
     pairing = F.when(home.isNotNull() & away.isNotNull(), F.concat_ws(" ", home, away))
-    clubs = F.hll_union(F.hll_sketch_agg(home, LOG2_REGISTERS), F.hll_sketch_agg(away, LOG2_REGISTERS))
+    sketch = partial(F.hll_sketch_agg, lgConfigK=LOG2_REGISTERS)
     return games.groupBy("season").agg(
-        F.hll_sketch_agg("game_id", LOG2_REGISTERS).alias("games"),
-        clubs.alias("clubs"),
-        F.hll_sketch_agg(pairing, LOG2_REGISTERS).alias("pairings"),
+        sketch("game_id").alias("games"),
+        F.hll_union(sketch(home), sketch(away)).alias("clubs"),
+        sketch(pairing).alias("pairings"),
     )
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct counts per season and overall, from the `season_sketches` of any number of loads."""
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"n_{name}") for name in _SKETCHES]
-    per_season = sketches.groupBy("season").agg(*estimates).select(F.lit(False).alias("is_total"), "*")
-    overall = sketches.agg(*estimates).withColumn("is_total", F.lit(True))
+    estimates = named(
+        {f"n_{name}": F.hll_sketch_estimate(F.hll_union_agg(name)) for name in _SKETCHES}
+    )
+    per_season = sketches.groupBy(F.lit(False).alias("is_total"), "season").agg(*estimates)
+    overall = sketches.agg(F.lit(True).alias("is_total"), *estimates)
     return per_season.unionByName(overall, allowMissingColumns=True)
 
 
@@ -49,22 +52,20 @@ def frequent_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01)
     if not 0.002 <= share <= 1:
         raise ValueError("The sketches can only tell shares of 0.2% and more apart.")
 
-    def top_values(column: str) -> dict:
+    def top_values(column: str) -> dict[str, Column]:
         found = F.call_function("approx_top_k_estimate", F.col(column), F.lit(int(2 / share)))
         as_text = found.cast("array<struct<key_value: string, n_rows: bigint>>")
         return {"column_name": F.lit(column), "found": as_text}
 
+    def per_column(function: str, *settings: Column) -> list[Column]:
+        return named({name: F.call_function(function, F.col(name), *settings) for name in columns})
+
     # Two levels of merging, so that no one task receives a sketch from every task of the scan.
-    partial = rows.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
-        F.count("*").alias("_total"),
-        *(
-            F.call_function("approx_top_k_accumulate", F.col(name), F.lit(TRACKED_VALUES)).alias(name)
-            for name in columns
-        ),
+    groups = rows.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+        F.count("*").alias("_total"), *per_column("approx_top_k_accumulate", F.lit(TRACKED_VALUES))
     )
-    merged = partial.groupBy(F.lit(True)).agg(
-        F.sum("_total").alias("_total"),
-        *(F.call_function("approx_top_k_combine", F.col(name)).alias(name) for name in columns),
+    merged = groups.groupBy(F.lit(True)).agg(
+        F.sum("_total").alias("_total"), *per_column("approx_top_k_combine")
     )
     return (
         merged.select("_total", fan_out(*map(top_values, columns)))

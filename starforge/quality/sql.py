@@ -16,8 +16,8 @@ _TEXT_COLUMNS = {
 
 def _profiles(tables: dict[str, str], extremes: str) -> str:
     return " UNION ALL ".join(
-        f"SELECT '{table}', '{column}', count(*), count(*) - count(x), count(DISTINCT x), {extremes} "
-        f"FROM (SELECT {column} AS x FROM {table})"
+        f"SELECT '{table}', '{column}', count(*), count(*) - count(x), count(DISTINCT x), "
+        f"{extremes} FROM (SELECT {column} AS x FROM {table})"
         for table, columns in tables.items()
         for column in columns.split()
     )
@@ -39,7 +39,8 @@ FROM (
     SELECT 'home_club_id' AS column_name, home_club_id::VARCHAR AS key_value
     FROM games ANTI JOIN clubs ON club_id = home_club_id
     UNION ALL
-    SELECT 'away_club_id', away_club_id::VARCHAR FROM games ANTI JOIN clubs ON club_id = away_club_id
+    SELECT 'away_club_id', away_club_id::VARCHAR
+    FROM games ANTI JOIN clubs ON club_id = away_club_id
     UNION ALL
     SELECT 'competition_id', competition_id FROM games ANTI JOIN competitions USING (competition_id)
 )
@@ -60,7 +61,8 @@ WITH g AS (
         if(regexp_full_match(season, '[0-9]{{4}}'), TRY_CAST(season AS INT), NULL) AS season_year
     FROM games
 )
-SELECT game_id, 'unscored_draw' AS rule FROM g WHERE coalesce(home_club_goals, away_club_goals) IS NULL
+SELECT game_id, 'unscored_draw' AS rule FROM g
+    WHERE coalesce(home_club_goals, away_club_goals) IS NULL
 UNION ALL SELECT game_id, 'half_score' FROM g
     WHERE (home_club_goals IS NULL) <> (away_club_goals IS NULL)
 UNION ALL SELECT game_id, 'negative_goals' FROM g WHERE home_club_goals < 0 OR away_club_goals < 0
@@ -75,7 +77,8 @@ UNION ALL SELECT game_id, 'outside_season' FROM g
 DUPLICATE_FIXTURES = f"""
 SELECT *, min(game_id) OVER fixture AS first_game_id, count(*) OVER fixture AS n_ids
 FROM (
-    SELECT DISTINCT competition_id, {DAY} AS match_date, least(home_club_id, away_club_id) AS club_a,
+    SELECT DISTINCT competition_id, {DAY} AS match_date,
+        least(home_club_id, away_club_id) AS club_a,
         greatest(home_club_id, away_club_id) AS club_b, game_id
     FROM games
     WHERE game_id IS NOT NULL AND competition_id IS NOT NULL
@@ -115,7 +118,8 @@ WITH exports AS (
         if(o.club_id IS NULL, 'added', if(n.club_id IS NULL, 'removed', 'changed')) AS change,
         concat_ws(',',
             if(o.name IS DISTINCT FROM n.name, 'name', NULL),
-            if(o.total_market_value IS DISTINCT FROM n.total_market_value, 'total_market_value', NULL),
+            if(o.total_market_value IS DISTINCT FROM n.total_market_value,
+                'total_market_value', NULL),
             if(o.squad_size IS DISTINCT FROM n.squad_size, 'squad_size', NULL)) AS differing
     FROM chosen o FULL JOIN chosen n ON o.club_id = n.club_id AND o.next_date = n.snapshot_date
 )
@@ -128,7 +132,8 @@ WHERE snapshot_date > (SELECT min(snapshot_date) FROM exports)
 MODEL_RECONCILIATION = f"""
 SELECT *, star_matches = natural_matches AND star_goals = natural_goals AS agrees
 FROM (
-    SELECT season, count(*) AS star_matches, count(*) FILTER {SUITS_NATURAL_KEYS} AS natural_matches,
+    SELECT season, count(*) AS star_matches,
+        count(*) FILTER {SUITS_NATURAL_KEYS} AS natural_matches,
         sum({GOALS})::BIGINT AS star_goals,
         sum(if({SUITS_NATURAL_KEYS}, {GOALS}, 0))::BIGINT AS natural_goals
     FROM {LOADABLE_GAMES} GROUP BY season

@@ -15,6 +15,8 @@ RATING_SCALE = 400.0
 YEARLY_WEIGHT = 600.0
 FULL_YEAR_GAMES = 30
 
+_RATINGS_DDL = "club_id bigint, year int, played bigint, rating double"
+
 
 def club_elo(games: DataFrame) -> DataFrame:
     """Each club's rating after each year in which it played; ratings carry over idle years.
@@ -30,7 +32,7 @@ def club_elo(games: DataFrame) -> DataFrame:
         partition_by=["year"],
         years=F.collect_set("year"),
     )
-    ratings = empty_frame(games.sparkSession, "club_id bigint, year int, played bigint, rating double")
+    ratings = empty_frame(games.sparkSession, _RATINGS_DDL)
     history = [ratings]
     for year in sorted(seen["years"]):
         ratings = materialize(_after(ratings, meetings.where(F.col("year") == year)))

@@ -40,7 +40,7 @@ def club_streaks(games: DataFrame) -> DataFrame:
     results = sides(counted_games(games, dated=True)).select("club_id", *GAME_ORDER, "margin")
     breaks = {kind: (~condition).cast("int") for kind, condition in extends.items()}
     memberships = fan_out(
-        *({"kind": F.lit(kind), "run": F.when(holds, F.col(kind))} for kind, holds in extends.items())
+        *({"kind": F.lit(kind), "run": F.when(extends[kind], F.col(kind))} for kind in extends)
     )
     runs = (
         with_running_totals(results, ["club_id"], GAME_ORDER, **breaks)

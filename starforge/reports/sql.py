@@ -65,7 +65,8 @@ SELECT club_id, {_longest("W")} AS longest_winning, {_longest("WD")} AS longest_
     if(results LIKE '%W%', days[instr(results, repeat('W', {_longest("W")}))], NULL) AS winning_from
 FROM (
     SELECT club_id, list(match_date ORDER BY match_date) AS days,
-        string_agg(if(gf > ga, 'W', if(gf = ga, 'D', 'L')), '' ORDER BY match_date, game_id) AS results
+        string_agg(if(gf > ga, 'W', if(gf = ga, 'D', 'L')), '' ORDER BY match_date, game_id)
+            AS results
     FROM {sides(DATED_GAMES)} GROUP BY club_id
 )
 """
@@ -155,7 +156,8 @@ QUALIFY place <= 10
 
 def _name_on_match_date(club: str) -> str:
     return f"""(SELECT {stripped("name")} FROM snapshots
-        WHERE club_id = {club} AND snapshot_date <= match_date ORDER BY snapshot_date DESC LIMIT 1)"""
+        WHERE club_id = {club} AND snapshot_date <= match_date
+        ORDER BY snapshot_date DESC LIMIT 1)"""
 
 
 MATCH_CLUB_NAMES_AS_OF = f"""
@@ -173,8 +175,8 @@ WITH valued AS (
 )
 SELECT band::INT AS band, count(*) AS n_clubs, min(worth) AS min_value, max(worth) AS max_value,
     sum(n)::BIGINT AS played, sum(pts) / sum(n) AS points_per_game
-FROM (SELECT *, 10 * (row_number() OVER (ORDER BY worth, club_id) - 1) // count(*) OVER () + 1 AS band
-    FROM valued)
+FROM (SELECT *, 10 * (row_number() OVER (ORDER BY worth, club_id) - 1) // count(*) OVER () + 1
+    AS band FROM valued)
 GROUP BY band
 """
 

@@ -48,7 +48,11 @@ def standings_by_day(games: DataFrame) -> DataFrame:
     club_days = materialize(
         sides(counted_games(games, dated=True))
         .groupBy(*LEAGUE, "club_id", "match_date")
-        .agg(F.count("*").alias("games"), F.sum("points").alias("won"), F.sum("margin").alias("net"))
+        .agg(
+            F.count("*").alias("games"),
+            F.sum("points").alias("won"),
+            F.sum("margin").alias("net"),
+        )
         .select(
             *LEAGUE,
             "club_id",

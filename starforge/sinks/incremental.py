@@ -62,7 +62,8 @@ class IncrementalTable:
         staging = OwnFolder(self._spark, f"{self._warehouse.root}/_staging", self._name)
         staged = f"{staging.uri}/rows"
         seen = Observation()
-        filled = F.collect_set(F.col(self._partition).cast("string") if self._partition else F.lit(""))
+        partition = F.col(self._partition) if self._partition else F.lit("")
+        filled = F.collect_set(partition.cast("string"))
         try:
             rows.select(*self.columns).observe(seen, filled.alias("filled")).write.parquet(staged)
         except Exception:

@@ -105,8 +105,9 @@ class JdbcWarehouse(Warehouse):
 
     def row_count(self, name: str) -> int:
         """The number of rows in a table, as counted by the database."""
+        query = f"SELECT COUNT(*) FROM {_table(name)}"
         with self._connect() as connection:
-            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {_table(name)}")
+            result = connection.createStatement().executeQuery(query)
             result.next()
             return result.getLong(1)
 

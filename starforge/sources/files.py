@@ -39,7 +39,8 @@ def list_empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFram
     file_system, path = locate(root)
     top = file_system.get_file_info(path)
     found = [top] if top.is_file else file_system.get_file_info(FileSelector(path, recursive=True))
-    names = (f.path[len(path) :] for f in found if f.size == 0 and fnmatchcase(f.base_name, pattern))
+    empty = (file for file in found if file.size == 0 and fnmatchcase(file.base_name, pattern))
+    names = (file.path.removeprefix(path) for file in empty)
     uris = [root + name for name in names if "/." not in name and "/_" not in name]
     paths = spark.createDataFrame(pa.table({"path": pa.array(uris, pa.string())}))
     return describe(paths.withColumn("length", F.lit(0)), root)

@@ -1,4 +1,4 @@
-"""The file jobs, run on the file tables of a data folder. Refused files are reported in `target`."""
+"""The file jobs, run on the file tables of a data folder. Refusals are reported in `target`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -43,7 +43,8 @@ def numbered_text(source: str, column: str, key: str) -> str:
     return f"""(SELECT row_number() OVER (
             ORDER BY CASE WHEN all_numbers THEN {number(column)} END NULLS LAST, {column} NULLS LAST
         ) AS {key}, {column}
-        FROM (SELECT *, bool_and({column} IS NULL OR {number(column)} IS NOT NULL) OVER () AS all_numbers
+        FROM (SELECT *,
+                bool_and({column} IS NULL OR {number(column)} IS NOT NULL) OVER () AS all_numbers
             FROM (SELECT DISTINCT {column} FROM {source})))"""
 
 
@@ -73,7 +74,8 @@ def newest_updates(condition: str) -> str:
 
 def updated_games(games: str, updates: str) -> str:
     """A subquery: the games after one update per game has replaced or added it."""
-    return f"""(SELECT {GAME_COLUMNS} FROM {games} WHERE game_id NOT IN (SELECT game_id FROM {updates})
+    return f"""(SELECT {GAME_COLUMNS} FROM {games}
+        WHERE game_id NOT IN (SELECT game_id FROM {updates})
         UNION ALL SELECT {GAME_COLUMNS} FROM {updates})"""
 
 
@@ -88,7 +90,9 @@ def sides(games: str) -> str:
 
 DAY = day("date")
 NO_BAD_DATE = f"(date IS NULL OR {DAY} IS NOT NULL)"
-SUITS_NATURAL_KEYS = f"({DAY} IS NOT NULL AND length(season) <= 20 AND length(competition_id) <= 50)"
+SUITS_NATURAL_KEYS = (
+    f"({DAY} IS NOT NULL AND length(season) <= 20 AND length(competition_id) <= 50)"
+)
 
 UNIQUE_GAMES = unambiguous("games", "game_id")
 UNIQUE_CLUBS = unambiguous("clubs", "club_id")

@@ -56,8 +56,8 @@ class FeedMonitor:
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Count the feed's updates, and store the windows that each batch changes."""
-        changed = window_counts(feed.updates(self._warehouse.spark)).writeStream.outputMode("update")
-        job = changed.foreachBatch(lambda windows, _: self.store(windows))
+        changed = window_counts(feed.updates(self._warehouse.spark)).writeStream
+        job = changed.outputMode("update").foreachBatch(lambda windows, _: self.store(windows))
         return feed.start(job, self._warehouse, "feed_windows")
 
     def store(self, windows: DataFrame) -> None:

@@ -33,7 +33,8 @@ SELECT delivery_id, game_id AS match_id, if({NO_BAD_DATE}, date_id, NULL) AS dat
     NOT {NO_BAD_DATE} OR d.date_id IS NULL OR season_id IS NULL AS unresolved
 FROM game_updates u
 LEFT JOIN {numbered_days("games")} d ON match_date IS NOT DISTINCT FROM {DAY}
-LEFT JOIN {numbered_text("games", "season", "season_id")} s ON s.season IS NOT DISTINCT FROM u.season
+LEFT JOIN {numbered_text("games", "season", "season_id")} s
+    ON s.season IS NOT DISTINCT FROM u.season
 """
 
 STREAM_LEAGUE_TABLE = f"""

@@ -50,7 +50,10 @@ def upsert_matches(feed: Feed, warehouse: FolderWarehouse) -> StreamingQuery:
     quarantine = BatchLog(warehouse, REFUSED_UPDATES, QUARANTINE_DDL)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        writes = [lambda: store.merge(batch), lambda: quarantine.add(refused_updates(batch), batch_id)]
+        writes = [
+            lambda: store.merge(batch),
+            lambda: quarantine.add(refused_updates(batch), batch_id),
+        ]
         in_parallel(warehouse.spark, writes)
 
     job = feed.updates(warehouse.spark).writeStream.foreachBatch(merge)

@@ -15,7 +15,7 @@ def game(game_id, home=1, away=2, goals=(1, 0), season="2023", date="2024-01-01"
 
 
 def update(delivery_id, state, minute=0, delay=1):
-    """A delivery of a game's state, sent at a minute after the start and `delay` minutes under way."""
+    """A delivery of a game's state, sent `minute`s after the start, `delay` minutes under way."""
     sent = START + datetime.timedelta(minutes=minute or 0)
     received = sent + datetime.timedelta(minutes=delay)
     return (delivery_id, *state, None if minute is None else sent, received)

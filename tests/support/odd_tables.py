@@ -30,7 +30,9 @@ PLAYER = ("player_id", "name", "country_of_birth", "country_of_citizenship", "fi
 SCHEMAS = {
     "games": {**GAME, "round_name": TEXT, "attendance": INT, "note": TEXT},
     "clubs": {"club_id": LONG, **CLUB, "stadium_name": TEXT},
-    "competitions": dict.fromkeys(("competition_id", "name", "country_name", "competition_kind"), TEXT),
+    "competitions": dict.fromkeys(
+        ("competition_id", "name", "country_name", "competition_kind"), TEXT
+    ),
     "players": dict.fromkeys(PLAYER, TEXT),
     "game_updates": {"delivery_id": LONG, **GAME, "updated_at": INSTANT, "received_at": INSTANT},
     "club_snapshots": {"club_id": LONG, "snapshot_date": DATE, **CLUB},
@@ -50,13 +52,16 @@ BOM, NBSP = "\N{ZERO WIDTH NO-BREAK SPACE}", "\N{NO-BREAK SPACE}"
 TROPHY = "\N{TROPHY}"
 CLUB_IDS = [*range(2, 14), 0, -5, 2**53 + 1, 2**63 - 1]
 SEASONS = ["2021", "2022", "2023", "2024"]
-ODD_SEASONS = [None, "", "2021 ", "2020/21", "21", "0021", "2022\n", "../é=%", TROPHY * 20, "s" * 300]
+ODD_SEASONS = [None, "", "2021 ", "2020/21", "21", "0021", "2022\n", "../é=%"]
+ODD_SEASONS += [TROPHY * 20, "s" * 300]
 COMPETITIONS = ["L1", "L2", "FRND"]
 ODD_COMPETITIONS = [None, "", "l1", "NA", TROPHY * 50, "c" * 51]
 BAD_DATES = ["", "2023-02-30", "07/08/2022", "postponed", " 2022-01-01", "2022-1-1", "0000-01-01"]
 ODD_DATES = [None, "2024-02-29T23:59:59-11:00", "2022-01-011", "1582-10-10", "9999-12-31"]
-NAMES = [None, "", " \t", "North", f"{NBSP}North ", "north", "\N{ZERO WIDTH SPACE}North", 'A "B",\r\nC\\']
-VALUES = [None, "", "0", "-1", "3,5", "€3.5m", " 7.25 ", "1e1", "10", ".5", "2.", "1D", "NaN", "120.5"]
+NAMES = [None, "", " \t", "North", f"{NBSP}North ", "north"]
+NAMES += ["\N{ZERO WIDTH SPACE}North", 'A "B",\r\nC\\']
+VALUES = [None, "", "0", "-1", "3,5", "€3.5m"]
+VALUES += [" 7.25 ", "1e1", "10", ".5", "2.", "1D", "NaN", "120.5"]
 TYPED_NUMBERS = [
     *(None, "", "NA", "#N/A N/A", " NA", "2.0", " 3", "+1", "-0", "1e1", "10e-1", "2.5", "1e-1"),
     *("two", "1D", "1 2", "3\n", "\t3", "٣", "2147483647", "2147483648", "-2147483648", "1e30"),
@@ -80,11 +85,16 @@ def build(seed):
     exports = [datetime.date(2019 + index, 7, 15) for index in range(6)]
     return {
         "games": maker.repeated([maker.game(number) for number in range(700)], "note"),
-        "clubs": maker.repeated([maker.club(club) for club in [1, *CLUB_IDS[2:], 77]], "stadium_name"),
+        "clubs": maker.repeated(
+            [maker.club(club) for club in [1, *CLUB_IDS[2:], 77]], "stadium_name"
+        ),
         "competitions": maker.repeated(
-            [maker.competition(key) for key in COMPETITIONS + ODD_COMPETITIONS[3:]], "competition_kind"
+            [maker.competition(key) for key in COMPETITIONS + ODD_COMPETITIONS[3:]],
+            "competition_kind",
+        ),
+        "players": maker.repeated(
+            [maker.player(number) for number in range(150)], "field_position"
         ),
-        "players": maker.repeated([maker.player(number) for number in range(150)], "field_position"),
         "game_updates": maker.updates(300),
         "club_snapshots": maker.snapshots(maker.club, [1, *CLUB_IDS], exports),
         "competition_snapshots": maker.snapshots(maker.competition, list("ABCDEFGHIJ"), exports),
@@ -144,7 +154,9 @@ class _Maker(random.Random):
     def player(self, number):
         letters = self.choices(f"aAbé{TROPHY} ", k=self.randint(1, 4))
         return {
-            "player_id": self.mostly([str(number)], [f"00{number}", f"{number:x>51}", f"é{number}"]),
+            "player_id": self.mostly(
+                [str(number)], [f"00{number}", f"{number:x>51}", f"é{number}"]
+            ),
             "name": self.mostly(["".join(letters)], [*NAMES, "n" * 400, "n" * 399], 0.2),
             "country_of_birth": self.choice([None, "Northland", "northland"]),
             "country_of_citizenship": self.mostly(["Northland"], [None, "", "Southland"], 0.3),
@@ -171,7 +183,8 @@ class _Maker(random.Random):
             delay = datetime.timedelta(seconds=self.choice([-60, 1, 600, 600.000001, 10**6]))
             game = self.game(self.choice([self.randrange(700), self.randrange(690, 720)]))
             game["game_id"] = self.mostly([game["game_id"]], [None])
-            rows.append({**game, "updated_at": self.mostly([sent], [None]), "received_at": sent + delay})
+            stamp = self.mostly([sent], [None])
+            rows.append({**game, "updated_at": stamp, "received_at": sent + delay})
         again = [{**row, "received_at": START + datetime.timedelta(200)} for row in rows[::7]]
         return [{**row, "delivery_id": number - 9} for number, row in enumerate(rows + again)]
 
@@ -220,7 +233,11 @@ class _Maker(random.Random):
         for part, path in enumerate(PATHS):
             tables = self.export_part(part, ["9", "10", "2020/21", None], ODD_DATES)
             members = self.sample([(f"{name}.csv", text) for name, text in tables.items()], 3)
-            stale = [("old/games.csv", tables["games"]), ("games.CSV", "x"), ("é" * 200 + ".csv", "")]
+            stale = [
+                ("old/games.csv", tables["games"]),
+                ("games.CSV", "x"),
+                ("é" * 200 + ".csv", ""),
+            ]
             archives.append({"file_path": path, "content": zipped(members + stale)})
         return archives
 

@@ -32,4 +32,6 @@ def stopping(owner, method, after=False, skip=0, error=Stopped):
 def data_files(folder):
     """The Parquet files under a folder, with their modification times."""
     root = Path(folder.removeprefix("file:"))
-    return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in root.rglob("*.parquet")}
+    return {
+        str(path.relative_to(root)): path.stat().st_mtime_ns for path in root.rglob("*.parquet")
+    }

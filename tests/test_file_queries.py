@@ -57,8 +57,10 @@ def test_csv_infer_types(spark, data_dir):
             values = [record[name] for record in records if record[name] is not None]
             if values and all(map(is_bigint, values)):
                 kind = "bigint"
+            elif records and all(map(plain.NUMBER.fullmatch, values)):
+                kind = "double"
             else:
-                kind = "double" if records and all(map(plain.NUMBER.fullmatch, values)) else "string"
+                kind = "string"
             expected.append((path, name, kind, len(values), len(records) - len(values)))
     assert_rows(queries.csv_infer_types(spark, data_dir), expected)
 

@@ -109,7 +109,9 @@ def test_clusters_are_tight_and_their_centres_stored(spark, warehouse, realistic
     within = scaled - scaled.groupby(clubs.cluster).transform("mean")
     assert len(clubs) >= 100 and set(clubs.cluster) == set(range(5))
     assert np.sum(within.to_numpy() ** 2) <= 0.45 * np.sum(scaled.to_numpy() ** 2)
-    centres = [(label, len(group), *group.mean()) for label, group in features.groupby(clubs.cluster)]
+    centres = [
+        (label, len(group), *group.mean()) for label, group in features.groupby(clubs.cluster)
+    ]
     assert_rows(warehouse.read("club_cluster_centres"), centres)
 
 

@@ -53,7 +53,9 @@ def test_a_rerun_does_not_double_the_quarantine(spark, warehouse, members):
 def test_a_refresh_renumbers_fact_and_dimensions_together(spark, warehouse):
     exported = triage(games(spark, game(1), game(2, date="2024-06-01")), StarSource.GAMES)
     refresh_matches(exported, warehouse)
-    changes = updates(spark, update(1, game(2, season="2014", date="2014-08-01")), update(2, game(None)))
+    changes = updates(
+        spark, update(1, game(2, season="2014", date="2014-08-01")), update(2, game(None))
+    )
     with stopping(FolderWarehouse, "_replace_one", skip=1):
         refresh_matches(exported, warehouse, changes)
     with pytest.raises(UnfinishedWrite):
@@ -110,7 +112,9 @@ def test_an_older_update_in_a_later_batch_changes_nothing(spark, store):
     store.merge(updates(spark, update(5, game(3, goals=(None, 2)), minute=10)))
     late = updates(spark, update(6, game(3), minute=9), update(7, game(3), minute=None))
     assert store.merge(late) == []
-    assert_rows(store.read().where("game_id = 3").select("home_club_goals", "result"), [(None, "Draw")])
+    assert_rows(
+        store.read().where("game_id = 3").select("home_club_goals", "result"), [(None, "Draw")]
+    )
 
 
 def test_new_members_never_renumber_old_ones(spark, warehouse):
@@ -147,7 +151,9 @@ def test_late_and_repeated_exports_merge_like_a_rebuild(
     dates = export_dates(snapshots, "snapshot_date")
 
     def merge(*places):
-        kind(warehouse).merge(snapshots.where(F.col("snapshot_date").isin([dates[n] for n in places])))
+        kind(warehouse).merge(
+            snapshots.where(F.col("snapshot_date").isin([dates[n] for n in places]))
+        )
 
     merge(1, 3, 6)
     merge(0, 5)

@@ -6,7 +6,16 @@ import pytest
 
 from tests.support.compare import assert_matches_sql
 
-PACKAGES = ("functions", "operators", "sinks", "plans", "quality", "reports", "ratings", "streaming")
+PACKAGES = (
+    "functions",
+    "operators",
+    "sinks",
+    "plans",
+    "quality",
+    "reports",
+    "ratings",
+    "streaming",
+)
 
 
 def _cases():

@@ -57,7 +57,9 @@ def skewed_dir(tmp_path_factory):
     """Made-up games, in a third of which club 1 beats another club on one and the same day."""
 
     def game_row(number):
-        spread = game(number, 2 + number % 997, 1000 + number % 991, date=f"{2000 + number % 25}-01-01")
+        spread = game(
+            number, 2 + number % 997, 1000 + number % 991, date=f"{2000 + number % 25}-01-01"
+        )
         return dict(zip(GAME_COLUMNS, spread if number % 3 else game(number, 1, 2000 + number)))
 
     tables = {**odd_tables.build(seed=1), "games": [game_row(number) for number in range(30_000)]}
@@ -70,7 +72,7 @@ def test_joins_on_hot_keys_are_split(spark, skewed_dir, name):
         **NO_BROADCASTS,
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.shuffle.partitions": "64",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     }

@@ -72,7 +72,9 @@ def test_schedule_ratings_solve_their_equations(spark, data_dir):
     expected = [row for season in seasons for row in exact_schedule_ratings(*season)]
     ratings = queries.club_schedule_ratings(spark, data_dir)
     assert_rows(ratings, expected, rel=1e-3)
-    assert_rows(ratings.groupBy("season").avg("rating"), [(season, 1500.0) for season, _ in seasons])
+    assert_rows(
+        ratings.groupBy("season").avg("rating"), [(season, 1500.0) for season, _ in seasons]
+    )
 
 
 def test_schedule_ratings_settle_although_one_pair_holds_most_games(spark):
@@ -84,7 +86,8 @@ def test_schedule_ratings_settle_although_one_pair_holds_most_games(spark):
 
 def test_elo_follows_the_years_in_order(spark, data_dir):
     rating, expected = defaultdict(lambda: 1500.0), []
-    for year, year_results in sorted(results(data_dir, "year(match_date)", sql.DATED_GAMES).items()):
+    by_year = results(data_dir, "year(match_date)", sql.DATED_GAMES)
+    for year, year_results in sorted(by_year.items()):
         surprises = defaultdict(list)
         for club, opponent, outcome in year_results:
             expects = 1 / (1 + 10 ** ((rating[opponent] - rating[club]) / 400))

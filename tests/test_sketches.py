@@ -29,11 +29,14 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
 def test_sketches_of_overlapping_loads_merge(spark):
     def load(first, last):
         return spark.range(first, last).selectExpr(
-            "id AS game_id", "'2023' AS season", "id % 100 AS home_club_id", "bigint(null) AS away_club_id"
+            "id AS game_id",
+            "'2023' AS season",
+            "id % 100 AS home_club_id",
+            "bigint(null) AS away_club_id",
         )
 
-    merged = sketches.season_sketches(load(0, 60_000)).union(sketches.season_sketches(load(40_000, 100_000)))
-    for _, _, *counts in rows(sketches.distinct_estimates(merged)):
+    first, second = map(sketches.season_sketches, [load(0, 60_000), load(40_000, 100_000)])
+    for _, _, *counts in rows(sketches.distinct_estimates(first.union(second))):
         assert counts == pytest.approx([100_000, 100, 0], rel=0.05)
 
 
@@ -59,7 +62,9 @@ def test_frequent_keys_stand_out_among_far_more_values_than_are_tracked(spark):
 
 
 def test_quantiles_are_within_one_percent_in_rank(spark, data_dir):
-    statement = f"SELECT snapshot_date, {sql.number('total_market_value')} FROM {sql.UNIQUE_CLUB_SNAPSHOTS}"
+    statement = (
+        f"SELECT snapshot_date, {sql.number('total_market_value')} FROM {sql.UNIQUE_CLUB_SNAPSHOTS}"
+    )
     values = defaultdict(list)
     for day, value in rows(run_sql(data_dir, statement)):
         if value is not None:

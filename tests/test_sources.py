@@ -37,7 +37,8 @@ def tricky_csv():
     draw = random.Random(3)
     fields = ["1", "", "NA", '"a,b"', '"x\n\ny"', '"q""\r\n1,2,3\n"""', "é\\", f"{BOM}z", '""']
     lines = (",".join(draw.choices(fields, k=draw.choice([0, 2, 3, 3, 3, 5]))) for _ in range(40))
-    return f'{BOM}\n"b",a,"long\nname"\r\n' + "".join(f + draw.choice(["\n", "\r\n"]) for f in lines)
+    header = f'{BOM}\n"b",a,"long\nname"\r\n'
+    return header + "".join(line + draw.choice(["\n", "\r\n"]) for line in lines)
 
 
 @pytest.mark.parametrize("split_bytes", [7, 64, 10_000])
@@ -59,7 +60,9 @@ def test_a_large_file_is_read_by_many_tasks(files_of):
 
 
 def test_refused_files_are_named_with_their_fault(files_of):
-    files = files_of(empty_csv="", case_csv="A,b\n1,2", latin_csv=b"a,b,c\n1,2,\xe9", good_csv="b,a\n1,2")
+    files = files_of(
+        empty_csv="", case_csv="A,b\n1,2", latin_csv=b"a,b,c\n1,2,\xe9", good_csv="b,a\n1,2"
+    )
     scan = scan_csv(files, ["a", "b"]).stored()
     assert_rows(scan.records, [("good.csv", "2", "1")])
     reasons = dict(rows(scan.refused))
@@ -90,7 +93,9 @@ def test_long_fields_are_read_whole(files_of):
 
 def test_without_a_schema_rows_get_the_types_of_all_their_values(spark, tmp_path):
     path = tmp_path / "games.csv"
-    path.write_text("id,avg. goals,code,none\n" + "9007199254740993,1,7,\n" * 2000 + " +2,2.5,1D,NA\n")
+    path.write_text(
+        "id,avg. goals,code,none\n" + "9007199254740993,1,7,\n" * 2000 + " +2,2.5,1D,NA\n"
+    )
     typed = read_csv(spark, str(path))
     assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "string", "double"]
     assert typed.columns == ["id", "avg. goals", "code", "none"]
@@ -154,7 +159,12 @@ def test_damaged_archives_land_nothing(files_of, tmp_path):
 
 @pytest.mark.filterwarnings("ignore:Duplicate name")
 def test_unpacking_skips_finished_archives_and_completes_the_others(files_of, tmp_path):
-    members = [("games.csv", "stale"), ("games.csv", f"{BOM}a\r\n"), ("clubs.csv", "b"), ("../up.csv", "")]
+    members = [
+        ("games.csv", "stale"),
+        ("games.csv", f"{BOM}a\r\n"),
+        ("clubs.csv", "b"),
+        ("../up.csv", ""),
+    ]
     archives = files_of(done_zip=zipped(members), half_zip=zipped(members))
     landing = tmp_path / "landing"
     half = landing / "half.zip.d"
@@ -162,7 +172,8 @@ def test_unpacking_skips_finished_archives_and_completes_the_others(files_of, tm
     (half / "games.csv").write_text("cut o")
     first = rows(unpack_archives(archives, str(landing)).records)
     assert (half / "games.csv").read_bytes() == f"{BOM}a\r\n".encode()
-    assert sorted(path.name for path in landing.rglob("*.csv")) == ["clubs.csv"] * 2 + ["games.csv"] * 2
+    names = sorted(path.name for path in landing.rglob("*.csv"))
+    assert names == ["clubs.csv"] * 2 + ["games.csv"] * 2
 
     finished = Path(landing, "done.zip.d", "games.csv")
     written_at = finished.stat().st_mtime_ns

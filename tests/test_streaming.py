@@ -36,14 +36,17 @@ def deliver(spark, feed):
 def test_each_update_is_passed_on_once_under_one_of_its_deliveries(spark, data_dir):
     passed = rows(queries.stream_drop_redeliveries(spark, data_dir))
     columns = f"{GAME_COLUMNS}, updated_at"
-    assert_rows([row[:-1] for row in passed], run_sql(data_dir, f"SELECT DISTINCT {columns} FROM game_updates"))
-    assert set(passed) <= set(rows(run_sql(data_dir, f"SELECT {columns}, delivery_id FROM game_updates")))
+    deliveries = set(rows(run_sql(data_dir, f"SELECT {columns}, delivery_id FROM game_updates")))
+    assert_rows([row[:-1] for row in passed], {row[:-1] for row in deliveries})
+    assert set(passed) <= deliveries
 
 
 def test_a_redelivery_is_recognized_after_a_restart_a_year_later(warehouse, feed, deliver):
     deliver(update(1, game(None), minute=None), update(2, game(1), minute=YEAR))
     jobs.drop_redeliveries(feed, warehouse).awaitTermination()
-    deliver(update(3, game(None), minute=None, delay=YEAR), update(4, game(1), minute=0, delay=YEAR))
+    deliver(
+        update(3, game(None), minute=None, delay=YEAR), update(4, game(1), minute=0, delay=YEAR)
+    )
     assert cli.main(["follow", "drop-redeliveries", feed.folder, warehouse.root]) == 0
     assert_rows(warehouse.read(jobs.DISTINCT_UPDATES).select("delivery_id"), [(1,), (2,), (4,)])
 
@@ -70,7 +73,11 @@ def test_a_replayed_batch_changes_neither_matches_nor_quarantine(warehouse, feed
 
 
 def test_window_counts_stay_exact_across_a_replay(warehouse, feed, deliver):
-    deliver(update(1, game(1), delay=10), update(2, game(None), minute=9), update(3, game(1), minute=YEAR))
+    deliver(
+        update(1, game(1), delay=10),
+        update(2, game(None), minute=9),
+        update(3, game(1), minute=YEAR),
+    )
     with stopping(FeedMonitor, "store", after=True, error=RuntimeError):
         FeedMonitor(warehouse).start(feed).awaitTermination()
     deliver(update(4, game(1), delay=2 * YEAR), update(5, game(2)), update(6, game(2), minute=10))
@@ -81,7 +88,11 @@ def test_window_counts_stay_exact_across_a_replay(warehouse, feed, deliver):
 
 @pytest.mark.parametrize(
     ("owner", "step", "after"),
-    [(LiveLeagueTable, "apply", True), (BatchLog, "add", False), (IncrementalTable, "rewrite", False)],
+    [
+        (LiveLeagueTable, "apply", True),
+        (BatchLog, "add", False),
+        (IncrementalTable, "rewrite", False),
+    ],
 )
 def test_a_corrected_game_counts_once_wherever_the_job_stops(
     spark, warehouse, feed, deliver, owner, step, after

@@ -87,7 +87,10 @@ def test_append_binds_by_name_and_adds_all_rows_or_none(spark, target):
 def test_a_rejected_load_says_why_and_leaves_the_tables_intact(spark, target):
     specs = [TEAMS, CODES]
     for team in [(7, "earlier"), (1, "a")]:
-        assert load(target, both(spark, team, ("2024-02-29", "ok")), specs) == {"teams": 1, "codes": 1}
+        assert load(target, both(spark, team, ("2024-02-29", "ok")), specs) == {
+            "teams": 1,
+            "codes": 1,
+        }
     broken = both(spark, (2, "b"), ("2023-02-30", "ok"))
     broken["teams"] = teams(spark, (2, "b"), (2, "b"), (None, "c"))
     with pytest.raises(LoadRejected) as rejection:
@@ -179,7 +182,9 @@ def test_a_rewrite_touches_only_its_partitions(split_table):
 
 def test_a_rewrite_that_stops_after_losing_the_old_rows_is_finished_later(spark, split_table):
     with stopping(IncrementalTable, "_overwrite"):
-        split_table.rewrite(split_table.read().where("n = 1").withColumn("n", F.lit(9)), ["01", "b"])
+        split_table.rewrite(
+            split_table.read().where("n = 1").withColumn("n", F.lit(9)), ["01", "b"]
+        )
     frame(spark, "n int", []).write.parquet(f"{split_table.path}/part=01", "overwrite")
     with pytest.raises(UnfinishedWrite):
         split_table.read()
