@@ -1,4 +1,4 @@
-"""Entry point for `python -m starforge` and for spark-submit."""
+"""Entry point for `python -m starforge`."""
 
 import sys
 

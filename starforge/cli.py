@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.plans import exports
-from starforge.session import build_session
+from starforge.session import FILE_LOOKUP, build_session, session_settings
 from starforge.sinks.load import LoadRejected
 from starforge.sinks.targets import open_folder, open_warehouse
 from starforge.sources.archives import unpack_archives
@@ -130,15 +130,17 @@ def _unpack(options: argparse.Namespace) -> None:
 
 def _follow(options: argparse.Namespace) -> None:
     """Start or resume a streaming job on a folder."""
+    if options.job == LEAGUE_JOB and not options.games:
+        options.fail(f"{LEAGUE_JOB} needs --games")
     spark = _session()
     feed = Feed(options.feed, options.files_per_batch, options.interval)
     warehouse = open_folder(spark, options.target)
-    if options.job != LEAGUE_JOB:
-        FEED_JOBS[options.job](feed, warehouse).awaitTermination()
-    elif options.games:
-        LiveLeagueTable(warehouse).start(feed, spark.read.parquet(options.games)).awaitTermination()
-    else:
-        options.fail(f"{LEAGUE_JOB} needs --games")
+    with session_settings(spark, FILE_LOOKUP):
+        if options.job == LEAGUE_JOB:
+            job = LiveLeagueTable(warehouse).start(feed, spark.read.parquet(options.games))
+        else:
+            job = FEED_JOBS[options.job](feed, warehouse)
+        job.awaitTermination()
 
 
 def _run(options: argparse.Namespace) -> None:

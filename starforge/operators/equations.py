@@ -1,20 +1,26 @@
-"""Solve a large, sparse system of linear equations that is held in two tables."""
+"""Solve a large, sparse system of linear equations that is held in two tables.
+
+The method is conjugate gradients, scaled by the diagonal, in the form of Chronopoulos and Gear
+(1989) that needs one join and one aggregation per step. Each step ends in a scratch table.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.scratch import materialize_with
+from starforge.scratch import materialize, materialize_with
+from starforge.session import shuffle_partitions
 
 MAX_STEPS = 10_000
+COUPLINGS_PER_PART = 100_000
+
+StopRule = Callable[[float, float], bool]
 
-_STATE = ("diagonal", "x", "residual", "direction", "direction_product")
+_STATE = ("last_part", "diagonal", "x", "residual", "direction", "direction_product")
 
 
-def solve(
-    equations: DataFrame, couplings: DataFrame, close_enough: Callable[[float, float], bool]
-) -> DataFrame:
+def solve(equations: DataFrame, couplings: DataFrame, close_enough: StopRule) -> DataFrame:
     """Each `unknown` with its value `x`, for a symmetric, positive definite system.
 
     `equations` has a row of `unknown`, `diagonal` and `constant` for each equation, and
@@ -22,9 +28,27 @@ def solve(
     should be stored tables. `close_enough` is given the largest absolute residual and the least
     `x`, and says when to stop.
 
-    The method is conjugate gradients, scaled by the diagonal, in the form of Chronopoulos and Gear
-    (1989) that needs one join and one aggregation per step. Each step ends in a scratch table.
+    The couplings are shuffled and sorted once, for all steps. Those of an unknown that has very
+    many are dealt into several parts, so that no task gets them all.
     """
+    last_part = F.floor(F.count("*") / COUPLINGS_PER_PART).alias("last_part")
+    hubs = materialize(couplings.groupBy("other").agg(last_part).where(F.col("last_part") > 0))
+    part = F.pmod(F.xxhash64("unknown"), F.zeroifnull("last_part") + 1).alias("part")
+    placed = (
+        couplings.join(hubs, "other", "left")
+        .select("other", part, "unknown", "coefficient")
+        .repartition(shuffle_partitions(couplings.sparkSession), "other", "part")
+        .sortWithinPartitions("other", "part")
+        .persist()
+    )
+    start = equations.join(hubs.withColumnRenamed("other", "unknown"), "unknown", "left")
+    try:
+        return _iterate(start.fillna({"last_part": 0}), placed, close_enough)
+    finally:
+        placed.unpersist()
+
+
+def _iterate(equations: DataFrame, couplings: DataFrame, close_enough: StopRule) -> DataFrame:
     residual, product = F.col("residual"), F.col("product")
     correction = residual / F.col("diagonal")
     progress = {
@@ -58,8 +82,12 @@ def solve(
 
 def _with_product(state: DataFrame, couplings: DataFrame) -> DataFrame:
     """Add `product`: each equation's left side, with residual over diagonal for the unknowns."""
-    corrections = state.selectExpr("unknown AS other", "residual / diagonal AS correction")
-    from_others = couplings.join(corrections, "other", "left").selectExpr(
+    corrections = state.selectExpr(
+        "unknown AS other",
+        "explode(sequence(0, last_part)) AS part",
+        "residual / diagonal AS correction",
+    )
+    from_others = couplings.join(corrections, ["other", "part"], "left").selectExpr(
         "unknown", "coefficient * correction AS product"
     )
     own = state.selectExpr("unknown", *_STATE, "residual AS product")

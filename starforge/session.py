@@ -5,6 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark looks up the files of a micro-batch with one task each, unless it is given a limit.
+FILE_LOOKUP = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

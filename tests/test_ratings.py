@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge import sql
-from starforge.operators import graphs
+from starforge.operators import equations, graphs
 from starforge.ratings import queries
 from starforge.ratings.schedule import club_schedule_ratings
 from tests.support.compare import assert_rows, frame, rows, run_sql
@@ -77,7 +77,8 @@ def test_schedule_ratings_solve_their_equations(spark, data_dir):
     )
 
 
-def test_schedule_ratings_settle_although_one_pair_holds_most_games(spark):
+def test_schedule_ratings_settle_although_one_pair_holds_most_games(spark, monkeypatch):
+    monkeypatch.setattr(equations, "COUPLINGS_PER_PART", 2)
     wins = [(1, 2)] * 20_000 + [(2, 3)] * 9 + [(n, n + 1) for n in range(3, 9)]
     played = games(spark, *(game(n, home, away) for n, (home, away) in enumerate(wins)))
     both_sides = [(a, b, 1) for a, b in wins] + [(b, a, -1) for a, b in wins]
