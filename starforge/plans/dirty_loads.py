@@ -15,11 +15,9 @@ from starforge.plans.natural import build_natural
 from starforge.plans.star import build_star, match_days
 from starforge.schemas import Natural, NaturalSource, Star, StarSource, TableSpec
 from starforge.scratch import materialize_with, scratch_scope
-from starforge.sinks.load import load
+from starforge.sinks.load import QUARANTINE, load, load_with_quarantine
 from starforge.sinks.warehouse import Warehouse
 
-QUARANTINE = "quarantine"
-
 _NATURAL_SOURCES = {"fact_matches": "games", "dim_players": "players", "dim_clubs": "clubs"}
 _FAULTS = ("null_key_rows", "repeated_key_rows", "bad_date_rows")
 
@@ -56,8 +54,8 @@ def load_star_with_quarantine(
     """
     with scratch_scope(warehouse.spark):
         sources = _triage_all(dict(zip(StarSource.TABLES, (games, clubs, competitions))))
-        counts = load(warehouse, build_star(**_accepted(sources)), Star.TABLES)
-        return {**counts, QUARANTINE: warehouse.report(QUARANTINE, _quarantined(sources))}
+        tables = build_star(**_accepted(sources))
+        return load_with_quarantine(warehouse, tables, Star.TABLES, _quarantined(sources))
 
 
 def load_natural_with_quarantine(
@@ -71,12 +69,12 @@ def load_natural_with_quarantine(
     with scratch_scope(warehouse.spark):
         raw = dict(zip(NaturalSource.TABLES, (games, players, clubs)))
         sources = _triage_all(raw, required_of_games=NaturalSource.DIMENSION_KEYS)
-        counts = load(warehouse, build_natural(**_accepted(sources)), Natural.TABLES)
-        warehouse.report(QUARANTINE, _quarantined(sources))
+        tables = build_natural(**_accepted(sources))
+        counts = load_with_quarantine(warehouse, tables, Natural.TABLES, _quarantined(sources))
     set_aside = dict(warehouse.read(QUARANTINE).groupBy("source").count().collect())
     accounts = []
-    for name, stored in counts.items():
-        source = _NATURAL_SOURCES.get(name)
+    for name in tables:
+        stored, source = counts[name], _NATURAL_SOURCES.get(name)
         quarantined = set_aside.get(source, 0)
         collapsed = sources[source].source_rows - stored - quarantined if source else 0
         accounts.append((name, stored, collapsed, quarantined))

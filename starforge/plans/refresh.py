@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 
 from starforge.operators.triage import Triage
-from starforge.plans.dirty_loads import QUARANTINE
 from starforge.plans.star import match_tables
 from starforge.plans.updates import newest_fit_updates, refused_updates
 from starforge.schemas import GAME_COLUMNS, Star
 from starforge.scratch import materialize, scratch_scope
-from starforge.sinks.load import load
+from starforge.sinks.load import load_with_quarantine
 from starforge.sinks.warehouse import Warehouse
 
 MATCH_TABLES = (Star.FACT_MATCH, Star.DIM_TIME, Star.DIM_SEASON)
@@ -30,5 +29,4 @@ def refresh_matches(
             unchanged = current.join(changed, "game_id", "left_anti")
             current = materialize(unchanged.unionByName(changed))
             dropped = dropped.unionByName(refused_updates(updates))
-        counts = load(warehouse, match_tables(current), MATCH_TABLES)
-        return {**counts, QUARANTINE: warehouse.report(QUARANTINE, dropped)}
+        return load_with_quarantine(warehouse, match_tables(current), MATCH_TABLES, dropped)

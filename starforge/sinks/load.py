@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.concurrency import in_parallel
 from starforge.operators.conform import Conformance
 from starforge.operators.frames import literal_frame, union_all
 from starforge.schemas import TableSpec
 from starforge.sinks.warehouse import Warehouse
 
+QUARANTINE = "quarantine"
 ROW_COUNTS_DDL = "table_name string, row_count bigint"
 
 
@@ -59,6 +61,21 @@ def load(
     return warehouse.refresh(conformed, specs)
 
 
+def load_with_quarantine(
+    warehouse: Warehouse,
+    tables: Mapping[str, DataFrame],
+    specs: Sequence[TableSpec],
+    set_aside: DataFrame,
+) -> dict[str, int]:
+    """`load` the tables, and make the rows that were kept out of them the table `quarantine`."""
+    writes = [
+        lambda: load(warehouse, tables, specs),
+        lambda: warehouse.report(QUARANTINE, set_aside),
+    ]
+    counts, quarantined = in_parallel(warehouse.spark, writes)
+    return {**counts, QUARANTINE: quarantined}
+
+
 def row_counts_frame(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
     """The row counts of a load as rows of `table_name` and `row_count`."""
     return literal_frame(spark, list(counts.items()), ROW_COUNTS_DDL)

@@ -1,7 +1,11 @@
 """The source tables of a data folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starforge.concurrency import in_parallel
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`, which may be one file or a folder of files."""
@@ -10,4 +14,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Several tables, by name."""
-    return {name: read_table(spark, data_dir, name) for name in names}
+    reads = [partial(read_table, spark, data_dir, name) for name in names]
+    return dict(zip(names, in_parallel(spark, reads)))
