@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.plans import exports
-from starforge.session import FILE_LOOKUP, build_session, session_settings
+from starforge.session import FILE_LOOKUP, build_session, session_defaults
 from starforge.sinks.load import LoadRejected
 from starforge.sinks.targets import open_folder, open_warehouse
 from starforge.sources.archives import unpack_archives
@@ -135,7 +135,7 @@ def _follow(options: argparse.Namespace) -> None:
     spark = _session()
     feed = Feed(options.feed, options.files_per_batch, options.interval)
     warehouse = open_folder(spark, options.target)
-    with session_settings(spark, FILE_LOOKUP):
+    with session_defaults(spark, FILE_LOOKUP):
         if options.job == LEAGUE_JOB:
             job = LiveLeagueTable(warehouse).start(feed, spark.read.parquet(options.games))
         else:

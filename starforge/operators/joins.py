@@ -57,22 +57,24 @@ def join_many_to_many(
         keys,
         how,
     )
-    salted_keys = [*keys, "_salt"]
-    # An explicit task count keeps adaptive execution from merging the small salted partitions.
-    tasks = shuffle_partitions(left.sparkSession)
     dealt = _deal(join_null_safe(left, hot_keys, keys, "inner"), rows_per_salt)
     repeated = (
         join_null_safe(right, hot_keys, keys, "inner")
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
         .drop("_salts")
     )
-    salted = join_null_safe(
-        dealt.repartition(tasks, *salted_keys),
-        repeated.repartition(tasks, *salted_keys),
-        salted_keys,
-        how,
-    )
-    return ordinary.unionByName(salted.drop("_salt"))
+    salted = _spread(dealt, keys).join(_spread(repeated, keys).drop(*keys), "_salted_key", how)
+    return ordinary.unionByName(salted.drop("_salted_key"))
+
+
+def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by keys and salt, over a stated number of tasks that Spark won't merge again.
+
+    They go into one struct: structs with equal nulls are equal, whereas a null-safe condition
+    would make Spark shuffle anew.
+    """
+    keyed = rows.withColumn("_salted_key", F.struct(*keys, "_salt")).drop("_salt")
+    return keyed.repartition(shuffle_partitions(rows.sparkSession), "_salted_key")
 
 
 def _deal(rows: DataFrame, rows_per_salt: int) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starforge.concurrency import in_parallel
 from starforge.functions.dates import season_year
+from starforge.operators.frames import named
 from starforge.operators.triage import triage
 from starforge.plans.natural import with_result
 from starforge.plans.updates import newest_fit_updates, refused_updates, version
@@ -66,15 +67,14 @@ class MatchStore:
         """
         with scratch_scope(self._warehouse.spark):
             stored = self._table.read_for_change()
-            changes, seen = materialize_with(
-                _changes(stored, materialize(newest_fit_updates(updates))),
+            winners, seen = materialize_with(
+                _newer_than(stored, materialize(newest_fit_updates(updates))),
                 folders=F.array_union(F.collect_set("season_folder"), F.collect_set("old_folder")),
             )
             touched = sorted(seen["folders"])
             if touched:
                 affected = stored.where(F.col("season_folder").isin(touched))
-                kept = affected.join(changes.select("game_id"), "game_id", "left_anti")
-                self._table.rewrite(kept.unionByName(changes.drop("old_folder")), touched)
+                self._table.rewrite(_overlaid(affected, winners), touched)
             return touched
 
 
@@ -91,23 +91,30 @@ def _stored_form(games: DataFrame) -> DataFrame:
     return with_result(games).withColumn("season_folder", season_folder(F.col("season")))
 
 
-def _changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming rows that are newer than what is stored, with the folder that they leave."""
+def _newer_than(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming rows that win, with the folder that they leave. Reads only ids and versions."""
+    compared = _beside(incoming, stored, old_version=version(), old_folder=F.col("season_folder"))
+    wins = F.isnull("old_folder") | (version() > F.col("old_version"))
+    return _stored_form(compared.where(wins).drop("old_version"))
+
+
+def _overlaid(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The stored rows with the winners in their place, each marked with what it did."""
     values = F.struct(*GAME_COLUMNS)
-    # Narrowed first, so that a batch small enough to broadcast never shuffles the stored table.
-    old = stored.join(incoming.select("game_id"), "game_id", "left_semi").select(
-        "game_id",
-        values.alias("old_values"),
-        version().alias("old_version"),
-        F.col("action").alias("old_action"),
-        F.col("season_folder").alias("old_folder"),
-    )
-    is_new = F.isnull("old_folder")
+    compared = _beside(winners, stored, old_values=values, old_action=F.col("action"))
     action = (
-        F.when(is_new, "inserted")
+        F.when(F.isnull("old_action"), "inserted")
         .when(values != F.col("old_values"), "updated")
         .otherwise(F.col("old_action"))
     )
-    newer = incoming.join(old, "game_id", "left").where(is_new | (version() > F.col("old_version")))
-    labelled = _stored_form(newer).withColumn("action", action)
-    return labelled.drop("old_values", "old_version", "old_action")
+    kept = stored.join(winners.select("game_id"), "game_id", "left_anti")
+    return kept.unionByName(compared.withColumn("action", action).select(*stored.columns))
+
+
+def _beside(batch: DataFrame, stored: DataFrame, **old: Column) -> DataFrame:
+    """The batch, with expressions over each game's stored row; null if there is none.
+
+    The semi join comes first so that a batch small enough to broadcast never shuffles the table.
+    """
+    matching = stored.join(batch.select("game_id"), "game_id", "left_semi")
+    return batch.join(matching.select("game_id", *named(old)), "game_id", "left")

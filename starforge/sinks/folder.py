@@ -14,7 +14,6 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.concurrency import in_parallel
 from starforge.operators.frames import empty_frame
 from starforge.schemas import TableSpec
 from starforge.sinks.warehouse import Warehouse, checked_name
@@ -55,7 +54,7 @@ class FolderWarehouse(Warehouse):
         self._refuse_own_input(tables)
         with self.changing(tables):
             writes = [partial(self._replace_one, name, rows) for name, rows in tables.items()]
-            return dict(zip(tables, in_parallel(self.spark, writes)))
+            return dict(zip(tables, self.run_all(writes)))
 
     @contextmanager
     def changing(self, names: Iterable[str], note: str = "replacing") -> Iterator[None]:
@@ -85,7 +84,10 @@ class FolderWarehouse(Warehouse):
 
     def _refuse_own_input(self, tables: Mapping[str, DataFrame]) -> None:
         """Spark empties a folder before it computes the new rows, which would destroy them."""
-        folders = tuple(urlsplit(self.path(name)).path + "/" for name in tables)
+        existing = (self.path(name) for name in tables if self.exists(name))
+        folders = tuple(urlsplit(path).path + "/" for path in existing)
+        if not folders:
+            return
         for name, rows in tables.items():
             if any(unquote(urlsplit(uri).path).startswith(folders) for uri in rows.inputFiles()):
                 raise ValueError(f"The new rows of {name} come from a table that they replace.")

@@ -6,16 +6,14 @@ transaction in the database then moves the rows of all tables into place, or non
 
 import os
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from functools import partial
 from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.concurrency import in_parallel
 from starforge.schemas import Field, TableSpec
 from starforge.session import runs_in_one_process
 from starforge.sinks.warehouse import Warehouse, checked_name
@@ -69,7 +67,7 @@ class Database:
 
 
 class JdbcWarehouse(Warehouse):
-    """Tables in a database, each written over at most `connections` connections at a time."""
+    """Tables in a database, written over at most `connections` connections at a time."""
 
     def __init__(
         self,
@@ -101,8 +99,13 @@ class JdbcWarehouse(Warehouse):
         return False
 
     def read(self, name: str) -> DataFrame:
+        """Over a single connection; loads take their counts from `row_count` instead."""
         return self.spark.read.load(format="jdbc", dbtable=_table(name), **self._options)
 
+    def run_all(self, actions: Iterable[Callable[[], Any]]) -> list[Any]:
+        """One after another, which keeps to the connection limit and can't deadlock."""
+        return [action() for action in actions]
+
     def row_count(self, name: str) -> int:
         """The number of rows in a table, as counted by the database."""
         query = f"SELECT COUNT(*) FROM {_table(name)}"
@@ -157,8 +160,8 @@ class JdbcWarehouse(Warehouse):
         """Copy the frames into new staging tables, which last for the block."""
         staging = {name: f"staging_{uuid.uuid4().hex}" for name in tables}
         try:
-            copies = [partial(self._stage, staging[name], rows) for name, rows in tables.items()]
-            in_parallel(self.spark, copies)
+            for name, rows in tables.items():
+                self._stage(staging[name], rows)
             yield staging
         finally:
             self.execute([f"DROP TABLE {_table(t)}" for t in staging.values() if self.exists(t)])

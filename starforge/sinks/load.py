@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.concurrency import in_parallel
 from starforge.operators.conform import Conformance
 from starforge.operators.frames import literal_frame, union_all
 from starforge.schemas import TableSpec
@@ -43,8 +42,32 @@ def load(
 ) -> dict[str, int]:
     """Refresh the declared tables with their declared schemas, and return their row counts.
 
-    An unfit value or a null or repeated primary key in any of them raises `LoadRejected`, and the
-    earlier tables stay intact. The frames are read twice, so costly ones should be stored first.
+    If `check_tables` rejects any of them, the earlier tables stay intact.
+    """
+    return warehouse.refresh(check_tables(tables, specs), specs)
+
+
+def load_with_quarantine(
+    warehouse: Warehouse,
+    tables: Mapping[str, DataFrame],
+    specs: Sequence[TableSpec],
+    set_aside: DataFrame,
+) -> dict[str, int]:
+    """`load` the tables, and make the rows that were kept out of them the table `quarantine`."""
+    checked = check_tables(tables, specs)
+    counts, quarantined = warehouse.run_all(
+        [lambda: warehouse.refresh(checked, specs), lambda: warehouse.report(QUARANTINE, set_aside)]
+    )
+    return {**counts, QUARANTINE: quarantined}
+
+
+def check_tables(
+    tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]
+) -> dict[str, DataFrame]:
+    """The tables in their declared schemas, once all of them are known to be sound.
+
+    An unfit value or a null or repeated primary key raises `LoadRejected`. The check reads each
+    frame, and writing it reads it again, so costly ones should be stored first.
     """
     conformed, checks = {}, []
     for place, spec in enumerate(specs):
@@ -58,22 +81,7 @@ def load(
     ]
     if faults:
         raise LoadRejected(faults)
-    return warehouse.refresh(conformed, specs)
-
-
-def load_with_quarantine(
-    warehouse: Warehouse,
-    tables: Mapping[str, DataFrame],
-    specs: Sequence[TableSpec],
-    set_aside: DataFrame,
-) -> dict[str, int]:
-    """`load` the tables, and make the rows that were kept out of them the table `quarantine`."""
-    writes = [
-        lambda: load(warehouse, tables, specs),
-        lambda: warehouse.report(QUARANTINE, set_aside),
-    ]
-    counts, quarantined = in_parallel(warehouse.spark, writes)
-    return {**counts, QUARANTINE: quarantined}
+    return conformed
 
 
 def row_counts_frame(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:

@@ -3,8 +3,9 @@
 import logging
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +47,13 @@ class Warehouse(ABC):
     def _append(self, name: str, rows: DataFrame) -> None:
         """Add rows that have the table's columns: all of them or, on failure, none."""
 
+    def run_all(self, actions: Iterable[Callable[[], Any]]) -> list[Any]:
+        """Run actions on different tables, side by side if the storage suits that."""
+        return in_parallel(self.spark, actions)
+
     def read_all(self, specs: Sequence[TableSpec]) -> dict[str, DataFrame]:
         """The declared tables as they are stored now, by name."""
-        frames = in_parallel(self.spark, [partial(self.read, spec.name) for spec in specs])
+        frames = self.run_all([partial(self.read, spec.name) for spec in specs])
         return {spec.name: rows for spec, rows in zip(specs, frames)}
 
     def refresh(
@@ -60,7 +65,7 @@ class Warehouse(ABC):
     def ensure(self, specs: Iterable[TableSpec]) -> list[str]:
         """Create the declared tables that are missing, and name them. Others stay as they are."""
         missing = [spec for spec in specs if not self.exists(spec.name)]
-        in_parallel(self.spark, [partial(self._create, spec) for spec in missing])
+        self.run_all([partial(self._create, spec) for spec in missing])
         return [spec.name for spec in missing]
 
     def append(self, name: str, batch: DataFrame) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from starforge.schemas import GAME_UPDATES_DDL
-from starforge.session import session_settings
+from starforge.session import session_defaults
 from starforge.sinks.folder import FolderWarehouse
 from starforge.sinks.incremental import IncrementalTable
 from starforge.sources.files import describe
@@ -49,7 +49,7 @@ class Feed:
     def start(self, job: DataStreamWriter, warehouse: FolderWarehouse, name: str) -> StreamingQuery:
         """Start a job, or resume it from the checkpoint that it left in the warehouse."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with session_settings(warehouse.spark, STATE_ON_DISK):
+        with session_defaults(warehouse.spark, STATE_ON_DISK):
             return job.trigger(**trigger).start(checkpointLocation=checkpoint_path(warehouse, name))
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starforge.plans import star
 from starforge.plans.match_store import MatchStore
 from starforge.schemas import GAME_COLUMNS, Star
-from starforge.session import FILE_LOOKUP, session_settings
+from starforge.session import FILE_LOOKUP, session_defaults
 from starforge.sinks.folder import FolderWarehouse
 from starforge.sinks.targets import open_folder
 from starforge.sources.files import land_files, original_path, safe_name
@@ -31,7 +31,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, target: str | None =
     uploads, inbox = read_table(spark, data_dir, "upload_files"), warehouse.path("inbox")
     n_files = land_files(uploads, inbox, safe_name(F.col("file_path"), ".csv"))
     ingest = FileIngest(warehouse)
-    with session_settings(spark, FILE_LOOKUP):
+    with session_defaults(spark, FILE_LOOKUP):
         ingest.start(Feed(inbox, math.ceil(n_files / BACKFILL_BATCHES) or 1)).awaitTermination()
     return ingest.read().withColumn("file_path", original_path(F.col("file_path"), ".csv"))
 

@@ -7,6 +7,7 @@ import pytest
 
 from starforge.session import build_session
 from starforge.sinks.folder import FolderWarehouse
+from starforge.sinks.jdbc import POSTGRES_VARIABLES
 from tests.support import odd_tables
 
 # `made-up` and `empty` are built by the tests; any other name is a folder under TEST_DATA_DIR.
@@ -51,6 +52,13 @@ def realistic_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(autouse=True)
+def no_real_database(monkeypatch):
+    """Never let a test load into a database that the developer's environment names."""
+    for name in POSTGRES_VARIABLES:
+        monkeypatch.delenv(name, raising=False)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return FolderWarehouse(spark, str(tmp_path / "ware house"))

@@ -4,11 +4,13 @@ import hashlib
 import re
 from contextlib import suppress
 
+import pytest
+
 from starforge.plans import queries as loads
 from starforge.schemas import GAME_COLUMNS, NaturalSource
 from starforge.sources import queries
 from starforge.streaming.queries import stream_file_ingest
-from tests.support import plain
+from tests.support import odd_tables, plain
 from tests.support.compare import assert_rows, source_rows
 
 
@@ -133,3 +135,28 @@ def test_star_database_load(spark, data_dir):
         "dim_time": len({plain.day(game["date"]) for game in games}),
     }
     assert_rows(loads.star_database_load(spark, data_dir), expected.items() if games else [])
+
+
+@pytest.mark.parametrize(
+    "load",
+    [
+        loads.star_warehouse_load,
+        loads.natural_warehouse_load,
+        loads.archive_star_load,
+        loads.star_database_load,
+    ],
+)
+def test_a_rejected_export_gives_no_rows_and_logs_why(spark, tmp_path, caplog, load):
+    # A file without most columns and a damaged archive, both made up for the test.
+    broken = {
+        "export_files": [{"file_path": "a", "dataset": "games", "content": "game_id\n1\n"}],
+        "export_archives": [{"file_path": "a", "content": b"no archive"}],
+    }
+    assert load(spark, odd_tables.write(tmp_path, broken)).isEmpty()
+    assert re.search("Load rejected.*(missing columns|unreadable)", caplog.text)
+
+
+def test_a_half_named_database_is_an_error(spark, made_up_dir, monkeypatch):
+    monkeypatch.setenv("POSTGRES_DB", "matches")
+    with pytest.raises(ValueError, match="POSTGRES_HOST"):
+        loads.star_database_load(spark, made_up_dir)

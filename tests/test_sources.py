@@ -104,6 +104,8 @@ def test_without_a_schema_rows_get_the_types_of_all_their_values(spark, tmp_path
 
 def test_with_a_schema_columns_bind_by_name_and_must_fit(spark, tmp_path):
     spec = table("scores", Field("id", "bigint"), Field("goals", "int"))
+    with pytest.raises(FileNotFoundError):
+        read_csv(spark, str(tmp_path), spec)
     (tmp_path / "a.csv").write_text("goals,extra,id\n2.0,x,1\n")
     assert_rows(read_csv(spark, str(tmp_path), spec), [(1, 2)])
     (tmp_path / "b.csv").write_text("id,goals\n2,2.5\n")

@@ -1,5 +1,7 @@
 """Streaming jobs resume after a stop, and a replayed batch neither loses nor doubles a row."""
 
+from pathlib import Path
+
 import pytest
 
 from starforge import cli
@@ -49,6 +51,7 @@ def test_a_redelivery_is_recognized_after_a_restart_a_year_later(warehouse, feed
     )
     assert cli.main(["follow", "drop-redeliveries", feed.folder, warehouse.root]) == 0
     assert_rows(warehouse.read(jobs.DISTINCT_UPDATES).select("delivery_id"), [(1,), (2,), (4,)])
+    assert any(Path(warehouse.root.removeprefix("file:")).rglob("*.changelog")), "state is on disk"
 
 
 def test_key_lookup_resumes_where_it_stopped(spark, warehouse, feed, deliver):
