@@ -10,7 +10,7 @@ from starforge.sinks.folder import FolderWarehouse
 from starforge.sinks.jdbc import POSTGRES_VARIABLES
 from tests.support import odd_tables
 
-# `made-up` and `empty` are built by the tests; any other name is a folder under TEST_DATA_DIR.
+# The tests build `made-up`, `made-up-<seed>` and `empty`; other names lie under TEST_DATA_DIR.
 DATA_SETS = os.environ.get("TEST_DATA_SETS", "made-up,sf0.001").split(",")
 
 
@@ -41,6 +41,9 @@ def made_up_dir(tmp_path_factory):
 def data_dir(request, tmp_path_factory, made_up_dir):
     if request.param == "made-up":
         return made_up_dir
+    if request.param.startswith("made-up-"):
+        tables = odd_tables.build(seed=int(request.param.removeprefix("made-up-")))
+        return odd_tables.write(tmp_path_factory.mktemp("made-up"), tables)
     if request.param == "empty":
         return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
     return str(Path(os.environ["TEST_DATA_DIR"], request.param))

@@ -126,6 +126,13 @@ def test_any_path_survives_landing_and_stays_in_the_folder(spark, tmp_path):
     assert list(tmp_path.iterdir()) == [folder]
 
 
+def test_a_large_archive_is_parsed_by_many_tasks(files_of):
+    archives = files_of(big_zip=zipped([("games.csv", tricky_csv()), ("clubs.csv", "a\nother")]))
+    records = scan_member(archives, "games.csv", ["a"], split_bytes=100).records
+    assert_rows(records, [("big.zip", record["a"]) for record in plain.records(tricky_csv())])
+    assert records.select(F.spark_partition_id()).distinct().count() > 3
+
+
 def damaged_archives():
     sound = zipped([("clubs.csv", "a\n1\n"), ("games.csv", "a\n12345\n")], zipfile.ZIP_STORED)
     packed = zipped([("games.csv", "a\n12345\n")], zipfile.ZIP_BZIP2)
@@ -139,14 +146,15 @@ def damaged_archives():
     }
 
 
-def test_damaged_archives_are_refused_and_give_no_rows(files_of):
+@pytest.mark.parametrize("split_bytes", [150, 10_000])
+def test_damaged_archives_are_refused_and_give_no_rows(files_of, split_bytes):
     archives = files_of(
         good_zip=zipped([("games.csv", "a\n1\n"), ("old/games.csv", "a\n2\n")]),
         other_zip=zipped([("games.CSV", "a\n3\n")]),
         narrow_zip=zipped([("games.csv", "b\n4\n")]),
         **damaged_archives(),
     )
-    scan = scan_member(archives, "games.csv", ["a"]).stored()
+    scan = scan_member(archives, "games.csv", ["a"], split_bytes).stored()
     assert_rows(scan.records, [("good.zip", "1")])
     expected = {name.replace("_", "."): "unreadable" for name in damaged_archives()}
     kinds = {path: reason.split(":")[0] for path, reason in rows(scan.refused)}
