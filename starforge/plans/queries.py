@@ -7,10 +7,12 @@ scratch space. What they return is read back from there.
 import logging
 import os
 from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.concurrency import in_parallel
 from starforge.functions.results import total_goals
 from starforge.operators.conform import Conformance
 from starforge.operators.frames import empty_frame
@@ -30,6 +32,7 @@ from starforge.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
+Built = TypeVar("Built")
 ExportLoad = Callable[[str, Warehouse], dict[str, int]]
 
 
@@ -42,8 +45,7 @@ def star_dim_time(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The dimension of match days, with gap-free keys and calendar attributes."""
-    games = _reported(spark, data_dir, star.GAME_DATES, target)
-    return star.dim_time(games, strict)
+    return _build(star.dim_time, star.GAME_DATES, spark, data_dir, target, strict)
 
 
 def star_dim_club(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,26 +62,26 @@ def star_fact_match(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The match fact, with day and season replaced by their surrogate keys."""
-    games = _reported(spark, data_dir, StarSource.GAMES, target)
-    return star.match_tables(games, strict)["fact_match"]
+    tables = _build(star.match_tables, StarSource.GAMES, spark, data_dir, target, strict)
+    return tables["fact_match"]
 
 
 def natural_dim_time(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The match days, each its own id."""
-    return natural.dim_time(_reported(spark, data_dir, star.GAME_DATES, target), strict)
+    return _build(natural.dim_time, star.GAME_DATES, spark, data_dir, target, strict)
 
 
 def natural_dim_season(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The seasons, each its own id."""
     seasons = NaturalSource.GAMES.only("season")
-    return natural.dim_season(_reported(spark, data_dir, seasons, target))
+    return _build(natural.dim_season, seasons, spark, data_dir, target)
 
 
 def natural_dim_players(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The player dimension."""
-    return natural.dim_players(_reported(spark, data_dir, NaturalSource.PLAYERS, target))
+    return _build(natural.dim_players, NaturalSource.PLAYERS, spark, data_dir, target)
 
 
 def natural_dim_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,14 +94,14 @@ def natural_dim_competitions(
 ) -> DataFrame:
     """The competitions that the games name, with a placeholder name."""
     ids = NaturalSource.GAMES.only("competition_id")
-    return natural.dim_competitions(_reported(spark, data_dir, ids, target))
+    return _build(natural.dim_competitions, ids, spark, data_dir, target)
 
 
 def natural_fact_matches(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The match fact with natural keys and result labels."""
-    return natural.fact_matches(_reported(spark, data_dir, NaturalSource.GAMES, target), strict)
+    return _build(natural.fact_matches, NaturalSource.GAMES, spark, data_dir, target, strict)
 
 
 def star_warehouse_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -264,12 +266,22 @@ def competition_history(spark: SparkSession, data_dir: str, target: str | None =
     return history.read()
 
 
-def _reported(spark: SparkSession, data_dir: str, spec: TableSpec, target: str | None) -> DataFrame:
-    """A whole source table, after its values that don't fit `spec` have been reported by id."""
-    rows = read_table(spark, data_dir, spec.name)
+def _build(
+    builder: Callable[[DataFrame, bool], Built],
+    spec: TableSpec,
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None,
+    strict: bool = False,
+) -> Built:
+    """Run a builder on its source, and report by row id the values that don't fit `spec`."""
+    rows, warehouse = read_table(spark, data_dir, spec.name), open_warehouse(spark, target)
     refused = Conformance(rows, spec).failures(rows.columns[0])
-    open_warehouse(spark, target).report(f"refused_{spec.name}", refused)
-    return rows
+    steps = [
+        lambda: builder(rows, strict),
+        lambda: warehouse.report(f"refused_{spec.name}", refused),
+    ]
+    return in_parallel(spark, steps)[0]
 
 
 def _export_folder(spark: SparkSession, data_dir: str, sources: Sequence[TableSpec]) -> str:

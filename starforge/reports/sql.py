@@ -123,9 +123,9 @@ GROUP BY ROLLUP (country, competition_id, season)
 """
 
 CALENDAR_CUBE = f"""
-SELECT year, month, day_of_week, count(*) AS matches, avg({GOALS}) AS goals_per_match,
-    avg((home_club_goals > away_club_goals)::INT) AS home_win_share,
-    avg((home_club_goals < away_club_goals)::INT) AS away_win_share
+SELECT year, month, day_of_week, count(*) AS matches, sum({GOALS}) / matches AS goals_per_match,
+    count(*) FILTER (home_club_goals > away_club_goals) / matches AS home_win_share,
+    count(*) FILTER (home_club_goals < away_club_goals) / matches AS away_win_share
 FROM (SELECT *, year(match_date)::INT AS year, month(match_date)::INT AS month,
     dayname(match_date) AS day_of_week FROM {DATED_GAMES})
 GROUP BY CUBE (year, month, day_of_week)
