@@ -116,6 +116,17 @@ def test_with_a_schema_columns_bind_by_name_and_must_fit(spark, tmp_path):
         read_csv(spark, str(tmp_path), spec)
 
 
+def test_listed_paths_are_the_real_names_however_odd(spark, tmp_path):
+    folder = tmp_path / "in box+50%é"
+    (folder / "a=1").mkdir(parents=True)
+    for name in ("a=1/b c+%41.csv", "_draft.csv", "notes.txt"):
+        (folder / name).write_text("id\n1\n")
+    (folder / "no bytes+.csv").write_text("")
+    scan = scan_csv(list_files(spark, f"{folder}/", "*.csv"), ["id"]).stored()
+    assert_rows(scan.records, [("a=1/b c+%41.csv", "1")])
+    assert_rows(scan.refused, [("no bytes+.csv", "missing columns: id")])
+
+
 def test_any_path_survives_landing_and_stays_in_the_folder(spark, tmp_path):
     paths = [*PATHS, "p" * 200, "p" * 200 + "_x", "p" * 199 + "é"]
     given = frame(spark, "file_path string, content string", [(path, "x") for path in paths])

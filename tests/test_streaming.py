@@ -110,6 +110,28 @@ def test_a_corrected_game_counts_once_wherever_the_job_stops(
     assert_rows(LiveLeagueTable(warehouse).read(), expected)
 
 
+def test_with_an_interval_a_job_keeps_watching(warehouse, feed, deliver):
+    job = jobs.drop_redeliveries(Feed(feed.folder, interval="200 milliseconds"), warehouse)
+    try:
+        for delivered in (1, 2):
+            deliver(update(delivered, game(delivered)))
+            job.processAllAvailable()
+            assert warehouse.read(jobs.DISTINCT_UPDATES).count() == delivered
+    finally:
+        job.stop()
+
+
+def test_several_jobs_share_one_feed_and_warehouse(spark, warehouse, feed, deliver):
+    warehouse.replace({"games": games(spark, game(1))})
+    deliver(update(1, game(1, goals=(0, 3))))
+    for job in ("monitor", "upsert-matches", "league-table"):
+        arguments = [job, feed.folder, warehouse.root, "--games", warehouse.path("games")]
+        assert cli.main(["follow", *arguments]) == 0
+    assert FeedMonitor(warehouse).read().first().n_deliveries == 1
+    assert MatchStore(warehouse).read().first().result == "Away Win"
+    assert_rows(LiveLeagueTable(warehouse).read().select("club_id", "points"), [(1, 0), (2, 3)])
+
+
 def test_each_file_is_ingested_once_and_each_refusal_noted_once(warehouse, feed, tmp_path):
     folder, text = tmp_path / "feed", HEADER + "7.0,L1,2023,2024-01-01,1,2,2.0,1\n8,L1,2023,soon\n"
     (folder / "first.csv").write_text(text)
