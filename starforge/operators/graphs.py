@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.frames import fan_out
 from starforge.operators.joins import with_attributes
-from starforge.scratch import materialize, materialize_with
+from starforge.scratch import materialize, materialize_counted, materialize_with, release
 
 LINKS_PER_PART = 100_000
 STEPS_PER_PASS = 8
@@ -33,14 +33,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         offers = edges.select(F.explode(F.array(a, b)).alias("node"), winner.alias("label"))
         lowest = F.min_by("label", F.xxhash64("label", F.lit(seed))).alias("label")
         mergers.append(materialize(offers.groupBy("node").agg(lowest)))
-        edges, left = materialize_with(_contract(edges, mergers[-1]), edges=F.count("*"))
-        if not left["edges"]:
+        contracted, n_left = materialize_counted(_contract(edges, mergers[-1]))
+        release(edges)
+        edges = contracted
+        if not n_left:
             break
+    release(edges)
 
     labels = mergers.pop()
     for merger in reversed(mergers):
         final = merger.join(labels.toDF("label", "final"), "label", "left")
-        labels = materialize(final.select("node", F.coalesce("final", "label").alias("label")))
+        merged = materialize(final.select("node", F.coalesce("final", "label").alias("label")))
+        release(labels, merger)
+        labels = merged
     components = labels.groupBy("label").agg(
         F.min("node").alias("component_id"), F.count("*").alias("component_size")
     )
@@ -61,14 +66,18 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     )
     moved = F.col("y") - F.col("previous")
     moves = {"low": F.min(moved), "high": F.max(moved), "mean": F.avg(moved)}
+    stored = scores
     for _ in range(0, math.ceil(math.log(_NEGLIGIBLE, damping)), STEPS_PER_PASS):
         for _ in range(STEPS_PER_PASS):
             scores = _spread(scores, transitions)
         scores, step = materialize_with(scores, total=F.sum("previous"), **moves)
+        release(stored)
+        stored = scores
         if not step["total"] or step["high"] - step["low"] <= tolerance * (1 - step["high"]):
             break
         # The slowest error to fade is that of the total, and the mean move tells what it is.
         scores = scores.withColumn("y", 1 + (F.col("y") - 1) / (1 - step["mean"]))
+    release(transitions)
     return scores.select("node", (F.col("previous") / F.lit(step["total"])).alias("score"))
 
 

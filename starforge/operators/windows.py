@@ -42,10 +42,14 @@ def with_rank(
 
 
 def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Order, **amounts: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    stored_rows: int | None = None,
+    **amounts: Column,
 ) -> DataFrame:
     """Add each non-null amount's sum over the group's rows up to and including this one."""
-    slices = _Slices(rows, keys, order)
+    slices = _Slices(rows, keys, order, stored_rows)
     so_far = slices.within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
     if slices.large is None:

@@ -5,32 +5,35 @@ broadcasts it only if it is under `spark.sql.autoBroadcastJoinThreshold`, and ot
 by a plain shuffle, in which adaptive execution can split hot keys.
 """
 
-import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.session import runs_in_one_process
+from starforge.session import runs_in_one_process, session_defaults
 from starforge.storage import OwnFolder, unique_path
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The session's checkpoint folder.
+
+    Only a session whose tasks all run in one process may leave it unset. Its tables then lie
+    where that process keeps its shuffle files by default.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not runs_in_one_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starforge-"))
-    return context.getCheckpointDir()
+    return "file:" + spark._jvm.System.getProperty("java.io.tmpdir")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -53,10 +56,26 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once, into a scratch table, and return that table."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    folder = OwnFolder(spark, _scope.get() or _application_folder(spark), "table")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    writer.parquet(folder.uri, mode="append", partitionBy=list(partition_by) or None)
+    table = spark.read.schema(rows.schema).parquet(folder.uri)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that `materialize` returned and nothing will read again. Others are ignored."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            folder.remove()
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Inside the block, Spark drops a job's shuffle files as soon as its table is written."""
+    return session_defaults(
+        spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    )
 
 
 def materialize_with(
