@@ -3,15 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import quality_classifier
+from starforge.llm import bpe, quality_classifier
 from starforge.llm.exact_dedup import mark_exact_duplicates
 from starforge.llm.labels import is_held_out
+from starforge.llm.main_text import extract_main_text
+from starforge.llm.packing import SEQUENCE_TOKENS, pack_best_fit
 from starforge.llm.quality_rules import apply_quality_rules, fit_quality_rules
+from starforge.llm.repeats import remove_repeats
 from starforge.llm.secret_scan import PATTERN_KINDS, find_secrets
 from starforge.llm.sharding import assign_shards
 from starforge.llm.simhash import near_duplicate_groups
+from starforge.llm.tokens import token_pieces, tokenizer_file
 from starforge.sources.tables import read_table
 
+PACKING_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the least id among its near duplicates."""
@@ -50,11 +58,48 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(_documents(spark, data_dir)).drop("text")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length in code points."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extract_main_text(_on_all_cores(pages)).select("page_id", "url", "text", n_chars)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens, and its ids' checksum."""
+    return packing_plan(_on_all_cores(_documents(spark, data_dir)))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of byte-level tokens, and digests of its ids and of their decoding."""
+    vocabulary = bpe.read_vocabulary(tokenizer_file(BYTE_RANKS))
+    encoded = bpe.encode(_on_all_cores(_documents(spark, data_dir)), vocabulary)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: which of the equal texts stays, how many there are, and their digest."""
     return mark_exact_duplicates(_documents(spark, data_dir))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document: its bytes, those that repeat earlier text, and a digest of the rest."""
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint")
+    return remove_repeats(_documents(spark, data_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("remainder")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("remainder", 256).alias("kept_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's share of good text, by a line model that never saw the held-out labels."""
     docs = _documents(spark, data_dir)
@@ -65,6 +110,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents, keeping only a checksum of each piece's ids so that no token is shuffled."""
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
+    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality labels that aren't held out."""
     return read_table(spark, data_dir, "labels").where(~is_held_out())
