@@ -13,7 +13,7 @@ from typing import NamedTuple
 CUE = re.compile(r"[=:]|</|\([\"']|#define")
 _TOKEN = re.compile(
     r"""
-      (?P<string>(?<!\w)[bfru]{0,2}(?P<quote>["'`])(?P<body>(?:\\.|(?!(?P=quote))[^\\])*)(?P=quote))
+      (?P<string>(?<![\w\\])[bfru]{0,2}(?P<quote>["'`])(?P<body>(?:\\.|(?!(?P=quote))[^\\])*)(?P=quote))
     | (?P<element><(?P<tag>[\w.-]+)>(?P<content>[^<>]+)</(?P=tag)>)
     | (?P<comparison>[=!<>]==?|::|://)
     | (?P<assign>:=|=>|<-|[?+]?=|:)

@@ -47,6 +47,7 @@ _NOISE_WORDS = frozenset(
 _NAMING_ATTRIBUTES = frozenset({"id", "class", "role", "itemprop", "aria-label"})
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTROLS = frozenset("button input select textarea".split())
 _UNSHOWN = _CONTROLS | frozenset(
@@ -117,8 +118,9 @@ class _PageReader(HTMLParser):
         texts.append("")
 
     def read(self, html: str) -> None:
-        # Browsers take a marked section for a comment, whereas this parser may refuse it.
-        self.feed(html.removeprefix("﻿").replace("<![", "<! ["))
+        # Unlike a browser, this parser may refuse a marked section or a number of very many digits.
+        html = _LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<! ["))
+        self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
         self.close()
         self._close_from(1)
         self._end_text()
