@@ -6,7 +6,7 @@ never shows as running text, such as scripts, controls and hidden elements, leav
 
 import re
 from collections import defaultdict
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +39,22 @@ NOISE_WORDS = {
     "comments": "comment discussion disqus feedback replies reply respond response",
 }
 
+# A comment, a tag or a declaration. As in a browser, an unfinished one takes the rest of the page,
+# so nothing is read twice; the standard library's parser needs quadratic time for those.
+_MARKUP = re.compile(
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
+           | (/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?
+           | [!?/][^>]*+>? )""",
+    re.VERBOSE | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Elements whose content is no markup, with what ends them.
+_RAW_TEXT_END = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea")
+}
+# Python refuses to convert a number of very many digits, and eight are already out of range.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 _ROLE_OF_TAG = {tag: role for role, tags in enumerate(ROLES.values()) for tag in tags.split()}
 _MAIN_WORDS = frozenset(MAIN_WORDS)
 _NOISE_WORDS = frozenset(
@@ -47,7 +63,6 @@ _NOISE_WORDS = frozenset(
 _NAMING_ATTRIBUTES = frozenset({"id", "class", "role", "itemprop", "aria-label"})
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTROLS = frozenset("button input select textarea".split())
 _UNSHOWN = _CONTROLS | frozenset(
@@ -105,11 +120,10 @@ class _Open(NamedTuple):
     hidden: bool
 
 
-class _PageReader(HTMLParser):
+class _PageReader:
     """Appends one page's nodes. It never recurses or searches the stack, so depth costs nothing."""
 
     def __init__(self, nodes: list[list[int]], texts: list[str]):
-        super().__init__()
         self._nodes, self._texts = nodes, texts
         self._open = [_Open("", len(nodes), False, False)]
         self._levels = defaultdict(list)
@@ -118,27 +132,36 @@ class _PageReader(HTMLParser):
         texts.append("")
 
     def read(self, html: str) -> None:
-        # Unlike a browser, this parser may refuse a marked section or a number of very many digits.
-        html = _LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<! ["))
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-        self.close()
+        html, at = _LONG_NUMBER.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")), 0
+        while markup := _MARKUP.search(html, at):
+            self._add_text(html[at : markup.start()])
+            (closes, name, attributes), at = markup.groups(), markup.end()
+            if closes:
+                self._end_tag(name.lower())
+            elif name:
+                self._start_tag(tag := name.lower(), attributes)
+                if tag in _UNSHOWN and attributes.endswith("/"):
+                    self._end_tag(tag)
+                elif tag in _RAW_TEXT_END:
+                    at = _RAW_TEXT_END[tag].search(html, at).start()
+        self._add_text(html[at:])
         self._close_from(1)
         self._end_text()
         self._nodes[self._open[0].node][_END] = len(self._nodes)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_tag(self, tag: str, attributes: str) -> None:
         around = self._nodes[self._open[-1].node]
         around[_TAGS] += 1
         around[_CONTROL_COUNT] += tag in _CONTROLS
         if tag in _VOID:
             if tag == "br":
-                self.handle_data(" ")
+                self._add_text(" ")
             elif tag == "hr":
                 self._end_text()
             return
         role = _ROLE_OF_TAG.get(tag)
         self._close_implied(tag, role is not None)
-        main_words, noise_words, hidden = _read_attributes(attrs) if attrs else (0, 0, False)
+        main_words, noise_words, hidden = _read_attributes(attributes)
         _, node, linked, inside_hidden = self._open[-1]
         hidden = (hidden and tag not in ("html", "body")) or inside_hidden or tag in _UNSHOWN
         if role is None or hidden:
@@ -149,7 +172,7 @@ class _PageReader(HTMLParser):
         self._levels[tag].append(len(self._open))
         self._open.append(_Open(tag, node, linked, hidden))
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if level := self._last_level([tag]):
             # An inline element's end tag can't close a block that was opened inside it.
             if tag in _ROLE_OF_TAG or self._open[level].node == self._open[-1].node:
@@ -157,11 +180,11 @@ class _PageReader(HTMLParser):
         elif tag == "p" and not self._open[-1].hidden:
             self._end_text()
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         current = self._open[-1]
-        if not current.hidden:
-            self._pending.append(data)
-            self._link_chars += len(data) * current.linked
+        if data and not current.hidden:
+            self._pending.append(unescape(data))
+            self._link_chars += len(self._pending[-1]) * current.linked
 
     def _last_level(self, tags: list[str]) -> int:
         return max([levels[-1] for tag in tags if (levels := self._levels[tag])], default=0)
@@ -200,12 +223,12 @@ class _PageReader(HTMLParser):
         return node
 
 
-def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[int, int, bool]:
+def _read_attributes(attributes: str) -> tuple[int, int, bool]:
     """How many of an element's name words tell of main text and of noise, and if it is hidden."""
     words, hidden = set(), False
-    for name, value in attrs:
-        if name in _NAMING_ATTRIBUTES and value:
+    for written, value in _ATTRIBUTE.findall(attributes):
+        if (name := written.lower()) in _NAMING_ATTRIBUTES:
             words.update(map(str.lower, _NAME_WORD.findall(value)))
-        elif name == "hidden" or (name == "style" and _INVISIBLE_STYLE.search(value or "")):
+        elif name == "hidden" or (name == "style" and _INVISIBLE_STYLE.search(value)):
             hidden = True
     return len(words & _MAIN_WORDS), len(words & _NOISE_WORDS), hidden

@@ -47,7 +47,9 @@ def blocks(html):
         ("<div>a<div hidden><p>no</div>b<hr>c<style>p{}</style><!-- no --></div>", ["ab", "c"]),
         ("<ul><li>a<ul><li>b</ul><li>c</ul></span></table><select><option>no", ["a", "b", "c"]),
         ("<p>&#" + "1" * 5000 + "; &#" + "0" * 5000 + "65;", ["� A"]),
+        ("<A TITLE='>'>1 < 2</A><svg/>!<SCRIPT>a<p>b</SCRIPT >?" + "<a b=' " * 99_999, ["1 < 2!?"]),
     ],
+    ids=["unclosed", "unshown", "stray ends", "long numbers", "unfinished"],
 )
 def test_blocks_of_sloppy_markup(html, expected):
     assert blocks(html) == expected
