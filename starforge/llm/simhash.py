@@ -2,8 +2,9 @@
 
 The 64 bits are cut into segments, each with a table of its own. Two fingerprints that differ in few
 bits differ in very few within at least one segment. So each fingerprint enumerates a small Hamming
-ball around each of its segments, fetches the table entries there, and checks the full distance.
-No link is missed and none is guessed.
+ball around each of its segments, fetches the table's entries there, and checks the full distance.
+As the entries are filed under their own balls too, half the radius is enough. That keeps the balls
+small and the segments so wide that few fingerprints meet by chance. No link is missed or guessed.
 
 Copies collapse into one fingerprint first. A crowded bucket is cut into tiles of bounded size, and
 a task returns only a spanning forest of the links that it verifies, never all pairs.
@@ -25,16 +26,14 @@ from starforge.llm.arrays import changes, offsets_of, ranges, slices_of, text_ch
 from starforge.llm.documents import first_per_key, identity, text_of, unused_name
 from starforge.operators.frames import union_all
 from starforge.operators.graphs import connected_components
-from starforge.scratch import materialize, materialize_counted, release
+from starforge.scratch import materialize, release
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
-TILE_SIDE = 512
+LOT_SIZE = 512
 CHUNK_BYTES = 2**20
 _PAIRS_AT_ONCE = 2**19
-# Shuffling one probe costs about as much as checking this many distances.
-_PROBE_COST = 30
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
 
 
@@ -45,16 +44,18 @@ class Segment(NamedTuple):
     width: int
     radius: int
 
-    def flips(self) -> list[int]:
-        """The masks that lead from a value to every value of its ball, itself included."""
-        sizes = range(self.radius + 1)
+    def balls(self, fingerprints: DataFrame) -> DataFrame:
+        """Each `fingerprint` with every `bucket` of its ball. Two within the radius share one."""
+        sizes = range((self.radius + 1) // 2 + 1)
         chosen = (bits for n in sizes for bits in itertools.combinations(range(self.width), n))
-        return [sum(1 << bit for bit in bits) for bits in chosen]
-
-    def bucket(self) -> Column:
-        """The fingerprint's bits in this segment, tagged so that each segment has its own table."""
+        flips = F.array(*(F.lit(sum(1 << bit for bit in bits)) for bits in chosen))
         bits = F.shiftrightunsigned("fingerprint", self.shift).bitwiseAND(2**self.width - 1)
-        return bits + F.lit(self.shift << 32)
+        own = bits + F.lit(self.shift << 32)
+        ball = fingerprints.select("fingerprint", F.explode(flips).alias("flip")).select(
+            "fingerprint", own.bitwiseXOR(F.col("flip")).alias("bucket")
+        )
+        # Of two values that differ in one bit, it is enough if the higher visits the lower.
+        return ball.where(F.col("bucket") <= own) if self.radius == 1 else ball
 
 
 def near_duplicate_groups(
@@ -103,62 +104,37 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return simhash(text.cast("binary"))
 
 
-def plan_segments(n_fingerprints: int, max_distance: int) -> list[Segment]:
-    """Three segments, or two wider ones with larger balls once narrow buckets would be crowded.
+def plan_segments(max_distance: int) -> list[Segment]:
+    """As few and as wide segments as a radius of two allows.
 
-    The radii plus one add up to more than `max_distance`, so either plan finds every link.
+    The radii plus one add up to more than `max_distance`, so no link can exceed them all.
     """
-
-    def plan(count: int) -> list[Segment]:
-        bounds = itertools.pairwise(64 * number // count for number in range(count + 1))
-        radii = ((max_distance + 1 + number) // count - 1 for number in range(count))
-        return [Segment(low, high - low, r) for (low, high), r in zip(bounds, radii) if r >= 0]
-
-    def cost(segments: list[Segment]) -> float:
-        return sum(
-            math.comb(width, n) * (_PROBE_COST + n_fingerprints / 2**width)
-            for _, width, radius in segments
-            for n in range(radius + 1)
-        )
-
-    return min(plan(3), plan(2), key=cost)
+    count = max(2, math.ceil((max_distance + 1) / 3))
+    bounds = itertools.pairwise(64 * number // count for number in range(count + 1))
+    radii = ((max_distance + 1 + number) // count - 1 for number in range(count))
+    return [Segment(low, high - low, r) for (low, high), r in zip(bounds, radii) if r >= 0]
 
 
 def spanning_links(
-    fingerprints: DataFrame, segments: list[Segment], max_distance: int, tile_side: int = TILE_SIDE
+    fingerprints: DataFrame, max_distance: int, lot_size: int = LOT_SIZE
 ) -> DataFrame:
-    """Edges `a`, `b` that connect the distinct `fingerprint` values exactly as all links would."""
-    entries = union_all(
-        fingerprints.select(segment.bucket().alias("bucket"), "fingerprint") for segment in segments
-    )
-    probes = union_all(_probes(fingerprints, segment) for segment in segments)
-    matches = materialize(probes.join(entries.select("bucket").distinct(), "bucket", "left_semi"))
-    rows = entries.withColumn("is_probe", F.lit(False)).unionByName(
-        matches.withColumn("is_probe", F.lit(True))
-    )
-    is_probe = F.col("is_probe")
-    sizes = rows.groupBy("bucket").agg(
-        F.count_if(is_probe).alias("probes"), F.count_if(~is_probe).alias("entries")
-    )
-    # Every entry probes its own bucket, so a lone probe has met nothing but itself.
-    shared = materialize(sizes.where(F.col("probes") > 1))
-
-    probe_lots, entry_lots = (F.ceil(F.col(name) / tile_side) for name in ("probes", "entries"))
-    own = F.pmod(F.xxhash64("fingerprint"), F.when(is_probe, probe_lots).otherwise(entry_lots))
-    others = F.sequence(F.lit(0), F.when(is_probe, entry_lots).otherwise(probe_lots) - 1)
-    tile = F.when(is_probe, F.xxhash64("bucket", own, "other")).otherwise(
-        F.xxhash64("bucket", "other", own)
-    )
-    links = materialize(
-        rows.join(shared, "bucket")
-        .withColumn("other", F.explode(others))
-        .select(tile.alias("tile"), "is_probe", "fingerprint")
+    """Edges `a`, `b` that connect the distinct `fingerprint` values exactly as all links would.
+
+    A bucket of more than `lot_size` is dealt into lots, and every two lots meet in one tile.
+    """
+    balls = union_all(segment.balls(fingerprints) for segment in plan_segments(max_distance))
+    crowded = materialize(balls.groupBy("bucket").count().where(F.col("count") > lot_size))
+    n_lots = F.coalesce(F.ceil(F.col("count") / lot_size), F.lit(1))
+    own, other = F.pmod(F.xxhash64("fingerprint"), n_lots), F.col("other")
+    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
+    return (
+        balls.join(crowded, "bucket", "left")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_lots - 1)))
+        .select(tile.alias("tile"), "fingerprint")
         .repartition("tile")
-        .sortWithinPartitions("tile", "is_probe")
+        .sortWithinPartitions("tile")
         .mapInArrow(partial(_verify_tiles, max_distance=max_distance), "a bigint, b bigint")
     )
-    release(matches, shared)
-    return links
 
 
 def _components(
@@ -166,18 +142,18 @@ def _components(
 ) -> tuple[DataFrame, DataFrame]:
     """Each row's `identity` and `fingerprint`; and for each fingerprint that isn't a single row's
     alone, the identity of the `first` document of its component."""
-    if shingle_words < 1 or max_distance < 0:
-        raise ValueError("Shingles need at least one word, and a distance can't be negative.")
+    if shingle_words < 1 or not 0 <= max_distance <= 64:
+        raise ValueError("Shingles need at least one word, and a distance lies between 0 and 64.")
     members = materialize(
         docs.select(
             identity().alias("identity"), fingerprint(text_of(), shingle_words).alias("fingerprint")
         )
     )
     precedence = F.struct(F.isnull("identity.doc_id").alias("anonymous"), "identity")
-    distinct, n_distinct = materialize_counted(
+    distinct = materialize(
         members.groupBy("fingerprint").agg(F.min(precedence).alias("least"), F.count("*").alias("n"))
     )
-    links = spanning_links(distinct, plan_segments(n_distinct, max_distance), max_distance)
+    links = spanning_links(distinct, max_distance)
     linked = connected_components(links).select(F.col("node").alias("fingerprint"), "component_id")
     grouped = materialize(
         distinct.join(linked, "fingerprint", "left")
@@ -186,7 +162,7 @@ def _components(
     )
     firsts = materialize(grouped.groupBy("group").agg(F.min("least")["identity"].alias("first")))
     components = materialize(grouped.join(firsts, "group").select("fingerprint", "first"))
-    release(distinct, links, grouped, firsts)
+    release(distinct, grouped, firsts)
     return members, components
 
 
@@ -220,19 +196,16 @@ def _fingerprints(texts: list[bytes], shingle_words: int) -> np.ndarray:
 
 
 def _verify_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Check each tile's probes against its entries, which come first, and keep a spanning forest."""
+    """Check each fingerprint against the earlier ones of its tile, and keep a spanning forest."""
     for batch in whole_groups(batches, "tile"):
-        values = batch["fingerprint"].to_numpy()
-        is_probe = batch["is_probe"].to_numpy(zero_copy_only=False)
-        opens = changes(batch["tile"].to_numpy())
-        tile_starts, probes = np.flatnonzero(opens), np.flatnonzero(is_probe)
-        tile = (np.cumsum(opens) - 1)[probes]
-        n_entries = np.add.reduceat(~is_probe, tile_starts)[tile]
+        values, rows = batch["fingerprint"].to_numpy(), np.arange(len(batch))
+        tile_start = np.maximum.accumulate(rows * changes(batch["tile"].to_numpy()))
+        n_earlier = rows - tile_start
         distinct, node = np.unique(values, return_inverse=True)
         root = np.arange(len(distinct))
-        for some in slices_of(n_entries, _PAIRS_AT_ONCE):
-            left = np.repeat(probes[some], n_entries[some])
-            right = ranges(tile_starts[tile[some]], n_entries[some])
+        for some in slices_of(n_earlier, _PAIRS_AT_ONCE):
+            left = np.repeat(rows[some], n_earlier[some])
+            right = ranges(tile_start[some], n_earlier[some])
             near = np.bitwise_count((values[left] ^ values[right]).view(np.uint64)) <= max_distance
             root = _unite(root, node[left[near]], node[right[near]])
         linked = distinct[root] != distinct
