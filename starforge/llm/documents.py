@@ -22,10 +22,12 @@ def unicode_of(column: str = "text") -> Column:
 
 
 def identity() -> Column:
-    """A key that is equal for two rows if their ids and their texts are, nulls included."""
-    return F.struct(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text_of()).alias("text_hash")
-    )
+    """A key that is equal for two rows if their ids and their texts are, nulls included.
+
+    It has exactly the type that it has when read from a table, so joining on it needs no cast,
+    which would cost another shuffle.
+    """
+    return F.struct("doc_id", F.xxhash64(text_of())).cast("struct<doc_id bigint, text_hash bigint>")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
