@@ -5,10 +5,11 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.plans import exports
+from starforge.plans import exports, landing, scheduled
 from starforge.session import FILE_LOOKUP, build_session, session_defaults
 from starforge.sinks.load import LoadRejected
 from starforge.sinks.targets import open_folder, open_warehouse
@@ -37,7 +38,10 @@ QUERY_PACKAGES = (
 LOADS = {
     "star": exports.load_star,
     "star-from-archives": exports.load_star_from_archives,
+    "star-from-unpacked": partial(exports.load_star, unpacked=True),
     "natural": exports.load_natural,
+    "natural-from-archives": partial(exports.load_archives, exports.NATURAL),
+    "natural-from-unpacked": partial(exports.load_natural, unpacked=True),
 }
 FEED_JOBS = {
     "ingest-files": lambda feed, warehouse: FileIngest(warehouse).start(feed),
@@ -89,6 +93,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("target", help=TARGET_HELP)
     load.add_argument("--date-format", help="a pattern such as dd/MM/yyyy, if dates aren't ISO")
 
+    check = command("check", _check)
+    check.add_argument("exports", help="the landing folder, with one folder per export")
+    check.add_argument("--output", help="a new folder for the faults; without it, show them")
+
+    refresh = command("refresh", _refresh)
+    refresh.add_argument("exports", help="the landing folder, with one folder per export")
+    refresh.add_argument("target", help=TARGET_HELP)
+
     unpack = command("unpack", _unpack)
     unpack.add_argument("source", help="the folder of ZIP archives")
     unpack.add_argument("landing", help="the folder for their CSV members")
@@ -120,6 +132,17 @@ def _load(options: argparse.Namespace) -> None:
         print(f"{name}\t{count}")
 
 
+def _check(options: argparse.Namespace) -> None:
+    """List why either model would reject the exports of a landing folder."""
+    _deliver(landing.find_faults(_session(), options.exports), options.output, rows_shown=1000)
+
+
+def _refresh(options: argparse.Namespace) -> None:
+    """Offer the new exports of a landing folder to a star, which keeps the last good one."""
+    turns = scheduled.refresh_from_folder(options.exports, open_warehouse(_session(), options.target))
+    turns.drop("faults").orderBy(turns.export_name.desc(), "table_name").show(truncate=False)
+
+
 def _unpack(options: argparse.Namespace) -> None:
     """Land the CSV members of ZIP archives, skipping work already done."""
     unpacked = unpack_archives(list_files(_session(), options.source, "*.zip"), options.landing)
@@ -149,11 +172,14 @@ def _run(options: argparse.Namespace) -> None:
     given = {name: value for name in ("target", "strict") if (value := getattr(options, name))}
     for name in given.keys() - inspect.signature(query).parameters.keys():
         options.fail(f"{options.query} doesn't take --{name}")
-    result = query(_session(), options.data_dir, **given)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(query(_session(), options.data_dir, **given), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None, rows_shown: int = 20) -> None:
+    if output:
+        result.write.parquet(output)
     else:
-        result.show(truncate=False)
+        result.show(rows_shown, truncate=False)
 
 
 def _list(options: argparse.Namespace) -> None:

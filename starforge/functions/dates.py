@@ -3,19 +3,25 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starforge.functions.text import or_fail
+
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+DAY_LENGTH = len("yyyy-MM-dd")
 
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def to_day(text: Column, date_format: str | None = None) -> Column:
+def to_day(text: Column, date_format: str | None = None, strict: bool = False) -> Column:
     """The real yyyy-MM-dd day that the text starts with, or null. The rest of the text is ignored.
 
     With `date_format`, a Spark datetime pattern, the whole text must have that format instead.
+    If `strict`, a text without a day fails the job.
     """
+    if strict:
+        return or_fail(to_day(text, date_format), text, "a day")
     if date_format:
         return F.try_to_date(text, date_format)
-    return F.when(text.rlike(_ISO_DAY), F.substring(text, 1, 10).try_cast("date"))
+    return F.when(text.rlike(_ISO_DAY), F.substring(text, 1, DAY_LENGTH).try_cast("date"))
 
 
 def is_bad_date(text: Column) -> Column:

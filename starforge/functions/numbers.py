@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starforge.functions.text import or_fail
+
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _USUAL_WHOLE = r"\A-?[0-9]++(?:\.0)?\z"
@@ -32,11 +34,14 @@ def to_double(text: Column) -> Column:
     return F.when(is_number(text), text.try_cast("double"))
 
 
-def whole_number(text: Column, integer_type: str = "bigint") -> Column:
+def whole_number(text: Column, integer_type: str = "bigint", strict: bool = False) -> Column:
     """The value of a whole number such as `7`, `2.0` or `1e1`.
 
-    Null if the text is no number, has a fraction or doesn't fit `integer_type`.
+    Text that is no number, has a fraction or doesn't fit `integer_type` gives null or, if `strict`,
+    fails the job.
     """
+    if strict:
+        return or_fail(whole_number(text, integer_type), text, f"a whole {integer_type}")
 
     def converted(number: Column) -> Column:
         exact = F.when(

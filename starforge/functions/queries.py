@@ -7,17 +7,17 @@ from starforge.functions import dates, numbers, results, text
 from starforge.sources.tables import read_table
 
 
-def nullable_int(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand-typed goals and club ids as integers; null where the text is no whole number."""
+def nullable_int(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Hand-typed goals and club ids as integers; other text is null or, if `strict`, an error."""
     columns = ("home_club_id", "away_club_id", "home_club_goals", "away_club_goals")
-    whole = (numbers.whole_number(F.col(name)).alias(name) for name in columns)
+    whole = (numbers.whole_number(F.col(name), strict=strict).alias(name) for name in columns)
     return read_table(spark, data_dir, "staged_games").select("row_id", *whole)
 
 
-def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's date text and the day in it, if any."""
-    games = read_table(spark, data_dir, "games")
-    return games.select("game_id", "date", dates.to_day(F.col("date")).alias("match_date"))
+def parse_date(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Each game's date text and the day in it; a bad date gives null or, if `strict`, an error."""
+    day = dates.to_day(F.col("date"), strict=strict).alias("match_date")
+    return read_table(spark, data_dir, "games").select("game_id", "date", day)
 
 
 def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,12 @@ MISSING_TOKENS = (
 )
 
 
+def or_fail(parsed: Column, text: Column, wanted: str) -> Column:
+    """`parsed`, but the job fails where there is a text and nothing could be made of it."""
+    error = F.raise_error(F.concat(F.lit(f"Not {wanted}: "), text))
+    return F.coalesce(parsed, F.when(text.isNotNull(), error))
+
+
 def strip_whitespace(text: Column) -> Column:
     """Text without Unicode white space at either end. Spark's `trim` removes only spaces."""
     return F.btrim(text, F.lit(WHITESPACE))

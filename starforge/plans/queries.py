@@ -5,9 +5,7 @@ scratch space. What they return is read back from there.
 """
 
 import logging
-import os
 from collections.abc import Callable, Sequence
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,24 +14,26 @@ from starforge.concurrency import in_parallel
 from starforge.functions.results import total_goals
 from starforge.operators.conform import Conformance
 from starforge.operators.frames import empty_frame
+from starforge.operators.joins import join_null_safe
+from starforge.operators.keys import members
 from starforge.operators.triage import triage
-from starforge.plans import dimensions, dirty_loads, exports, natural, star
+from starforge.plans import dimensions, dirty_loads, exports, natural, scheduled, star
 from starforge.plans.history import ClubNameHistory, CompetitionHistory
+from starforge.plans.landing import LandedExports
 from starforge.plans.match_store import MatchStore, season_folder
 from starforge.plans.refresh import refresh_matches
 from starforge.schemas import GAME_COLUMNS, Natural, NaturalSource, Star, StarSource, TableSpec
 from starforge.scratch import materialize
-from starforge.sinks.jdbc import POSTGRES_VARIABLES, Database, JdbcWarehouse
+from starforge.sinks.jdbc import Database, JdbcWarehouse
 from starforge.sinks.load import LoadRejected, row_counts_frame
 from starforge.sinks.targets import open_folder, open_warehouse
 from starforge.sinks.warehouse import Warehouse
-from starforge.sources.files import landed, safe_name
+from starforge.sources.files import flat_name, landed, landed_list
 from starforge.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
-Built = TypeVar("Built")
-ExportLoad = Callable[[str, Warehouse], dict[str, int]]
+ExportLoad = Callable[..., dict[str, int]]
 
 
 def star_dim_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def star_dim_time(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The dimension of match days, with gap-free keys and calendar attributes."""
-    return _build(star.dim_time, star.GAME_DATES, spark, data_dir, target, strict)
+    return _build("star_dim_time", star.dim_time, star.GAME_DATES, spark, data_dir, target, strict)
 
 
 def star_dim_club(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,26 +62,31 @@ def star_fact_match(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The match fact, with day and season replaced by their surrogate keys."""
-    tables = _build(star.match_tables, StarSource.GAMES, spark, data_dir, target, strict)
-    return tables["fact_match"]
+
+    def fact(games: DataFrame, strict: bool) -> DataFrame:
+        return star.match_tables(games, strict)["fact_match"]
+
+    return _build("star_fact_match", fact, StarSource.GAMES, spark, data_dir, target, strict)
 
 
 def natural_dim_time(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The match days, each its own id."""
-    return _build(natural.dim_time, star.GAME_DATES, spark, data_dir, target, strict)
+    dates = NaturalSource.GAMES.only("date")
+    return _build("natural_dim_time", natural.dim_time, dates, spark, data_dir, target, strict)
 
 
 def natural_dim_season(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The seasons, each its own id."""
     seasons = NaturalSource.GAMES.only("season")
-    return _build(natural.dim_season, seasons, spark, data_dir, target)
+    return _build("natural_dim_season", natural.dim_season, seasons, spark, data_dir, target)
 
 
 def natural_dim_players(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The player dimension."""
-    return _build(natural.dim_players, NaturalSource.PLAYERS, spark, data_dir, target)
+    players = NaturalSource.PLAYERS
+    return _build("natural_dim_players", natural.dim_players, players, spark, data_dir, target)
 
 
 def natural_dim_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,14 +99,15 @@ def natural_dim_competitions(
 ) -> DataFrame:
     """The competitions that the games name, with a placeholder name."""
     ids = NaturalSource.GAMES.only("competition_id")
-    return _build(natural.dim_competitions, ids, spark, data_dir, target)
+    return _build("natural_dim_competitions", natural.dim_competitions, ids, spark, data_dir, target)
 
 
 def natural_fact_matches(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The match fact with natural keys and result labels."""
-    return _build(natural.fact_matches, NaturalSource.GAMES, spark, data_dir, target, strict)
+    name, games = "natural_fact_matches", NaturalSource.GAMES
+    return _build(name, natural.fact_matches, games, spark, data_dir, target, strict)
 
 
 def star_warehouse_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -123,24 +129,58 @@ def natural_warehouse_load(
 def archive_star_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the ZIP export as the surrogate-key star; give its matches, or none if rejected."""
     archives = read_table(spark, data_dir, "export_archives")
-    folder = landed(archives, safe_name(F.col("file_path"), ".zip"))
+    folder = landed(archives, flat_name(F.col("file_path"), ".zip"))
     warehouse = open_warehouse(spark, target)
     tables = _loaded(exports.load_star_from_archives, folder, warehouse, Star.TABLES)
     return star.described_matches(tables).select(*Star.FACT_MATCH.columns, "match_date", "season")
 
 
-def star_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the CSV export into a database; give the row counts there, or none if rejected.
+def star_database_load(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Load the CSV export into a database as the surrogate-key star; give its row counts.
 
-    That is the PostgreSQL database in the environment or, if it names none, an embedded one.
+    Without `database` that is the one in the environment, which must then name it fully. A
+    rejected export gives no rows.
     """
-    if os.environ.keys() & POSTGRES_VARIABLES.keys():
-        database = Database.from_environment()
-    else:
-        database = Database.embedded(spark, "starforge_trial")
+    warehouse = JdbcWarehouse(spark, database or Database.from_environment())
     folder = _export_folder(spark, data_dir, StarSource.TABLES)
-    counts = _attempt(exports.load_star, folder, JdbcWarehouse(spark, database))
-    return row_counts_frame(spark, counts)
+    return row_counts_frame(spark, _attempt(exports.load_star, folder, warehouse))
+
+
+def natural_database_load(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Load the CSV export into a database as the natural-key star; give its columns and counts.
+
+    The database is found as for `star_database_load`. A rejected export gives no rows.
+    """
+    warehouse = JdbcWarehouse(spark, database or Database.from_environment())
+    folder = _export_folder(spark, data_dir, NaturalSource.TABLES)
+    return warehouse.catalog(_attempt(exports.load_natural, folder, warehouse))
+
+
+def star_database_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse `star_database_load` in an embedded database, which needs a local master."""
+    return star_database_load(spark, data_dir, Database.embedded(spark, "star_trial"))
+
+
+def natural_database_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse `natural_database_load` in an embedded database, which needs a local master."""
+    return natural_database_load(spark, data_dir, Database.embedded(spark, "natural_trial"))
+
+
+def export_load_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why either model would reject each landed export, with a count and an example per fault."""
+    return LandedExports(landed_list(read_table(spark, data_dir, "landed_exports"))).faults()
+
+
+def scheduled_star_refresh(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Offer the landed exports to one star in turn, and show what it held after each."""
+    files = landed_list(read_table(spark, data_dir, "landed_exports"))
+    return scheduled.refresh_from_files(files, open_warehouse(spark, target)).drop("faults")
 
 
 def full_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -208,7 +248,8 @@ def season_partition_refresh(
         before.unionByName(after, allowMissingColumns=True)
         .groupBy("season")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
-        .withColumn("rewritten", season_folder(F.col("season")).isin(rewritten))
+        .join(rewritten, season_folder(F.col("season")) == F.col("season_folder"), "left")
+        .select("season", *figures, F.isnotnull("season_folder").alias("rewritten"))
     )
 
 
@@ -216,20 +257,21 @@ def stable_dimension_keys(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Number the days and seasons of the games, then add those of the updates under new keys."""
-    warehouse = open_warehouse(spark, target)
-    dimensions.extend_dimensions(read_table(spark, data_dir, "games"), warehouse)
-    known = dimensions.extend_dimensions(read_table(spark, data_dir, "game_updates"), warehouse)
-
-    def listed(name: str, key: str, member: str) -> DataFrame:
-        return warehouse.read(name).select(
-            F.lit(name).alias("dimension"),
-            F.col(key).alias("member_id"),
+    warehouse, games = open_warehouse(spark, target), read_table(spark, data_dir, "games")
+    dimensions.extend_dimensions(games, warehouse)
+    dimensions.extend_dimensions(read_table(spark, data_dir, "game_updates"), warehouse)
+
+    def listed(spec: TableSpec, exported: DataFrame, member: str) -> DataFrame:
+        known = members(exported, member).withColumn("exported", F.lit(True))
+        return join_null_safe(warehouse.read(spec.name), known, [member]).select(
+            F.lit(spec.name).alias("dimension"),
+            F.col(spec.key).alias("member_id"),
             F.col(member).cast("string").alias("member"),
-            (F.col(key) > known[name]).alias("is_new"),
+            F.isnull("exported").alias("is_new"),
         )
 
-    days = listed("dim_time", "date_id", "match_date")
-    return days.unionByName(listed("dim_season", "season_id", "season"))
+    days = listed(Star.DIM_TIME, star.match_days(games), "match_date")
+    return days.unionByName(listed(Star.DIM_SEASON, games, "season"))
 
 
 def inferred_club_members(
@@ -267,20 +309,22 @@ def competition_history(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def _build(
-    builder: Callable[[DataFrame, bool], Built],
+    name: str,
+    builder: Callable[[DataFrame, bool], DataFrame],
     spec: TableSpec,
     spark: SparkSession,
     data_dir: str,
     target: str | None,
     strict: bool = False,
-) -> Built:
-    """Run a builder on its source, and report by row id the values that don't fit `spec`."""
+) -> DataFrame:
+    """Run a builder on its source. Values that don't fit `spec` go to the report `refused_<name>`,
+    each with its row's id and, as that may be null, the row's declared columns as JSON."""
     rows, warehouse = read_table(spark, data_dir, spec.name), open_warehouse(spark, target)
-    refused = Conformance(rows, spec).failures(rows.columns[0])
-    steps = [
-        lambda: builder(rows, strict),
-        lambda: warehouse.report(f"refused_{spec.name}", refused),
-    ]
+    declared = GAME_COLUMNS if spec.name == "games" else spec.columns
+    failures = Conformance(rows, spec).failures(*declared)
+    record = F.to_json(F.struct(*declared), {"ignoreNullFields": "false"}).alias("record")
+    refused = failures.select(declared[0], "column_name", "raw_value", "reason", record)
+    steps = [lambda: builder(rows, strict), lambda: warehouse.report(f"refused_{name}", refused)]
     return in_parallel(spark, steps)[0]
 
 
@@ -288,12 +332,12 @@ def _export_folder(spark: SparkSession, data_dir: str, sources: Sequence[TableSp
     """The files of these sources in `export_files`, laid out with one folder per source."""
     files = read_table(spark, data_dir, "export_files")
     wanted = files.where(F.col("dataset").isin([spec.name for spec in sources]))
-    return landed(wanted, F.concat_ws("/", "dataset", safe_name(F.col("file_path"), ".part.csv")))
+    return landed(wanted, F.concat_ws("/", "dataset", flat_name(F.col("file_path"), ".csv")))
 
 
 def _attempt(load: ExportLoad, folder: str, warehouse: Warehouse) -> dict[str, int]:
     try:
-        return load(folder, warehouse)
+        return load(folder, warehouse, require_sources=False)
     except LoadRejected as rejection:
         log.error("%s", rejection)
         return {}

@@ -9,13 +9,17 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from typing import Any
+from itertools import pairwise
+from typing import Any, NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starforge.operators.frames import literal_frame, quoted
 from starforge.schemas import Field, TableSpec
 from starforge.session import runs_in_one_process
+from starforge.sinks.load import Fault, LoadRejected
 from starforge.sinks.warehouse import Warehouse, checked_name
 
 # The environment variables that locate the PostgreSQL database, with their defaults.
@@ -27,16 +31,28 @@ POSTGRES_VARIABLES = {
     "POSTGRES_PASSWORD": None,
 }
 STAGING_ATTEMPTS = 3
+CATALOG_DDL = (
+    "table_name string, column_name string, ordinal int, is_primary_key boolean, max_length int, "
+    "row_count bigint, n_filled bigint"
+)
+# The JDBC codes of CHAR and VARCHAR, and the size that a database reports for unlimited text.
+_LIMITED_TEXT_TYPES = (1, 12)
+_UNLIMITED = 2**31 - 1
 
 
 @dataclass(frozen=True)
 class Database:
-    """How to reach a database, and the two places in which SQL dialects differ here."""
+    """How to reach a database, and the places in which SQL dialects differ here.
+
+    `length_unit` is the encoding in whose code units the database measures text.
+    """
 
     url: str
     jdbc_class: str
     credentials: Mapping[str, str] = field(default_factory=dict, repr=False)
     text_type: str = "TEXT"
+    key_text_type: str = "TEXT"
+    length_unit: str = "UTF-32"
     rename_table: str = "ALTER TABLE {old} RENAME TO {new}"
 
     @classmethod
@@ -61,11 +77,21 @@ class Database:
         return cls(
             f"jdbc:derby:memory:{checked_name(name)};create=true",
             "org.apache.derby.iapi.jdbc.AutoloadedDriver",
-            text_type="VARCHAR(32672)",
+            text_type="CLOB",
+            key_text_type="VARCHAR(32672)",
+            length_unit="UTF-16",
             rename_table="RENAME TABLE {old} TO {new}",
         )
 
 
+class StoredColumn(NamedTuple):
+    """A column as the database has it."""
+
+    name: str
+    is_primary_key: bool
+    max_length: int | None
+
+
 class JdbcWarehouse(Warehouse):
     """Tables in a database, written over at most `connections` connections at a time."""
 
@@ -91,16 +117,50 @@ class JdbcWarehouse(Warehouse):
         return self._database.url
 
     def exists(self, name: str) -> bool:
+        return bool(self.columns(name))
+
+    def columns(self, name: str) -> list[StoredColumn]:
+        """A table's columns in their order; none if there is no such table."""
         with self._connect() as connection:
-            found = connection.getMetaData().getTables(None, connection.getSchema(), name, None)
-            while found.next():
-                if found.getString("TABLE_NAME") == name:
-                    return True
-        return False
+            catalog, schema = connection.getMetaData(), connection.getSchema()
+            keys = _fetch(catalog.getPrimaryKeys(None, schema, name), ["COLUMN_NAME"])
+            wanted = ["TABLE_NAME", "COLUMN_NAME", "DATA_TYPE", "COLUMN_SIZE"]
+            found = _fetch(catalog.getColumns(None, schema, name, None), wanted)
+        return [
+            StoredColumn(
+                column, [column] in keys, size if kind in _LIMITED_TEXT_TYPES and size < _UNLIMITED else None
+            )
+            for table, column, kind, size in found
+            if table == name
+        ]
 
     def read(self, name: str) -> DataFrame:
-        """Over a single connection; loads take their counts from `row_count` instead."""
-        return self.spark.read.load(format="jdbc", dbtable=_table(name), **self._options)
+        """Over several connections, each with an equal range of the primary key, if there is one."""
+        keys = [_column(column.name) for column in self.columns(name) if column.is_primary_key]
+        n_rows = self.row_count(name) if keys else 0
+        n_parts = min(self._options["numPartitions"], 1 + n_rows // self._options["fetchsize"])
+        bounds = [
+            f"(SELECT {keys[0]} FROM {_table(name)} ORDER BY {keys[0]} "
+            f"OFFSET {part * n_rows // n_parts} ROWS FETCH FIRST 1 ROW ONLY)"
+            for part in range(1, n_parts)
+        ]
+        ranges = [
+            " AND ".join(["1 = 1", *(f"{keys[0]} {test} {b}" for test, b in zip((">=", "<"), ends) if b)])
+            for ends in pairwise([None, *bounds, None])
+        ]
+        reader = self.spark.read.options(**self._options)
+        return reader.jdbc(self._database.url, _table(name), predicates=ranges)
+
+    def catalog(self, names: Iterable[str]) -> DataFrame:
+        """One row per stored column: its place, key and limit, and the database's own counts."""
+        rows = []
+        for name in names:
+            columns = self.columns(name)
+            filled = (f"COUNT(CASE WHEN {_column(c.name)} IS NOT NULL THEN 1 END)" for c in columns)
+            n_rows, *counts = self._totals(name, ["COUNT(*)", *filled])
+            for place, (column, n_filled) in enumerate(zip(columns, counts), 1):
+                rows.append((name, column.name, place, *column[1:], n_rows, n_filled))
+        return literal_frame(self.spark, rows, CATALOG_DDL)
 
     def run_all(self, actions: Iterable[Callable[[], Any]]) -> list[Any]:
         """One after another, which keeps to the connection limit and can't deadlock."""
@@ -108,11 +168,7 @@ class JdbcWarehouse(Warehouse):
 
     def row_count(self, name: str) -> int:
         """The number of rows in a table, as counted by the database."""
-        query = f"SELECT COUNT(*) FROM {_table(name)}"
-        with self._connect() as connection:
-            result = connection.createStatement().executeQuery(query)
-            result.next()
-            return result.getLong(1)
+        return self._totals(name, ["COUNT(*)"])[0]
 
     def execute(self, statements: Iterable[str]) -> None:
         """Run SQL statements in one transaction."""
@@ -139,6 +195,8 @@ class JdbcWarehouse(Warehouse):
     ) -> dict[str, int]:
         """Existing tables are emptied, not dropped, so they keep their keys, indexes and grants."""
         tables = {spec.name: tables[spec.name] for spec in specs}
+        limits = {spec.name: self._limits(spec.name) or _declared_limits(spec) for spec in specs}
+        self._require_fit(tables, limits)
         with self._staged(tables) as staging:
             prepare = [
                 f"TRUNCATE TABLE {_table(spec.name)}" if self.exists(spec.name) else self._ddl(spec)
@@ -152,9 +210,36 @@ class JdbcWarehouse(Warehouse):
         self.execute([self._ddl(spec)])
 
     def _append(self, name: str, rows: DataFrame) -> None:
+        self._require_fit({name: rows}, {name: self._limits(name)})
         with self._staged({name: rows}) as staging:
             self.execute([self._copy(staging[name], name, rows)])
 
+    def _limits(self, name: str) -> dict[str, int | None]:
+        return {column.name: column.max_length for column in self.columns(name)}
+
+    def _require_fit(
+        self, tables: Mapping[str, DataFrame], limits: Mapping[str, Mapping[str, int | None]]
+    ) -> None:
+        """SQL cuts trailing spaces off over-long text without a word, so lengths are checked first."""
+        faults = []
+        for name, rows in tables.items():
+            excess = {}
+            for column in (column for column in rows.columns if limits[name].get(column)):
+                text = quoted(column).cast("string")
+                in_pairs = self._database.length_unit == "UTF-16"
+                length = F.length(F.encode(text, "UTF-16BE")) / 2 if in_pairs else F.length(text)
+                excess[column] = F.count_if(length > limits[name][column])
+            counts = rows.agg(*excess.values()).first() if excess else ()
+            faults += [Fault(name, f"{c}: too_long", n, None) for c, n in zip(excess, counts) if n]
+        if faults:
+            raise LoadRejected(faults)
+
+    def _totals(self, name: str, aggregates: Sequence[str]) -> list[int]:
+        query = f"SELECT {', '.join(aggregates)} FROM {_table(name)}"
+        with self._connect() as connection:
+            result = connection.createStatement().executeQuery(query)
+            return _fetch(result, range(1, len(aggregates) + 1))[0]
+
     @contextmanager
     def _staged(self, tables: Mapping[str, DataFrame]) -> Iterator[dict[str, str]]:
         """Copy the frames into new staging tables, which last for the block."""
@@ -179,25 +264,21 @@ class JdbcWarehouse(Warehouse):
         rows.write.save(format="jdbc", mode="overwrite", dbtable=_table(name), **self._options)
 
     def _ddl(self, spec: TableSpec) -> str:
-        columns = ", ".join(f"{_column(f.name)} {self._sql_type(f)}" for f in spec.fields)
+        columns = ", ".join(f"{_column(f.name)} {self._sql_type(f, spec)}" for f in spec.fields)
         return f"CREATE TABLE {_table(spec.name)} ({columns}, PRIMARY KEY ({_column(spec.key)}))"
 
-    def _sql_type(self, declared: Field) -> str:
+    def _sql_type(self, declared: Field, spec: TableSpec) -> str:
         if declared.max_length:
             return f"VARCHAR({declared.max_length})"
-        return self._database.text_type if declared.type == "string" else declared.type.upper()
+        if declared.type != "string":
+            return declared.type.upper()
+        is_key = declared.name == spec.key
+        return self._database.key_text_type if is_key else self._database.text_type
 
     def _copy(self, source: str, target: str, rows: DataFrame) -> str:
-        as_text = f"CAST({{}} AS {self._database.text_type})"
-        names = [_column(name) for name in rows.columns]
-        values = [
-            as_text.format(_column(name)) if kind == "string" else _column(name)
-            for name, kind in rows.dtypes
-        ]
-        return (
-            f"INSERT INTO {_table(target)} ({', '.join(names)}) "
-            f"SELECT {', '.join(values)} FROM {_table(source)}"
-        )
+        """Without a cast, which could cut text: a value that doesn't fit fails the transaction."""
+        names = ", ".join(map(_column, rows.columns))
+        return f"INSERT INTO {_table(target)} ({names}) SELECT {names} FROM {_table(source)}"
 
     def _connect(self) -> closing[Any]:
         jvm = self.spark._jvm
@@ -209,6 +290,18 @@ class JdbcWarehouse(Warehouse):
         return closing(jvm.java.sql.DriverManager.getConnection(self._database.url, properties))
 
 
+def _fetch(result: Any, columns: Iterable[str | int]) -> list[list]:
+    """The few rows of a JDBC result set of metadata or totals."""
+    rows = []
+    while result.next():
+        rows.append([result.getObject(column) for column in columns])
+    return rows
+
+
+def _declared_limits(spec: TableSpec) -> dict[str, int | None]:
+    return {declared.name: declared.max_length for declared in spec.fields}
+
+
 def _table(name: str) -> str:
     return _column(checked_name(name))
 

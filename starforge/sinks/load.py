@@ -53,8 +53,11 @@ def load_with_quarantine(
     specs: Sequence[TableSpec],
     set_aside: DataFrame,
 ) -> dict[str, int]:
-    """`load` the tables, and make the rows that were kept out of them the table `quarantine`."""
-    checked = check_tables(tables, specs)
+    """Store tables built from triaged rows, and what triage set aside as the table `quarantine`.
+
+    Triage has checked the keys already, so they aren't shuffled again.
+    """
+    checked = conformed(tables, specs)
     counts, quarantined = warehouse.run_all(
         [lambda: warehouse.refresh(checked, specs), lambda: warehouse.report(QUARANTINE, set_aside)]
     )
@@ -69,10 +72,9 @@ def check_tables(
     An unfit value or a null or repeated primary key raises `LoadRejected`. The check reads each
     frame, and writing it reads it again, so costly ones should be stored first.
     """
-    conformed, checks = {}, []
+    checks = []
     for place, spec in enumerate(specs):
         fit = Conformance(tables[spec.name], spec)
-        conformed[spec.name] = fit.rows.select(*fit.columns)
         checked = fit.rows.select(F.lit(place), fit.columns[0].cast("string"), fit.reason)
         checks.append(checked.toDF("place", "key", "unfit"))
     faults = [
@@ -81,7 +83,13 @@ def check_tables(
     ]
     if faults:
         raise LoadRejected(faults)
-    return conformed
+    return conformed(tables, specs)
+
+
+def conformed(tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> dict[str, DataFrame]:
+    """Tables that are known to be sound, in their declared schemas."""
+    fits = {spec.name: Conformance(tables[spec.name], spec) for spec in specs}
+    return {name: fit.rows.select(*fit.columns) for name, fit in fits.items()}
 
 
 def row_counts_frame(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:

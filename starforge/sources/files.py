@@ -1,49 +1,65 @@
 """File lists: frames with one row per file, which the CSV and archive readers take as input.
 
-A list has a `file_path` that names each file in results and reports. It gives the bytes either by
-`uri` and `length`, for files in a folder, or as `content`, for files kept in a table.
+A list has a `file_path` that names each file in results and reports, and its `uri` and `length`.
+Archives that are kept in a table may give their bytes as `content` instead.
 """
 
-from fnmatch import fnmatchcase
+import math
+from functools import partial
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.scratch import scratch_path
-from starforge.sources.tasks.streams import locate, write_files
+from starforge.operators.frames import literal_frame, union_all
+from starforge.scratch import materialize_with, scratch_path
+from starforge.session import shuffle_partitions
+from starforge.sources.tasks.streams import list_folders, write_files
 from starforge.storage import Location
 
+FOLDERS_PER_TASK = 200
+TASK_BYTES = 32 << 20
+# Less than this isn't worth a task of its own, and opening a file costs like reading so much.
+_MIN_TASK_BYTES = 1 << 20
+_OPEN_BYTES = 64 << 10
 _NAME_LENGTH = 200
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The files under a folder whose name matches `pattern`, with paths relative to the folder.
 
-    No content is read yet. Spark packs the files into tasks by size and, as always, passes over
-    names that start with a dot or an underscore.
+    Tasks walk the tree and share it out as it widens, and the list is stored. Unlike Spark's own
+    sources it includes empty files and names that start with a dot or an underscore.
     """
-    root = Location(spark, folder).uri
-    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    # Taken from the file metadata, so that filters on them prune files before tasks are made.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    listed = reader.load(root, "binaryFile").select(path, "_metadata.file_size")
-    files = describe(listed.toDF("path", "length"), root)
-    return files.unionByName(list_empty_files(spark, root, pattern))
-
-
-def list_empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The files of zero bytes. Spark's sources leave them out, but they must be reported."""
-    root = Location(spark, folder).uri
-    file_system, path = locate(root)
-    top = file_system.get_file_info(path)
-    found = [top] if top.is_file else file_system.get_file_info(FileSelector(path, recursive=True))
-    empty = (file for file in found if file.size == 0 and fnmatchcase(file.base_name, pattern))
-    names = (file.path.removeprefix(path) for file in empty)
-    uris = [root + name for name in names if "/." not in name and "/_" not in name]
-    paths = spark.createDataFrame(pa.table({"path": pa.array(uris, pa.string())}))
-    return describe(paths.withColumn("length", F.lit(0)), root)
+    root = Location(spark, folder)
+    if not root.exists():
+        raise FileNotFoundError(f"{folder} doesn't exist")
+    folders, levels = literal_frame(spark, [(root.uri,)], "uri string"), []
+    walk = partial(list_folders, pattern, FOLDERS_PER_TASK)
+    while True:
+        entries, seen = materialize_with(
+            folders.mapInArrow(walk, "uri string, length bigint"),
+            unopened=F.count_if(F.isnull("length")),
+        )
+        levels.append(entries.where(F.isnotnull("length")))
+        if not seen["unopened"]:
+            return describe(union_all(levels).toDF("path", "length"), root.uri)
+        tasks = min(seen["unopened"], shuffle_partitions(spark))
+        folders = entries.where(F.isnull("length")).repartition(tasks)
+
+
+def dealt_out(files: DataFrame) -> DataFrame:
+    """The list, spread over as many tasks as reading its files needs."""
+    if "length" not in files.columns:
+        return files
+    count, n_bytes = files.agg(F.count("*"), F.sum("length")).first()
+    return files.repartition(tasks_for(files.sparkSession, count, n_bytes or 0))
+
+
+def tasks_for(spark: SparkSession, count: int, n_bytes: int) -> int:
+    """How many tasks should read `count` files, or parts of files, of `n_bytes` in all."""
+    load = n_bytes + count * _OPEN_BYTES
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(load / _MIN_TASK_BYTES))
+    return max(1, min(count, max(busy_cores, math.ceil(load / TASK_BYTES))))
 
 
 def describe(binary_files: DataFrame, root: str) -> DataFrame:
@@ -79,6 +95,19 @@ def landed(table: DataFrame, name: Column) -> str:
     return folder
 
 
+def landed_list(table: DataFrame) -> DataFrame:
+    """A table's files, landed in a folder and listed there under the paths that they came with."""
+    path, suffix = F.col("file_path"), ".file"
+    files = list_files(table.sparkSession, landed(table, safe_name(path, suffix)), f"*{suffix}")
+    return files.withColumn("file_path", original_path(path, suffix))
+
+
+def flat_name(file_path: Column, suffix: str) -> Column:
+    """A name without folders for any path: its escaped start, to know it by, and its digest."""
+    start = F.left(safe_name(file_path, ""), F.lit(_NAME_LENGTH // 2))
+    return F.concat(start, F.lit("-"), F.sha2(file_path, 256), F.lit(suffix))
+
+
 def safe_name(file_path: Column, suffix: str) -> Column:
     """A name for any path that stays inside its folder and that Spark won't take as hidden.
 

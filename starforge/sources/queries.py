@@ -1,13 +1,12 @@
 """The file jobs, run on the file tables of a data folder. Refusals are reported in `target`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starforge.schemas import GAME_COLUMNS, NaturalSource
 from starforge.sinks.targets import open_folder, open_warehouse
 from starforge.sources.archives import scan_member, unpack_archives
 from starforge.sources.csv import check_csv, infer_csv_types, scan_csv
-from starforge.sources.files import landed, list_files, original_path, safe_name, stored_files
+from starforge.sources.files import landed_list, stored_files
 from starforge.sources.tables import read_table
 
 
@@ -15,26 +14,25 @@ def csv_scan(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The game columns of all uploaded CSV files, as text."""
-    files = _in_folder(read_table(spark, data_dir, "upload_files"), ".csv")
-    scan = scan_csv(files, GAME_COLUMNS, strict).stored()
+    scan = scan_csv(landed_list(read_table(spark, data_dir, "upload_files")), GAME_COLUMNS, strict)
     open_warehouse(spark, target).report("refused_files", scan.refused)
     return scan.records
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each uploaded file, which shows where types drift."""
-    return infer_csv_types(stored_files(read_table(spark, data_dir, "upload_files")))
+    return infer_csv_types(landed_list(read_table(spark, data_dir, "upload_files")))
 
 
 def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded file has all game columns and only records of the header's width."""
-    return check_csv(stored_files(read_table(spark, data_dir, "upload_files")), GAME_COLUMNS)
+    return check_csv(landed_list(read_table(spark, data_dir, "upload_files")), GAME_COLUMNS)
 
 
 def zip_csv_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The players of all export archives, as text."""
-    archives = _in_folder(read_table(spark, data_dir, "export_archives"), ".zip")
-    scan = scan_member(archives, "players.csv", NaturalSource.PLAYERS.columns).stored()
+    archives = landed_list(read_table(spark, data_dir, "export_archives"))
+    scan = scan_member(archives, "players.csv", NaturalSource.PLAYERS.columns)
     open_warehouse(spark, target).report("refused_archives", scan.refused)
     return scan.records
 
@@ -46,10 +44,3 @@ def archive_unpack(spark: SparkSession, data_dir: str, target: str | None = None
     unpacked = unpack_archives(archives, warehouse.path("landing"))
     warehouse.report("refused_archives", unpacked.refused)
     return unpacked.records
-
-
-def _in_folder(table: DataFrame, suffix: str) -> DataFrame:
-    """A table's files, landed in a folder and listed there under the names that they came with."""
-    path = F.col("file_path")
-    files = list_files(table.sparkSession, landed(table, safe_name(path, suffix)))
-    return files.withColumn("file_path", original_path(path, suffix))

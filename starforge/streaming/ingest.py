@@ -11,10 +11,12 @@ from starforge.schemas import Natural, NaturalSource
 from starforge.scratch import scratch_scope
 from starforge.sinks.folder import FolderWarehouse
 from starforge.sources.csv import scan_csv
-from starforge.sources.files import list_empty_files
+from starforge.sources.files import list_files
+from starforge.sources.tasks.csv_blocks import MISSING_COLUMNS
 from starforge.streaming.feed import BatchLog, Feed
 
 _PATTERN = "*.csv"
+_PASSED_OVER_BATCH = -1
 
 
 class FileIngest:
@@ -34,19 +36,16 @@ class FileIngest:
         return self.matches.read().drop("batch_id")
 
     def start(self, feed: Feed) -> StreamingQuery:
-        """Take the feed's new CSV files. A file that lacks a game column is refused whole."""
-
-        def take(files: DataFrame, batch_id: int) -> None:
-            self.add(files.unionByName(self._new_empty_files(feed, batch_id)), batch_id)
-
-        job = feed.files(self._warehouse.spark, _PATTERN).writeStream.foreachBatch(take)
+        """Take the feed's new CSV files. A faulty file is refused whole, and the job goes on."""
+        self.report_passed_over(feed)
+        job = feed.files(self._warehouse.spark, _PATTERN).writeStream.foreachBatch(self.add)
         return feed.start(job, self._warehouse, "ingested_matches")
 
     def add(self, files: DataFrame, batch_id: int) -> None:
         """Parse one batch of files once, and store what fits and what doesn't."""
         spark, columns = self._warehouse.spark, NaturalSource.GAMES.columns
         with scratch_scope(spark):
-            scan = scan_csv(files, columns).stored()
+            scan = scan_csv(files, columns)
             fit = Conformance(scan.records, NaturalSource.GAMES)
             record = F.to_json(F.struct(*columns)).alias("record")
             unfit = fit.refused().select("file_path", "reason", record)
@@ -57,8 +56,16 @@ class FileIngest:
             ]
             in_parallel(spark, writes)
 
-    def _new_empty_files(self, feed: Feed, batch_id: int) -> DataFrame:
-        """Spark's file source gives no row for a file of zero bytes, so these are looked up."""
-        known = self.quarantine.read().where(F.isnull("record") & (F.col("batch_id") < batch_id))
-        empty = list_empty_files(self._warehouse.spark, feed.folder, _PATTERN)
-        return empty.join(known, "file_path", "left_anti")
+    def report_passed_over(self, feed: Feed) -> None:
+        """Quarantine the files that Spark's file stream never shows: empty and hidden ones.
+
+        This walks the whole folder, so it runs when the job starts rather than in every batch.
+        """
+        spark, columns = self._warehouse.spark, NaturalSource.GAMES.columns
+        reason = F.when(F.col("length") == 0, MISSING_COLUMNS + ",".join(columns)).when(
+            F.col("file_path").rlike("(^|/)[._]"), "hidden: a name starts with a dot or underscore"
+        )
+        with scratch_scope(spark):
+            listed = list_files(spark, feed.folder, _PATTERN)
+            noted = listed.withColumns({"reason": reason, "record": F.lit(None).cast("string")})
+            self.quarantine.add(noted.where(F.isnotnull("reason")), _PASSED_OVER_BATCH)

@@ -50,12 +50,27 @@ def source_rows(data_dir, table):
 
 
 def assert_matches_sql(result, data_dir, sql):
-    """The same column names and rows as the SQL gives."""
+    """The same column names, kinds of types and rows as the SQL gives."""
     expected = run_sql(data_dir, sql)
     assert result.columns == expected.column_names
+    assert [*map(_kind, to_arrow_schema(result.schema).types)] == [*map(_kind, expected.schema.types)]
     assert_rows(result, expected)
 
 
+def assert_published_columns(name, result):
+    """Exactly the columns and types that users of this query rely on, if any are on record."""
+    lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    found = ", ".join(map(" ".join, result.dtypes))
+    assert found == dict(line.split(": ") for line in lines).get(name, found)
+
+
+def _kind(arrow_type):
+    """DuckDB widens counts and sums, so integers of all widths are one kind."""
+    if pa.types.is_integer(arrow_type) or getattr(arrow_type, "scale", None) == 0:
+        return "integer"
+    return str(arrow_type).removeprefix("large_").partition("[")[0]
+
+
 def _plain(value):
     if isinstance(value, datetime.datetime):
         return value.astimezone(datetime.timezone.utc).isoformat()

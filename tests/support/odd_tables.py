@@ -46,6 +46,7 @@ SCHEMAS = {
     "export_files": {"file_path": TEXT, "dataset": TEXT, "content": TEXT},
     "export_archives": {"file_path": TEXT, "content": pa.binary()},
     "upload_files": {"file_path": TEXT, "landed_at": INSTANT, "content": TEXT},
+    "landed_exports": {"file_path": TEXT, "content": pa.binary()},
 }
 
 BOM, NBSP = "\N{ZERO WIDTH NO-BREAK SPACE}", "\N{NO-BREAK SPACE}"

@@ -18,7 +18,7 @@ def test_a_query_writes_its_result_and_its_report(spark, made_up_dir, warehouse,
     options = ["--target", warehouse.root, "--output", output]
     assert cli.main(["run", "natural_dim_season", made_up_dir, *options]) == 0
     assert_matches_sql(spark.read.parquet(output), made_up_dir, sql.NATURAL_DIM_SEASON)
-    assert warehouse.read("refused_games").first().reason == "too_long"
+    assert warehouse.read("refused_natural_dim_season").first().reason == "too_long"
 
 
 def test_an_option_that_a_query_would_ignore_is_an_error(made_up_dir, capsys):

@@ -7,11 +7,17 @@ from contextlib import suppress
 import pytest
 
 from starforge.plans import queries as loads
-from starforge.schemas import GAME_COLUMNS, NaturalSource
+from starforge.schemas import GAME_COLUMNS, Natural, NaturalSource
 from starforge.sources import queries
 from starforge.streaming.queries import stream_file_ingest
 from tests.support import odd_tables, plain
-from tests.support.compare import assert_rows, source_rows
+from tests.support.compare import assert_published_columns, assert_rows, source_rows
+
+
+def assert_result(query, spark, data_dir, expected):
+    result = query(spark, data_dir)
+    assert_published_columns(query.__name__.replace("_trial", "_load"), result)
+    assert_rows(result, expected)
 
 
 def uploads(data_dir):
@@ -34,7 +40,7 @@ def test_csv_scan(spark, data_dir):
         for path, text in uploads(data_dir)
         for record in plain.records(text, GAME_COLUMNS)
     ]
-    assert_rows(queries.csv_scan(spark, data_dir), expected)
+    assert_result(queries.csv_scan, spark, data_dir, expected)
 
 
 def test_csv_file_check(spark, data_dir):
@@ -45,7 +51,7 @@ def test_csv_file_check(spark, data_dir):
         long = sum(len(record) > len(header) for record in records)
         missing = ",".join(name for name in GAME_COLUMNS if name not in header)
         expected.append((path, len(records), short, long, missing, not (short or long or missing)))
-    assert_rows(queries.csv_file_check(spark, data_dir), expected)
+    assert_result(queries.csv_file_check, spark, data_dir, expected)
 
 
 def test_csv_infer_types(spark, data_dir):
@@ -64,7 +70,7 @@ def test_csv_infer_types(spark, data_dir):
             else:
                 kind = "string"
             expected.append((path, name, kind, len(values), len(records) - len(values)))
-    assert_rows(queries.csv_infer_types(spark, data_dir), expected)
+    assert_result(queries.csv_infer_types, spark, data_dir, expected)
 
 
 def test_zip_csv_scan(spark, data_dir):
@@ -74,7 +80,7 @@ def test_zip_csv_scan(spark, data_dir):
         for path, members in archives(data_dir)
         for record in plain.records(members.get("players.csv", b"").decode(), columns)
     ]
-    assert_rows(queries.zip_csv_scan(spark, data_dir), expected)
+    assert_result(queries.zip_csv_scan, spark, data_dir, expected)
 
 
 def test_archive_unpack(spark, data_dir):
@@ -83,7 +89,7 @@ def test_archive_unpack(spark, data_dir):
         for path, members in archives(data_dir)
         for name, content in members.items()
     ]
-    assert_rows(queries.archive_unpack(spark, data_dir), expected)
+    assert_result(queries.archive_unpack, spark, data_dir, expected)
 
 
 def test_stream_file_ingest(spark, data_dir):
@@ -92,7 +98,7 @@ def test_stream_file_ingest(spark, data_dir):
         for record in plain.records(text, GAME_COLUMNS):
             with suppress(ValueError):
                 expected.append((path, *plain.natural_match(record)))
-    assert_rows(stream_file_ingest(spark, data_dir), expected)
+    assert_result(stream_file_ingest, spark, data_dir, expected)
 
 
 def test_star_warehouse_load(spark, data_dir):
@@ -109,20 +115,20 @@ def test_star_warehouse_load(spark, data_dir):
         calendar = (day.year, day.month, day.day, f"{day:%A}") if day else (None,) * 4
         names = (clubs.get(fact[3]), clubs.get(fact[4]), *competitions.get(fact[5], (None, None)))
         expected.append((*fact, day, *calendar, season, *names))
-    assert_rows(loads.star_warehouse_load(spark, data_dir), expected)
+    assert_result(loads.star_warehouse_load, spark, data_dir, expected)
 
 
 def test_natural_warehouse_load(spark, data_dir):
     clubs = {club["club_id"]: club["name"] for club in exported(data_dir, "clubs")}
     facts = map(plain.natural_match, exported(data_dir, "games"))
     expected = [(*f, f[1], f[2], "N/A", clubs.get(f[4]), clubs.get(f[5])) for f in facts]
-    assert_rows(loads.natural_warehouse_load(spark, data_dir), expected)
+    assert_result(loads.natural_warehouse_load, spark, data_dir, expected)
 
 
 def test_archive_star_load(spark, data_dir):
     texts = (members.get("games.csv", b"").decode() for _, members in archives(data_dir))
     games = [record for text in texts for record in plain.records(text)]
-    assert_rows(loads.archive_star_load(spark, data_dir), plain.star_matches(games))
+    assert_result(loads.archive_star_load, spark, data_dir, plain.star_matches(games))
 
 
 def test_star_database_load(spark, data_dir):
@@ -134,7 +140,31 @@ def test_star_database_load(spark, data_dir):
         "dim_season": len({game["season"] for game in games}),
         "dim_time": len({plain.day(game["date"]) for game in games}),
     }
-    assert_rows(loads.star_database_load(spark, data_dir), expected.items() if games else [])
+    assert_result(loads.star_database_trial, spark, data_dir, expected.items())
+
+
+def test_natural_database_load(spark, data_dir):
+    def projected(spec):
+        return [[record[name] for name in spec.columns] for record in exported(data_dir, spec.name)]
+
+    facts = list(map(plain.natural_match, exported(data_dir, "games")))
+    stored = {
+        "fact_matches": facts,
+        "dim_time": {(fact[1], fact[1]) for fact in facts},
+        "dim_season": {(fact[2], fact[2]) for fact in facts},
+        "dim_competitions": {(fact[3], "N/A") for fact in facts},
+        "dim_players": projected(NaturalSource.PLAYERS),
+        "dim_clubs": projected(NaturalSource.CLUBS),
+    }
+    expected = []
+    for spec in Natural.TABLES:
+        for place, name in enumerate(spec.columns):
+            is_id = name.endswith("_id") and name != "time_id"
+            limit = 20 if name.startswith("season") else 50 if is_id else None
+            n_filled = sum(row[place] is not None for row in stored[spec.name])
+            counts = len(stored[spec.name]), n_filled
+            expected.append((spec.name, name, place + 1, place == 0, limit, *counts))
+    assert_result(loads.natural_database_trial, spark, data_dir, expected)
 
 
 @pytest.mark.parametrize(
@@ -143,7 +173,8 @@ def test_star_database_load(spark, data_dir):
         loads.star_warehouse_load,
         loads.natural_warehouse_load,
         loads.archive_star_load,
-        loads.star_database_load,
+        loads.star_database_trial,
+        loads.natural_database_trial,
     ],
 )
 def test_a_rejected_export_gives_no_rows_and_logs_why(spark, tmp_path, caplog, load):
@@ -156,7 +187,10 @@ def test_a_rejected_export_gives_no_rows_and_logs_why(spark, tmp_path, caplog, l
     assert re.search("Load rejected.*(missing columns|unreadable)", caplog.text)
 
 
-def test_a_half_named_database_is_an_error(spark, made_up_dir, monkeypatch):
+@pytest.mark.parametrize("load", [loads.star_database_load, loads.natural_database_load])
+def test_an_unnamed_or_half_named_database_is_an_error(spark, made_up_dir, monkeypatch, load):
+    with pytest.raises(ValueError, match="POSTGRES_DB"):
+        load(spark, made_up_dir)
     monkeypatch.setenv("POSTGRES_DB", "matches")
     with pytest.raises(ValueError, match="POSTGRES_HOST"):
-        loads.star_database_load(spark, made_up_dir)
+        load(spark, made_up_dir)

@@ -7,6 +7,7 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starforge.functions import dates, numbers, results, text
@@ -103,3 +104,15 @@ def test_a_game_without_a_full_score_is_a_draw(spark):
     scores = frame(spark, "h int, a int", [(10, 9), (0, 3), (1, 1), (4, None), (None, None)])
     labels = scores.select(results.match_result(F.col("h"), F.col("a"))).collect()
     assert [label for (label,) in labels] == ["Home Win", "Away Win", "Draw", "Draw", "Draw"]
+
+
+@pytest.mark.parametrize(
+    ("parse", "fit", "unfit"),
+    [(numbers.whole_number, "2.0", "2.5"), (dates.to_day, "2024-02-29", "2023-02-29")],
+)
+def test_strict_parsing_keeps_nulls_and_fails_on_unfit_text(spark, parse, fit, unfit):
+    texts = frame(spark, "text string", [(fit,), (None,), (unfit,)])
+    parsed = parse(F.col("text"), strict=True)
+    assert texts.limit(2).agg(F.count(parsed)).first()[0] == 1
+    with pytest.raises(PySparkException, match=unfit):
+        texts.select(parsed).collect()

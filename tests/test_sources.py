@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starforge.schemas import Field, table
+from starforge.sources import files as file_lists
 from starforge.sources.archives import scan_member, unpack_archives
-from starforge.sources.csv import MalformedFiles, check_csv, read_csv, scan_csv
+from starforge.sources.csv import MalformedFiles, check_csv, infer_csv_types, read_csv, scan_csv
 from starforge.sources.files import land_files, list_files, original_path, safe_name
 from starforge.sources.tasks import csv_blocks
 from tests.support import plain
@@ -36,12 +37,13 @@ def files_of(spark, tmp_path):
 def tricky_csv():
     draw = random.Random(3)
     fields = ["1", "", "NA", '"a,b"', '"x\n\ny"', '"q""\r\n1,2,3\n"""', "é\\", f"{BOM}z", '""']
+    fields += ['5" tall', '"a"b"c', '""""""""""', '"\r"']
     lines = (",".join(draw.choices(fields, k=draw.choice([0, 2, 3, 3, 3, 5]))) for _ in range(40))
     header = f'{BOM}\n"b",a,"long\nname"\r\n'
-    return header + "".join(line + draw.choice(["\n", "\r\n"]) for line in lines)
+    return header + "".join(line + draw.choice(["\n", "\r\n", "\r"]) for line in lines)
 
 
-@pytest.mark.parametrize("split_bytes", [7, 64, 10_000])
+@pytest.mark.parametrize("split_bytes", [4, 7, 64, 10_000])
 def test_a_file_reads_the_same_wherever_it_is_split(files_of, monkeypatch, split_bytes):
     monkeypatch.setattr(csv_blocks, "BLOCK_BYTES", 25)
     text = tricky_csv()
@@ -56,26 +58,41 @@ def test_a_file_reads_the_same_wherever_it_is_split(files_of, monkeypatch, split
 
 def test_a_large_file_is_read_by_many_tasks(files_of):
     records = scan_csv(files_of(big_csv=tricky_csv()), ["a"], split_bytes=100).records
-    assert records.select(F.spark_partition_id()).distinct().count() > 3
+    assert len(records.inputFiles()) > 3
 
 
 def test_refused_files_are_named_with_their_fault(files_of):
     files = files_of(
         empty_csv="", case_csv="A,b\n1,2", latin_csv=b"a,b,c\n1,2,\xe9", good_csv="b,a\n1,2"
     )
-    scan = scan_csv(files, ["a", "b"]).stored()
+    scan = scan_csv(files, ["a", "b"])
     assert_rows(scan.records, [("good.csv", "2", "1")])
     reasons = dict(rows(scan.refused))
-    assert reasons.pop("latin.csv").startswith("unreadable")
+    assert reasons.pop("latin.csv") == "bad encoding: not UTF-8"
     assert reasons == {"empty.csv": "missing columns: a,b", "case.csv": "missing columns: a"}
 
 
-def test_an_open_quote_never_swallows_records_unnoticed(files_of):
-    files = files_of(open_csv='a,b\n1,"oops\n2,x\n3,y\n')
-    scan = scan_csv(files, ["a"]).stored()
-    assert scan.records.isEmpty() and "never closed" in scan.refused.first().reason
-    with pytest.raises(PySparkException, match="only partly readable"):
-        scan_csv(files, ["a"], split_bytes=8).records.count()
+@pytest.mark.parametrize(("split_bytes", "block_bytes"), [(9, 1000), (1000, 9), (1000, 1000)])
+def test_a_bad_file_is_refused_whole_at_every_size(files_of, monkeypatch, split_bytes, block_bytes):
+    monkeypatch.setattr(csv_blocks, "BLOCK_BYTES", block_bytes)
+    body = b"1,2\n" * 20
+    files = files_of(
+        latin_csv=b"a,b\n" + body + b"\xe9,3\n" + body,
+        both_csv=b"a,B\n" + body + b'"\xe9',
+        open_csv=b"a,b\n" + body + b'1,"oops\n' + body,
+        inches_csv='a,b\n5" tall,1\n"x\ny",2\n6" wide,"3\n4"\n',
+        mac_csv='a,b\r1,x\ry\r\r"2\r",3',
+    )
+    scan = scan_csv(files, ["a", "b"], split_bytes=split_bytes)
+    inches = [('5" tall', "1"), ("x\ny", "2"), ('6" wide', "3\n4")]
+    assert_rows(scan.records.drop("file_path"), [*inches, ("1", "x"), ("y", None), ("2\r", "3")])
+    assert dict(rows(scan.refused)) == {
+        "latin.csv": csv_blocks.BAD_ENCODING,
+        "both.csv": csv_blocks.BAD_ENCODING,
+        "open.csv": csv_blocks.ENDLESS_RECORD,
+    }
+    assert ("latin.csv", 0, 0, 0, "a", False) in rows(check_csv(files, ["a"], split_bytes))
+    assert {row[0] for row in rows(infer_csv_types(files))} == {"inches.csv", "mac.csv"}
 
 
 @pytest.mark.parametrize("text", ["a\n1", "a,b\n1", "a,b\n1,2,", ""])
@@ -116,14 +133,15 @@ def test_with_a_schema_columns_bind_by_name_and_must_fit(spark, tmp_path):
         read_csv(spark, str(tmp_path), spec)
 
 
-def test_listed_paths_are_the_real_names_however_odd(spark, tmp_path):
+def test_listed_paths_are_the_real_names_however_odd(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_lists, "FOLDERS_PER_TASK", 1)
     folder = tmp_path / "in box+50%é"
     (folder / "a=1").mkdir(parents=True)
-    for name in ("a=1/b c+%41.csv", "_draft.csv", "notes.txt"):
+    for name in ("a=1/b c+%41.csv", "_late.csv", "notes.txt"):
         (folder / name).write_text("id\n1\n")
     (folder / "no bytes+.csv").write_text("")
-    scan = scan_csv(list_files(spark, f"{folder}/", "*.csv"), ["id"]).stored()
-    assert_rows(scan.records, [("a=1/b c+%41.csv", "1")])
+    scan = scan_csv(list_files(spark, f"{folder}/", "*.csv"), ["id"])
+    assert_rows(scan.records, [("a=1/b c+%41.csv", "1"), ("_late.csv", "1")])
     assert_rows(scan.refused, [("no bytes+.csv", "missing columns: id")])
 
 
@@ -141,7 +159,7 @@ def test_a_large_archive_is_parsed_by_many_tasks(files_of):
     archives = files_of(big_zip=zipped([("games.csv", tricky_csv()), ("clubs.csv", "a\nother")]))
     records = scan_member(archives, "games.csv", ["a"], split_bytes=100).records
     assert_rows(records, [("big.zip", record["a"]) for record in plain.records(tricky_csv())])
-    assert records.select(F.spark_partition_id()).distinct().count() > 3
+    assert len(records.inputFiles()) > 3
 
 
 def damaged_archives():
@@ -165,7 +183,7 @@ def test_damaged_archives_are_refused_and_give_no_rows(files_of, split_bytes):
         narrow_zip=zipped([("games.csv", "b\n4\n")]),
         **damaged_archives(),
     )
-    scan = scan_member(archives, "games.csv", ["a"], split_bytes).stored()
+    scan = scan_member(archives, "games.csv", ["a"], split_bytes)
     assert_rows(scan.records, [("good.zip", "1")])
     expected = {name.replace("_", "."): "unreadable" for name in damaged_archives()}
     kinds = {path: reason.split(":")[0] for path, reason in rows(scan.refused)}
@@ -175,7 +193,7 @@ def test_damaged_archives_are_refused_and_give_no_rows(files_of, split_bytes):
 def test_damaged_archives_land_nothing(files_of, tmp_path):
     unpacked = unpack_archives(files_of(**damaged_archives()), str(tmp_path / "landing"))
     assert unpacked.refused.count() == len(damaged_archives())
-    assert unpacked.records.isEmpty() and not (tmp_path / "landing").exists()
+    assert unpacked.records.isEmpty() and not any(p.is_file() for p in tmp_path.glob("landing/**/*"))
 
 
 @pytest.mark.filterwarnings("ignore:Duplicate name")
