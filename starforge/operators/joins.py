@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.scratch import materialize_counted
 from starforge.session import shuffle_partitions
 
 ROWS_PER_SALT = 500
+MAX_ID_RANGES = 64
+_ID_CELL_BITS = 12
 
 
 def join_null_safe(
@@ -32,6 +34,24 @@ def with_attributes(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> Dat
     return fact.select(*columns)
 
 
+def rows_with_ids(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer `key` occurs in the batch, reading little of a table sorted by it.
+
+    The batch's ids are summed up as at most `MAX_ID_RANGES` ranges, by which the scan skips files
+    and pages. They are merged from a few thousand cells, however large the batch is.
+    """
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return table.limit(0)
+    cell = F.shiftright(key, max(0, (high - low).bit_length() - _ID_CELL_BITS))
+    ids = batch.select(key).dropna()
+    cells = sorted(row[1:] for row in ids.groupBy(cell).agg(F.min(key), F.max(key)).collect())
+    by_gap = sorted(range(1, len(cells)), key=lambda at: cells[at - 1][1] - cells[at][0])
+    cuts = [0, *sorted(by_gap[: MAX_ID_RANGES - 1]), len(cells)]
+    ranges = [(cells[start][0], cells[stop - 1][1]) for start, stop in zip(cuts, cuts[1:])]
+    return table.where(_in_ranges(F.col(key), ranges)).join(ids, key, "left_semi")
+
+
 def join_many_to_many(
     left: DataFrame,
     right: DataFrame,
@@ -67,6 +87,14 @@ def join_many_to_many(
     return ordinary.unionByName(salted.drop("_salted_key"))
 
 
+def _in_ranges(value: Column, ranges: Sequence[tuple[int, int]]) -> Column:
+    """A balanced search among sorted ranges, in comparisons that a Parquet scan understands."""
+    within, half = value.between(ranges[0][0], ranges[-1][1]), len(ranges) // 2
+    if not half:
+        return within
+    return within & (_in_ranges(value, ranges[:half]) | _in_ranges(value, ranges[half:]))
+
+
 def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by keys and salt, over a stated number of tasks that Spark won't merge again.
 

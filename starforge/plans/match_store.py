@@ -5,15 +5,22 @@ from pyspark.sql import functions as F
 
 from starforge.concurrency import in_parallel
 from starforge.functions.dates import season_year
-from starforge.operators.frames import named
+from starforge.operators.dedupe import newest
+from starforge.operators.joins import rows_with_ids
 from starforge.operators.triage import triage
 from starforge.plans.natural import with_result
 from starforge.plans.updates import newest_fit_updates, refused_updates, version
 from starforge.schemas import GAME_COLUMNS, StarSource
-from starforge.scratch import materialize, materialize_with, scratch_scope
+from starforge.scratch import materialize, materialize_counted, scratch_scope
 from starforge.sinks.folder import FolderWarehouse
 from starforge.sinks.incremental import IncrementalTable
 
+# The changes are folded into the seasons once they have so many files, or both so many bytes and
+# such a share of the table's. Rewriting then costs a constant multiple of the rows merged.
+MAX_CHANGE_FILES = 2_000
+MIN_CHANGE_BYTES = 64 << 20
+MAX_CHANGE_SHARE = 0.25
+
 _DDL = (
     f"{StarSource.GAMES.ddl}, result string, action string, "
     "delivery_id bigint, updated_at timestamp, season_folder string"
@@ -21,20 +28,27 @@ _DDL = (
 
 
 class MatchStore:
-    """The table `matches` of a warehouse: one row per game, in one folder per season.
+    """One row per game: the table `matches`, in one folder per season, under `match_changes`.
+
+    A merge looks up the games of its batch and appends their new rows to the changes, so it costs
+    what the batch costs. `compact` moves the changes into the seasons that they touch.
 
     Beside the game columns and `result`, a row holds the `delivery_id` and `updated_at` of the
     update that it came from, and an `action`: `inserted` or `updated` by the last merge that
-    altered it, or `unchanged` since the load.
+    altered it, or `unchanged` since the load. A season that has lost all its games keeps a single
+    row of nulls, which `read` leaves out.
     """
 
     def __init__(self, warehouse: FolderWarehouse):
         self._warehouse = warehouse
-        self._table = IncrementalTable(warehouse, "matches", _DDL, "season_folder")
+        self._seasons = IncrementalTable(warehouse, "matches", _DDL, "season_folder", "game_id")
+        self._changes = IncrementalTable(
+            warehouse, "match_changes", f"{_DDL}, old_folder string", cluster_by="game_id"
+        )
 
     def read(self) -> DataFrame:
         """The stored games."""
-        return self._table.read()
+        return _overlaid(self._seasons.read(), _latest(self._changes.read()))
 
     def load(self, games: DataFrame) -> None:
         """Start over from an export. Games that can't be stored go to `quarantined_games`."""
@@ -49,33 +63,63 @@ class MatchStore:
                 }
             )
             writes = [
-                lambda: self._table.replace(rows),
+                lambda: self._seasons.replace(rows),
+                self._changes.clear,
                 lambda: self._warehouse.report("quarantined_games", source.quarantined),
             ]
             in_parallel(spark, writes)
 
-    def apply(self, updates: DataFrame) -> list[str]:
-        """`merge` a batch, and put its refused deliveries in `quarantined_updates`."""
-        self._warehouse.report("quarantined_updates", refused_updates(updates))
-        return self.merge(updates)
+    def apply(self, updates: DataFrame) -> DataFrame:
+        """`merge` a batch, with its refused deliveries in `quarantined_updates`, and `compact`."""
+        steps = [
+            lambda: self.merge(updates),
+            lambda: self._warehouse.report("quarantined_updates", refused_updates(updates)),
+        ]
+        in_parallel(self._warehouse.spark, steps)
+        return self.compact()
 
-    def merge(self, updates: DataFrame) -> list[str]:
+    def merge(self, updates: DataFrame) -> int:
         """Let each game's newest fit update replace its row, unless that is newer, or add it.
 
-        Only seasons that gain, lose or change a game are rewritten; their folders are returned.
-        Merging the same updates again, also after a stop, leaves the same table.
+        Returns how many did. Merging the same updates again, also after a stop, changes nothing.
         """
         with scratch_scope(self._warehouse.spark):
-            stored = self._table.read_for_change()
-            winners, seen = materialize_with(
-                _newer_than(stored, materialize(newest_fit_updates(updates))),
-                folders=F.array_union(F.collect_set("season_folder"), F.collect_set("old_folder")),
-            )
-            touched = sorted(seen["folders"])
-            if touched:
-                affected = stored.where(F.col("season_folder").isin(touched))
-                self._table.rewrite(_overlaid(affected, winners), touched)
-            return touched
+            incoming = materialize(newest_fit_updates(updates))
+            changes = self._changes.read_for_change().drop("old_folder")
+            stored = self._seasons.read_for_change().unionByName(changes)
+            known = _latest(rows_with_ids(stored, incoming, "game_id"))
+            winners, count = materialize_counted(_newer_than(known, incoming))
+            if count:
+                self._changes.append(winners)
+            return count
+
+    def needs_compaction(self) -> bool:
+        """Whether the changes have grown enough to be worth a rewrite of their seasons."""
+        n_files, n_bytes = self._changes.size()
+        return n_files > MAX_CHANGE_FILES or (
+            n_bytes > MIN_CHANGE_BYTES and n_bytes > MAX_CHANGE_SHARE * self._seasons.size()[1]
+        )
+
+    def compact(self) -> DataFrame:
+        """Rewrite the seasons that gain, lose or change a game, and give their `season_folder`.
+
+        The changes are cleared last. So whatever a stop leaves of the rewrite, they still lie over
+        it, and compacting again completes it.
+        """
+        changes, seasons = self._changes.read_for_change(), self._seasons.read_for_change()
+        folders = F.explode(F.array_compact(F.array("season_folder", "old_folder")))
+        touched, n_touched = materialize_counted(
+            changes.select(folders.alias("season_folder")).distinct()
+        )
+        if n_touched:
+            with scratch_scope(self._warehouse.spark):
+                latest = materialize(_latest(changes))
+                rows = _overlaid(_in_folders(seasons, touched), latest)
+                # Writing a row of nulls clears a folder in the same job as all the others.
+                emptied = _emptied_folders(seasons, latest, touched)
+                self._seasons.rewrite_partitions(rows.unionByName(emptied, allowMissingColumns=True))
+            self._changes.clear()
+        return touched
 
 
 def season_folder(season: Column) -> Column:
@@ -91,30 +135,34 @@ def _stored_form(games: DataFrame) -> DataFrame:
     return with_result(games).withColumn("season_folder", season_folder(F.col("season")))
 
 
-def _newer_than(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming rows that win, with the folder that they leave. Reads only ids and versions."""
-    compared = _beside(incoming, stored, old_version=version(), old_folder=F.col("season_folder"))
-    wins = F.isnull("old_folder") | (version() > F.col("old_version"))
-    return _stored_form(compared.where(wins).drop("old_version"))
+def _latest(versions: DataFrame) -> DataFrame:
+    return newest(versions.drop("old_folder"), "game_id", version())
 
 
-def _overlaid(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The stored rows with the winners in their place, each marked with what it did."""
-    values = F.struct(*GAME_COLUMNS)
-    compared = _beside(winners, stored, old_values=values, old_action=F.col("action"))
-    action = (
-        F.when(F.isnull("old_action"), "inserted")
-        .when(values != F.col("old_values"), "updated")
-        .otherwise(F.col("old_action"))
-    )
-    kept = stored.join(winners.select("game_id"), "game_id", "left_anti")
-    return kept.unionByName(compared.withColumn("action", action).select(*stored.columns))
+def _overlaid(seasons: DataFrame, latest: DataFrame) -> DataFrame:
+    games = seasons.where(F.isnotnull("game_id"))
+    return games.join(latest.select("game_id"), "game_id", "left_anti").unionByName(latest)
 
 
-def _beside(batch: DataFrame, stored: DataFrame, **old: Column) -> DataFrame:
-    """The batch, with expressions over each game's stored row; null if there is none.
+def _in_folders(seasons: DataFrame, folders: DataFrame) -> DataFrame:
+    """Spark prunes partitions by a join only if the other side has a filter, here a vacuous one."""
+    return seasons.join(folders.where(F.col("season_folder") > ""), "season_folder", "left_semi")
 
-    The semi join comes first so that a batch small enough to broadcast never shuffles the table.
-    """
-    matching = stored.join(batch.select("game_id"), "game_id", "left_semi")
-    return batch.join(matching.select("game_id", *named(old)), "game_id", "left")
+
+def _emptied_folders(seasons: DataFrame, latest: DataFrame, touched: DataFrame) -> DataFrame:
+    losing, n_losing = materialize_counted(touched.join(latest, "season_folder", "left_anti"))
+    if not n_losing:
+        return losing
+    filled = _overlaid(_in_folders(seasons, losing), latest).select("season_folder").distinct()
+    return materialize(losing.join(filled, "season_folder", "left_anti"))
+
+
+def _newer_than(known: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming rows that win, each with what it does and with the folder that it leaves."""
+    values, old = F.struct(*GAME_COLUMNS), F.col("old")
+    state = F.struct(version().alias("version"), values.alias("values"), "action", "season_folder")
+    compared = incoming.join(known.select("game_id", state.alias("old")), "game_id", "left")
+    action = F.when(old.isNull(), "inserted").when(values != old["values"], "updated")
+    return _stored_form(compared.where(old.isNull() | (version() > old["version"]))).withColumns(
+        {"action": action.otherwise(old["action"]), "old_folder": old["season_folder"]}
+    ).drop("old")

@@ -1,31 +1,39 @@
 """Parquet tables that change a part at a time, and survive a stop at any point."""
 
-import json
-from collections.abc import Collection
-
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from starforge.operators.frames import empty_frame
 from starforge.sinks.folder import FolderWarehouse
-from starforge.storage import OwnFolder
+from starforge.storage import Location, OwnFolder
+
+# Parquet skips whole pages, so a lookup by the clustering column reads this many rows per hit.
+PAGE_ROWS = 2_000
+# The notes of the changes that the next writer can finish.
+_PUBLISHING, _CLEARING, _SWAPPING = "publishing ", "clearing", "swapping partitions"
 
 
 class IncrementalTable:
     """A table of a folder warehouse with declared columns, optionally split by one of them.
 
-    The values of the `partition` column must be non-null and usable as folder names.
+    The values of the `partition` column must be non-null and usable as folder names. Within a
+    partition, files and rows are ordered by `cluster_by`, so that filters on it read little.
     """
 
     def __init__(
-        self, warehouse: FolderWarehouse, name: str, ddl: str, partition: str | None = None
+        self,
+        warehouse: FolderWarehouse,
+        name: str,
+        ddl: str,
+        partition: str | None = None,
+        cluster_by: str | None = None,
     ):
         self._warehouse = warehouse
         self._spark = warehouse.spark
         self._name = name
         self._ddl = ddl
         self._partition = partition
+        self._order = [name for name in (partition, cluster_by) if name] if cluster_by else []
         self.path = warehouse.path(name)
         self.columns = StructType.fromDDL(ddl).names
 
@@ -37,54 +45,91 @@ class IncrementalTable:
         return self._spark.read.schema(self._ddl).parquet(self.path).select(*self.columns)
 
     def read_for_change(self) -> DataFrame:
-        """Like `read`, for the table's one writer: first finish a `rewrite` that was stopped."""
+        """Like `read`, for the table's one writer: first settle a change that was stopped."""
         note = self._warehouse.pending(self._name)
-        if note.startswith("{"):
-            self._publish(**json.loads(note))
+        if note.startswith(_PUBLISHING):
+            self._publish(note.removeprefix(_PUBLISHING))
+        elif note == _CLEARING:
+            self.clear()
+        elif note == _SWAPPING:
+            self._restore_partitions()
         return self.read()
 
+    def size(self) -> tuple[int, int]:
+        """The number of the table's files, and their bytes."""
+        return Location(self._spark, self.path).size()
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table by rows from elsewhere."""
         with self._warehouse.changing([self._name]):
-            self._overwrite(self._grouped(rows), "static")
+            self._write(self._grouped(rows), "overwrite")
+
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        if self._warehouse.exists(self._name) or self._warehouse.pending(self._name):
+            with self._warehouse.changing([self._name], _CLEARING):
+                self._write(empty_frame(self._spark, self._ddl), "overwrite")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as new files."""
+        self._write(rows, "append")
 
     def put(self, rows: DataFrame) -> None:
         """Replace the partitions in which these rows from elsewhere lie. Safe to repeat."""
-        self._overwrite(rows, "dynamic")
+        self._write(rows, "overwrite", "dynamic")
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
-        """Store rows that were computed from the table itself.
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the whole table by rows that were computed from it.
 
-        They replace an unsplit table whole. Otherwise they replace the partitions in which they
-        lie, any others among `partitions` are cleared, and all remaining files stay as they are.
-        The rows are first saved beside the table, so no stop can lose both the old and the new.
+        They are first saved beside the table, so no stop can lose both the old and the new.
         """
         staging = OwnFolder(self._spark, f"{self._warehouse.root}/_staging", self._name)
-        staged = f"{staging.uri}/rows"
-        seen = Observation()
-        partition = F.col(self._partition) if self._partition else F.lit("")
-        filled = F.collect_set(partition.cast("string"))
         try:
-            rows.select(*self.columns).observe(seen, filled.alias("filled")).write.parquet(staged)
+            rows.select(*self.columns).write.parquet(staging.uri, "append")
         except Exception:
             staging.remove()
             raise
-        self._publish(staged, sorted(set(partitions) - set(seen.get["filled"])))
+        self._publish(staging.uri)
         staging.remove()
 
-    def _publish(self, staged: str, cleared: list[str]) -> None:
+    def rewrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions in which these rows, computed from the table itself, lie.
+
+        Spark writes them once, beside the old ones, and then swaps folder by folder. After a stop
+        each partition is either old or new, so the caller must be able to redo any one of them.
+        The file system must rename a folder in one step.
+        """
+        with self._warehouse.changing([self._name], _SWAPPING):
+            self.put(self._grouped(rows))
+
+    def _restore_partitions(self) -> None:
+        """A stop in the middle of a swap leaves a partition only in Spark's staging folder."""
+        with self._warehouse.changing([self._name], _SWAPPING):
+            for staging in Location(self._spark, self.path).children():
+                if not staging.name.startswith(".spark-staging-"):
+                    continue
+                if Location(self._spark, f"{staging.uri}/_temporary").exists():
+                    continue
+                for staged in staging.children():
+                    final = Location(self._spark, f"{self.path}/{staged.name}")
+                    if staged.name.startswith(f"{self._partition}=") and not final.exists():
+                        staged.move_to(final)
+
+    def _publish(self, staged: str) -> None:
         rows = self._spark.read.schema(self._ddl).parquet(staged)
-        note = json.dumps({"staged": staged, "cleared": cleared})
-        with self._warehouse.changing([self._name], note):
-            self._overwrite(self._grouped(rows), "dynamic")
-            for value in cleared:
-                nothing = rows.drop(self._partition).limit(0)
-                nothing.write.parquet(f"{self.path}/{self._partition}={value}", "overwrite")
+        with self._warehouse.changing([self._name], _PUBLISHING + staged):
+            self._write(self._grouped(rows), "overwrite")
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
-        """Few files per partition; a rebalance, unlike a repartition, splits a large partition."""
+        """Few files per partition. Ranges and a rebalance, unlike hashing, split a large one."""
+        if self._order:
+            return rows.repartitionByRange(*self._order)
         return rows.hint("rebalance", self._partition) if self._partition else rows
 
-    def _overwrite(self, rows: DataFrame, scope: str) -> None:
-        writer = rows.select(*self.columns).write.option("partitionOverwriteMode", scope)
-        writer.parquet(self.path, "overwrite", partitionBy=self._partition)
+    def _write(self, rows: DataFrame, mode: str, scope: str = "static") -> None:
+        rows = rows.select(*self.columns)
+        writer = rows.write
+        if self._order:
+            writer = rows.sortWithinPartitions(*self._order).write
+            writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.option("partitionOverwriteMode", scope).parquet(self.path, mode, self._partition)

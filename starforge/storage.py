@@ -1,6 +1,7 @@
 """Small operations on the file system that Spark reads and writes, whichever one that is."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -9,11 +10,12 @@ class Location:
     """A path, resolved the way Spark's readers and writers resolve it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
+        self._spark, self._jvm = spark, spark._jvm
         given = self._jvm.org.apache.hadoop.fs.Path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self.uri: str = self._path.toString()
+        self.name = self.uri.rpartition("/")[2]
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -25,6 +27,24 @@ class Location:
         children = self._fs.listStatus(self._path)
         return any(not child.getPath().getName().startswith(("_", ".")) for child in children)
 
+    def children(self) -> Iterator["Location"]:
+        """What lies directly in this folder, the most recently changed first."""
+        statuses = self._fs.listStatus(self._path) if self.exists() else []
+        for status in sorted(statuses, key=lambda status: -status.getModificationTime()):
+            yield Location(self._spark, status.getPath().toString())
+
+    def size(self) -> tuple[int, int]:
+        """The number of files under this folder, and their bytes."""
+        if not self.exists():
+            return 0, 0
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
+    def move_to(self, vacant: "Location") -> None:
+        """Give this file or folder a path that nothing has yet."""
+        if vacant.exists() or not self._fs.rename(self._path, vacant._path):
+            raise OSError(f"{self.uri} can't be moved to {vacant.uri}")
+
     def create_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -62,12 +62,14 @@ class Feed:
 class BatchLog(IncrementalTable):
     """A table with one partition per micro-batch, so that a replayed batch replaces itself."""
 
-    def __init__(self, warehouse: FolderWarehouse, name: str, ddl: str):
-        super().__init__(warehouse, name, f"{ddl}, batch_id bigint", "batch_id")
+    def __init__(
+        self, warehouse: FolderWarehouse, name: str, ddl: str, cluster_by: str | None = None
+    ):
+        super().__init__(warehouse, name, f"{ddl}, batch_id bigint", "batch_id", cluster_by)
 
     def start_with(self, rows: DataFrame, batch_id: int) -> None:
         """Make these rows the only batch."""
-        self._overwrite(rows.withColumn("batch_id", F.lit(batch_id)), "static")
+        self.replace(rows.withColumn("batch_id", F.lit(batch_id)))
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""

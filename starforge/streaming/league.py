@@ -7,7 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from starforge.concurrency import in_parallel
 from starforge.functions.dates import season_year
 from starforge.matches import has_two_clubs, is_scored, sides, unique_games
+from starforge.operators.dedupe import newest
 from starforge.operators.frames import empty_frame, fan_out
+from starforge.operators.joins import rows_with_ids
 from starforge.plans.updates import version
 from starforge.scratch import materialize_with, scratch_scope
 from starforge.sinks.folder import FolderWarehouse
@@ -17,6 +19,7 @@ from starforge.streaming.feed import BatchLog, Feed, checkpoint_path
 
 CLUB_SEASON = ("competition_id", "season", "club_id")
 TOTALS = ("played", "points", "goals_for", "goals_against")
+BATCHES_PER_COMPACTION = 200
 
 _NAME = "live_standings"
 _OPENING_BATCH = -1
@@ -34,14 +37,15 @@ _STANDINGS_DDL = (
 class LiveLeagueTable:
     """Maintains `live_standings` by differences, so no game is ever rewritten or counted again.
 
-    `game_versions` logs each version of a game that has counted. A batch takes back the versions
-    that it supersedes and adds its own, in the seasons that they touch. The standings record the
-    last batch that changed them, by which a replayed batch is recognized.
+    `game_versions` logs each version of a game that has counted, sorted by id so that a batch reads
+    little more than its own games. The batch takes back the versions that it supersedes and adds
+    its own, in the seasons that they touch. A season's standings record the last batch that changed
+    them, by which a replayed batch is recognized. Now and then superseded versions leave the log.
     """
 
     def __init__(self, warehouse: FolderWarehouse):
         self._warehouse = warehouse
-        self._versions = BatchLog(warehouse, "game_versions", _VERSIONS_DDL)
+        self._versions = BatchLog(warehouse, "game_versions", _VERSIONS_DDL, cluster_by="game_id")
         self._standings = IncrementalTable(warehouse, _NAME, _STANDINGS_DDL, "season_year")
 
     def read(self) -> DataFrame:
@@ -68,6 +72,9 @@ class LiveLeagueTable:
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         """Apply one batch. Batches come in order, and the last one may come again."""
         spark = self._warehouse.spark
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            current = newest(self._versions_before(batch_id), "game_id", version())
+            self._versions.rewrite(current.withColumn("batch_id", F.lit(_OPENING_BATCH)))
         with scratch_scope(spark):
             changes, seen = materialize_with(
                 self._changes(updates.dropna(subset="game_id"), batch_id),
@@ -79,10 +86,12 @@ class LiveLeagueTable:
             ]
             in_parallel(spark, writes)
 
+    def _versions_before(self, batch_id: int) -> DataFrame:
+        return self._versions.read_for_change().where(F.col("batch_id") < batch_id)
+
     def _changes(self, updates: DataFrame, batch_id: int) -> DataFrame:
         """Each game's new version, with `sign` 1, and the one that it supersedes, with -1."""
-        earlier = self._versions.read().where(F.col("batch_id") < batch_id)
-        known = earlier.join(updates.select("game_id").distinct(), "game_id", "left_semi")
+        known = rows_with_ids(self._versions_before(batch_id), updates, "game_id")
         arrived = updates.withColumn("batch_id", F.lit(batch_id)).select(*known.columns)
         game, is_earlier = F.struct(*known.columns), F.col("batch_id") < batch_id
         compared = (
@@ -101,8 +110,11 @@ class LiveLeagueTable:
 
     def _add_to_standings(self, changes: DataFrame, years: list[int], batch_id: int) -> None:
         stored = self._standings.read_for_change().where(F.col("season_year").isin(years))
-        if years and stored.where(F.col("batch_id") >= batch_id).isEmpty():
-            self._standings.rewrite(_totals(stored.unionByName(_contributions(changes, batch_id))))
+        done = stored.where(F.col("batch_id") >= batch_id).agg(F.collect_set("season_year"))
+        if open_years := list(set(years) - set(done.first()[0])):
+            both = stored.unionByName(_contributions(changes, batch_id))
+            totals = _totals(both.where(F.col("season_year").isin(open_years)))
+            self._standings.rewrite_partitions(totals)
 
 
 def _partition() -> Column:

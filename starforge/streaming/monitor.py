@@ -69,4 +69,4 @@ class FeedMonitor:
             )
             stored = self._table.read_for_change().where(F.col("period").isin(seen["periods"]))
             kept = stored.join(changed.select("window_start"), "window_start", "left_anti")
-            self._table.rewrite(kept.unionByName(changed))
+            self._table.rewrite_partitions(kept.unionByName(changed))

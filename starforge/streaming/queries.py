@@ -23,6 +23,7 @@ from starforge.streaming.league import LiveLeagueTable
 from starforge.streaming.monitor import FeedMonitor
 
 BACKFILL_BATCHES = 3
+_FEED = "update_feed"
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -40,7 +41,9 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str, target: str | None =
     """Each game's newest state, kept from a stream of late, repeated and corrected updates."""
     warehouse = open_folder(spark, target)
     updates.upsert_matches(_update_feed(data_dir, warehouse), warehouse).awaitTermination()
-    return MatchStore(warehouse).read().select(*GAME_COLUMNS, "result", "delivery_id", "updated_at")
+    store = MatchStore(warehouse)
+    store.compact()
+    return store.read().select(*GAME_COLUMNS, "result", "delivery_id", "updated_at")
 
 
 def stream_drop_redeliveries(
@@ -82,12 +85,19 @@ def stream_league_table(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def _update_feed(data_dir: str, warehouse: FolderWarehouse) -> Feed:
-    """The update history as files of consecutive arrivals, more of them the larger it is."""
+    """The update history as files of consecutive arrivals, more of them the larger it is.
+
+    Deliveries that an earlier call didn't know are added as new files.
+    """
     history = read_table(warehouse.spark, data_dir, "game_updates")
     files_per_batch = math.ceil(history.rdd.getNumPartitions() / BACKFILL_BATCHES) or 1
-    if not warehouse.is_complete("update_feed"):
-        files = history.repartitionByRange(
-            BACKFILL_BATCHES * files_per_batch, "received_at", "delivery_id"
-        )
-        warehouse.replace({"update_feed": files})
-    return Feed(warehouse.path("update_feed"), files_per_batch)
+
+    def in_files(deliveries: DataFrame) -> DataFrame:
+        n_files = BACKFILL_BATCHES * files_per_batch
+        return deliveries.repartitionByRange(n_files, "received_at", "delivery_id")
+
+    if not warehouse.is_complete(_FEED):
+        warehouse.replace({_FEED: in_files(history)})
+    elif not (new := history.join(warehouse.read(_FEED), "delivery_id", "left_anti")).isEmpty():
+        warehouse.append(_FEED, in_files(new))
+    return Feed(warehouse.path(_FEED), files_per_batch)

@@ -11,6 +11,7 @@ from starforge.operators.triage import QUARANTINE_DDL
 from starforge.plans.match_store import MatchStore
 from starforge.plans.updates import refused_updates
 from starforge.schemas import GAME_COLUMNS
+from starforge.scratch import scratch_scope
 from starforge.sinks.folder import FolderWarehouse
 from starforge.streaming.feed import BatchLog, Feed
 
@@ -55,6 +56,9 @@ def upsert_matches(feed: Feed, warehouse: FolderWarehouse) -> StreamingQuery:
             lambda: quarantine.add(refused_updates(batch), batch_id),
         ]
         in_parallel(warehouse.spark, writes)
+        if store.needs_compaction():
+            with scratch_scope(warehouse.spark):
+                store.compact()
 
     job = feed.updates(warehouse.spark).writeStream.foreachBatch(merge)
     return feed.start(job, warehouse, "matches")

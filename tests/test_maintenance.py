@@ -1,5 +1,7 @@
 """Jobs that change stored tables: what they leave alone, and that repeating them is harmless."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -90,28 +92,43 @@ MERGED = [
 def test_a_merge_rewrites_only_touched_seasons_and_only_once(warehouse, store, changes):
     untouched = f"{warehouse.path('matches')}/season_folder=2021"
     files = data_files(untouched)
-    assert len(store.merge(changes)) == 3
+    assert store.merge(changes) == 3
+    assert_rows(store.read().select("game_id", "season", "action"), MERGED)
+    assert store.compact().count() == 3
     assert_rows(store.read().select("game_id", "season", "action"), MERGED)
     assert files and data_files(untouched) == files
 
     files = data_files(warehouse.root)
-    assert store.merge(changes) == []
+    assert store.merge(changes) == store.compact().count() == 0
     assert data_files(warehouse.root) == files
 
 
-@pytest.mark.parametrize(("step", "after"), [("_publish", False), ("_overwrite", True)])
-def test_a_stopped_merge_ends_the_same_when_restarted(warehouse, store, changes, step, after):
-    with stopping(IncrementalTable, step, after):
-        store.merge(changes)
+@pytest.mark.parametrize(
+    ("step", "after", "skip"), [("append", True, 0), ("put", True, 0), ("_write", False, 2)]
+)
+def test_a_stopped_merge_ends_the_same_when_restarted(warehouse, store, changes, step, after, skip):
+    with stopping(IncrementalTable, step, after, skip):
+        store.apply(changes)
     restarted = MatchStore(warehouse)
-    restarted.merge(changes)
+    restarted.apply(changes)
     assert_rows(restarted.read().select("game_id", "season", "action"), MERGED)
 
 
+def test_a_season_is_restored_if_the_job_was_killed_while_swapping_it(warehouse, store, changes):
+    with stopping(IncrementalTable, "put", after=True):
+        store.apply(changes)
+    # Where Spark leaves a partition when it dies between removing the old one and the rename.
+    table = Path(warehouse.path("matches").removeprefix("file:"))
+    (table / ".spark-staging-1").mkdir()
+    (table / "season_folder=2023").rename(table / ".spark-staging-1" / "season_folder=2023")
+    store.apply(changes)
+    assert_rows(store.read().select("game_id", "season", "action"), MERGED)
+
+
 def test_an_older_update_in_a_later_batch_changes_nothing(spark, store):
     store.merge(updates(spark, update(5, game(3, goals=(None, 2)), minute=10)))
     late = updates(spark, update(6, game(3), minute=9), update(7, game(3), minute=None))
-    assert store.merge(late) == []
+    assert store.merge(late) == 0
     assert_rows(
         store.read().where("game_id = 3").select("home_club_goals", "result"), [(None, "Draw")]
     )
@@ -170,6 +187,6 @@ def test_late_and_repeated_exports_merge_like_a_rebuild(
 def test_bad_dates_are_reported_and_fail_a_strict_build(spark, warehouse, made_up_dir, query):
     with pytest.raises(PySparkException, match="bad_date"):
         query(spark, made_up_dir, warehouse.root, strict=True).count()
-    reported = warehouse.read("refused_games").select("game_id", "raw_value")
+    reported = warehouse.read(f"refused_{query.__name__}").select("game_id", "raw_value")
     expected = f"SELECT game_id, date AS raw_value FROM games WHERE NOT {sql.NO_BAD_DATE}"
     assert_matches_sql(reported, made_up_dir, expected)

@@ -9,7 +9,7 @@ from starforge.plans import star
 from starforge.plans.match_store import MatchStore
 from starforge.sinks.incremental import IncrementalTable
 from starforge.sql import GAME_COLUMNS
-from starforge.streaming import queries
+from starforge.streaming import league, queries
 from starforge.streaming import updates as jobs
 from starforge.streaming.feed import BatchLog, Feed
 from starforge.streaming.ingest import FileIngest
@@ -94,12 +94,13 @@ def test_window_counts_stay_exact_across_a_replay(warehouse, feed, deliver):
     [
         (LiveLeagueTable, "apply", True),
         (BatchLog, "add", False),
-        (IncrementalTable, "rewrite", False),
+        (IncrementalTable, "rewrite_partitions", False),
     ],
 )
 def test_a_corrected_game_counts_once_wherever_the_job_stops(
-    spark, warehouse, feed, deliver, owner, step, after
+    spark, warehouse, feed, deliver, monkeypatch, owner, step, after
 ):
+    monkeypatch.setattr(league, "BATCHES_PER_COMPACTION", 2 if after else 200)
     exported = games(spark, game(1), game(2, home=3, season="2022"))
     deliver(update(1, game(2, goals=(2, 2)), minute=5), update(2, game(3, goals=(4, 0))))
     with stopping(owner, step, after, error=RuntimeError):
@@ -139,14 +140,18 @@ def test_each_file_is_ingested_once_and_each_refusal_noted_once(warehouse, feed,
     with stopping(FileIngest, "add", after=True, skip=1, error=RuntimeError):
         FileIngest(warehouse).start(feed).awaitTermination()
     (folder / "same again.csv").write_text(text)
+    (folder / "_hidden.csv").write_text(text)
+    (folder / "latin.csv").write_bytes(text.encode() + b"\xe9")
     (folder / "narrow.csv").write_text(text.replace("date", "Date"))
     ingest = FileIngest(warehouse)
     ingest.start(feed).awaitTermination()
     loaded = [(path, "7.0", "Home Win") for path in ("first.csv", "same again.csv")]
     assert_rows(ingest.read().select("file_path", "game_id", "result"), loaded)
     assert rows(ingest.quarantine.read().select("file_path", "reason")) == [
+        ("_hidden.csv", "hidden: a name starts with a dot or underscore"),
         ("empty.csv", "missing columns: " + ",".join(ingest.read().columns[1:-1])),
         ("first.csv", "date: bad_date"),
+        ("latin.csv", "bad encoding: not UTF-8"),
         ("narrow.csv", "missing columns: date"),
         ("same again.csv", "date: bad_date"),
     ]

@@ -133,16 +133,26 @@ def test_a_table_name_cannot_leave_the_warehouse(spark, target, name):
 
 
 def test_a_database_refresh_keeps_keys_and_is_one_transaction(spark, database):
-    database.execute(['CREATE TABLE "codes" ("code" VARCHAR(1) PRIMARY KEY, "day" DATE)'])
-    load(database, both(spark, (1, "old"), (None, "a")), [TEAMS, CODES])
-    with pytest.raises(Py4JJavaError, match="truncation"):
-        load(database, both(spark, (2, "new"), (None, "ab")), [TEAMS, CODES])
+    database.execute(['CREATE TABLE "codes" ("code" VARCHAR(1) PRIMARY KEY, "day" DATE NOT NULL)'])
+    load(database, both(spark, (1, "old"), ("2024-01-01", "a")), [TEAMS, CODES])
+    with pytest.raises(Py4JJavaError, match="NULL value"):
+        load(database, both(spark, (2, "new"), (None, "b")), [TEAMS, CODES])
+    with pytest.raises(LoadRejected, match="code: too_long"):
+        load(database, both(spark, (2, "new"), ("2024-01-01", "b ")), [TEAMS, CODES])
     assert_rows(database.read("teams"), [(1, "old")])
     for name in ("teams", "codes"):
         with pytest.raises(Py4JJavaError, match="duplicate key"):
             database.append(name, database.read(name))
 
 
+def test_a_database_keeps_long_text_whole_and_is_read_in_parts(spark):
+    database = JdbcWarehouse(spark, Database.embedded(spark, "parts"), connections=3, batch_size=4)
+    values = [(-(2**63), "long " * 20_000), *((n**3, None) for n in range(20))]
+    load(database, {"teams": teams(spark, *values)}, [TEAMS])
+    assert_rows(database.read("teams"), values)
+    assert_rows(database.read("teams").groupBy(F.spark_partition_id()).count(), enumerate([7] * 3))
+
+
 def test_rows_doubled_by_a_retried_task_never_reach_a_database_table(spark, database, monkeypatch):
     insert, copies = JdbcWarehouse._insert, iter([2, 1])
 
@@ -175,16 +185,14 @@ def split_table(spark, warehouse):
 
 def test_a_rewrite_touches_only_its_partitions(split_table):
     untouched = data_files(f"{split_table.path}/part=c")
-    split_table.rewrite(split_table.read().where("n = 1").withColumn("n", F.lit(9)), ["01", "b"])
-    assert_rows(split_table.read(), [(9, "01"), (3, "c")])
+    split_table.rewrite_partitions(split_table.read().where("n = 1").withColumn("n", F.lit(9)))
+    assert_rows(split_table.read(), [(9, "01"), (2, "b"), (3, "c")])
     assert data_files(f"{split_table.path}/part=c") == untouched
 
 
 def test_a_rewrite_that_stops_after_losing_the_old_rows_is_finished_later(spark, split_table):
-    with stopping(IncrementalTable, "_overwrite"):
-        split_table.rewrite(
-            split_table.read().where("n = 1").withColumn("n", F.lit(9)), ["01", "b"]
-        )
+    with stopping(IncrementalTable, "_write"):
+        split_table.rewrite(split_table.read().where("n != 2").replace(1, 9))
     frame(spark, "n int", []).write.parquet(f"{split_table.path}/part=01", "overwrite")
     with pytest.raises(UnfinishedWrite):
         split_table.read()
