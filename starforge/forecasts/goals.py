@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starforge.matches import sides
 from starforge.operators.frames import literal_frame, named
 from starforge.operators.joins import with_attributes
-from starforge.scratch import materialize
+from starforge.scratch import materialize, release
 from starforge.sinks.warehouse import Warehouse
 
 # Old games count half as much for every so many days.
@@ -65,8 +65,10 @@ class GoalsModel:
         )
         strengths = _sweep(meetings.withColumns({"attack": F.lit(1.0), "defence": F.lit(1.0)}))
         for _ in range(SWEEPS - 1):
-            opponents = strengths.withColumnRenamed("club_id", "opponent_id")
+            earlier, opponents = strengths, strengths.withColumnRenamed("club_id", "opponent_id")
             strengths = _sweep(meetings.join(opponents, "opponent_id", "left"))
+            release(earlier)
+        release(meetings)
         return cls(averages, strengths)
 
     @classmethod

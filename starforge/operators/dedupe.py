@@ -1,6 +1,6 @@
 """Reduce a table to one row per key.
 
-All of these are aggregations, so each task folds its rows of a key into one before the shuffle,
+Rows of one key meet only in aggregations, so each task folds its own into one before the shuffle,
 and a key that holds a third of the table costs no more than any other.
 """
 
@@ -9,33 +9,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.joins import join_null_safe
+from starforge.scratch import materialize_counted
 
-def summarize_keys(rows: DataFrame, keys: Sequence[str], **derived: Column) -> DataFrame:
+
+def summarize_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with `copies` (its number of rows) and `conflict` (whether they differ).
 
-    The other columns come from any one of the key's rows, as do the `derived` expressions, which
-    are evaluated before the shuffle. Rows are compared by a 64-bit digest of all their columns, so
-    columns that the caller doesn't select, such as long notes, are never shuffled. Digests meet
-    only within a key: the chance of overlooking a conflict is 2^-64, whatever the table's size.
+    The other columns come from any one of the key's rows. Keys are counted on their own first. The
+    rows of unique keys pass through as they are, and only the others are compared, in all columns.
     """
-    # Spark's hash skips nulls, so without the flags (1, null) would equal (null, 1).
-    digest = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
-    carried = [name for name in dict.fromkeys([*rows.columns, *derived]) if name not in keys]
-    return (
-        rows.withColumns({"_digest": digest, **derived})
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("copies"))
+    repeated, n_repeated = materialize_counted(counts.where(F.col("copies") > 1).drop("copies"))
+    unique = {"copies": F.lit(1).cast("bigint"), "conflict": F.lit(False)}
+    if not n_repeated:
+        return rows.withColumns(unique)
+    folded = (
+        join_null_safe(rows, repeated, keys, "left_semi")
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
         .groupBy(*keys)
         .agg(
-            *(F.first(name).alias(name) for name in carried),
-            F.count("*").alias("copies"),
-            (F.min("_digest") != F.max("_digest")).alias("conflict"),
+            *(F.first(name).alias(name) for name in rows.columns if name not in keys),
+            F.sum("copies").alias("copies"),
+            (F.count("*") > 1).alias("conflict"),
         )
     )
+    return join_null_safe(rows, repeated, keys, "left_anti").withColumns(unique).unionByName(folded)
 
 
 def unambiguous(rows: DataFrame, *keys: str, **derived: Column) -> DataFrame:
     """Collapse identical rows, then drop every row whose key is null or still repeats."""
-    summary = summarize_keys(rows.dropna(subset=list(keys)), keys, **derived)
-    return summary.where(~F.col("conflict")).drop("copies", "conflict")
+    summary = summarize_keys(rows.dropna(subset=list(keys)), keys)
+    return summary.where(~F.col("conflict")).drop("copies", "conflict").withColumns(derived)
 
 
 def newest(rows: DataFrame, key: str, version: Column) -> DataFrame:

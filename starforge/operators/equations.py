@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.scratch import materialize, materialize_with
+from starforge.scratch import materialize, materialize_with, release
 from starforge.session import shuffle_partitions
 
 MAX_STEPS = 10_000
@@ -59,9 +59,11 @@ def _iterate(equations: DataFrame, couplings: DataFrame, close_enough: StopRule)
     }
     zeros = dict.fromkeys(("x", "direction", "direction_product"), F.lit(0.0))
     state = equations.withColumns({**zeros, "residual": F.col("constant").cast("double")})
-    gamma = alpha = None
+    stored, gamma, alpha = state, None, None
     for _ in range(MAX_STEPS):
         state, sums = materialize_with(_with_product(state, couplings), **progress)
+        release(stored)
+        stored = state
         if not sums["worst"] or close_enough(sums["worst"], sums["least"]):
             return state.select("unknown", "x")
         beta = sums["gamma"] / gamma if gamma else 0.0

@@ -11,6 +11,20 @@ from starforge.operators.windows import with_rank
 from starforge.scratch import materialize_with
 
 
+class StoredMembers(NamedTuple):
+    """A stored column of `size` distinct values, and whether they are texts of `all_numbers`."""
+
+    rows: DataFrame
+    size: int
+    all_numbers: bool | None = False
+
+    @property
+    def order(self) -> list[Column]:
+        member = F.col(self.rows.columns[0])
+        parts = [numeric_order(member), member] if self.all_numbers else [member]
+        return [part.asc_nulls_last() for part in parts]
+
+
 def members(rows: DataFrame, column: str) -> DataFrame:
     """The distinct values of a column. Null is one member."""
     return rows.select(column).distinct()
@@ -32,9 +46,13 @@ def natural_keys(rows: DataFrame, column: str, key: str) -> DataFrame:
 
 def surrogate_keys(rows: DataFrame, column: str, key: str, after: int = 0) -> DataFrame:
     """The members, numbered without gaps from `after` + 1 in the order of `sorted_members`."""
-    found = _ordered(members(rows, column))
-    numbered = with_rank(found.rows, [], found.order, key, stored_rows=found.size)
-    return numbered.select((F.col(key) + after).alias(key), column)
+    return numbered(_ordered(members(rows, column)), key, after)
+
+
+def numbered(found: StoredMembers, key: str, after: int = 0) -> DataFrame:
+    """Like `surrogate_keys`, for members that are stored already."""
+    ranked = with_rank(found.rows, [], found.order, key, stored_rows=found.size)
+    return ranked.select((F.col(key) + after).alias(key), *found.rows.columns)
 
 
 def new_members(rows: DataFrame, dimension: DataFrame, column: str) -> DataFrame:
@@ -47,16 +65,8 @@ def look_up(rows: DataFrame, dimension: DataFrame, column: str, key: str) -> Dat
     return join_null_safe(rows, dimension.select(column, key), [column])
 
 
-class _Members(NamedTuple):
-    rows: DataFrame
-    size: int
-    order: list[Column]
-
-
-def _ordered(distinct: DataFrame) -> _Members:
+def _ordered(distinct: DataFrame) -> StoredMembers:
     name, kind = distinct.dtypes[0]
-    member = F.col(name)
-    numeric = is_number(member) if kind == "string" else F.lit(False)
-    rows, seen = materialize_with(distinct, size=F.count("*"), numeric=F.min(numeric))
-    order = [numeric_order(member), member] if seen["numeric"] else [member]
-    return _Members(rows, seen["size"], [part.asc_nulls_last() for part in order])
+    numeric = is_number(F.col(name)) if kind == "string" else F.lit(False)
+    rows, seen = materialize_with(distinct, size=F.count("*"), all_numbers=F.min(numeric))
+    return StoredMembers(rows, **seen)

@@ -4,18 +4,19 @@ The builders keep repeated rows and null ids; keys are checked when the tables a
 """
 
 from collections.abc import Mapping
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.concurrency import in_parallel
-from starforge.functions.dates import date_parts, weekday_name
+from starforge.functions.dates import DAY_LENGTH, date_parts, weekday_name
+from starforge.functions.numbers import is_number
 from starforge.functions.text import strip_whitespace
 from starforge.operators.conform import Conformance
+from starforge.operators.frames import fan_out
 from starforge.operators.joins import with_attributes
-from starforge.operators.keys import look_up, surrogate_keys
+from starforge.operators.keys import StoredMembers, look_up, numbered, surrogate_keys
 from starforge.schemas import Star, StarSource
+from starforge.scratch import materialize_with
 
 GAME_DATES = StarSource.GAMES.only("date")
 
@@ -30,10 +31,24 @@ def build_star(games: DataFrame, clubs: DataFrame, competitions: DataFrame) -> d
 
 
 def match_tables(games: DataFrame, strict: bool = False) -> dict[str, DataFrame]:
-    """The fact and the two dimensions numbered from the same games; they only fit each other."""
-    days, seasons = in_parallel(
-        games.sparkSession, [partial(dim_time, games, strict), partial(dim_season, games)]
+    """The fact and the two dimensions numbered from the same games; they only fit each other.
+
+    One aggregation finds the members of both, and only distinct date texts are parsed.
+    """
+    is_day, nothing = F.col("is_day"), F.lit(None)
+    both = fan_out(
+        {"is_day": F.lit(True), "date": _day_part(games), "season": nothing},
+        {"is_day": F.lit(False), "date": nothing, "season": F.col("season")},
+    )
+    found, seen = materialize_with(
+        games.select(both).distinct(),
+        n_days=F.count_if(is_day),
+        n_seasons=F.count_if(~is_day),
+        all_numbers=F.min(is_number(F.col("season"))),
     )
+    dates, names = match_days(found.where(is_day), strict), found.where(~is_day).select("season")
+    days = with_calendar(numbered(StoredMembers(dates, seen["n_days"]), "date_id"))
+    seasons = numbered(StoredMembers(names, seen["n_seasons"], seen["all_numbers"]), "season_id")
     fact = fact_match(games, days, seasons, strict)
     return {"fact_match": fact, "dim_season": seasons, "dim_time": days}
 
@@ -45,7 +60,8 @@ def dim_season(games: DataFrame) -> DataFrame:
 
 def dim_time(games: DataFrame, strict: bool = False) -> DataFrame:
     """The days on which games took place, numbered 1..N in order, null last."""
-    return with_calendar(surrogate_keys(match_days(games, strict), "match_date", "date_id"))
+    dates = games.select(_day_part(games).alias("date")).distinct()
+    return with_calendar(surrogate_keys(match_days(dates, strict), "match_date", "date_id"))
 
 
 def dim_club(clubs: DataFrame) -> DataFrame:
@@ -94,3 +110,9 @@ def described_matches(tables: Mapping[str, DataFrame]) -> DataFrame:
         "competition_id": tables["dim_competition"],
     }
     return with_attributes(fact, dimensions)
+
+
+def _day_part(games: DataFrame) -> Column:
+    """The date without any time of day, so that one day has one text."""
+    is_text = dict(games.dtypes)["date"] == "string"
+    return F.substring("date", 1, DAY_LENGTH) if is_text else F.col("date").cast("date")

@@ -1,20 +1,20 @@
 """Likely double entries among the players.
 
-Two names are one edit apart if they are equal after deleting the same position from both, or if
-deleting one position from the longer gives the shorter (Mor and Fraenkel, 1982). Joining on these
-deletions finds every such pair and hardly any other, so no group is ever compared pair by pair.
+Two names are one edit apart if they have the same start and the same end, with one character
+between in one name, and another or none in the other. So every way to split a name like that is
+hashed, and names that share a split are joined. That finds every such pair and hardly any other.
+The hashes of all starts and ends are running sums, so the work is linear in the names' lengths.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.text import strip_whitespace
 from starforge.operators.dedupe import unambiguous
+from starforge.operators.frames import fan_out
 from starforge.operators.joins import join_many_to_many
 from starforge.scratch import materialize
 
-_WHOLE_NAME = 0
-
 
 def similar_player_names(players: DataFrame) -> DataFrame:
     """The pairs of players of one citizenship whose names are at most one edit apart.
@@ -38,36 +38,65 @@ def similar_player_names(players: DataFrame) -> DataFrame:
     spelled_differently = F.col("spelling_1") != F.col("spelling_2")
     once = spelled_differently | (F.col("player_id_1") < F.col("player_id_2"))
     # Hashes only propose pairs; the texts decide.
-    return (
-        pairs.where(once & (F.col("country_1") == F.col("country_2")))
-        .select(
-            F.least("player_id_1", "player_id_2").alias("player_a"),
-            F.greatest("player_id_1", "player_id_2").alias("player_b"),
-            F.levenshtein("name_1", "name_2", threshold=1).alias("distance"),
-        )
-        .where(F.col("distance") >= 0)
+    same_start, same_end = (
+        part("name_1", length) == part("name_2", length)
+        for part, length in ((F.left, "n_before"), (F.right, "n_after"))
+    )
+    longer = F.greatest(F.length("name_1"), F.length("name_2"))
+    close = same_start & same_end & (longer <= F.col("n_before") + F.col("n_after") + 1)
+    return pairs.where(once & close & (F.col("country_1") == F.col("country_2"))).select(
+        F.least("player_id_1", "player_id_2").alias("player_a"),
+        F.greatest("player_id_1", "player_id_2").alias("player_b"),
+        (F.col("name_1") != F.col("name_2")).cast("int").alias("distance"),
     )
 
 
 def _close_spellings(people: DataFrame) -> DataFrame:
-    """Each pair of spellings one edit apart, once, and each shared spelling paired with itself."""
+    """Each pair of spellings one edit apart, once, and each shared spelling paired with itself.
+
+    The two agree in their first `n_before` and their last `n_after` characters.
+    """
     spellings = people.groupBy("spelling", "country", "name").count()
     shared = spellings.where(F.col("count") > 1).select(
-        F.col("spelling").alias("spelling_1"), F.col("spelling").alias("spelling_2")
+        F.col("spelling").alias("spelling_1"),
+        F.col("spelling").alias("spelling_2"),
+        F.length("name").alias("n_before"),
+        F.lit(0).alias("n_after"),
     )
-    positions = F.explode(F.sequence(F.lit(_WHOLE_NAME), F.length("name")))
-    variants = spellings.withColumn("position", positions).select(
-        F.xxhash64("country", _without(F.col("name"), F.col("position"))), "position", "spelling"
+    splits = _splits(spellings)
+    first = splits.withColumnRenamed("spelling", "spelling_1")
+    second = splits.where("skips").select("split", F.col("spelling").alias("spelling_2"))
+    once = ~F.col("skips") | (F.col("spelling_1") < F.col("spelling_2"))
+    # Spark can't see how much the splits multiply the names, and would broadcast them.
+    close = first.join(second.hint("merge"), "split").where(once)
+    return (
+        close.groupBy("spelling_1", "spelling_2")
+        .agg(F.min("n_before").alias("n_before"), F.max("n_after").alias("n_after"))
+        .unionByName(shared)
     )
-    first = variants.toDF("variant", "position_1", "spelling_1")
-    second = variants.toDF("variant", "position_2", "spelling_2")
-    replaced = (first.position_1 == second.position_2) & (first.spelling_1 < second.spelling_2)
-    inserted = (first.position_1 == _WHOLE_NAME) & (second.position_2 != _WHOLE_NAME)
-    # Spark can't see how much the deletions multiply the names, and would broadcast them.
-    close = first.join(second.hint("merge"), "variant").where(replaced | inserted)
-    return close.select("spelling_1", "spelling_2").distinct().unionByName(shared)
 
 
-def _without(name: Column, position: Column) -> Column:
-    """The name without its code point at `position`, counted from 1; all of it for position 0."""
-    return F.concat(F.left(name, position - 1), F.substr(name, position + 1))
+def _splits(spellings: DataFrame) -> DataFrame:
+    """The hash of every `split` of a name into a start and an end, and if it `skips` a character."""
+    letters = spellings.repartition("spelling").select(
+        "spelling",
+        F.xxhash64("country").alias("country"),
+        F.length("name").alias("length"),
+        F.array_append(F.split("name", ""), F.lit(None)).alias("letters"),
+    )
+    placed = letters.select("*", F.posexplode("letters").alias("n_before", "letter"))
+    is_letter, rest = F.isnotnull("letter"), F.col("length") - F.col("n_before")
+    from_start = F.xxhash64("letter", "n_before")
+    from_end = F.when(is_letter, F.xxhash64("letter", -rest)).otherwise(0)
+    along = Window.partitionBy("spelling").orderBy("n_before")
+    earlier = along.rowsBetween(Window.unboundedPreceding, -1)
+    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Going along the name, each letter leaves the end's hash and enters the start's.
+    moved = F.zeroifnull(F.bit_xor(from_start.bitwiseXOR(from_end)).over(earlier))
+    gapless = F.bit_xor(from_end).over(whole).bitwiseXOR(moved).bitwiseXOR(F.col("country"))
+    both = fan_out(
+        {"split": F.col("gapless"), "n_after": rest, "skips": F.lit(False)},
+        {"split": F.col("gapless").bitwiseXOR(from_end), "n_after": rest - 1, "skips": F.lit(True)},
+    )
+    splits = placed.withColumn("gapless", gapless).select("spelling", "n_before", both)
+    return splits.where(F.col("n_after") >= 0)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starforge.matches import counted_games, pairings
 from starforge.operators.frames import empty_frame, fan_out, union_all
 from starforge.operators.joins import with_attributes
-from starforge.scratch import materialize, materialize_with
+from starforge.scratch import materialize, materialize_with, release
 
 INITIAL_RATING = 1500.0
 # A lead of this many points makes a club ten times as likely to win as to lose.
@@ -33,11 +33,14 @@ def club_elo(games: DataFrame) -> DataFrame:
         years=F.collect_set("year"),
     )
     ratings = empty_frame(games.sparkSession, _RATINGS_DDL)
-    history = [ratings]
+    history, yearly = [ratings], []
     for year in sorted(seen["years"]):
         ratings = materialize(_after(ratings, meetings.where(F.col("year") == year)))
         history.append(ratings.where(F.col("played") > 0).withColumn("year", F.lit(year)))
-    return union_all(history)
+        yearly.append(ratings)
+    result = materialize(union_all(history))
+    release(meetings, *yearly)
+    return result
 
 
 def _after(ratings: DataFrame, meetings: DataFrame) -> DataFrame:

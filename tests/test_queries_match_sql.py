@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_published_columns
 
 PACKAGES = (
     "functions",
@@ -29,4 +29,6 @@ def _cases():
 
 @pytest.mark.parametrize(("query", "sql"), list(_cases()))
 def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+    result = query(spark, data_dir)
+    assert_published_columns(query.__name__, result)
+    assert_matches_sql(result, data_dir, sql)

@@ -8,12 +8,14 @@ import pytest
 
 from starforge import scratch
 from starforge.concurrency import in_parallel
+from starforge.matches import unique_games
 from starforge.operators import windows
 from starforge.plans import queries as plans
 from starforge.reports import queries as reports
 from starforge.reports import sql
 from starforge.schemas import GAME_COLUMNS
 from starforge.session import session_settings
+from starforge.sources.tables import read_table
 from tests.support import odd_tables
 from tests.support.compare import assert_matches_sql
 from tests.support.games import game
@@ -42,10 +44,11 @@ def test_the_natural_fact_needs_no_shuffle(spark, made_up_dir):
     assert "Exchange" not in plan_of(plans.natural_fact_matches(spark, made_up_dir))
 
 
-def test_notes_are_compared_but_never_shuffled(spark, made_up_dir):
-    steps = plan_of(reports.head_to_head(spark, made_up_dir)).split("\n\n")
-    shuffles = [step for step in steps if ") Exchange" in step]
-    assert len(shuffles) == 2 and not any("note" in step for step in shuffles)
+def test_only_games_with_a_repeated_id_are_compared(spark, made_up_dir):
+    plan = plan_of(unique_games(read_table(spark, made_up_dir, "games"))).split("\n\n")[0]
+    unique, repeated = plan.split("\n   +- ")
+    assert "LeftAnti" in unique and "Aggregate" not in unique and " Exchange" not in unique
+    assert repeated.rindex("Aggregate") < repeated.index("LeftSemi")
 
 
 def test_the_biggest_wins_are_picked_before_the_shuffle(spark, made_up_dir):
@@ -73,6 +76,7 @@ def test_joins_on_hot_keys_are_split(spark, skewed_dir, name):
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "64",
+        "spark.sql.files.maxPartitionBytes": "128k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     }
@@ -106,3 +110,12 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(sp
         assert file.is_relative_to(scratch.shared_folder(spark).removeprefix("file:"))
         assert file.exists()
     assert not file.exists() and lasting.count() == 3
+
+
+def test_only_a_table_that_was_stored_as_scratch_can_be_released(spark, made_up_dir):
+    table, source = scratch.materialize(spark.range(3)), read_table(spark, made_up_dir, "clubs")
+    file = Path(table.inputFiles()[0].removeprefix("file:"))
+    scratch.release(table.select("id"), source)
+    assert file.exists() and source.count() > 0
+    scratch.release(table)
+    assert not file.exists()
