@@ -139,7 +139,8 @@ def _check(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Offer the new exports of a landing folder to a star, which keeps the last good one."""
-    turns = scheduled.refresh_from_folder(options.exports, open_warehouse(_session(), options.target))
+    warehouse = open_warehouse(_session(), options.target)
+    turns = scheduled.refresh_from_folder(options.exports, warehouse)
     turns.drop("faults").orderBy(turns.export_name.desc(), "table_name").show(truncate=False)
 
 

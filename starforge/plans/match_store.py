@@ -117,7 +117,8 @@ class MatchStore:
                 rows = _overlaid(_in_folders(seasons, touched), latest)
                 # Writing a row of nulls clears a folder in the same job as all the others.
                 emptied = _emptied_folders(seasons, latest, touched)
-                self._seasons.rewrite_partitions(rows.unionByName(emptied, allowMissingColumns=True))
+                rows = rows.unionByName(emptied, allowMissingColumns=True)
+                self._seasons.rewrite_partitions(rows)
             self._changes.clear()
         return touched
 

@@ -99,7 +99,8 @@ def natural_dim_competitions(
 ) -> DataFrame:
     """The competitions that the games name, with a placeholder name."""
     ids = NaturalSource.GAMES.only("competition_id")
-    return _build("natural_dim_competitions", natural.dim_competitions, ids, spark, data_dir, target)
+    name = "natural_dim_competitions"
+    return _build(name, natural.dim_competitions, ids, spark, data_dir, target)
 
 
 def natural_fact_matches(

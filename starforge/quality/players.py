@@ -77,7 +77,7 @@ def _close_spellings(people: DataFrame) -> DataFrame:
 
 
 def _splits(spellings: DataFrame) -> DataFrame:
-    """The hash of every `split` of a name into a start and an end, and if it `skips` a character."""
+    """The hash of every `split` of a name into start and end, and if it `skips` a character."""
     letters = spellings.repartition("spelling").select(
         "spelling",
         F.xxhash64("country").alias("country"),

@@ -5,9 +5,9 @@ broadcasts it only if it is under `spark.sql.autoBroadcastJoinThreshold`, and ot
 by a plain shuffle, in which adaptive execution can split hot keys.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -64,6 +64,13 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return table
 
 
+def materialize_built(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and free the scratch tables that it made on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, build())
+
+
 def release(*tables: DataFrame) -> None:
     """Free tables that `materialize` returned and nothing will read again. Others are ignored."""
     for table in tables:

@@ -128,14 +128,16 @@ class JdbcWarehouse(Warehouse):
             found = _fetch(catalog.getColumns(None, schema, name, None), wanted)
         return [
             StoredColumn(
-                column, [column] in keys, size if kind in _LIMITED_TEXT_TYPES and size < _UNLIMITED else None
+                name=column,
+                is_primary_key=[column] in keys,
+                max_length=size if kind in _LIMITED_TEXT_TYPES and size < _UNLIMITED else None,
             )
             for table, column, kind, size in found
             if table == name
         ]
 
     def read(self, name: str) -> DataFrame:
-        """Over several connections, each with an equal range of the primary key, if there is one."""
+        """Over several connections, each with an equal range of the primary key, if any."""
         keys = [_column(column.name) for column in self.columns(name) if column.is_primary_key]
         n_rows = self.row_count(name) if keys else 0
         n_parts = min(self._options["numPartitions"], 1 + n_rows // self._options["fetchsize"])
@@ -145,7 +147,8 @@ class JdbcWarehouse(Warehouse):
             for part in range(1, n_parts)
         ]
         ranges = [
-            " AND ".join(["1 = 1", *(f"{keys[0]} {test} {b}" for test, b in zip((">=", "<"), ends) if b)])
+            " AND ".join(f"{keys[0]} {test} {end}" for test, end in zip((">=", "<"), ends) if end)
+            or "1 = 1"
             for ends in pairwise([None, *bounds, None])
         ]
         reader = self.spark.read.options(**self._options)
@@ -220,7 +223,7 @@ class JdbcWarehouse(Warehouse):
     def _require_fit(
         self, tables: Mapping[str, DataFrame], limits: Mapping[str, Mapping[str, int | None]]
     ) -> None:
-        """SQL cuts trailing spaces off over-long text without a word, so lengths are checked first."""
+        """SQL silently cuts trailing spaces off over-long text, so lengths are checked first."""
         faults = []
         for name, rows in tables.items():
             excess = {}

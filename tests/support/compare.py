@@ -53,7 +53,8 @@ def assert_matches_sql(result, data_dir, sql):
     """The same column names, kinds of types and rows as the SQL gives."""
     expected = run_sql(data_dir, sql)
     assert result.columns == expected.column_names
-    assert [*map(_kind, to_arrow_schema(result.schema).types)] == [*map(_kind, expected.schema.types)]
+    found_types = to_arrow_schema(result.schema).types
+    assert list(map(_kind, found_types)) == list(map(_kind, expected.schema.types))
     assert_rows(result, expected)
 
 

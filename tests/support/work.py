@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 @contextmanager
 def measured(spark):
-    """Once the block has ended, the result has its number of `jobs`, `rows_read` and `rows_written`."""
+    """Once the block has ended, the result has its `jobs`, `rows_read` and `rows_written`."""
     context, group, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
     context.setJobGroup(group, "measured by a test")
     try:

@@ -48,7 +48,8 @@ def test_a_small_merge_reads_little_and_its_season_is_written_once(
     assert merge.rows_read < N_GAMES / 8 and merge.rows_written < 20
     with measured(spark) as compaction:
         store.compact()
-    assert compaction.rows_read < N_GAMES and N_GAMES / 3 < compaction.rows_written < N_GAMES / 3 + 20
+    assert compaction.rows_read < N_GAMES
+    assert N_GAMES / 3 < compaction.rows_written < N_GAMES / 3 + 20
     assert store.read().count() == N_GAMES + 1
 
 
@@ -82,5 +83,5 @@ def test_very_long_names_are_matched_exactly(spark):
     names += [varied[:20_000] + varied[20_001:], varied.upper()]
     ddl = "player_id string, name string, country_of_citizenship string"
     players = frame(spark, ddl, [(str(n), name, "Northland") for n, name in enumerate(names)])
-    close = [("0", "1", 1), ("3", "4", 1), ("3", "5", 1), ("3", "6", 0), ("4", "6", 1), ("5", "6", 1)]
+    close = [("3", "6", 0), *((a, b, 1) for a, b in ("01", "34", "35", "46", "56"))]
     assert_rows(similar_player_names(players), close)

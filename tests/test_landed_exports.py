@@ -30,19 +30,20 @@ EXPORTS = {
     "2 sound": {
         **SOUND,
         "games/_late.csv": HEADER + "2,L1,2022,2024-01-01\n",
-        "more.zip": zipped([("games.csv", HEADER + "3,L1,2022,2024-01-02\r"), ("old/games.csv", "")]),
+        "more.zip": zipped([("games.csv", HEADER + "3,L1,2022,2024-01-02\r"), ("a/games.csv", "")]),
         **dict.fromkeys(["old/games.csv", "games/old/x.csv", "old/x.zip", "games.CSV"], "stale"),
     },
     "3 unfit": {
         **SOUND,
-        "games/a.csv": HEADER + f"1.0,L1,{'s' * 21},soon\nx,L1,2023\nx,L1,2023,0000-01-01\n,L1,2023\n",
+        "games/a.csv": HEADER + f"1.0,L1,{'s' * 21},soon\nx,L1,23\nx,L1,23,0000-01-01\n,L1,23\n",
         "games/b.csv": b"game_id\n1\n\xe9",
         "games/c.csv": HEADER.replace("season", "Season") + "1\n",
     },
     "4 narrow": {**SOUND, "clubs/a.csv": "name,club_id\nSouth,2\n"},
 }
 FAULTS = [
-    *(("1 damaged", model, None, None, "unreadable_archive", 1, "1 damaged/all.zip") for model in ("star", "natural")),
+    ("1 damaged", "star", None, None, "unreadable_archive", 1, "1 damaged/all.zip"),
+    ("1 damaged", "natural", None, None, "unreadable_archive", 1, "1 damaged/all.zip"),
     ("1 damaged", "star", "clubs", None, "missing_source", 1, None),
     ("1 damaged", "star", "competitions", None, "missing_source", 1, None),
     ("1 damaged", "natural", "clubs", None, "missing_source", 1, None),
@@ -63,7 +64,15 @@ FAULTS = [
     ("3 unfit", "natural", "games", "season", "too_long", 1, "s" * 21),
     ("3 unfit", "natural", "games", "date", "null_key", 2, None),
     ("4 narrow", "natural", "clubs", "squad_size", "missing_column", 1, "4 narrow/clubs/a.csv"),
-    ("4 narrow", "natural", "clubs", "total_market_value", "missing_column", 1, "4 narrow/clubs/a.csv"),
+    (
+        "4 narrow",
+        "natural",
+        "clubs",
+        "total_market_value",
+        "missing_column",
+        1,
+        "4 narrow/clubs/a.csv",
+    ),
 ]
 # Each export's turn: the export that is live afterwards, and the counts in the order of the tables.
 TURNS = {

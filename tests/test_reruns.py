@@ -79,7 +79,8 @@ def test_a_merge_quarantines_exactly_the_rows_that_it_drops(twice, warehouse, ma
 
 def test_every_staged_game_is_either_conformed_or_quarantined(twice, warehouse, made_up_dir):
     kept = [row[:1] for row in twice("conform_schema")]
-    refused = rows(warehouse.read("quarantined_staged_games").where("reason != ''").select("row_id"))
+    quarantine = warehouse.read("quarantined_staged_games")
+    refused = rows(quarantine.where("reason != ''").select("row_id"))
     assert_rows(kept + refused, run_sql(made_up_dir, "SELECT row_id FROM staged_games"))
 
 
@@ -102,14 +103,19 @@ def test_builders_that_share_a_target_keep_their_own_reports(spark, warehouse, m
     ("name", "report", "expected"),
     [
         ("csv_scan", "refused_files", [("narrow", "missing columns")]),
-        ("zip_csv_scan", "refused_archives", [("cut", "unreadable"), ("narrow", "missing columns")]),
+        (
+            "zip_csv_scan",
+            "refused_archives",
+            [("cut", "unreadable"), ("narrow", "missing columns")],
+        ),
         ("archive_unpack", "refused_archives", [("cut", "unreadable")]),
     ],
 )
 def test_refused_files_are_reported(spark, warehouse, tmp_path, name, report, expected):
     # A file and a member without most columns, and a damaged archive, made up for the test.
     narrow = odd_tables.zipped([("players.csv", "name\nKim\n")])
-    archives = [{"file_path": "narrow", "content": narrow}, {"file_path": "cut", "content": narrow[:9]}]
+    archives = [{"file_path": "narrow", "content": narrow}]
+    archives.append({"file_path": "cut", "content": narrow[:9]})
     uploads = [{"file_path": "narrow", "content": "game_id\n1\n"}]
     data_dir = odd_tables.write(tmp_path, {"export_archives": archives, "upload_files": uploads})
     QUERIES[name](spark, data_dir, warehouse.root)

@@ -193,7 +193,8 @@ def test_damaged_archives_are_refused_and_give_no_rows(files_of, split_bytes):
 def test_damaged_archives_land_nothing(files_of, tmp_path):
     unpacked = unpack_archives(files_of(**damaged_archives()), str(tmp_path / "landing"))
     assert unpacked.refused.count() == len(damaged_archives())
-    assert unpacked.records.isEmpty() and not any(p.is_file() for p in tmp_path.glob("landing/**/*"))
+    assert unpacked.records.isEmpty()
+    assert not any(path.is_file() for path in tmp_path.glob("landing/**/*"))
 
 
 @pytest.mark.filterwarnings("ignore:Duplicate name")
