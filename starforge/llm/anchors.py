@@ -38,7 +38,7 @@ class Anchoring:
         size = _WINDOWS_AT_ONCE + length
         base = int(np.random.default_rng(seed).integers(2**60)) * 8 + 5
         self._powers = np.cumprod(np.full(size, base, np.uint64))
-        self._inverses = np.cumprod(np.full(size, pow(base, -1, 2**64), np.uint64)) * np.uint64(base)
+        self._inverses = np.cumprod(np.full(size, pow(base, -1, 2**64), np.uint64)) * base
         self._places = np.arange(size, dtype=np.uint64)
         self._place_mask = np.uint64(2 ** size.bit_length() - 1)
 
@@ -64,7 +64,7 @@ class Anchoring:
             yield Runs(*(column[whole[firsts]] for column in runs))
 
     def _minimizers(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each gram's polynomial hash, and each window's least hash with its place in the low bits."""
+        """Each gram's polynomial hash, and each window's least, with its place in the low bits."""
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(data * self._powers[: len(data)], out=sums[1:])
         hashes = sums[self._gram :] - sums[: -self._gram]

@@ -13,7 +13,8 @@ from typing import NamedTuple
 CUE = re.compile(r"[=:]|</|\([\"']|#define")
 _TOKEN = re.compile(
     r"""
-      (?P<string>(?<![\w\\])[bfru]{0,2}(?P<quote>["'`])(?P<body>(?:\\.|(?!(?P=quote))[^\\])*)(?P=quote))
+      (?P<string>(?<![\w\\]) [bfru]{0,2}
+                 (?P<quote>["'`]) (?P<body>(?:\\.|(?!(?P=quote))[^\\])*+) (?P=quote))
     | (?P<element><(?P<tag>[\w.-]+)>(?P<content>[^<>]+)</(?P=tag)>)
     | (?P<comparison>[=!<>]==?|::|://)
     | (?P<assign>:=|=>|<-|[?+]?=|:)
@@ -38,7 +39,7 @@ class Token(NamedTuple):
 
 
 class Assignment(NamedTuple):
-    """A name, the literals given to it, and the numbers of earlier assignments that flow into it."""
+    """A name, the literals given to it, and the numbers of the assignments that flow into it."""
 
     name: str
     literals: list[Token]
@@ -116,7 +117,8 @@ def _operands(tokens: list[Token], at: int) -> list[Token]:
     at += tokens[at].text == "("
     while tokens[at].kind in ("word", "string"):
         operand, following = tokens[at], tokens[at + 1]
-        if operand.kind == "word" and following.start == operand.end and following.text in ("(", "["):
+        is_applied = following.start == operand.end and following.text in ("(", "[")
+        if operand.kind == "word" and is_applied:
             break
         operands.append(operand)
         if following.kind == "word" and following.text in _CONNECTIVES:

@@ -36,7 +36,8 @@ class Forest(NamedTuple):
             node = np.ones((len(some), n_trees), np.intp)
             for _ in range(n_leaves.bit_length() - 1):
                 at = trees + node
-                node += node + (some.take(row_starts + self.feature.take(at)) > self.threshold.take(at))
+                values = some.take(row_starts + self.feature.take(at))
+                node += node + (values > self.threshold.take(at))
             result[start : start + len(some)] = self.value.take(trees + node - n_leaves).sum(axis=1)
         return self.base + result
 

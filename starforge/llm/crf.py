@@ -45,7 +45,8 @@ def fit_chains(
     """Maximise the penalised conditional likelihood. Without items, every marginal is a half."""
     width = features.shape[1]
     if not len(features):
-        return ChainModel(np.zeros(width), np.ones(width), np.zeros(3 * width + 3), np.zeros((2, 2)))
+        weights = np.zeros(3 * (width + 1))
+        return ChainModel(np.zeros(width), np.ones(width), weights, np.zeros((2, 2)))
     center, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 0.1)
     context = in_context((features - center) / scale, offsets).astype(np.float64)
     steps = np.delete(2 * labels[:-1] + labels[1:], offsets[1:-1] - 1)
@@ -69,7 +70,9 @@ def in_context(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.hstack([own, before, after])
 
 
-def forward_backward(log_odds: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> Posterior:
+def forward_backward(
+    log_odds: np.ndarray, transitions: np.ndarray, offsets: np.ndarray
+) -> Posterior:
     """Exact inference, in a number of array steps that is logarithmic in the longest chain."""
     clipped = np.clip(log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
     emission, moves = np.stack([np.ones(len(clipped)), np.exp(clipped)]), np.exp(transitions)
@@ -82,7 +85,8 @@ def forward_backward(log_odds: np.ndarray, transitions: np.ndarray, offsets: np.
     arriving[:, offsets[:-1]] = 1
     backward = backward / (arriving * backward).sum(axis=0)
     log_partition = np.log((arriving * emission).sum(axis=0)) + np.maximum(log_odds - clipped, 0)
-    return Posterior(arriving[1] * backward[1], moves * (previous @ backward.T), log_partition.sum())
+    expected_moves = moves * (previous @ backward.T)
+    return Posterior(arriving[1] * backward[1], expected_moves, log_partition.sum())
 
 
 def _beliefs(emission: np.ndarray, moves: np.ndarray, offsets: np.ndarray) -> np.ndarray:

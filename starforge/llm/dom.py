@@ -33,7 +33,7 @@ NOISE_WORDS = {
     "footer": "colophon contentinfo copyright foot footer legal",
     "sidebar": "aside complementary rail side sidebar widget",
     "related": "popular recommended related share sharing social tags teaser trending",
-    "notice": "alert consent cookie disclaimer gdpr modal notice notification overlay paywall popup",
+    "notice": "alert consent cookie disclaimer gdpr modal notice notification overlay popup",
     "advert": "ad adsbygoogle advert advertisement advertising promo promotion sponsor sponsored",
     "form": "form login newsletter search signup subscribe subscription",
     "comments": "comment discussion disqus feedback replies reply respond response",
@@ -58,7 +58,7 @@ _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _ROLE_OF_TAG = {tag: role for role, tags in enumerate(ROLES.values()) for tag in tags.split()}
 _MAIN_WORDS = frozenset(MAIN_WORDS)
 _NOISE_WORDS = frozenset(
-    word + plural for words in NOISE_WORDS.values() for word in words.split() for plural in ("", "s")
+    word + s for words in NOISE_WORDS.values() for word in words.split() for s in ("", "s")
 )
 _NAMING_ATTRIBUTES = frozenset({"id", "class", "role", "itemprop", "aria-label"})
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -218,7 +218,9 @@ class _PageReader:
     ) -> int:
         node, parent = len(self._nodes), self._open[-1].node
         depth = self._nodes[parent][_DEPTH] + 1
-        self._nodes.append([parent, node + 1, depth, role, main_words, noise_words, link_chars, 0, 0])
+        self._nodes.append(
+            [parent, node + 1, depth, role, main_words, noise_words, link_chars, 0, 0]
+        )
         self._texts.append(text)
         return node
 

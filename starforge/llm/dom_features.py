@@ -10,7 +10,7 @@ _NOISE_DISCOUNT = 0.02
 
 
 def node_features(tree: Tree) -> np.ndarray:
-    """One row per node: its markup, its subtree's density, its siblings and its place in the page."""
+    """One row per node: its markup, its subtree's density, its siblings and its place."""
     node, parent, depth = np.arange(len(tree.texts)), tree.parent, tree.depth
     root = tree.roots[np.cumsum(depth == 0) - 1]
     has_role = dict(zip(ROLES, tree.role == np.arange(len(ROLES))[:, None]))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starforge.llm.documents import first_per_key, text_of, unused_name
 from starforge.scratch import materialize, materialize_counted, release
 
-# The least share that Spark's summary supports: it has, and the broadcast is bounded by, 10,000 rows.
+# The least share that Spark's summary supports. It bounds summary and broadcast at 10,000 rows.
 HEAVY_SHARE = 1e-4
 
 
@@ -71,7 +71,8 @@ def _digest() -> Column:
 
 
 def _digests(docs: DataFrame) -> tuple[DataFrame, int]:
-    return materialize_counted(docs.select("doc_id", _digest().alias("text_sha256")))
+    doc_id = F.col("doc_id").cast("bigint")
+    return materialize_counted(docs.select(doc_id, _digest().alias("text_sha256")))
 
 
 def _winners(digests: DataFrame) -> DataFrame:

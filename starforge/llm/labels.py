@@ -15,7 +15,7 @@ def is_held_out() -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
-    """The `text`, `label` and a fixed random `draw` of the documents of `max_documents` ids at most.
+    """The `text`, `label` and a fixed random `draw` of the rows of at most `max_documents` ids.
 
     `labels` has `doc_id` and `quality`, 0 or 1. Other values and null ids are ignored, and an id
     with both labels counts as 0. The ids are drawn by their hash, so the sample is the same however

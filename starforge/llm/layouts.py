@@ -19,7 +19,7 @@ _SEMANTIC_TAGS = {
     "comments": ["section"],
     "form": ["form"],
 }
-_WRAPPER_NAMES = ["", "", "wrap", "page", "row", "content", "main", "layout has-sidebar", "with-nav"]
+_WRAPPER_NAMES = ["", "", "wrap", "page", "row", "content", "main", "has-sidebar", "with-nav"]
 
 
 def example_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
@@ -37,7 +37,8 @@ class _Page:
     def build(self) -> tuple[str, str]:
         above = self._some(0.6, self._notice, self._header, self._menu, self._advert)
         column = self._article() + self._some(0.4, self._related, self._comments, self._advert)
-        columns = [self._wrapped(self._some(0.2, self._menu) + column), self._some(0.6, self._sidebar)]
+        column = self._wrapped(self._some(0.2, self._menu) + column)
+        columns = [column, self._some(0.6, self._sidebar)]
         self._draw.shuffle(columns)
         if self._chance(0.1):
             columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
@@ -55,7 +56,7 @@ class _Page:
 
     def _article(self) -> str:
         level = self._draw.choice("111111112")
-        title = f"<h{level}>{self._main(self._words(1, 14))}</h{level}>" if self._chance(0.9) else ""
+        title = self._some(0.9, lambda: f"<h{level}>{self._main(self._words(1, 14))}</h{level}>")
         body = self._body()
         if self._chance(0.15):
             tag = self._draw.choice(["section", "div"])

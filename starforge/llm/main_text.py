@@ -72,7 +72,8 @@ def main_texts(htmls: list[str], model: Forest) -> list[str]:
     tree = parse_pages(htmls)
     kept = consistent_choice(tree.parent.tolist(), model.log_odds(node_features(tree)).tolist())
     blocks = [text if keep else "" for text, keep in zip(tree.texts, kept)]
-    return [BLOCK_SEPARATOR.join(filter(None, blocks[root : tree.end[root]])) for root in tree.roots]
+    pages = (blocks[root : tree.end[root]] for root in tree.roots)
+    return [BLOCK_SEPARATOR.join(filter(None, page)) for page in pages]
 
 
 def consistent_choice(parents: list[int], log_odds: list[float]) -> list[bool]:

@@ -13,6 +13,8 @@ A sequence is opened only if a lower bound proves that the present gaps can't su
 are steered by counts per size, which the capacity bounds whatever the number of pieces.
 """
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from starforge.llm.documents import unused_name
 from starforge.operators.frames import union_all
 from starforge.operators.windows import with_running_totals
-from starforge.scratch import materialize, materialize_with, short_lived_shuffles
+from starforge.scratch import materialize, materialize_built, materialize_with, short_lived_shuffles
 
 SEQUENCE_TOKENS = 4096
 
@@ -57,7 +59,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFra
         n_sequences += n_new
         with short_lived_shuffles(spark):
             contenders = state.select("kind", "id", "size").unionByName(opened)
-            state = materialize(_update_gaps(_sweep(*_offers(contenders, gaps, waiting)), capacity))
+            state = materialize_built(spark, partial(_one_pass, contenders, gaps, waiting))
         placed.append(state.where(F.col("kind") == _PLACED))
         gaps, waiting = _counts_by_size(state, capacity)
     places = union_all(placed).select(F.col("id").alias(number), "sequence_id", "offset")
@@ -94,6 +96,10 @@ def _empty_sequences(spark: SparkSession, first: int, count: int, capacity: int)
     return ids.select(F.lit(_GAP).alias("kind"), "id", F.lit(capacity).cast("bigint").alias("size"))
 
 
+def _one_pass(contenders: DataFrame, gaps: np.ndarray, waiting: np.ndarray) -> DataFrame:
+    return _update_gaps(_sweep(*_offers(contenders, gaps, waiting)), capacity=len(gaps) - 1)
+
+
 def _offers(state: DataFrame, gaps: np.ndarray, waiting: np.ndarray) -> tuple[DataFrame, int]:
     """The waiting pieces and one row for each `slot` of a usable gap, and their number.
 
@@ -124,7 +130,7 @@ def _sweep(offers: DataFrame, n_offers: int) -> DataFrame:
 
 
 def _update_gaps(matches: DataFrame, capacity: int) -> DataFrame:
-    """The next table: what is left of each gap, the pieces just placed, and those that still wait."""
+    """The next table: what is left of each gap, the pieces just placed, and those that wait."""
     is_gap, unmatched = F.col("kind") == _GAP, F.isnull("sequence_id")
     # A sequence's gap comes after its new pieces. Unmatched pieces each form a group of their own.
     earlier = (

@@ -67,7 +67,9 @@ def score_quality(docs: DataFrame, model: ChainModel) -> DataFrame:
     return with_fields(docs, _scorer(model)(unicode_of()), ["score", "line_scores"])
 
 
-def keep_good_documents(docs: DataFrame, model: ChainModel, min_score: float = MIN_SCORE) -> DataFrame:
+def keep_good_documents(
+    docs: DataFrame, model: ChainModel, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows that score at least `min_score`, with their columns as they are."""
     return docs.where(_scorer(model)(unicode_of())["score"] >= min_score)
 
@@ -98,7 +100,8 @@ def _scorer(model: ChainModel):
 def _stretches(lines: LineCounts) -> pa.Array:
     """For each text its stretches, for each stretch its lines, and for each line its features."""
     features, n_lines = line_features(lines), np.diff(lines.offsets)
-    rows = pa.ListArray.from_arrays(np.arange(0, features.size + 1, features.shape[1]), features.ravel())
+    row_offsets = np.arange(0, features.size + 1, features.shape[1])
+    rows = pa.ListArray.from_arrays(row_offsets, features.ravel())
     opens = ranges(np.zeros_like(n_lines), n_lines) % STRETCH_LINES == 0
     stretches = pa.ListArray.from_arrays(np.append(np.flatnonzero(opens), len(opens)), rows)
     return pa.ListArray.from_arrays(offsets_of(lines.per_text(opens)), stretches)

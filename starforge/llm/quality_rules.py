@@ -91,7 +91,8 @@ def apply_quality_rules(docs: DataFrame, model: Forest, min_score: float = MIN_S
         for texts in text_chunks(batches, CHUNK_BYTES):
             totals = _totals(texts)
             counts = [totals[name] for name in _REPORTED_COUNTS.values()]
-            yield pa.StructArray.from_arrays([*counts, model.probability(_features(totals))], fields)
+            scores = model.probability(_features(totals))
+            yield pa.StructArray.from_arrays([*counts, scores], fields)
 
     n_words, n_repeats = F.col("n_words"), F.col("n_repeat_words")
     failed = (n_words < MIN_WORDS) | (100 * n_repeats > MAX_REPEAT_PERCENT * n_words)

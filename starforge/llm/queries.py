@@ -66,7 +66,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 4,096 tokens, and its ids' checksum."""
+    """Where each document's pieces lie in sequences of 4,096 tokens, and their ids' checksums."""
     return packing_plan(_on_all_cores(_documents(spark, data_dir)))
 
 

@@ -53,7 +53,8 @@ _DESCRIPTIVE_WORDS = frozenset(
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PLACEHOLDER = re.compile(
-    r"(.)\1*|[<\[{].*[>\]}]|\$\{.*\}|\$[a-z_]+|%\(?\w+\)?[s%]?|(your|my|example|dummy)[\s_-][a-z\s_-]*"
+    r"(.)\1*|[<\[{].*[>\]}]|\$\{.*\}|\$[a-z_]+|%\(?\w+\)?[s%]?"
+    r"|(your|my|example|dummy)[\s_-][a-z\s_-]*"
     r"|change_?me|placeholder|redacted|required|undefined|password|secret|string|bearer\s*",
     re.IGNORECASE,
 )
@@ -84,7 +85,7 @@ def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 def redact_secrets(
     docs: DataFrame, mask: str = "[SECRET]", min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Replace each secret in `text`, or each run of overlapping ones, by `mask`. Null stays null."""
+    """Replace each secret in `text`, or run of overlapping ones, by `mask`. Null stays null."""
 
     def redacted(text: str) -> str | None:
         parts, done = [], 0

@@ -78,12 +78,14 @@ def build_directory(sizes: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
 
 
 def _shards_of_cells(rows: DataFrame, first: int, last: int, max_bytes: int) -> DataFrame:
-    """For each bucket of `last` bits, its widest ancestor of `first` or more bits that needn't split.
+    """For each bucket of `last` bits, its widest ancestor from `first` bits on that needn't split.
 
     The shard columns are null if even the cell itself must split.
     """
     cells = rows.groupBy("cell").agg(
-        F.sum("n_bytes").alias("cell_bytes"), F.min("hash").alias("low"), F.max("hash").alias("high")
+        F.sum("n_bytes").alias("cell_bytes"),
+        F.min("hash").alias("low"),
+        F.max("hash").alias("high"),
     )
     depths = cells.withColumn("depth", F.explode(F.sequence(F.lit(first), F.lit(last))))
     ancestors = depths.withColumn("bucket", F.expr(f"shiftright(cell, {last} - depth)"))

@@ -26,7 +26,7 @@ from starforge.llm.arrays import changes, offsets_of, ranges, slices_of, text_ch
 from starforge.llm.documents import first_per_key, identity, text_of, unused_name
 from starforge.operators.frames import union_all
 from starforge.operators.graphs import connected_components
-from starforge.scratch import materialize, release
+from starforge.scratch import materialize, materialize_built, release
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -149,29 +149,23 @@ def _components(
             identity().alias("identity"), fingerprint(text_of(), shingle_words).alias("fingerprint")
         )
     )
-    precedence = F.struct(F.isnull("identity.doc_id").alias("anonymous"), "identity")
+    firsts = partial(_first_documents, members, max_distance)
+    return members, materialize_built(docs.sparkSession, firsts)
+
+
+def _first_documents(members: DataFrame, max_distance: int) -> DataFrame:
+    least = F.min(F.struct(F.isnull("identity.doc_id").alias("anonymous"), "identity"))
     distinct = materialize(
-        members.groupBy("fingerprint").agg(F.min(precedence).alias("least"), F.count("*").alias("n"))
+        members.groupBy("fingerprint").agg(least.alias("least"), F.count("*").alias("n"))
     )
-    links = spanning_links(distinct, max_distance)
-    linked = connected_components(links).select(F.col("node").alias("fingerprint"), "component_id")
+    linked = connected_components(spanning_links(distinct, max_distance))
     grouped = materialize(
-        distinct.join(linked, "fingerprint", "left")
+        distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         .where((F.col("n") > 1) | F.isnotnull("component_id"))
         .select("fingerprint", "least", F.coalesce("component_id", "fingerprint").alias("group"))
     )
     firsts = materialize(grouped.groupBy("group").agg(F.min("least")["identity"].alias("first")))
-    components = materialize(grouped.join(firsts, "group").select("fingerprint", "first"))
-    release(distinct, grouped, firsts)
-    return members, components
-
-
-def _probes(fingerprints: DataFrame, segment: Segment) -> DataFrame:
-    """The buckets that each fingerprint looks into. Of two buckets, the higher visits the lower."""
-    flips = F.from_json(F.lit(str(segment.flips())), "array<bigint>")
-    flipped = fingerprints.select("fingerprint", F.explode(flips).alias("flip"))
-    visited = segment.bucket().bitwiseXOR(F.col("flip"))
-    return flipped.where(visited <= segment.bucket()).select(visited.alias("bucket"), "fingerprint")
+    return grouped.join(firsts, "group").select("fingerprint", "first")
 
 
 def _fingerprints(texts: list[bytes], shingle_words: int) -> np.ndarray:

@@ -36,7 +36,8 @@ class SuffixSorter:
     def buckets(self, starts: np.ndarray, size: int = BUCKET_SUFFIXES) -> Iterator[np.ndarray]:
         """The suffix array of `starts` in consecutive parts of about `size` suffixes."""
         n_buckets = -(-len(starts) // size)
-        drawn = self._random.choice(starts, min(len(starts), n_buckets * _SAMPLES_PER_BUCKET), False)
+        n_drawn = min(len(starts), n_buckets * _SAMPLES_PER_BUCKET)
+        drawn = self._random.choice(starts, n_drawn, replace=False)
         splitters = self._sorted(drawn)[np.arange(1, n_buckets) * len(drawn) // max(n_buckets, 1)]
         bucket = np.empty(len(starts), np.min_scalar_type(n_buckets))
         for at in range(0, len(starts), size):

@@ -77,7 +77,8 @@ def token_pieces(
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(offsets) + 1, max_tokens)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), unicode_of().alias("text"))
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    columns = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    return texts.mapInArrow(cut, columns)
 
 
 def _encoder(definition: str, by_word: bool) -> Callable[[list[str]], pa.Array]:

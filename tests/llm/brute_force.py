@@ -40,7 +40,7 @@ def simhash_groups(rows, width=4, max_distance=4):
     group = components({value for _, value in prints}, max_distance)
 
     def least(value):
-        return min((i for i, other in prints if other in group[value] and i is not None), default=None)
+        return min({i for i, other in prints if other in group[value]} - {None}, default=None)
 
     return [(doc_id, f"{value:016x}", least(value)) for doc_id, value in prints]
 
@@ -57,8 +57,10 @@ def statistics(text):
 
 
 def pattern_spans(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    name = "(password|passwd|secret|token|api_?key)"
+    assign = f"""(?ai){name}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16)]
+    kinds.append(("hex", "[0-9a-f]+", 0, 32))
     found = [
         (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(kinds)

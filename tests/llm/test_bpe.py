@@ -43,7 +43,9 @@ def test_a_vocabulary_whose_ranks_fall_or_that_has_unreachable_tokens(spark, tmp
     ranks = {token: rank for rank, token in enumerate(tokens)}
     path = tmp_path / "odd.tiktoken"
     path.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(t), r) for t, r in ranks.items()))
-    known = tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    known = tiktoken.Encoding(
+        "odd", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     docs = documents(spark, [(1, "ab" * 100), (2, "xyz"), (3, "xyzxyz")])
     for row in bpe.encode(docs, bpe.read_vocabulary(path)).collect():
         assert row.ids == known.encode_ordinary(row.text)

@@ -10,7 +10,7 @@ from starforge.llm.exact_dedup import drop_exact_duplicates, heavy_winners, mark
 from tests.llm.corpus import documents, odd_rows
 from tests.support.compare import assert_rows, frame
 
-ROWS = odd_rows() + [(n, "hot" if n % 3 else f"text {n % 50}") for n in range(100, 400)] + [(0, "Hot")]
+ROWS = [*odd_rows(), (0, "Hot"), *((n, "hot" if n % 3 else f"t {n % 50}") for n in range(100, 400))]
 
 
 def groups():

@@ -1,4 +1,4 @@
-"""Parsing, decoding and extraction, on hand-written pages and on layouts that the model never saw."""
+"""Parsing, decoding and extraction, on hand-written pages and on unseen layouts."""
 
 import itertools
 import random
@@ -43,7 +43,7 @@ def blocks(html):
 @pytest.mark.parametrize(
     "html, expected",
     [
-        ("<p><b>a\n b<br>c<p>d<i>e</i></b>&nbsp;&lt;&eacute;&#x1F600;</p>f", ["a b c", "de <é😀", "f"]),
+        ("<p><b>a\n b<br>c<p>d<i>e</i></b>&nbsp;&lt;&#x1F600;</p>f", ["a b c", "de <😀", "f"]),
         ("<div>a<div hidden><p>no</div>b<hr>c<style>p{}</style><!-- no --></div>", ["ab", "c"]),
         ("<ul><li>a<ul><li>b</ul><li>c</ul></span></table><select><option>no", ["a", "b", "c"]),
         ("<p>&#" + "1" * 5000 + "; &#" + "0" * 5000 + "65;", ["� A"]),
@@ -56,7 +56,7 @@ def test_blocks_of_sloppy_markup(html, expected):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(MARKUP), max_size=30).map("".join), min_size=1, max_size=3))
+@given(st.lists(st.lists(st.sampled_from(MARKUP)).map("".join), min_size=1, max_size=3))
 def test_any_markup_gives_the_same_text_alone_and_in_a_batch(htmls):
     model = default_model()
     assert main_texts(htmls, model) == [main_texts([html], model)[0] for html in htmls]

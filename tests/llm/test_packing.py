@@ -14,7 +14,9 @@ from tests.llm.corpus import documents, odd_rows
 from tests.support.compare import assert_rows, frame
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_pieces_hold_the_tokenizers_ids(spark, name, by_word):
     rows = odd_rows() + [
         (30, "a " * 255),

@@ -69,7 +69,8 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
 
 def test_rules_report_exact_counts_and_keep_only_clean_prose(spark):
     rows = odd_rows() + UNSEEN
-    docs = documents(spark, rows).withColumns(dict.fromkeys(["fields", "kept", "score"], F.lit("x")))
+    clashing = dict.fromkeys(["fields", "kept", "score"], F.lit("x"))
+    docs = documents(spark, rows).withColumns(clashing)
     judged = apply_quality_rules(docs, fit_quality_rules(*labelled(spark))).collect()
     expected = [(doc_id, *brute_force.statistics(text), "x") for doc_id, text in rows]
     assert_rows([(r.doc_id, *(r[name] for name in COUNTS), r.fields) for r in judged], expected)

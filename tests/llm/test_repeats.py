@@ -39,7 +39,7 @@ def test_the_cover_has_every_difference():
 @given(repetitive, st.integers(20, 400))
 def test_buckets_add_up_to_the_suffix_array(text, size):
     buckets = SuffixSorter(np.frombuffer(text, np.uint8)).buckets(np.arange(len(text)), size)
-    assert np.concatenate(list(buckets)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+    assert [*np.concatenate(list(buckets))] == sorted(range(len(text)), key=lambda i: text[i:])
 
 
 def test_buckets_stay_small_when_all_prefixes_tie():
@@ -52,13 +52,14 @@ def test_buckets_stay_small_when_all_prefixes_tie():
 def test_equal_strings_are_found_across_buckets(text, length):
     length = min(length, len(text))
     starts = np.arange(len(text) - length + 1)
-    later = np.concatenate(list(later_occurrences(np.frombuffer(text, np.uint8), starts, length, 50)))
+    later = np.concatenate([*later_occurrences(np.frombuffer(text, np.uint8), starts, length, 50)])
     assert sorted(later) == [i for i in starts if text.find(text[i : i + length]) < i]
 
 
 @pytest.mark.parametrize("gram", [1, 7, 20])
 def test_every_window_has_one_anchor_that_depends_only_on_its_bytes(gram):
-    texts = [b"", prose(1, 9000).encode(), b"short", b"ab" * 3000, prose(1, 500).encode(), b"x" * 20]
+    texts = [text.encode() for text in ("", prose(1, 9000), "short", "ab" * 3000, "x" * 20)]
+    texts.append(prose(1, 500).encode())
     data, offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of(list(map(len, texts)))
     anchors, places = {}, []
     for runs in Anchoring(20, gram, 0).runs(data, offsets):

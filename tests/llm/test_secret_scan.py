@@ -16,7 +16,7 @@ from tests.llm.corpus import documents, odd_rows
 from tests.support.compare import assert_rows
 
 VALUE = "Zq7!mV2#xLp9"
-PARTS = ["token", "API_KEY", "ſecret", "AKIA", "=", ":", " ", '"', "'", "\n", "😀", "0a" * 8, "B2" * 3]
+PARTS = ["token", "API_KEY", "ſecret", "AKIA", *"=: \"'\n😀", "0a" * 8, "B2" * 3]
 
 
 def literals(text):

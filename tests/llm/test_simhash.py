@@ -25,7 +25,7 @@ def edited_copies(first_id, count):
 
 
 def test_groups_equal_brute_force(spark):
-    rows = [*odd_rows(), *edited_copies(100, 30), (20, "ONE"), (21, "É"), (22, "é"), (23, "a b c d")]
+    rows = [*odd_rows(), *edited_copies(100, 30), *enumerate(["ONE", "É", "é", "a b c d"], 20)]
     expected = brute_force.simhash_groups(rows)
     assert len({row[2] for row in expected}) < len({row[1] for row in expected}) - 10
     assert_rows(near_duplicate_groups(documents(spark, rows)), expected)
@@ -52,7 +52,7 @@ def test_links_span_the_same_components_however_buckets_are_cut(spark, max_dista
 
 def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
     a, b, c = (prose(seed, 60) for seed in range(3))
-    rows = [(5, a), (5, a), (None, a), (9, a + " "), (5, b), (None, c), (None, c), (3, None), (2, "")]
+    rows = [(5, a), (5, a), (None, a), (9, a + " "), (5, b), *[(None, c)] * 2, (3, None), (2, "")]
     clashing = dict.fromkeys(["identity", "fingerprint", "first", "place"], F.lit("x"))
     kept = drop_near_duplicates(documents(spark, rows).withColumns(clashing))
     assert_rows(kept, [(*row, *"xxxx") for row in [(5, a), (5, b), (None, c), (2, "")]])
