@@ -7,6 +7,8 @@ Each stage takes the documents that the one before kept. All but the last return
 they were given, extra ones included, and all turn an empty table into an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from starforge.llm.queries import packing_plan, training_labels
 from starforge.llm.secret_scan import redact_secrets
 from starforge.llm.simhash import drop_near_duplicates
 from starforge.scratch import materialize, release
+from starforge.session import build_session
 from starforge.sources.tables import read_table
 
 
@@ -71,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
