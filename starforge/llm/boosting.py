@@ -11,7 +11,9 @@ import numpy as np
 
 _BINS = 32
 _RIDGE = 1.0
-_ROWS_AT_ONCE = 2048
+# Rows that are fitted better than this join a tree only by chance, and then weigh more.
+_SMALL_SLOPE = 0.25
+_WALKS_AT_ONCE = 2**16
 
 
 class Forest(NamedTuple):
@@ -30,8 +32,9 @@ class Forest(NamedTuple):
         """Walk all trees for many rows together, one level per step."""
         n_trees, n_leaves = self.value.shape
         trees, result = np.arange(n_trees) * n_leaves, np.empty(len(rows))
-        for start in range(0, len(rows), _ROWS_AT_ONCE):
-            some = np.ascontiguousarray(rows[start : start + _ROWS_AT_ONCE], np.float32)
+        step = 1 + _WALKS_AT_ONCE // n_trees
+        for start in range(0, len(rows), step):
+            some = np.ascontiguousarray(rows[start : start + step], np.float32)
             row_starts = np.arange(len(some))[:, None] * some.shape[1]
             node = np.ones((len(some), n_trees), np.intp)
             for _ in range(n_leaves.bit_length() - 1):
@@ -70,18 +73,21 @@ def fit_forest(
         return forest
 
     edges = np.stack([_bin_edges(column) for column in rows.T])
-    bins = np.stack([np.searchsorted(own, column) for own, column in zip(edges, rows.T)])
+    bins = np.stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(edges, rows.T)])
     margin, random = np.full(len(rows), base), np.random.default_rng(0)
     for tree in range(n_trees):
         used = np.sort(random.permutation(n_features)[: max(1, round(feature_share * n_features))])
         chance = _sigmoid(margin)
         slope, curvature = labels - chance, chance * (1 - chance)
-        feature, last_bin, value, leaf = _grow(
-            bins[used], slope, curvature, directions[used], depth, min_weight
+        odds = np.minimum(np.abs(slope) / _SMALL_SLOPE, 1)
+        drawn = np.flatnonzero(random.random(len(rows)) < odds)
+        slope, curvature = slope[drawn] / odds[drawn], curvature[drawn] / odds[drawn]
+        feature, last_bin, value = _grow(
+            bins[np.ix_(used, drawn)], slope, curvature, directions[used], depth, min_weight
         )
         forest.feature[tree], forest.value[tree] = used[feature], rate * value
         forest.threshold[tree] = edges[used[feature], last_bin]
-        margin += forest.value[tree, leaf]
+        margin += Forest(*(part[tree : tree + 1] for part in forest[:3]), 0).log_odds(rows)
     return forest
 
 
@@ -106,8 +112,8 @@ def _grow(
     directions: np.ndarray,
     depth: int,
     min_weight: float,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """One tree, level by level: each node's feature and last left bin, leaf values, rows' leaves.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One tree, level by level: each node's feature and last left bin, and the leaf values.
 
     A split on a constrained feature must order its two values, and their midpoint then bounds all
     values below either child. So the order holds between the whole subtrees.
@@ -135,7 +141,7 @@ def _grow(
         middle = children.mean(axis=1, keepdims=True)
         low = np.where(side > 0, middle, low[:, None]).ravel()
         high = np.where(side < 0, middle, high[:, None]).ravel()
-    return feature, last_bin, children.ravel(), node
+    return feature, last_bin, children.ravel()
 
 
 def _sides(cells: np.ndarray, weights: np.ndarray, width: int) -> np.ndarray:

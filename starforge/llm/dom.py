@@ -57,11 +57,15 @@ _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _ROLE_OF_TAG = {tag: role for role, tags in enumerate(ROLES.values()) for tag in tags.split()}
 _MAIN_WORDS = frozenset(MAIN_WORDS)
+# Beside one of these, "header" means the article's own and not the site's.
+_ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 _NOISE_WORDS = frozenset(
     word + s for words in NOISE_WORDS.values() for word in words.split() for s in ("", "s")
 )
 _NAMING_ATTRIBUTES = frozenset({"id", "class", "role", "itemprop", "aria-label"})
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A class such as `has-sidebar` or `tag-cookies` doesn't say what its element is.
+_MODIFIER = re.compile(r"(?<![\w-])(?:has|with|no|is|show|tag|category)[_-][\w-]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTROLS = frozenset("button input select textarea".split())
@@ -230,7 +234,9 @@ def _read_attributes(attributes: str) -> tuple[int, int, bool]:
     words, hidden = set(), False
     for written, value in _ATTRIBUTE.findall(attributes):
         if (name := written.lower()) in _NAMING_ATTRIBUTES:
-            words.update(map(str.lower, _NAME_WORD.findall(value)))
+            words.update(map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", value))))
         elif name == "hidden" or (name == "style" and _INVISIBLE_STYLE.search(value)):
             hidden = True
+    if words & _ARTICLE_WORDS:
+        words.discard("header")
     return len(words & _MAIN_WORDS), len(words & _NOISE_WORDS), hidden

@@ -12,7 +12,8 @@ _NOISE_DISCOUNT = 0.02
 def node_features(tree: Tree) -> np.ndarray:
     """One row per node: its markup, its subtree's density, its siblings and its place."""
     node, parent, depth = np.arange(len(tree.texts)), tree.parent, tree.depth
-    root = tree.roots[np.cumsum(depth == 0) - 1]
+    page = np.cumsum(depth == 0) - 1
+    root = tree.roots[page]
     has_role = dict(zip(ROLES, tree.role == np.arange(len(ROLES))[:, None]))
 
     def subtree(values: np.ndarray) -> np.ndarray:
@@ -31,8 +32,8 @@ def node_features(tree: Tree) -> np.ndarray:
 
     def best_of_page(merit: np.ndarray) -> np.ndarray:
         """The page's first node of the highest merit, which is its root if none has any."""
-        best = node[merit == np.maximum.reduceat(merit, tree.roots)[np.cumsum(depth == 0) - 1]]
-        return best[changes(root[best])][np.cumsum(depth == 0) - 1]
+        best = node[merit == np.maximum.reduceat(merit, tree.roots)[page]]
+        return best[changes(page[best])][page]
 
     own_chars = np.fromiter(map(len, tree.texts), np.int64)
     is_text = own_chars > 0
@@ -52,7 +53,8 @@ def node_features(tree: Tree) -> np.ndarray:
         *(values[parent] for values in (block_chars, link_density, page_share)),
     ]
 
-    marginal = ~is_text & (has_role["header"] | has_role["margin"] | has_role["form"])
+    site_header = has_role["header"] & ~has_role["main"][parent]
+    marginal = ~is_text & (site_header | has_role["margin"] | has_role["form"])
     noise = nearest(marginal | (tree.noise_words > 0))
     main = nearest((~is_text & has_role["main"]) | (tree.main_words > 0))
     markup = [is_text, *has_role.values(), tree.main_words, tree.noise_words, depth]

@@ -19,7 +19,7 @@ _SEMANTIC_TAGS = {
     "comments": ["section"],
     "form": ["form"],
 }
-_WRAPPER_NAMES = ["", "", "wrap", "page", "row", "content", "main", "has-sidebar", "with-nav"]
+_WRAPPER_NAMES = ["", "", "wrap", "page", "row", "content", "main", "has-nav", "content-sidebar"]
 
 
 def example_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
@@ -36,27 +36,45 @@ class _Page:
 
     def build(self) -> tuple[str, str]:
         above = self._some(0.6, self._notice, self._header, self._menu, self._advert)
-        column = self._article() + self._some(0.4, self._related, self._comments, self._advert)
-        column = self._wrapped(self._some(0.2, self._menu) + column)
-        columns = [column, self._some(0.6, self._sidebar)]
-        self._draw.shuffle(columns)
-        if self._chance(0.1):
-            columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
         below = self._some(0.2, self._form, self._notice) + self._some(0.9, self._footer)
-        body = self._wrapped(above + self._wrapped("".join(columns)) + below)
-        body = f"<form>{body}</form>" if self._chance(0.04) else body
+        body = (self._in_table if self._chance(0.12) else self._in_blocks)(above, below)
+        body = f"<form>{body}</form>" if self._chance(0.07) else body
         if self._chance(0.08):
             self._main_blocks = []
             body = self._draw.choice([self._article, self._body, self._main_prose])()
-        if self._chance(0.03):
+        if 1 in (self._named, self._semantic) and self._chance(0.08):
             self._main_blocks = []
-            body = self._menu() + self._some(self._named, self._header, self._footer)
+            body = self._some(0.35, self._header, self._menu, self._sidebar, self._footer)
         html = f"<html><body>{body}</body></html>" if self._chance(0.8) else body
         return html, "\n\n".join(self._main_blocks)
 
-    def _article(self) -> str:
+    def _in_blocks(self, above: str, below: str) -> str:
+        columns = [self._column(), self._some(0.6, self._sidebar)]
+        self._draw.shuffle(columns)
+        return self._wrapped(above + self._wrapped("".join(columns)) + below)
+
+    def _in_table(self, above: str, below: str) -> str:
+        """Cells may hold their parts without any element around them."""
+        if self._chance(0.5):
+            columns = [self._column(), self._sidebar()]
+        else:
+            above, below = self._links(), self._remark()
+            columns = [self._title() + self._body(), self._links()]
+        self._draw.shuffle(columns)
+        return f"<table><tr><td>{above}<tr><td>{'<td>'.join(columns)}<tr><td>{below}</table>"
+
+    def _column(self) -> str:
+        after = self._some(0.4, self._related, self._comments, self._advert)
+        return self._wrapped(self._some(0.2, self._menu) + self._article() + after)
+
+    def _title(self) -> str:
         level = self._draw.choice("111111112")
         title = self._some(0.9, lambda: f"<h{level}>{self._main(self._words(1, 14))}</h{level}>")
+        linked = title.replace("</", "</a></").replace(">", "><a>", 1)
+        return linked if self._chance(0.1) else title
+
+    def _article(self) -> str:
+        title = self._title() + self._some(0.15, lambda: f"<p>{self._main(self._words(2, 20))}</p>")
         body = self._body()
         if self._chance(0.15):
             tag = self._draw.choice(["section", "div"])
@@ -64,8 +82,9 @@ class _Page:
             body = "".join(f"<{tag}>{part}</{tag}>" for part in parts)
         if self._chance(0.25):
             body = f"<div{self._name(MAIN_WORDS)}>{body}</div>"
-        if self._chance(0.2 * self._semantic):
-            title = f"<header>{title}</header>"
+        if "<h1>" in title and self._chance(0.3):
+            tag = "header" if self._chance(self._semantic) else "div"
+            title = f"<{tag}{self._name(['', 'entry-header'])}>{title}</{tag}>"
         if self._chance(0.08):
             return title + self._part("article", body)
         return self._part("article", title + body + self._some(0.2 * self._named, self._comments))
@@ -75,6 +94,8 @@ class _Page:
         variety = self._draw.choice([0, 0.2, 0.5])
         for _ in range(self._draw.choice([1, 1, 2, 3, 5, 8, 14])):
             parts.append(f"<{tag}>{self._main_prose()}</{tag}>")
+            if tag == "p" and self._chance(0.04):
+                parts.append(f"<p><a>{self._main(self._words(1, 12))}</a></p>")
             if self._chance(variety):
                 parts.append(self._inset())
             if self._chance(0.12):

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.arrays import text_chunks
+from starforge.llm.arrays import offsets_of, text_chunks
 from starforge.llm.boosting import Forest, fit_forest
 from starforge.llm.documents import unicode_of
 from starforge.llm.dom import parse_pages
@@ -21,26 +21,23 @@ from starforge.llm.dom_features import node_features
 from starforge.llm.layouts import example_pages
 
 BLOCK_SEPARATOR = "\n\n"
-EXAMPLE_PAGES = 1200
-MAX_TRAINING_NODES = 40_000
+EXAMPLE_PAGES = 2000
+MAX_TRAINING_NODES = 100_000
 CHUNK_BYTES = 2**20
+_PAGES_AT_ONCE = 200
 
 
 def fit_main_text_model(
     examples: Sequence[tuple[str, str]], max_nodes: int = MAX_TRAINING_NODES
 ) -> Forest:
     """Fit on at most `max_nodes` nodes of some pages, each given as its HTML and its main text."""
-    tree = parse_pages([html for html, _ in examples])
-    wanted = [set(text.split(BLOCK_SEPARATOR)) - {""} for _, text in examples]
-    page = np.cumsum(tree.depth == 0) - 1
-    is_main = [text in wanted[number] for text, number in zip(tree.texts, page)]
-    main_before = np.concatenate([[0], np.cumsum(is_main)])
-    labels = (main_before[tree.end] > main_before[:-1]).astype(float)
+    some = range(0, len(examples), _PAGES_AT_ONCE)
+    parts = (_labelled_nodes(examples[at : at + _PAGES_AT_ONCE]) for at in some)
+    features, labels, page_sizes = map(np.concatenate, zip(*parts))
     # Nodes of small pages are drawn more readily, so that large pages don't drown them out.
-    draws = np.random.default_rng(0).random(len(page)) * np.bincount(page)[page]
-    chosen = np.argsort(draws)[:max_nodes]
+    chosen = np.argsort(np.random.default_rng(0).random(len(labels)) * page_sizes)[:max_nodes]
     return fit_forest(
-        node_features(tree)[chosen], labels[chosen], depth=6, rate=0.3, feature_share=0.5
+        features[chosen], labels[chosen], n_trees=90, depth=6, rate=0.3, feature_share=0.5
     )
 
 
@@ -90,3 +87,13 @@ def consistent_choice(parents: list[int], log_odds: list[float]) -> list[bool]:
     for node, parent in enumerate(parents):
         kept.append(gain[node] > 0 and (parent == node or kept[parent]))
     return kept
+
+
+def _labelled_nodes(examples: Sequence[tuple[str, str]]) -> tuple[np.ndarray, ...]:
+    """Each node's features, whether its subtree holds main text, and its page's number of nodes."""
+    tree = parse_pages([html for html, _ in examples])
+    wanted = [set(text.split(BLOCK_SEPARATOR)) - {""} for _, text in examples]
+    page = np.cumsum(tree.depth == 0) - 1
+    main_before = offsets_of([text in wanted[number] for text, number in zip(tree.texts, page)])
+    labels = (main_before[tree.end] > main_before[:-1]).astype(float)
+    return node_features(tree), labels, np.bincount(page)[page]

@@ -83,6 +83,21 @@ def test_the_article_of_a_hand_written_site(site):
         assert found.split("\n\n") == list(texts.values())[:5]
 
 
+@pytest.mark.parametrize(
+    "html, expected",
+    [
+        ("<article><p>a</p><p>b</p></article><footer>{0}{0}{0}</footer>", ["a", "b"]),
+        ("<article><h1>T</h1><p><a>link</a></p><p>{0}</p></article>", ["T", "link", "{0}"]),
+        ("<article><header><h1>T</h1></header><p>{0}<footer>tags</footer>", ["T", "{0}"]),
+        ("<main><p>{0}</p><div class=ad>{0}{0}</div><form><p>{0}<input></form></main>", ["{0}"]),
+        ("<nav><a>Home</a></nav><aside>{0}</aside>", []),
+    ],
+)
+def test_markup_outweighs_length_on_small_pages(html, expected):
+    text = prose(1, 25).replace("\n", " ")
+    assert main_texts([html.format(text)], default_model()) == ["\n\n".join(expected).format(text)]
+
+
 def test_accuracy_on_held_out_layouts():
     htmls, wanted = zip(*example_pages(300, seed=1))
     found = main_texts(list(htmls), default_model())
