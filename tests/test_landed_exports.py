@@ -12,8 +12,8 @@ from starforge.plans import queries, scheduled
 from starforge.plans.landing import find_faults
 from starforge.schemas import GAME_COLUMNS, Star
 from starforge.sinks.folder import FolderWarehouse
-from tests.support import odd_tables
-from tests.support.compare import assert_published_columns, assert_rows, rows
+from tests.support import odd_tables, plain_exports
+from tests.support.compare import assert_published_columns, assert_rows, rows, source_rows
 from tests.support.odd_tables import zipped
 from tests.support.stops import data_files, stopping
 
@@ -142,7 +142,7 @@ def test_reruns_skip_finished_exports_and_end_like_a_fresh_run(warehouse, land):
     assert data_files(warehouse.root) == stored
 
 
-def test_without_exports_there_are_no_faults_and_no_turns(spark, tmp_path):
-    empty = odd_tables.write(tmp_path, {})
-    assert queries.export_load_faults(spark, empty).isEmpty()
-    assert queries.scheduled_star_refresh(spark, empty).isEmpty()
+def test_both_queries_equal_plain_python(spark, data_dir):
+    exports = plain_exports.read_exports(source_rows(data_dir, "landed_exports"))
+    assert_rows(queries.export_load_faults(spark, data_dir), plain_exports.faults(exports))
+    assert_rows(queries.scheduled_star_refresh(spark, data_dir), plain_exports.refresh_log(exports))
