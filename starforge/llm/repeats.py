@@ -114,13 +114,18 @@ def _runs_to_sort(
 
 def _judge_runs(fragments: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """Ranges from `start` to `end`: repeats, or with their `bytes` what crowded lots left open."""
+    judge = partial(_judge_lots, length=length)
+    # With one key of one type, dropping repeated rows and the join share a shuffle of the text.
+    place = F.struct(*_PLACE).cast(f"struct<{_PLACE_TYPES}>").alias("place")
     return (
-        fragments.dropDuplicates(_PLACE)
-        .join(wanted, _PLACE)
+        fragments.select(place, "bytes")
+        .dropDuplicates(["place"])
+        .join(wanted.select(place, "runs"), "place")
+        .select("place.*", "bytes", "runs")
         .mapInArrow(_cut_runs, f"{_PLACE_TYPES}, lot bigint, crowded boolean, bytes binary")
         .repartition("lot")
         .sortWithinPartitions("lot")
-        .mapInArrow(partial(_judge_lots, length=length), f"{_PLACE_TYPES}, end bigint, bytes binary")
+        .mapInArrow(judge, f"{_PLACE_TYPES}, end bigint, bytes binary")
     )
 
 
@@ -224,7 +229,8 @@ def _cut_out(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
     owner, starts, ends = owner[opens], starts[opens], ends[np.roll(opens, -1)]
 
     bounds = np.column_stack([starts, ends]).ravel()
-    stays = np.repeat(np.arange(len(bounds) + 1) % 2 == 0, np.diff(bounds, prepend=0, append=len(data)))
+    lengths = np.diff(bounds, prepend=0, append=len(data))
+    stays = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
     first_span = np.searchsorted(owner, np.arange(len(texts) + 1))
     remainder = from_buffer(data[stays], offsets - offsets_of(ends - starts)[first_span])
     merged = pa.StructArray.from_arrays(
