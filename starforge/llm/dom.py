@@ -103,7 +103,10 @@ class Tree(NamedTuple):
     controls: np.ndarray
 
 
-_PARENT, _END, _DEPTH, _ROLE, _, _, _, _TAGS, _CONTROL_COUNT = range(9)
+# While a page is read, each node is a list of its entries in the tree's arrays.
+_END, _DEPTH, _ROLE, _TAGS, _CONTROL_COUNT = map(
+    Tree._fields[2:].index, ("end", "depth", "role", "tags", "controls")
+)
 
 
 def parse_pages(pages: list[str]) -> Tree:

@@ -19,8 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.anchors import Anchoring, Runs
-from starforge.llm.arrays import changes, from_buffer, offsets_of, ranges, slices_of
-from starforge.llm.arrays import text_slices, to_buffer, whole_groups
+from starforge.llm.arrays import (
+    changes,
+    from_buffer,
+    offsets_of,
+    ranges,
+    slices_of,
+    text_slices,
+    to_buffer,
+    whole_groups,
+)
 from starforge.llm.documents import text_of, unused_name, with_fields
 from starforge.llm.suffix_array import later_occurrences
 from starforge.operators.frames import named, union_all

@@ -29,9 +29,9 @@ def test_the_decisions_of_every_stage_take_effect(spark, odd_dir):
     assert sorted(row.text for row in distinct) == sorted({row.text for row in good})
     assert ids(unlike, planted) == [9, 501, 503]
 
-    (changed,) = {row.text for row in masked} - {row.text for row in unlike}
-    assert changed.endswith(". [SECRET]") and len(masked) == len(unlike)
-    assert all(row.n_chars == len(row.text) and row.score == row.identity == "x" for row in masked)
+    (changed,) = set(masked) - set(unlike)
+    assert changed.text.endswith(". [SECRET]") and changed.n_chars == len(changed.text)
+    assert len(masked) == len(unlike) and all(row.score == row.identity == "x" for row in masked)
 
     pieces = brute_force.pieces([row[:2] for row in masked], PACKING_TOKENIZER, 4096)
     assert_rows([row[:5] for row in packed], [(*row, zlib.crc32(ids)) for *row, ids in pieces])
