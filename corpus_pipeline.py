@@ -12,6 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm.documents import unused_name
 from starforge.llm.exact_dedup import drop_exact_duplicates
 from starforge.llm.quality_classifier import fit_line_model, keep_good_documents
 from starforge.llm.queries import packing_plan, training_labels
@@ -45,11 +46,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets masked and `n_chars` counted anew. Null texts stay null."""
-    masked = redact_secrets(docs)
-    if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+    """Keep every row. A text with secrets has them masked and its `n_chars` counted anew.
+
+    All other rows, those with a null or empty text too, stay exactly as they are.
+    """
+    given = unused_name(docs, "given")
+    masked = redact_secrets(docs.withColumn(given, F.col("text")))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        recounted = F.when(F.col("text") != F.col(given), length).otherwise(F.col("n_chars"))
+        masked = masked.withColumn("n_chars", recounted)
+    return masked.drop(given)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
