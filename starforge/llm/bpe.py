@@ -24,9 +24,9 @@ from starforge.llm.documents import unicode_of
 from starforge.llm.tokens import WordCache
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_BYTES = 2 * 2**20
+CHUNK_BYTES = 2**20
 LONG_WORD_BYTES = 64
-_ROWS_AT_ONCE = 2**19
+_ROWS_AT_ONCE = 2**17
 
 # A row is a token at the bytes [start, stop) with the token after it. The right row of a contracted
 # pair lives on as the merged token, since it already knows what follows.
