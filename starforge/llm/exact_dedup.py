@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from starforge.llm.documents import first_per_key, text_of, unused_name
 from starforge.scratch import materialize, materialize_counted, release
 
-# The least share that Spark's summary supports. It bounds summary and broadcast at 10,000 rows.
-HEAVY_SHARE = 1e-4
+# Each task's summary, all of which are merged in one place, and the broadcast have 1,000 rows.
+HEAVY_SHARE = 1e-3
 
 
 def mark_exact_duplicates(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
