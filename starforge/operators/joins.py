@@ -11,6 +11,8 @@ from starforge.session import shuffle_partitions
 ROWS_PER_SALT = 500
 MAX_ID_RANGES = 64
 _ID_CELL_BITS = 12
+# Fewer ids than this fill no page that a scan could skip.
+_MIN_ID_GAP = 2_000
 
 
 def join_null_safe(
@@ -43,10 +45,11 @@ def rows_with_ids(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     low, high = batch.agg(F.min(key), F.max(key)).first()
     if low is None:
         return table.limit(0)
-    cell = F.shiftright(key, max(0, (high - low).bit_length() - _ID_CELL_BITS))
-    ids = batch.select(key).dropna()
+    shift = max(0, (high - low).bit_length() - _ID_CELL_BITS)
+    ids, cell = batch.select(key).dropna(), F.shiftright(key, shift)
     cells = sorted(row[1:] for row in ids.groupBy(cell).agg(F.min(key), F.max(key)).collect())
-    by_gap = sorted(range(1, len(cells)), key=lambda at: cells[at - 1][1] - cells[at][0])
+    gaps = {at: cells[at][0] - cells[at - 1][1] for at in range(1, len(cells))}
+    by_gap = sorted((at for at in gaps if gaps[at] > _MIN_ID_GAP), key=gaps.get, reverse=True)
     cuts = [0, *sorted(by_gap[: MAX_ID_RANGES - 1]), len(cells)]
     ranges = [(cells[start][0], cells[stop - 1][1]) for start, stop in zip(cuts, cuts[1:])]
     return table.where(_in_ranges(F.col(key), ranges)).join(ids, key, "left_semi")

@@ -11,7 +11,13 @@ from starforge.operators.triage import triage
 from starforge.plans.natural import with_result
 from starforge.plans.updates import newest_fit_updates, refused_updates, version
 from starforge.schemas import GAME_COLUMNS, StarSource
-from starforge.scratch import materialize, materialize_counted, scratch_scope
+from starforge.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_with,
+    release,
+    scratch_scope,
+)
 from starforge.sinks.folder import FolderWarehouse
 from starforge.sinks.incremental import IncrementalTable
 
@@ -107,20 +113,21 @@ class MatchStore:
         it, and compacting again completes it.
         """
         changes, seasons = self._changes.read_for_change(), self._seasons.read_for_change()
-        folders = F.explode(F.array_compact(F.array("season_folder", "old_folder")))
-        touched, n_touched = materialize_counted(
-            changes.select(folders.alias("season_folder")).distinct()
+        latest = materialize(_latest(changes))
+        touched, seen = materialize_with(
+            _touched_folders(changes, latest), some=F.count("*"), losing=F.count_if(~F.col("gains"))
         )
-        if n_touched:
+        if seen["some"]:
+            rows = _overlaid(_in_folders(seasons, touched), latest)
             with scratch_scope(self._warehouse.spark):
-                latest = materialize(_latest(changes))
-                rows = _overlaid(_in_folders(seasons, touched), latest)
-                # Writing a row of nulls clears a folder in the same job as all the others.
-                emptied = _emptied_folders(seasons, latest, touched)
-                rows = rows.unionByName(emptied, allowMissingColumns=True)
+                if seen["losing"]:
+                    # Writing a row of nulls clears a folder in the same job as all the others.
+                    emptied = _emptied_folders(seasons, latest, touched.where(~F.col("gains")))
+                    rows = rows.unionByName(emptied, allowMissingColumns=True)
                 self._seasons.rewrite_partitions(rows)
             self._changes.clear()
-        return touched
+        release(latest)
+        return touched.select("season_folder")
 
 
 def season_folder(season: Column) -> Column:
@@ -150,12 +157,17 @@ def _in_folders(seasons: DataFrame, folders: DataFrame) -> DataFrame:
     return seasons.join(folders.where(F.col("season_folder") > ""), "season_folder", "left_semi")
 
 
-def _emptied_folders(seasons: DataFrame, latest: DataFrame, touched: DataFrame) -> DataFrame:
-    losing, n_losing = materialize_counted(touched.join(latest, "season_folder", "left_anti"))
-    if not n_losing:
-        return losing
+def _touched_folders(changes: DataFrame, latest: DataFrame) -> DataFrame:
+    """The folders that the changes enter or leave, and whether each `gains` a row in the end."""
+    passed = F.explode(F.array_compact(F.array("season_folder", "old_folder")))
+    folders = changes.select(passed.alias("season_folder"), F.lit(False).alias("gains"))
+    ends = latest.select("season_folder", F.lit(True))
+    return folders.union(ends).groupBy("season_folder").agg(F.max("gains").alias("gains"))
+
+
+def _emptied_folders(seasons: DataFrame, latest: DataFrame, losing: DataFrame) -> DataFrame:
     filled = _overlaid(_in_folders(seasons, losing), latest).select("season_folder").distinct()
-    return materialize(losing.join(filled, "season_folder", "left_anti"))
+    return materialize(losing.join(filled, "season_folder", "left_anti").select("season_folder"))
 
 
 def _newer_than(known: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -164,6 +176,6 @@ def _newer_than(known: DataFrame, incoming: DataFrame) -> DataFrame:
     state = F.struct(version().alias("version"), values.alias("values"), "action", "season_folder")
     compared = incoming.join(known.select("game_id", state.alias("old")), "game_id", "left")
     action = F.when(old.isNull(), "inserted").when(values != old["values"], "updated")
-    return _stored_form(compared.where(old.isNull() | (version() > old["version"]))).withColumns(
-        {"action": action.otherwise(old["action"]), "old_folder": old["season_folder"]}
-    ).drop("old")
+    winners = _stored_form(compared.where(old.isNull() | (version() > old["version"])))
+    marks = {"action": action.otherwise(old["action"]), "old_folder": old["season_folder"]}
+    return winners.withColumns(marks).drop("old")

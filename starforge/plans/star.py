@@ -12,11 +12,10 @@ from starforge.functions.dates import DAY_LENGTH, date_parts, weekday_name
 from starforge.functions.numbers import is_number
 from starforge.functions.text import strip_whitespace
 from starforge.operators.conform import Conformance
-from starforge.operators.frames import fan_out
 from starforge.operators.joins import with_attributes
 from starforge.operators.keys import StoredMembers, look_up, numbered, surrogate_keys
 from starforge.schemas import Star, StarSource
-from starforge.scratch import materialize_with
+from starforge.scratch import materialize_counted, materialize_with
 
 GAME_DATES = StarSource.GAMES.only("date")
 
@@ -35,19 +34,16 @@ def match_tables(games: DataFrame, strict: bool = False) -> dict[str, DataFrame]
 
     One aggregation finds the members of both, and only distinct date texts are parsed.
     """
-    is_day, nothing = F.col("is_day"), F.lit(None)
-    both = fan_out(
-        {"is_day": F.lit(True), "date": _day_part(games), "season": nothing},
-        {"is_day": F.lit(False), "date": nothing, "season": F.col("season")},
-    )
+    is_day, texts = F.col("is_day"), games.select(_day_part(games).alias("date"), "season")
+    both = texts.groupingSets([["date"], ["season"]], "date", "season")
     found, seen = materialize_with(
-        games.select(both).distinct(),
+        both.agg((F.grouping("date") == 0).alias("is_day")),
         n_days=F.count_if(is_day),
         n_seasons=F.count_if(~is_day),
         all_numbers=F.min(is_number(F.col("season"))),
     )
-    dates, names = match_days(found.where(is_day), strict), found.where(~is_day).select("season")
-    days = with_calendar(numbered(StoredMembers(dates, seen["n_days"]), "date_id"))
+    days = _numbered_days(found.where(is_day), seen["n_days"], strict)
+    names = found.where(~is_day).select("season")
     seasons = numbered(StoredMembers(names, seen["n_seasons"], seen["all_numbers"]), "season_id")
     fact = fact_match(games, days, seasons, strict)
     return {"fact_match": fact, "dim_season": seasons, "dim_time": days}
@@ -60,8 +56,8 @@ def dim_season(games: DataFrame) -> DataFrame:
 
 def dim_time(games: DataFrame, strict: bool = False) -> DataFrame:
     """The days on which games took place, numbered 1..N in order, null last."""
-    dates = games.select(_day_part(games).alias("date")).distinct()
-    return with_calendar(surrogate_keys(match_days(dates, strict), "match_date", "date_id"))
+    dates, size = materialize_counted(games.select(_day_part(games).alias("date")).distinct())
+    return _numbered_days(dates, size, strict)
 
 
 def dim_club(clubs: DataFrame) -> DataFrame:
@@ -112,6 +108,10 @@ def described_matches(tables: Mapping[str, DataFrame]) -> DataFrame:
     return with_attributes(fact, dimensions)
 
 
+def _numbered_days(dates: DataFrame, size: int, strict: bool) -> DataFrame:
+    return with_calendar(numbered(StoredMembers(match_days(dates, strict), size), "date_id"))
+
+
 def _day_part(games: DataFrame) -> Column:
     """The date without any time of day, so that one day has one text."""
     is_text = dict(games.dtypes)["date"] == "string"

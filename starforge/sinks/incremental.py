@@ -65,10 +65,11 @@ class IncrementalTable:
             self._write(self._grouped(rows), "overwrite")
 
     def clear(self) -> None:
-        """Leave the table without rows."""
+        """Leave the table without files, as a partitioned write of no rows does."""
         if self._warehouse.exists(self._name) or self._warehouse.pending(self._name):
             with self._warehouse.changing([self._name], _CLEARING):
-                self._write(empty_frame(self._spark, self._ddl), "overwrite")
+                nothing = empty_frame(self._spark, self._ddl)
+                self._write(nothing, "overwrite", partition=self.columns[0])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
@@ -126,10 +127,13 @@ class IncrementalTable:
             return rows.repartitionByRange(*self._order)
         return rows.hint("rebalance", self._partition) if self._partition else rows
 
-    def _write(self, rows: DataFrame, mode: str, scope: str = "static") -> None:
+    def _write(
+        self, rows: DataFrame, mode: str, scope: str = "static", partition: str | None = None
+    ) -> None:
         rows = rows.select(*self.columns)
         writer = rows.write
         if self._order:
             writer = rows.sortWithinPartitions(*self._order).write
             writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
-        writer.option("partitionOverwriteMode", scope).parquet(self.path, mode, self._partition)
+        writer = writer.option("partitionOverwriteMode", scope)
+        writer.parquet(self.path, mode, partition or self._partition)
