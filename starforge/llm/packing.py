@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starforge.llm.documents import unused_name
 from starforge.operators.frames import union_all
 from starforge.operators.windows import with_running_totals
-from starforge.scratch import materialize, materialize_built, materialize_with, short_lived_shuffles
+from starforge.scratch import materialize_built, materialize_with, short_lived_shuffles
 
 SEQUENCE_TOKENS = 4096
 
