@@ -75,13 +75,18 @@ class MatchStore:
             ]
             in_parallel(spark, writes)
 
+    def upsert(self, updates: DataFrame) -> None:
+        """`merge` a batch, with its refused deliveries in `quarantined_updates`.
+
+        Seasons are rewritten only once that is due, however many of them the batch touches.
+        """
+        self._merge_and_report(updates)
+        if self.needs_compaction():
+            self.compact()
+
     def apply(self, updates: DataFrame) -> DataFrame:
-        """`merge` a batch, with its refused deliveries in `quarantined_updates`, and `compact`."""
-        steps = [
-            lambda: self.merge(updates),
-            lambda: self._warehouse.report("quarantined_updates", refused_updates(updates)),
-        ]
-        in_parallel(self._warehouse.spark, steps)
+        """Like `upsert`, but `compact` at once, for readers of the season folders themselves."""
+        self._merge_and_report(updates)
         return self.compact()
 
     def merge(self, updates: DataFrame) -> int:
@@ -129,6 +134,13 @@ class MatchStore:
         release(latest)
         return touched.select("season_folder")
 
+    def _merge_and_report(self, updates: DataFrame) -> None:
+        steps = [
+            lambda: self.merge(updates),
+            lambda: self._warehouse.report("quarantined_updates", refused_updates(updates)),
+        ]
+        in_parallel(self._warehouse.spark, steps)
+
 
 def season_folder(season: Column) -> Column:
     """A season's folder: its year, or a digest for text that can't be trusted as a folder name."""

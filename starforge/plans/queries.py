@@ -230,7 +230,7 @@ def fact_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -
     """Store the exported games, merge the updates into them, and show what became of each game."""
     store = MatchStore(open_folder(spark, target))
     store.load(read_table(spark, data_dir, "games"))
-    store.apply(read_table(spark, data_dir, "game_updates"))
+    store.upsert(read_table(spark, data_dir, "game_updates"))
     return store.read().select(*GAME_COLUMNS, "result", "action")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.periods import export_dates
 from starforge.operators.triage import triage
-from starforge.plans import dimensions, dirty_loads, queries, sql
+from starforge.plans import dimensions, dirty_loads, match_store, queries, sql
 from starforge.plans.history import ClubNameHistory, CompetitionHistory
 from starforge.plans.match_store import MatchStore
 from starforge.plans.refresh import refresh_matches
@@ -103,6 +103,20 @@ def test_a_merge_rewrites_only_touched_seasons_and_only_once(warehouse, store, c
     assert data_files(warehouse.root) == files
 
 
+def test_an_upsert_rewrites_seasons_only_once_that_is_due(warehouse, store, changes, monkeypatch):
+    files = data_files(warehouse.path("matches"))
+    with stopping(IncrementalTable, "append", after=True):
+        store.upsert(changes)
+    store.upsert(changes)
+    assert_rows(store.read().select("game_id", "season", "action"), MERGED)
+    assert data_files(warehouse.path("matches")) == files
+
+    monkeypatch.setattr(match_store, "MAX_CHANGE_FILES", 0)
+    store.upsert(changes)
+    assert_rows(store.read().select("game_id", "season", "action"), MERGED)
+    assert not data_files(warehouse.path("match_changes"))
+
+
 @pytest.mark.parametrize(
     ("step", "after", "skip"), [("append", True, 0), ("put", True, 0), ("_write", False, 2)]
 )
