@@ -2,15 +2,17 @@
 
 One tolerant lexer serves for shell, Python, JavaScript, Go, Ruby, JSON, YAML, INI and the like,
 because documents mix them with prose and don't say what they hold. Only the lines that can hold an
-assignment are lexed, each once.
+assignment are lexed, each once, together with those on which its value goes on.
 """
 
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+from starforge.llm.long_literals import LongLiterals, line_end
+
 # Every form of assignment has one of these.
-CUE = re.compile(r"[=:]|</|\([\"']|#define")
+CUE = re.compile(r"[=:]|</|\([\"']|#define|ENV ")
 _TOKEN = re.compile(
     r"""
       (?P<string>(?<![\w\\]) [bfru]{0,2}
@@ -27,6 +29,8 @@ _REFERENCE = re.compile(r"(?:\$\{?|\{|%\()(\w+)")
 _RECEIVER = re.compile(r"^(?:[$@-]+|self\.|this\.|cls\.)")
 # What may stand between the parts of one value: concatenations and fallbacks.
 _CONNECTIVES = frozenset({"+", ".", "..", "||", "or"})
+_DECLARATIONS = frozenset({"const", "let", "local", "var"})
+_STRING_ON_NEXT_LINE = re.compile(r"""\n[ \t]*+(?P<connective>[+.][ \t]*+)?[bfru]{0,2}["'`]""")
 
 
 class Token(NamedTuple):
@@ -51,9 +55,9 @@ _NOTHING = Token("mark", 0, 0, "")
 
 def assignments(text: str) -> list[Assignment]:
     """All assignments in text order. A name on the right stands for its latest assignment."""
-    found, latest = [], {}
+    found, latest, label = [], {}, None
     for tokens in _lexed_lines(text):
-        for target, operands in _statements(tokens):
+        for target, operands in _side_by_side(tokens) or _statements(tokens):
             literals, sources = [], []
             for operand in operands:
                 names = _REFERENCE.findall(operand.text)
@@ -64,17 +68,39 @@ def assignments(text: str) -> list[Assignment]:
                 if not known:
                     literals.append(operand)
             name = _RECEIVER.sub("", target.text)
+            role = name.lower()
+            if role == "value" and label:  # name: NAME, value: ...
+                name = label
+            label = operands[0].text if operands and role in ("key", "name") else None
             latest[name] = len(found)
             found.append(Assignment(name, literals, sources))
     return found
 
 
 def _lexed_lines(text: str) -> Iterator[list[Token]]:
-    end = 0
+    """The tokens of each line with a cue, and of the lines that continue it."""
+    long_literals, end = LongLiterals(text), 0
     while cue := CUE.search(text, end):
-        start, end = text.rfind("\n", 0, cue.start()) + 1, text.find("\n", cue.end())
-        end = len(text) if end < 0 else end
-        yield [token for match in _TOKEN.finditer(text, start, end) for token in _tokens(match)]
+        tokens, depth, end = [], 0, text.rfind("\n", 0, cue.start())
+        while not tokens or _goes_on(tokens[-1], depth, _STRING_ON_NEXT_LINE.match(text, end)):
+            if tokens and tokens[-1].text == "\\":
+                tokens.pop()
+            start, end = end + 1, line_end(text, end + 1)
+            for match in _TOKEN.finditer(text, start, end):
+                tokens += _tokens(match)
+                depth += (match[0] == "(") - (match[0] == ")")
+                if match.lastgroup == "assign" and (span := long_literals.at(match.end(), start)):
+                    tokens += [Token("string", *span, text[slice(*span)]), _NOTHING]
+        yield tokens
+
+
+def _goes_on(last: Token, depth: int, next_string: re.Match | None) -> bool:
+    """Whether a line that ends in `last`, within `depth` brackets, takes in the next one."""
+    if not next_string:
+        return False
+    if last.kind == "string":
+        return depth > 0 or bool(next_string["connective"])
+    return last.kind == "assign" or last.text in _CONNECTIVES or last.text in ("(", "\\")
 
 
 def _tokens(match: re.Match) -> list[Token]:
@@ -86,39 +112,66 @@ def _tokens(match: re.Match) -> list[Token]:
     return [part(match.lastgroup, "body" if match.lastgroup == "string" else 0)]
 
 
+def _side_by_side(line: list[Token]) -> list[tuple[Token, list[Token]]]:
+    """Each name with its own value if the line is `a, b = x, y`, and otherwise nothing."""
+    signs = [at for at, token in enumerate(line) if token.kind == "assign"]
+    if len(signs) != 1 or line[signs[0]].text not in ("=", ":="):
+        return []
+    names = line[line[0].text in _DECLARATIONS : signs[0]]
+    values = line[signs[0] + 1 :][: len(names)]
+    if len(values) != len(names) or not (_is_list(names) and _is_list(values)):
+        return []
+    return [(name, [value]) for name, value in zip(names[::2], values[::2])]
+
+
+def _is_list(tokens: list[Token]) -> bool:
+    items, commas = tokens[::2], tokens[1::2]
+    return (
+        len(items) == len(commas) + 1 > 1
+        and all(item.kind in ("word", "string") for item in items)
+        and all(comma.text == "," for comma in commas)
+    )
+
+
 def _statements(line: list[Token]) -> Iterator[tuple[Token, list[Token]]]:
     """The target and the operands of each assignment in a line."""
     tokens = [_NOTHING] * 4 + line + [_NOTHING] * 4
     for at in range(4, len(tokens) - 4):
         token, before, target = tokens[at], tokens[at - 1], _NOTHING
         if token.kind == "assign":
-            if before.text == "]":  # settings["name"] = ...
+            if before.text == "]" and tokens[at - 2].text == "[":  # char name[] = ...
+                target = tokens[at - 3]
+            elif before.text == "]" and tokens[at - 2].text.isdigit():  # char name[32] = ...
+                target = tokens[at - 4]
+            elif before.text == "]":  # settings["name"] = ...
                 target = tokens[at - 2]
             elif token.text == "=" and tokens[at - 2].text == ":":  # name: Type = ...
                 yield tokens[at - 3], _operands(tokens, at + 1)
                 target = before
-            elif before.text == "value" and tokens[at - 4].text in ("key", "name"):
-                target = tokens[at - 2]  # key="name" value=...
+            elif tokens[at - 3].text in _DECLARATIONS:  # var name Type = ...
+                yield tokens[at - 2], _operands(tokens, at + 1)
+                target = before
             else:
                 target = before
         elif token.text == "," and before.kind == "string" and tokens[at - 2].text == "(":
             target = before  # put("name", ...)
         elif token.text == "(" and before.text.rpartition(".")[2].startswith("set"):
             target = before  # setName(...)
-        elif before.text == "#define":
+        elif before.text in ("#define", "ENV"):
             target = token
         if target.kind in ("word", "string"):
             yield target, _operands(tokens, at + 1)
 
 
 def _operands(tokens: list[Token], at: int) -> list[Token]:
-    """The strings and bare words of the value that starts here. Calls and lookups are no values."""
+    """The strings and bare words of the value that starts here. Calls and keys are no values."""
     operands = []
     at += tokens[at].text == "("
     while tokens[at].kind in ("word", "string"):
         operand, following = tokens[at], tokens[at + 1]
         is_applied = following.start == operand.end and following.text in ("(", "[")
-        if operand.kind == "word" and is_applied:
+        is_nested_key = operand.kind == "string" and following.text == ":"
+        if (operand.kind == "word" and is_applied) or (is_nested_key and not operands):
             break
         operands.append(operand)
         if following.kind == "word" and following.text in _CONNECTIVES:

@@ -17,6 +17,7 @@ from tests.support.compare import assert_rows
 
 VALUE = "Zq7!mV2#xLp9"
 PARTS = ["token", "API_KEY", "ſecret", "AKIA", *"=: \"'\n😀", "0a" * 8, "B2" * 3]
+SYNTAX = ["pwd", "name", "value", "var ", "ENV ", '"""', "<<E", "E", *"=:|,+()[]`\\ \"\n"]
 
 
 def literals(text):
@@ -48,6 +49,18 @@ def test_pattern_spans_equal_brute_force(text):
         'source.setPassword("{}");',
         'a = "{}"\nb = a\nother = 1\nself.password = b',
         'PART="{}"\nDB_PASS="${{PART}}"',
+        'user, pwd = "Adm1n!Adm1n!", "{}"',
+        'var pwd, user = "{}", "Adm1n!Adm1n!"',
+        'var dbPass string = "{}"',
+        'static char psk[] = "{}";',
+        'char psk[64] = "{}";',
+        "ENV DB_PASS {}",
+        "env:\n  - name: DB_PASS\n    value: {}",
+        '{{"Name": "db_pass", "Value": "{}"}}',
+        'const dbPass =\n    "{}";',
+        'db_pass = \\\r\n    "{}"',
+        'db_pass = """{}"""',
+        "script: |\n  export DB_PASS={}\n  run",
         'x = "{}"\nheaders = {{"Authorization": f"Bearer {{x}}"}}',
     ],
 )
@@ -55,6 +68,40 @@ def test_literals_that_reach_a_sensitive_name_are_found(template):
     assert literals("Près d'ici 😀\n" + template.format(VALUE)) == [VALUE]
 
 
+@pytest.mark.parametrize(
+    "template",
+    [
+        'private_key = """\n  {}\n"""\nport = 80',
+        "pem = r'''{}'''\nsigning_key = pem",
+        "const privateKey = `{}`;",
+        "private_key: |\n  {}\n\nport: 80",
+        "private_key: >-\r\n  {}",
+        "private_key = <<-EOT\n  {}\n  EOT\nport = 80",
+        "PRIVATE_KEY=$(cat <<'END'\n{}\nEND\n)",
+    ],
+)
+def test_a_literal_of_several_lines_is_found_whole(template):
+    key = "-----BEGIN MADE-UP KEY-----\n  bWFkZSB1cCBmb3I\n\n  YSB0ZXN0==\n  -----END-----"
+    assert literals("Près d'ici 😀\n" + template.format(key)) == [key]
+
+
+def test_a_block_in_a_list_ends_at_the_next_key():
+    assert literals(f"- passphrase: |\n    {VALUE}\n  user: Adm1n!Adm1n!") == [VALUE]
+
+
+@pytest.mark.parametrize(
+    "template", ['pwd = (\n  "{}"\n  "{}"\n)', 'pwd = "{}" +\n  "{}";', 'pwd = "{}"\n  + "{}";']
+)
+def test_a_value_is_followed_over_line_ends(template):
+    text = template.format(VALUE, "T4il$Part9") + '\n"Oth3r!Oth3r!"'
+    assert literals(text) == [VALUE, "T4il$Part9"]
+
+
+@given(st.lists(st.sampled_from([*SYNTAX, VALUE]), max_size=30).map("".join))
+def test_any_mix_of_syntax_gives_spans_within_the_text(text):
+    assert all(0 <= start < end <= len(text) for _, start, end in secret_spans(text))
+
+
 def test_concatenations_and_reassignments_are_followed():
     text = f'head = "Old1!Old2!"\nhead = "{VALUE}"\ndb_pass = head + "T4il$Part9"'
     assert literals(text) == [VALUE, "T4il$Part9"]
@@ -72,6 +119,13 @@ def test_concatenations_and_reassignments_are_followed():
         'password_file = "/run/Secrets/db1"',
         "The secret: it's all in the timing.",
         'pass: "Please enter it again"',
+        f'pwd = ""\n"{VALUE}"',
+        f'pwd = """\n{VALUE}',
+        f"pwd = <<END\n{VALUE}",
+        f"notes: |\n  {VALUE}",
+        f'credentials:\n  "{VALUE}": 1',
+        f"- name: COLOUR\n  value: {VALUE}",
+        f'pwd, title = None, "{VALUE}"',
     ],
 )
 def test_harmless_assignments_are_left_alone(text):
@@ -87,6 +141,14 @@ def test_hostile_lines_take_linear_time():
     assert time.process_time() - start < 20
 
 
+def test_hostile_blocks_take_linear_time():
+    start = time.process_time()
+    secret_spans("".join(f"pwd = <<T{n}\n" for n in range(30_000)))
+    for unit in ["pwd: |\n", 'pwd = """', "a=`", '"a" +\n', 'pwd = (\n"a"\n', "pwd = <<E\n"]:
+        secret_spans("pwd = " + unit * 30_000 + "\nE")
+    assert time.process_time() - start < 20
+
+
 def test_odd_rows_are_scanned_and_redacted(spark):
     text = f"é token = {'ab12' * 8} and AKIA{'Q' * 16}\npwd = '{VALUE}'"
     docs = documents(spark, [*odd_rows(), (0, text)]).withColumn("secrets", F.lit("x"))
