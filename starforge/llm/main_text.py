@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starforge.llm.arrays import offsets_of, text_chunks
 from starforge.llm.boosting import Forest, fit_forest
 from starforge.llm.documents import unicode_of
-from starforge.llm.dom import parse_pages
+from starforge.llm.dom import Tree, parse_pages
 from starforge.llm.dom_features import node_features
 from starforge.llm.layouts import example_pages
 
@@ -67,7 +67,8 @@ def extract_main_text(pages: DataFrame, model: Forest | None = None) -> DataFram
 def main_texts(htmls: list[str], model: Forest) -> list[str]:
     """The main text of each of some pages."""
     tree = parse_pages(htmls)
-    kept = consistent_choice(tree.parent.tolist(), model.log_odds(node_features(tree)).tolist())
+    log_odds = np.where(_repeats_its_parent(tree), 0, model.log_odds(node_features(tree)))
+    kept = consistent_choice(tree.parent.tolist(), log_odds.tolist())
     blocks = [text if keep else "" for text, keep in zip(tree.texts, kept)]
     pages = (blocks[root : tree.end[root]] for root in tree.roots)
     return [BLOCK_SEPARATOR.join(filter(None, page)) for page in pages]
@@ -89,6 +90,17 @@ def consistent_choice(parents: list[int], log_odds: list[float]) -> list[bool]:
     return kept
 
 
+def _repeats_its_parent(tree: Tree) -> np.ndarray:
+    """True for a wrapper around a single node that itself fills a wrapper of the same markup.
+
+    It is no new evidence. If each one counted, deep nesting alone would outweigh the text in it.
+    """
+    node, parent = np.arange(len(tree.texts)), tree.parent
+    wraps = (tree.end > node + 1) & (tree.end == np.roll(tree.end, -1))
+    markup = np.stack([tree.role, tree.main_words, tree.noise_words])
+    return (parent != node) & wraps & wraps[parent] & (markup == markup[:, parent]).all(axis=0)
+
+
 def _labelled_nodes(examples: Sequence[tuple[str, str]]) -> tuple[np.ndarray, ...]:
     """Each node's features, whether its subtree holds main text, and its page's number of nodes."""
     tree = parse_pages([html for html, _ in examples])
