@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from starforge.matches import counted_games, sides
 from starforge.operators.joins import join_null_safe
-from starforge.operators.windows import with_rank
-from starforge.scratch import materialize
+from starforge.operators.windows import split_by_group_size, with_rank
+from starforge.scratch import materialize, materialize_counted
+from starforge.sizing import bounded_tasks, in_bounded_tasks
 
 LEAGUE = ("competition_id", "season")
 
@@ -43,11 +44,48 @@ def standings_by_day(games: DataFrame) -> DataFrame:
     Points never fall, so a club that has passed a level stays above it. The clubs ahead of one
     with p points are therefore the passings of level p so far, a running count over days. That
     takes work in proportion to the games, where comparing clubs would take their square.
+
+    A league that fits into a task is shuffled once and worked out there. A larger one is spread by
+    club for its totals and by level for its positions.
     """
+    with bounded_tasks(games.sparkSession, 2 * games.count()):
+        played = sides(counted_games(games, dated=True))
+        results, n_results = materialize_counted(
+            played.select(*LEAGUE, "club_id", "match_date", "margin", "points")
+        )
+        small, large = split_by_group_size(results, LEAGUE, n_results)
+        standings = _standings_in_place(in_bounded_tasks(small, LEAGUE, n_results))
+        return standings if large is None else standings.unionByName(_spread_standings(large))
+
+
+def _standings_in_place(results: DataFrame) -> DataFrame:
+    club_days, level, points = _club_days(results), F.col("level"), F.col("points")
+    return (
+        _with_levels(club_days)
+        .withColumn("position", _position((level < points).cast("int")))
+        .where(level == points)
+        .select(*club_days.drop("won").columns, "position")
+    )
+
+
+def _spread_standings(results: DataFrame) -> DataFrame:
+    club_days, level, points = materialize(_club_days(results)), F.col("level"), F.col("points")
+    positions = materialize(
+        _with_levels(club_days)
+        .groupBy(*LEAGUE, "level", "match_date")
+        .agg(F.count_if(level < points).alias("passed"), F.bool_or(level == points).alias("asked"))
+        .withColumn("position", _position(F.col("passed")))
+        .where("asked")
+        .select(*LEAGUE, level.alias("points"), "match_date", "position")
+    )
+    return join_null_safe(club_days.drop("won"), positions, ["match_date", "points", *LEAGUE])
+
+
+def _club_days(results: DataFrame) -> DataFrame:
+    """Each club's totals after each of its days, and the points that it `won` on that day."""
     so_far = Window.partitionBy("club_id", *LEAGUE).orderBy("match_date")
-    club_days = materialize(
-        sides(counted_games(games, dated=True))
-        .groupBy(*LEAGUE, "club_id", "match_date")
+    return (
+        results.groupBy(*LEAGUE, "club_id", "match_date")
         .agg(
             F.count("*").alias("games"),
             F.sum("points").alias("won"),
@@ -63,24 +101,19 @@ def standings_by_day(games: DataFrame) -> DataFrame:
             "won",
         )
     )
-    # A club passes the levels below its new total, and asks about the level that it ends on.
-    levels = _with_levels(club_days, F.col("points") - F.col("won"), F.col("points"))
-    passings = levels.groupBy(*LEAGUE, "level", "match_date").agg(
-        F.count_if(F.col("level") < F.col("points")).alias("passed"),
-        F.bool_or(F.col("level") == F.col("points")).alias("asked"),
-    )
-    ahead = F.sum("passed").over(Window.partitionBy("level", *LEAGUE).orderBy("match_date"))
-    positions = (
-        passings.withColumn("position", ahead + 1)
-        .where("asked")
-        .select(*LEAGUE, F.col("level").alias("points"), "match_date", "position")
-    )
-    return join_null_safe(club_days.drop("won"), positions, ["match_date", "points", *LEAGUE])
 
 
-def _with_levels(rows: DataFrame, lowest: Column, highest: Column) -> DataFrame:
-    """One row per `level` in the range, made in two steps so that no array grows with it."""
+def _position(passed: Column) -> Column:
+    return 1 + F.sum(passed).over(Window.partitionBy(*LEAGUE, "level").orderBy("match_date"))
+
+
+def _with_levels(club_days: DataFrame) -> DataFrame:
+    """One row per `level` that a club passes on a day, and one for the level that it ends on.
+
+    They are made in two steps, so that no array grows with the points won.
+    """
+    lowest, highest = F.col("points") - F.col("won"), F.col("points")
     start = F.col("start")
     starts = F.sequence(lowest, highest, F.lit(_LEVELS_PER_ROW))
     levels = F.sequence(start, F.least(start + _LEVELS_PER_ROW - 1, highest))
-    return rows.withColumn("start", F.explode(starts)).withColumn("level", F.explode(levels))
+    return club_days.withColumn("start", F.explode(starts)).withColumn("level", F.explode(levels))

@@ -7,7 +7,8 @@ from types import SimpleNamespace
 
 @contextmanager
 def measured(spark):
-    """Once the block has ended, the result has its `jobs`, `rows_read` and `rows_written`."""
+    """Once the block has ended, the result has its `jobs`, `rows_read` and `rows_written`, the
+    `bytes_moved` by shuffles and writes, and the most shuffled `rows_per_task` of any stage."""
     context, group, work = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
     context.setJobGroup(group, "measured by a test")
     try:
@@ -17,7 +18,12 @@ def measured(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, record = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
-    stages = [record.lastStageAttempt(stage) for stage in {s for job in jobs for s in job.stageIds}]
+    # In a long session Spark soon forgets the stages that it skipped, which did no work.
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = [record.lastStageAttempt(stage) for stage in known]
     work.jobs = len(jobs)
     work.rows_read = sum(stage.inputRecords() for stage in stages)
     work.rows_written = sum(stage.outputRecords() for stage in stages)
+    work.bytes_moved = sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in stages)
+    shares = (stage.shuffleReadRecords() / (stage.numTasks() or 1) for stage in stages)
+    work.rows_per_task = max(shares, default=0)
