@@ -1,97 +1,96 @@
 """Solve a large, sparse system of linear equations that is held in two tables.
 
 The method is conjugate gradients, scaled by the diagonal, in the form of Chronopoulos and Gear
-(1989) that needs one join and one aggregation per step. Each step ends in a scratch table.
+(1989) that needs one product and one round of sums per step.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.scratch import materialize, materialize_with, release
-from starforge.session import shuffle_partitions
+from starforge.operators.products import Arrays, Iteration, block_count, numbered_in_blocks
 
 MAX_STEPS = 10_000
 COUPLINGS_PER_PART = 100_000
 
 StopRule = Callable[[float, float], bool]
 
-_STATE = ("last_part", "diagonal", "x", "residual", "direction", "direction_product")
+
+def with_unknowns(equations: DataFrame, order: Sequence[str], n_couplings: int) -> DataFrame:
+    """Store the equations, each with a number as its `unknown`.
+
+    Any `order` gives the same solution. The nearer it puts coupled equations to each other, the
+    less `solve` has to shuffle.
+    """
+    n_blocks = block_count(equations.sparkSession, n_couplings, COUPLINGS_PER_PART)
+    return numbered_in_blocks(equations, order, n_blocks, "unknown")
 
 
 def solve(equations: DataFrame, couplings: DataFrame, close_enough: StopRule) -> DataFrame:
     """Each `unknown` with its value `x`, for a symmetric, positive definite system.
 
-    `equations` has a row of `unknown`, `diagonal` and `constant` for each equation, and
-    `couplings` one of `unknown`, `other` and `coefficient` for each entry off the diagonal. Both
-    should be stored tables. `close_enough` is given the largest absolute residual and the least
-    `x`, and says when to stop.
+    `equations` comes from `with_unknowns` and has a `diagonal` and a `constant` for each equation.
+    `couplings` is a stored table of `unknown`, `other` and `coefficient` for the entries off the
+    diagonal. `close_enough` is given the largest absolute residual and the least `x`, and says
+    when to stop.
 
-    The couplings are shuffled and sorted once, for all steps. Those of an unknown that has very
-    many are dealt into several parts, so that no task gets them all.
+    The couplings are shuffled once, for all steps. Those of an unknown that has very many are
+    dealt among the blocks of its partners, so that no task gets them all.
     """
-    last_part = F.floor(F.count("*") / COUPLINGS_PER_PART).alias("last_part")
-    hubs = materialize(couplings.groupBy("other").agg(last_part).where(F.col("last_part") > 0))
-    part = F.pmod(F.xxhash64("unknown"), F.zeroifnull("last_part") + 1).alias("part")
-    placed = (
-        couplings.join(hubs, "other", "left")
-        .select("other", part, "unknown", "coefficient")
-        .repartition(shuffle_partitions(couplings.sparkSession), "other", "part")
-        .sortWithinPartitions("other", "part")
-        .persist()
+    start = equations.select(
+        F.col("unknown").alias("node"),
+        F.col("diagonal").cast("double"),
+        F.col("constant").cast("double").alias("residual"),
     )
-    start = equations.join(hubs.withColumnRenamed("other", "unknown"), "unknown", "left")
-    try:
-        return _iterate(start.fillna({"last_part": 0}), placed, close_enough)
-    finally:
-        placed.unpersist()
-
-
-def _iterate(equations: DataFrame, couplings: DataFrame, close_enough: StopRule) -> DataFrame:
-    residual, product = F.col("residual"), F.col("product")
-    correction = residual / F.col("diagonal")
-    progress = {
-        "gamma": F.sum(correction * residual),
-        "delta": F.sum(correction * product),
-        "worst": F.max(F.abs(residual)),
-        "least": F.min("x"),
-    }
-    zeros = dict.fromkeys(("x", "direction", "direction_product"), F.lit(0.0))
-    state = equations.withColumns({**zeros, "residual": F.col("constant").cast("double")})
-    stored, gamma, alpha = state, None, None
+    entries = couplings.select("unknown", "other", "coefficient").toDF("target", "source", "value")
+    n_blocks = block_count(entries.sparkSession, entries.count(), COUPLINGS_PER_PART)
+    with closing(Iteration(start, entries, n_blocks, COUPLINGS_PER_PART)) as system:
+        _iterate(system, close_enough)
+        return system.table("x").toDF("unknown", "x")
+
+
+def _iterate(system: Iteration, close_enough: StopRule) -> None:
+    def progress(state: Arrays) -> dict[str, float]:
+        correction, residual = state["operand"], state["residual"]
+        return {
+            "gamma": (correction * residual).sum(),
+            "delta": (correction * (residual + state["product"])).sum(),
+            "worst": abs(residual).max(),
+            "least": state["x"].min(),
+        }
+
+    alpha = beta = gamma = 0.0
     for _ in range(MAX_STEPS):
-        state, sums = materialize_with(_with_product(state, couplings), **progress)
-        release(stored)
-        stored = state
-        if not sums["worst"] or close_enough(sums["worst"], sums["least"]):
-            return state.select("unknown", "x")
-        beta = sums["gamma"] / gamma if gamma else 0.0
-        gamma = sums["gamma"]
-        alpha = gamma / (sums["delta"] - (beta * gamma / alpha if alpha else 0.0))
-        direction = correction + beta * F.col("direction")
-        direction_product = product + beta * F.col("direction_product")
-        state = state.withColumns(
-            {
-                "direction": direction,
-                "direction_product": direction_product,
-                "x": F.col("x") + alpha * direction,
-                "residual": residual - alpha * direction_product,
-            }
-        )
+        system.step(_move(alpha, beta))
+        seen = system.figures(progress)
+        worst = seen["worst"].max() if seen else 0.0
+        if not worst or close_enough(worst, seen["least"].min()):
+            return
+        beta = seen["gamma"].sum() / gamma if gamma else 0.0
+        gamma = seen["gamma"].sum()
+        alpha = gamma / (seen["delta"].sum() - (beta * gamma / alpha if alpha else 0.0))
     raise RuntimeError(f"The equations did not settle within {MAX_STEPS} steps.")
 
 
-def _with_product(state: DataFrame, couplings: DataFrame) -> DataFrame:
-    """Add `product`: each equation's left side, with residual over diagonal for the unknowns."""
-    corrections = state.selectExpr(
-        "unknown AS other",
-        "explode(sequence(0, last_part)) AS part",
-        "residual / diagonal AS correction",
-    )
-    from_others = couplings.join(corrections, ["other", "part"], "left").selectExpr(
-        "unknown", "coefficient * correction AS product"
-    )
-    own = state.selectExpr("unknown", *_STATE, "residual AS product")
-    terms = own.unionByName(from_others, allowMissingColumns=True)
-    return terms.groupBy("unknown").sum(*_STATE, "product").toDF(*own.columns)
+def _move(alpha: float, beta: float) -> Callable[[Arrays], Arrays]:
+    """One move along the next direction. The `operand` is the residual over the diagonal, so the
+    left sides for it are the residual plus the `product`. Vectors that are absent start at 0."""
+
+    def moved(state: Arrays) -> Arrays:
+        unset = ("x", "operand", "product", "direction", "direction_product")
+        state = dict.fromkeys(unset, 0 * state["diagonal"]) | state
+        direction = state["operand"] + beta * state["direction"]
+        direction_product = state["residual"] + state["product"] + beta * state["direction_product"]
+        residual = state["residual"] - alpha * direction_product
+        return {
+            "diagonal": state["diagonal"],
+            "direction": direction,
+            "direction_product": direction_product,
+            "x": state["x"] + alpha * direction,
+            "residual": residual,
+            "operand": residual / state["diagonal"],
+        }
+
+    return moved

@@ -5,16 +5,17 @@ This is Colley's method on a scale around 1500. Each club and season has one equ
     (2 + played) * rating - sum of the opponents' ratings = 3000 + 500 * (wins - defeats)
 
 All seasons are solved together, for the ratings' distances from 1500, which removes the 3000.
+Clubs mostly meet within their main competition, so the solver keeps those together.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.matches import counted_games, pairings
-from starforge.operators.equations import solve
+from starforge.operators.equations import solve, with_unknowns
 from starforge.operators.frames import fan_out
 from starforge.operators.joins import join_null_safe
-from starforge.scratch import materialize
+from starforge.scratch import materialize, materialize_counted
 
 MEAN_RATING = 1500.0
 WIN_BONUS = 500.0
@@ -25,12 +26,13 @@ SMALLEST_RATING = 1e-3
 def club_schedule_ratings(games: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Each club's rating in each season, off the exact solution by at most `tolerance` of it."""
     a_net_wins = F.sum(F.signum(F.col("a_goals") - F.col("b_goals"))).alias("a_net_wins")
-    meetings = materialize(
+    meetings, n_meetings = materialize_counted(
         pairings(counted_games(games))
-        .groupBy("club_a", "club_b", "season")
+        .groupBy("club_a", "club_b", "season", "competition_id")
         .agg(F.count("*").alias("games"), a_net_wins)
     )
-    clubs = materialize(_equations(meetings))
+    nearby = ["competition_id", "season", "club_id"]
+    clubs = with_unknowns(_equations(meetings), nearby, 2 * n_meetings)
 
     def close_enough(residual: float, least: float) -> bool:
         """No rating is off by more than half the largest residual, or all of it once centred."""
@@ -49,10 +51,16 @@ def _equations(meetings: DataFrame) -> DataFrame:
         {"club_id": F.col("club_b"), "net_wins": -F.col("a_net_wins")},
     )
     return (
-        meetings.select("season", "games", both_clubs)
+        meetings.select("season", "competition_id", "games", both_clubs)
+        .groupBy("club_id", "season", "competition_id")
+        .agg(F.sum("games").alias("games"), F.sum("net_wins").alias("net_wins"))
         .groupBy("club_id", "season")
-        .agg(F.sum("games").alias("played"), (WIN_BONUS * F.sum("net_wins")).alias("constant"))
-        .withColumns({"diagonal": F.col("played") + 2, "unknown": F.monotonically_increasing_id()})
+        .agg(
+            F.sum("games").alias("played"),
+            (WIN_BONUS * F.sum("net_wins")).alias("constant"),
+            F.max(F.struct("games", "competition_id"))["competition_id"].alias("competition_id"),
+        )
+        .withColumn("diagonal", F.col("played") + 2)
     )
 
 
