@@ -1,18 +1,21 @@
-"""Iterative graph algorithms as joins and aggregations.
+"""Iterative graph algorithms.
 
-Each pass ends in a scratch table, which cuts the lineage and survives the loss of executors. The
-figures that steer the next pass are gathered while that table is written.
+A pass of the components ends in a scratch table, which cuts the lineage and survives the loss of
+executors. PageRank keeps its links in place, as `operators.products` describes.
 """
 
 import itertools
 import math
+from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.frames import fan_out
 from starforge.operators.joins import with_attributes
-from starforge.scratch import materialize, materialize_counted, materialize_with, release
+from starforge.operators.products import Arrays, Iteration, block_count, numbered_in_blocks
+from starforge.scratch import materialize, materialize_counted, release
 
 LINKS_PER_PART = 100_000
 STEPS_PER_PASS = 8
@@ -52,33 +55,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.join(materialize(components), "label").drop("label")
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def page_rank(
+    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, group: str | None = None
+) -> DataFrame:
     """For links `source`, `target`, `weight`: each `node` and its `score`; the scores add up to 1.
 
     A link of weight 0 only makes its ends nodes. Nodes without links share their score among all.
     That merely rescales the solution of `y = 1 + damping * P y`, which is what is iterated here.
     If one more step moves every y by between `low` and `high`, each score is off by at most
     `(high - low) / (1 - high)` of itself, and the iteration runs until that is within `tolerance`.
+
+    `group` may name a column whose values tell closely linked nodes, such as the site of a link.
+    Each node is then kept with its most frequent group, which saves shuffling and changes no score.
     """
-    transitions = materialize(_transitions(links, damping))
-    scores = transitions.where(F.isnotnull("parts")).select(
-        F.col("target").alias("node"), "parts", F.lit(1 / (1 - damping)).alias("y")
-    )
-    moved = F.col("y") - F.col("previous")
-    moves = {"low": F.min(moved), "high": F.max(moved), "mean": F.avg(moved)}
-    stored = scores
-    for _ in range(0, math.ceil(math.log(_NEGLIGIBLE, damping)), STEPS_PER_PASS):
-        for _ in range(STEPS_PER_PASS):
-            scores = _spread(scores, transitions)
-        scores, step = materialize_with(scores, total=F.sum("previous"), **moves)
-        release(stored)
-        stored = scores
-        if not step["total"] or step["high"] - step["low"] <= tolerance * (1 - step["high"]):
-            break
-        # The slowest error to fade is that of the total, and the mean move tells what it is.
-        scores = scores.withColumn("y", 1 + (F.col("y") - 1) / (1 - step["mean"]))
-    release(transitions)
-    return scores.select("node", (F.col("previous") / F.lit(step["total"])).alias("score"))
+    alike = links.groupBy("source", "target", (F.col(group) if group else F.lit(0)).alias("group"))
+    weighted, n_links = materialize_counted(alike.agg(F.sum("weight").alias("weight")))
+    n_blocks = block_count(links.sparkSession, n_links, LINKS_PER_PART)
+    nodes = numbered_in_blocks(_nodes(weighted), ["group", "name"], n_blocks, "node")
+    transitions = materialize(_transitions(weighted, nodes, damping))
+    start = nodes.select("node", F.lit(damping / (1 - damping)).alias("product"))
+    with closing(Iteration(start, transitions, n_blocks, LINKS_PER_PART)) as walk:
+        total = _settle(walk, damping, tolerance)
+        scores = nodes.join(walk.table("operand"), "node")
+    release(weighted, transitions)
+    return scores.select(F.col("name").alias("node"), (F.col("operand") / total).alias("score"))
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -87,45 +87,56 @@ def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return between.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
-def _transitions(links: DataFrame, damping: float) -> DataFrame:
-    """The share of its score that each source sends to each target.
-
-    A source with very many links has them dealt into several parts, which are joined separately.
-    Every node also has a link of share 0 to itself, which carries its number of `parts`.
-    """
-    weighted = materialize(links.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+def _nodes(weighted: DataFrame) -> DataFrame:
+    """Each node's `name`, the weight that goes `out` of it and its most frequent `group`."""
     ends = fan_out(
-        {"source": F.col("source"), "weight": F.col("weight")},
-        {"source": F.col("target"), "weight": F.lit(0)},
-    )
-    parts = F.floor(F.count_if(F.col("weight") > 0) / LINKS_PER_PART) + 1
-    nodes = materialize(
-        weighted.select(ends)
-        .groupBy("source")
-        .agg(F.sum("weight").alias("out"), parts.alias("parts"))
+        {"name": F.col("source"), "weight": F.col("weight")},
+        {"name": F.col("target"), "weight": F.lit(0)},
     )
-    outgoing = weighted.where(F.col("weight") > 0).join(nodes, "source", "left")
-    onward = outgoing.select(
-        "source",
-        F.pmod(F.xxhash64("target"), F.col("parts")).alias("part"),
-        "target",
-        (damping * F.col("weight") / F.col("out")).alias("share"),
+    most_frequent = F.max(F.struct("links", "group"))["group"]
+    return (
+        weighted.select("group", ends)
+        .groupBy("name", "group")
+        .agg(F.sum("weight").alias("out"), F.count("*").alias("links"))
+        .groupBy("name")
+        .agg(F.sum("out").alias("out"), most_frequent.alias("group"))
     )
-    to_itself = {"part": F.lit(0), "target": F.col("source"), "share": F.lit(0.0)}
-    own = nodes.select("source", "parts").withColumns(to_itself)
-    return onward.unionByName(own, allowMissingColumns=True)
 
 
-def _spread(scores: DataFrame, transitions: DataFrame) -> DataFrame:
-    """One step. It reads `scores` once, so steps chain into a plan of linear size."""
-    part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    senders = scores.select(F.col("node").alias("source"), part, "y")
-    return (
-        senders.join(transitions, ["source", "part"], "left")
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            F.max("parts").alias("parts"),
-            (1 + F.sum(F.col("share") * F.col("y"))).alias("y"),
-            F.max(F.when(F.isnotnull("parts"), F.col("y"))).alias("previous"),
-        )
+def _transitions(weighted: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The share of its score that each source sends to each target, by their node numbers."""
+    ends = {
+        "source": nodes.select("name", "node", "out").toDF("source", "sender", "out"),
+        "target": nodes.select("name", "node").toDF("target", "receiver"),
+    }
+    return with_attributes(weighted.where(F.col("weight") > 0), ends).select(
+        F.col("receiver").alias("target"),
+        F.col("sender").alias("source"),
+        (damping * F.col("weight") / F.col("out")).alias("value"),
     )
+
+
+def _settle(walk: Iteration, damping: float, tolerance: float) -> float:
+    """Step until y, which is the `operand`, is within the tolerance, and return its total."""
+
+    def moves(scores: Arrays) -> dict[str, float]:
+        moved = 1 + scores["product"] - scores["operand"]
+        sums = {"moved": moved.sum(), "nodes": len(moved), "total": scores["operand"].sum()}
+        return {"low": moved.min(), "high": moved.max(), **sums}
+
+    mean = 0.0
+    for _ in range(0, math.ceil(math.log(_NEGLIGIBLE, damping)), STEPS_PER_PASS):
+        for step in range(STEPS_PER_PASS):
+            walk.step(_next_scores(1.0 if step else 1 - mean))
+        if not (seen := walk.figures(moves)):
+            return 1.0
+        low, high = seen["low"].min(), seen["high"].max()
+        if high - low <= tolerance * (1 - high):
+            break
+        # The slowest error to fade is that of the total, and the mean move tells what it is.
+        mean = seen["moved"].sum() / seen["nodes"].sum()
+    return float(seen["total"].sum())
+
+
+def _next_scores(divisor: float) -> Callable[[Arrays], Arrays]:
+    return lambda scores: {"operand": 1 + scores["product"] / divisor}

@@ -22,5 +22,6 @@ def club_win_rank(games: DataFrame) -> DataFrame:
         F.when(home_won, away).otherwise(home).alias("source"),
         F.when(home_won, home).otherwise(away).alias("target"),
         decided.cast("int").alias("weight"),
+        "competition_id",
     )
-    return page_rank(links).withColumnRenamed("node", "club_id")
+    return page_rank(links, group="competition_id").withColumnRenamed("node", "club_id")

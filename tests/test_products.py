@@ -7,14 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.operators import equations, products
+from starforge.operators import equations, graphs, products
 from starforge.ratings import queries
 from starforge.scratch import materialize
 from starforge.session import session_settings
 from tests.support.compare import assert_rows, frame
 from tests.support.leagues import write_leagues
 from tests.support.work import measured
-from tests.test_ratings import exact_schedule_ratings, results
+from tests.test_ratings import exact_page_rank, exact_schedule_ratings, results
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 N_GAMES = 21_000
@@ -51,3 +51,12 @@ def test_schedule_ratings_shuffle_the_meetings_once_not_per_step(spark, leagues_
     assert work.bytes_moved < 80 * N_GAMES
     [season] = results(leagues_dir, "season").items()
     assert_rows(ratings, exact_schedule_ratings(*season), rel=1e-3)
+
+
+def test_win_rank_shuffles_the_links_once_not_per_step(spark, leagues_dir, monkeypatch):
+    monkeypatch.setattr(graphs, "LINKS_PER_PART", 8_000)
+    with session_settings(spark, NO_BROADCASTS), measured(spark) as work:
+        scores = materialize(queries.club_win_rank(spark, leagues_dir))
+    assert work.bytes_moved < 80 * N_GAMES
+    links = [(club, other, outcome < 0) for club, other, outcome in results(leagues_dir, "0")[0]]
+    assert_rows(scores, exact_page_rank(links), rel=1e-3)
