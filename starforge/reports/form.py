@@ -9,6 +9,7 @@ from starforge.matches import counted_games, has_two_clubs, sides, unique_games
 from starforge.operators.frames import fan_out
 from starforge.operators.windows import with_preceding, with_running_totals
 from starforge.scratch import materialize
+from starforge.sizing import bounded_tasks
 
 GAME_ORDER = ("match_date", "game_id")
 FORM_GAMES = 5
@@ -42,9 +43,10 @@ def club_streaks(games: DataFrame) -> DataFrame:
     memberships = fan_out(
         *({"kind": F.lit(kind), "run": F.when(extends[kind], F.col(kind))} for kind in extends)
     )
+    with bounded_tasks(games.sparkSession, 2 * games.count()):
+        numbered = with_running_totals(results, ["club_id"], GAME_ORDER, **breaks)
     runs = (
-        with_running_totals(results, ["club_id"], GAME_ORDER, **breaks)
-        .select("club_id", "match_date", memberships)
+        numbered.select("club_id", "match_date", memberships)
         .dropna(subset="run")
         .groupBy("club_id", "kind", "run")
         .agg(F.count("*").alias("length"), F.min("match_date").alias("began"))

@@ -19,7 +19,7 @@ TWO_PARTITIONS = {
 }
 
 
-@pytest.mark.parametrize("name", ["standings_by_day"])
+@pytest.mark.parametrize("name", ["standings_by_day", "club_streaks", "club_form"])
 def test_a_report_takes_more_tasks_for_more_rows(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", ROWS_PER_TASK)
     monkeypatch.setattr(windows, "SINGLE_TASK_ROWS", 800)
