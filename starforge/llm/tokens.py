@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starforge.llm import plain_words
 from starforge.llm.arrays import from_buffer, offsets_of, ranges, text_slices, to_buffer
 from starforge.llm.documents import unicode_of
 
@@ -64,13 +66,16 @@ def token_pieces(
     no token across it. Only the submitting machine needs the tokenizer's file.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    plain = by_word and plain_words.has_plain_words(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = None
         for batch in batches:
-            cache = cache or WordCache(_encoder(definition, by_word))
+            cache = cache or WordCache(_encoder(definition, by_word, plain))
             for rows in text_slices(batch["text"], CHUNK_BYTES):
                 texts = batch["text"][rows]
+                if plain:
+                    texts = plain_words.detach_punctuation(texts)
                 whole = pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts)
                 ids, offsets = cache.ids(pc.ascii_split_whitespace(texts) if by_word else whole)
                 ended = np.insert(ids, offsets[1:], end_id)
@@ -81,7 +86,7 @@ def token_pieces(
     return texts.mapInArrow(cut, columns)
 
 
-def _encoder(definition: str, by_word: bool) -> Callable[[list[str]], pa.Array]:
+def _encoder(definition: str, by_word: bool, plain: bool) -> Callable[[list[str]], pa.Array]:
     # A task has one core, so the library must not start a thread for each of the machine's.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
@@ -103,12 +108,17 @@ def _encoder(definition: str, by_word: bool) -> Callable[[list[str]], pa.Array]:
             return one_by_one(words)
         return from_buffer(np.delete(ids, markers), np.append(0, markers - np.arange(len(words))))
 
-    def in_lots(words: list[str]) -> pa.Array:
-        lots = range(0, len(words), _WORDS_PER_CALL)
-        return pa.concat_arrays([together(words[at : at + _WORDS_PER_CALL]) for at in lots])
-
     marker = ids_of(_MARKER)
-    return in_lots if by_word and len(marker) == 1 else one_by_one
+    in_full = partial(_in_lots, together) if by_word and len(marker) == 1 else one_by_one
+    if not plain:
+        return in_full
+    by_model = partial(_in_lots, plain_words.model_encoder(tokenizer, in_full))
+    return partial(plain_words.encode_by_kind, by_model, in_full)
+
+
+def _in_lots(encode: Callable[[list[str]], pa.Array], words: list[str]) -> pa.Array:
+    lots = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+    return pa.chunked_array(map(encode, lots), pa.large_binary()).combine_chunks()
 
 
 def _pieces(
