Shuffle names, not their splits, in similar_player_names

Symptom: similar_player_names shuffled over fifty times the size of the players table.
Evidence: on 619,022 players (12 MB), 550 of the 648 MB written were 27.8 million split hashes, sent to a join that found 5,847 pairs of spellings.
Fix: an edit leaves one half of a name intact, so names are dealt to tasks by their halves and split there, and only splits that occur twice are joined. A half too common for one task is still spread by split, the task count follows the number of letters, and only players with a partner enter the last joins.
Effect: at 1 GB of input CPU 717 -> 366 s, shuffle 6.98 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.60 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 872 -> 201 MB; at 6 GB of input CPU 4055 -> 1674 s, shuffle 43.05 -> 4.30 GB, spill 26.84 -> 0.00 GB, read 5.31 -> 3.59 GB, longest task 58 -> 8 s, peak JVM execution memory of a task 1812 -> 671 MB; with hot keys, at 1 GB of input CPU 710 -> 431 s, shuffle 6.98 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.60 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 872 -> 201 MB.

@@ -4,16 +4,24 @@ Two names are one edit apart if they have the same start and the same end, with
 between in one name, and another or none in the other. So every way to split a name like that is
 hashed, and names that share a split are joined. That finds every such pair and hardly any other.
 The hashes of all starts and ends are running sums, so the work is linear in the names' lengths.
+
+There are two splits per letter, too many to shuffle. But an edit leaves one half of a name as it
+is. So names are dealt to tasks by their halves and split there, where the splits that no other name
+has are dropped. Only the names of a half that is too common for one task have all splits shuffled.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.text import strip_whitespace
 from starforge.operators.dedupe import unambiguous
 from starforge.operators.frames import fan_out
 from starforge.operators.joins import join_many_to_many
-from starforge.scratch import materialize
+from starforge.scratch import materialize, materialize_counted, materialize_with
+from starforge.sizing import ROWS_PER_TASK, task_count
+
+# Halves are hashed into lots, which are cheaper to count. Several per task even out the load.
+_LOTS_PER_TASK = 32
 
 
 def similar_player_names(players: DataFrame) -> DataFrame:
@@ -28,12 +36,17 @@ def similar_player_names(players: DataFrame) -> DataFrame:
         F.lower(strip_whitespace(F.col("name"))).alias("name"),
     )
     named = unique.where(F.isnotnull("country") & (F.col("name") != ""))
-    people = materialize(named.withColumn("spelling", F.xxhash64("country", "name")))
+    people, seen = materialize_with(named, n_splits=F.sum(2 * F.length("name") + 1))
+    proposed = materialize(_close_spellings(people, seen["n_splits"] or 0))
+    either = F.explode(F.array("spelling_1", "spelling_2")).alias("spelling")
+    paired = materialize(proposed.select(either).distinct())
+    spelled = people.withColumn("spelling", _spelling())
+    candidates = materialize(spelled.join(paired, "spelling", "left_semi"))
 
     def side(suffix: str) -> DataFrame:
-        return people.toDF(*(f"{column}_{suffix}" for column in people.columns))
+        return candidates.toDF(*(f"{column}_{suffix}" for column in candidates.columns))
 
-    firsts = materialize(side("1").join(materialize(_close_spellings(people)), "spelling_1"))
+    firsts = materialize(side("1").join(proposed, "spelling_1"))
     pairs = join_many_to_many(firsts, side("2"), ["spelling_2"], "inner")
     spelled_differently = F.col("spelling_1") != F.col("spelling_2")
     once = spelled_differently | (F.col("player_id_1") < F.col("player_id_2"))
@@ -51,52 +64,110 @@ def similar_player_names(players: DataFrame) -> DataFrame:
     )
 
 
-def _close_spellings(people: DataFrame) -> DataFrame:
+def _spelling() -> Column:
+    return F.xxhash64("country", "name")
+
+
+def _close_spellings(people: DataFrame, n_splits: int) -> DataFrame:
     """Each pair of spellings one edit apart, once, and each shared spelling paired with itself.
 
     The two agree in their first `n_before` and their last `n_after` characters.
     """
-    spellings = people.groupBy("spelling", "country", "name").count()
-    shared = spellings.where(F.col("count") > 1).select(
-        F.col("spelling").alias("spelling_1"),
-        F.col("spelling").alias("spelling_2"),
-        F.length("name").alias("n_before"),
-        F.lit(0).alias("n_after"),
-    )
-    splits = _splits(spellings)
+    splits = materialize(_splits_to_join(people, n_splits))
     first = splits.withColumnRenamed("spelling", "spelling_1")
     second = splits.where("skips").select("split", F.col("spelling").alias("spelling_2"))
     once = ~F.col("skips") | (F.col("spelling_1") < F.col("spelling_2"))
-    # Spark can't see how much the splits multiply the names, and would broadcast them.
+    # Both sides grow with the names, so neither is broadcast.
     close = first.join(second.hint("merge"), "split").where(once)
+    shared = first.where("shared").withColumn("spelling_2", F.col("spelling_1"))
     return (
-        close.groupBy("spelling_1", "spelling_2")
+        close.unionByName(shared)
+        .groupBy("spelling_1", "spelling_2")
         .agg(F.min("n_before").alias("n_before"), F.max("n_after").alias("n_after"))
-        .unionByName(shared)
     )
 
 
-def _splits(spellings: DataFrame) -> DataFrame:
-    """The hash of every `split` of a name into start and end, and if it `skips` a character."""
-    letters = spellings.repartition("spelling").select(
-        "spelling",
-        F.xxhash64("country").alias("country"),
-        F.length("name").alias("length"),
-        F.array_append(F.split("name", ""), F.lit(None)).alias("letters"),
+def _splits_to_join(people: DataFrame, n_splits: int) -> DataFrame:
+    """The matched splits of the lots that fit into a task, and all splits of the crowded ones."""
+    n_tasks = task_count(people.sparkSession, n_splits)
+    halves = _halves(people).withColumn("lot", F.pmod(_half_hash(), n_tasks * _LOTS_PER_TASK))
+    sizes = halves.groupBy("lot").agg(F.sum(F.length("name") + 1).alias("n_splits"))
+    crowded, n_crowded = materialize_counted(sizes.where(F.col("n_splits") > ROWS_PER_TASK))
+    if not n_crowded:
+        return _matched_splits(halves, n_tasks)
+    matched = _matched_splits(halves.join(crowded, "lot", "left_anti"), n_tasks)
+    rests = _rests(halves.join(crowded, "lot", "left_semi"))
+    distinct = rests.groupBy(*rests.columns).agg((F.count("*") > 1).alias("shared"))
+    spread = _splits(distinct.repartition(n_tasks, "spelling"))
+    return matched.unionByName(spread.select(*matched.columns))
+
+
+def _matched_splits(halves: DataFrame, n_tasks: int) -> DataFrame:
+    """The splits that occur twice or are `shared`. Every window stays within one shuffle's lots."""
+    rests = _rests(halves.repartition(n_tasks, "lot"))
+    spelling, in_half = F.col("spelling"), Window.partitionBy("lot", "half").orderBy("spelling")
+    previous, following = F.lag(spelling).over(in_half), F.lead(spelling).over(in_half)
+    # The first player of each spelling stands for it, unless no other player has that half.
+    wanted = F.coalesce(previous != spelling, following.isNotNull())
+    marked = rests.withColumns({"wanted": wanted, "shared": following.eqNullSafe(spelling)})
+    matched = F.count("*").over(Window.partitionBy("lot", "half", "split")) > 1
+    splits = _splits(marked.where("wanted")).withColumn("matched", matched)
+    return splits.where(F.col("matched") | F.col("shared")).drop("lot", "half", "matched")
+
+
+def _halves(people: DataFrame) -> DataFrame:
+    """Each name once per half: its `n_kept` first letters if `at_start`, else as many last ones.
+
+    A pair shares half of its longer name, rounded down, so an odd length is rounded both ways.
+    """
+    roundings = (F.shiftright(F.length("name") + extra, 1) for extra in (0, 1))
+    n_kept = F.explode(F.sequence(*roundings)).alias("n_kept")
+    ends = F.explode(F.lit([True, False]))
+    return people.select("country", "name", n_kept).withColumn("at_start", ends)
+
+
+def _half_hash() -> Column:
+    half = F.when(F.col("at_start"), F.left("name", "n_kept")).otherwise(F.right("name", "n_kept"))
+    return F.xxhash64("country", "at_start", half)
+
+
+def _rests(halves: DataFrame) -> DataFrame:
+    """The hash of each `half`, and the `rest` of its name, in which the edit would lie."""
+    n_rest = F.length("name") - F.col("n_kept")
+    rest = F.when(F.col("at_start"), F.right("name", n_rest)).otherwise(F.left("name", n_rest))
+    parts = {"half": _half_hash(), "spelling": _spelling(), "rest": rest}
+    return halves.withColumns(parts).drop("country", "name")
+
+
+def _splits(rests: DataFrame) -> DataFrame:
+    """The hash of every `split` of a name within its rest, and if it `skips` a character.
+
+    Of a `shared` spelling, only the split that starts with the whole name keeps that mark.
+    """
+    letters = rests.withColumns(
+        {"length": F.length("rest"), "letters": F.array_append(F.split("rest", ""), F.lit(None))}
     )
-    placed = letters.select("*", F.posexplode("letters").alias("n_before", "letter"))
-    is_letter, rest = F.isnotnull("letter"), F.col("length") - F.col("n_before")
-    from_start = F.xxhash64("letter", "n_before")
-    from_end = F.when(is_letter, F.xxhash64("letter", -rest)).otherwise(0)
-    along = Window.partitionBy("spelling").orderBy("n_before")
+    placed = letters.select("*", F.posexplode("letters").alias("place", "letter"))
+    left_over = F.col("length") - F.col("place")
+    from_start = F.xxhash64("letter", "place")
+    from_end = F.when(left_over > 0, F.xxhash64("letter", -left_over)).otherwise(0)
+    along = Window.partitionBy("lot", "half", "spelling").orderBy("place")
     earlier = along.rowsBetween(Window.unboundedPreceding, -1)
     whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Going along the name, each letter leaves the end's hash and enters the start's.
     moved = F.zeroifnull(F.bit_xor(from_start.bitwiseXOR(from_end)).over(earlier))
-    gapless = F.bit_xor(from_end).over(whole).bitwiseXOR(moved).bitwiseXOR(F.col("country"))
+    gapless = F.bit_xor(from_end).over(whole).bitwiseXOR(moved).bitwiseXOR(F.col("half"))
+    kept_before = F.when(F.col("at_start"), F.col("n_kept")).otherwise(0)
+    before, after = F.col("place") + kept_before, left_over + F.col("n_kept") - kept_before
+    gapped = F.col("gapless").bitwiseXOR(from_end)
     both = fan_out(
-        {"split": F.col("gapless"), "n_after": rest, "skips": F.lit(False)},
-        {"split": F.col("gapless").bitwiseXOR(from_end), "n_after": rest - 1, "skips": F.lit(True)},
+        {"split": F.col("gapless"), "n_after": after, "skips": F.lit(False)},
+        {"split": gapped, "n_after": after - 1, "skips": F.lit(True)},
+    )
+    splits = placed.withColumns({"gapless": gapless, "n_before": before}).select("*", both)
+    in_rest = left_over >= F.col("skips").cast("int")
+    fits_half = F.col("n_kept") == F.shiftright(F.col("n_before") + F.col("n_after") + 1, 1)
+    shared = F.col("shared") & ~F.col("skips") & (F.col("n_after") == 0)
+    return splits.where(in_rest & fits_half).select(
+        "lot", "half", "spelling", "split", "n_before", "n_after", "skips", shared.alias("shared")
     )
-    splits = placed.withColumn("gapless", gapless).select("spelling", "n_before", both)
-    return splits.where(F.col("n_after") >= 0)
