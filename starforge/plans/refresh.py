@@ -1,32 +1,48 @@
 """Full refresh of the match fact together with the two dimensions that are numbered from it."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from starforge.operators.triage import Triage
 from starforge.plans.star import match_tables
 from starforge.plans.updates import newest_fit_updates, refused_updates
 from starforge.schemas import GAME_COLUMNS, Star
-from starforge.scratch import materialize, scratch_scope
+from starforge.scratch import materialize, release, scratch_scope
 from starforge.sinks.load import load_with_quarantine
 from starforge.sinks.warehouse import Warehouse
 
 MATCH_TABLES = (Star.FACT_MATCH, Star.DIM_TIME, Star.DIM_SEASON)
 
 
+class UpdatedGames(NamedTuple):
+    """The `accepted` games in their newest state, and the `quarantined` games and updates."""
+
+    accepted: DataFrame
+    quarantined: DataFrame
+
+
+def with_updates(games: Triage | UpdatedGames, updates: DataFrame) -> UpdatedGames:
+    """Replace or add each game by its newest fit update, and keep the outcome in scratch space."""
+    changed = materialize(newest_fit_updates(updates).select(*GAME_COLUMNS))
+    unchanged = games.accepted.join(changed, "game_id", "left_anti")
+    current = materialize(unchanged.unionByName(changed))
+    release(changed)
+    dropped = materialize(games.quarantined.unionByName(refused_updates(updates)))
+    return UpdatedGames(current, dropped)
+
+
 def refresh_matches(
-    games: Triage, warehouse: Warehouse, updates: DataFrame | None = None
+    games: Triage | UpdatedGames, warehouse: Warehouse, updates: DataFrame | None = None
 ) -> dict[str, int]:
     """Rebuild the three tables from triaged games, each replaced or added by its newest update.
 
     A new early day or season renumbers all later ones, so fact and dimensions are replaced
     together. They depend on the sources alone: after a stop, the same call gives the same tables.
+    A job that may try again can pass games `with_updates`, so that those are merged only once.
     Dropped games and updates go to the table `quarantine`. Returns the row counts.
     """
     with scratch_scope(warehouse.spark):
-        current, dropped = games.accepted, games.quarantined
-        if updates is not None:
-            changed = materialize(newest_fit_updates(updates).select(*GAME_COLUMNS))
-            unchanged = current.join(changed, "game_id", "left_anti")
-            current = materialize(unchanged.unionByName(changed))
-            dropped = dropped.unionByName(refused_updates(updates))
-        return load_with_quarantine(warehouse, match_tables(current), MATCH_TABLES, dropped)
+        current = games if updates is None else with_updates(games, updates)
+        tables = match_tables(current.accepted)
+        return load_with_quarantine(warehouse, tables, MATCH_TABLES, current.quarantined)

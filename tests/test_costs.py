@@ -4,9 +4,12 @@ import random
 
 import pytest
 
+from starforge.operators.triage import triage
 from starforge.plans import star
 from starforge.plans.match_store import MatchStore
+from starforge.plans.refresh import refresh_matches, with_updates
 from starforge.quality.players import similar_player_names
+from starforge.schemas import StarSource
 from starforge.streaming.league import LiveLeagueTable
 from tests.support.compare import assert_rows, frame
 from tests.support.games import game, games, update, updates
@@ -77,6 +80,23 @@ def test_the_fact_and_its_dimensions_take_two_scans(spark, many_games):
     assert build.rows_read < 2.1 * N_GAMES
 
 
+def test_triage_takes_three_scans_however_often_its_quarantine_is_read(spark, many_games):
+    dirty = many_games.unionByName(games(spark, game(1, goals=(9, 9)), game(-1, date="soon")))
+    with measured(spark) as sorting:
+        source = triage(dirty, StarSource.GAMES)
+        assert [source.quarantined.count() for _ in range(2)] == [3, 3]
+    assert sorting.rows_read < 3.1 * N_GAMES
+
+
+def test_a_refresh_from_updated_games_does_not_merge_them_again(
+    spark, warehouse, many_games, small_batch
+):
+    updated = with_updates(triage(many_games, StarSource.GAMES), small_batch)
+    with measured(spark) as refresh:
+        assert refresh_matches(updated, warehouse)["fact_match"] == N_GAMES + 1
+    assert refresh.rows_read < 2.1 * N_GAMES
+
+
 def test_very_long_names_are_matched_exactly(spark):
     varied = "".join(random.Random(0).choices("abé😀", k=30_000))
     names = ["a" * 30_000, "a" * 29_999, "a" * 29_997, varied, varied[:9] + "x" + varied[10:]]
