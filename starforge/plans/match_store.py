@@ -56,11 +56,15 @@ class MatchStore:
         """The stored games."""
         return _overlaid(self._seasons.read(), _latest(self._changes.read()))
 
+    def read_folders(self, folders: DataFrame) -> DataFrame:
+        """The stored games of each `season_folder` in `folders`, without reading the others."""
+        return _in_folders(self.read(), folders)
+
     def load(self, games: DataFrame) -> None:
         """Start over from an export. Games that can't be stored go to `quarantined_games`."""
         spark = self._warehouse.spark
         with scratch_scope(spark):
-            source = triage(games, StarSource.GAMES)
+            source = triage(games, StarSource.GAMES, store_accepted=False)
             rows = _stored_form(source.accepted).withColumns(
                 {
                     "action": F.lit("unchanged"),

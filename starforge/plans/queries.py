@@ -240,17 +240,26 @@ def season_partition_refresh(
     """Store the games by season, merge the updates, and show what became of each season."""
     store = MatchStore(open_folder(spark, target))
     store.load(read_table(spark, data_dir, "games"))
-    before = materialize(store.read().groupBy("season").agg(F.count("*").alias("rows_before")))
+    before = materialize(_season_totals(store.read()))
     rewritten = store.apply(read_table(spark, data_dir, "game_updates"))
-    goals = total_goals(F.col("home_club_goals"), F.col("away_club_goals"))
-    after = store.read().select("season", F.lit(1).alias("rows_after"), goals.alias("goals_after"))
+    same_folder = season_folder(F.col("season")) == F.col("season_folder")
+    # The files of an untouched season are those that were counted before.
+    untouched = F.isnull("season_folder")
+    earlier = before.join(rewritten, same_folder, "left").select(
+        "season",
+        F.col("rows").alias("rows_before"),
+        F.when(untouched, F.col("rows")).alias("rows_after"),
+        F.when(untouched, F.col("goals")).alias("goals_after"),
+        (~untouched).alias("rewritten"),
+    )
+    recounted = _season_totals(store.read_folders(rewritten)).withColumn("rewritten", F.lit(True))
+    after = recounted.withColumnsRenamed({"rows": "rows_after", "goals": "goals_after"})
     figures = ("rows_before", "rows_after", "goals_after")
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in figures)
     return (
-        before.unionByName(after, allowMissingColumns=True)
+        earlier.unionByName(after, allowMissingColumns=True)
         .groupBy("season")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures))
-        .join(rewritten, season_folder(F.col("season")) == F.col("season_folder"), "left")
-        .select("season", *figures, F.isnotnull("season_folder").alias("rewritten"))
+        .agg(*sums, F.max("rewritten").alias("rewritten"))
     )
 
 
@@ -352,6 +361,11 @@ def _loaded(
     return {spec.name: empty_frame(warehouse.spark, spec.ddl) for spec in specs}
 
 
+def _season_totals(games: DataFrame) -> DataFrame:
+    goals = total_goals(F.col("home_club_goals"), F.col("away_club_goals"))
+    return games.groupBy("season").agg(F.count("*").alias("rows"), F.sum(goals).alias("goals"))
+
+
 def _backlog_and_latest(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All earlier exports as one batch, and the latest one as it would arrive, on its own."""
     is_latest = F.col("snapshot_date") == snapshots.agg(F.max("snapshot_date")).first()[0]

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from starforge.operators.triage import triage
-from starforge.plans import star
+from starforge.plans import queries, star
 from starforge.plans.match_store import MatchStore
 from starforge.plans.refresh import refresh_matches, with_updates
 from starforge.quality.players import similar_player_names
@@ -97,6 +97,21 @@ def test_a_refresh_from_updated_games_does_not_merge_them_again(
     assert refresh.rows_read < 2.1 * N_GAMES
 
 
+def test_a_season_refresh_copies_no_games_and_recounts_only_rewritten_seasons(
+    spark, tmp_path, many_games, small_batch
+):
+    many_games.write.parquet(str(tmp_path / "games.parquet"))
+    small_batch.write.parquet(str(tmp_path / "game_updates.parquet"))
+    with measured(spark) as refresh:
+        seasons = queries.season_partition_refresh(spark, str(tmp_path))
+    n = N_GAMES // 3
+    assert refresh.rows_written < N_GAMES + n + 100
+    untouched = [(season, n, n, n, False) for season in ("2021", "2022")]
+    with measured(spark) as recount:
+        assert_rows(seasons, [*untouched, ("2023", n, n + 1, n + 1, True)])
+    assert recount.rows_read < n + 100
+
+
 def test_very_long_names_are_matched_exactly(spark):
     varied = "".join(random.Random(0).choices("abé😀", k=30_000))
     names = ["a" * 30_000, "a" * 29_999, "a" * 29_997, varied, varied[:9] + "x" + varied[10:]]

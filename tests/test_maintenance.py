@@ -148,6 +148,19 @@ def test_an_older_update_in_a_later_batch_changes_nothing(spark, store):
     )
 
 
+def test_null_empty_and_emptied_seasons_are_counted(spark, tmp_path):
+    exported = [game(1, season=None, goals=(None, 2)), game(2, season=""), game(3, season="20/21")]
+    dropped = [game(None), game(4), game(4, goals=(5, 0)), game(5, date="soon")]
+    games(spark, *exported, exported[0], *dropped).write.parquet(str(tmp_path / "games.parquet"))
+    feed = updates(spark, update(1, game(3, goals=(None, None))), update(2, game(None, season="")))
+    feed.write.parquet(str(tmp_path / "game_updates.parquet"))
+    untouched = [(None, 1, 1, 2, False), ("", 1, 1, 1, False)]
+    assert_rows(
+        queries.season_partition_refresh(spark, str(tmp_path)),
+        [*untouched, ("20/21", 1, 0, 0, True), ("2023", 0, 1, 0, True)],
+    )
+
+
 def test_new_members_never_renumber_old_ones(spark, warehouse):
     dimensions.extend_dimensions(games(spark, game(1), game(2, season=None)), warehouse)
     earlier = games(spark, game(3, season="10", date="2010-01-01"), game(4, season="9"))
